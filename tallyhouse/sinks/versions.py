@@ -1,0 +1,92 @@
+"""A table that is changed by adding numbered folders, for jobs that read what they rewrite.
+
+Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here a version
+counts only once Spark has marked it complete, so a stop at any point leaves the last version in force.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.operators.rows import keep_first
+from tallyhouse.runtime import matching_paths, small_table
+
+_COMPLETE_VERSION = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>snapshot|changes))/_SUCCESS")
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """Full snapshots, and between them the changed rows by ``keys``.
+
+    Of several rows for a key the one with the highest ``newest_by`` values wins, and then the one written
+    last. Folders older than the latest snapshot are never read again and may be expired.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    max_open_versions: int = 16
+
+    def _open_versions(self, before: int | None = None) -> list[tuple[int, str]]:
+        """Number and folder of the latest snapshot and of the changes after it."""
+        versions: list[tuple[int, str]] = []
+        for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
+            found = _COMPLETE_VERSION.fullmatch(marker)
+            if found and (before is None or int(found["number"]) < before):
+                if found["kind"] == "snapshot":
+                    versions.clear()
+                versions.append((int(found["number"]), found["folder"]))
+        return versions
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.keys, [F.desc(name) for name in (*self.newest_by, "_version")])
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema)).withColumn("_version", F.lit(version).cast("long"))
+
+    def _stored(self, versions: Sequence[tuple[int, str]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
+        return reader.parquet(*[folder for _, folder in versions])
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version:010d}-{kind}")
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those in force before a version.
+
+        ``matching`` holds some of the key columns and limits the rows before versions are reconciled.
+        """
+        versions = self._open_versions(before)
+        if not versions:
+            return small_table(self.spark, [], self.schema)
+        rows = self._stored(versions)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows``, which may derive from earlier versions, the given version or else the next one."""
+        if version is None:
+            version = max((number for number, _ in self._open_versions()), default=-1) + 1
+        self._write(self._stamped(rows, version), version, "snapshot")
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert or update rows as the given version. Writing a version again gives the same table.
+
+        Usually only the changed rows are written. Once enough versions are open they are folded into a
+        snapshot, which keeps reading cheap.
+        """
+        earlier, rows = self._open_versions(before=version), self._stamped(rows, version)
+        if len(earlier) < self.max_open_versions:
+            self._write(self._newest(rows), version, "changes")
+        else:
+            self._write(self._newest(self._stored(earlier).unionByName(rows)), version, "snapshot")

@@ -1,0 +1,54 @@
+"""Reports stored by month, of which a batch rebuilds only the months that it touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhouse.runtime import cached, matching_paths, small_table
+from tallyhouse.sinks.periods import PeriodStore
+from tallyhouse.streaming.batches import start_batches
+
+
+def _periods_in(rows: DataFrame) -> set[str]:
+    """The months that occur. The calendar bounds their number, not the data."""
+    return {period for (period,) in rows.select("period").distinct().collect()}
+
+
+def refresh_periods(
+    changes: DataFrame, report: Callable[[DataFrame], DataFrame], folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``<folder>/report`` equal to ``report`` of all changes so far. Both have a ``period`` column.
+
+    Each batch is added to a journal that is partitioned by period. ``report`` then gets the journal of the
+    touched periods, with a ``batch`` column, and its rows replace those periods. The journal is the record;
+    a report that a stop left half written is simply built from it again.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark, journal = batch.sparkSession, f"{folder}/journal"
+        entries = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        writer = entries.hint("rebalance", "period").write.partitionBy("period", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(journal)
+        touched = [path.rpartition("/")[0] for path in matching_paths(spark, f"{journal}/*/batch={batch_id}")]
+        if not touched:
+            return
+        history = spark.read.schema(entries.schema).option("basePath", journal).parquet(*touched)
+        store = PeriodStore(spark, f"{folder}/report")
+        with cached(report(history)) as rows:
+            store.replace_present(rows)
+            for emptied in {path.rpartition("=")[2] for path in touched} - _periods_in(rows):
+                store.replace(emptied, rows.limit(0))
+
+    return start_batches(changes, refresh, folder, interval)
+
+
+def stored_periods(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The report that ``refresh_periods`` keeps in the folder; empty before its first row."""
+    empty = small_table(spark, [], schema)
+    if not matching_paths(spark, f"{folder}/report"):
+        return empty
+    return PeriodStore(spark, f"{folder}/report").read(schema).select(*empty.columns)
