@@ -27,10 +27,9 @@ def with_bias(features: ColumnLike) -> Column:
 
 def one_hot(index: ColumnLike, size: int, element_type: str = "float") -> Column:
     """``size`` indicators with a 1 at the zero-based index; all are 0 if it is null or out of range."""
-    index = as_column(index)
     # Every indicator vector is a window onto one constant row with a single 1 in its middle.
     row = array_literal([0] * size + [1] + [0] * size, element_type)
-    return F.slice(row, F.when(index.between(0, size - 1), size + 1 - index).otherwise(1), size)
+    return F.slice(row, size + 1 - F.greatest(F.least(index, F.lit(size)), F.lit(-1)), size)
 
 
 def scale_pixels(pixels: ColumnLike, divisor: float = 255.0) -> Column:

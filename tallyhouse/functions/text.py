@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import finite_or_null
 from tallyhouse.functions.columns import ColumnLike, as_column
 
-_INTEGER = r"\A *[+-]?\d+ *\z"
 _DECIMAL = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
@@ -30,9 +29,8 @@ def fill_template(template: str) -> Column:
 
 
 def parse_integer(text: ColumnLike, integer_type: str = "bigint") -> Column:
-    """Digits with an optional sign and outer spaces, if they fit the type."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast(integer_type))
+    """Digits with an optional sign and outer white space, if they fit the type."""
+    return as_column(text).try_cast(integer_type)
 
 
 def parse_number(text: ColumnLike) -> Column:
@@ -42,9 +40,8 @@ def parse_number(text: ColumnLike) -> Column:
 
 
 def split_lines(body: ColumnLike) -> Column:
-    """The lines of a text whose lines end in LF or CRLF; the last one may go without."""
-    unix = F.replace(body, F.lit("\r\n"), F.lit("\n"))
-    return F.split(F.regexp_replace(unix, r"\n\z", ""), "\n")
+    """A text cut at every LF or CRLF. A final line end leaves an empty last element."""
+    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_csv(line: ColumnLike) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import is_finite
 from tallyhouse.functions.columns import array_literal
-from tallyhouse.operators.ordering import ascending, count_at_or_below, running_sum
+from tallyhouse.operators.ordering import ascending, running_sum, with_bounds_reached
 from tallyhouse.operators.rows import attach
 from tallyhouse.runtime import materialise
 
@@ -83,7 +83,7 @@ def coarse_roc_curve(df: DataFrame, label: str, score: str, max_points: int = 1_
     quantiles = F.array_append(F.percentile_approx("threshold", levels, QUANTILE_ACCURACY), F.min("threshold"))
     classes = rows.groupBy("label").agg(quantiles).collect()
     thresholds = sorted({value for _, values in classes for value in values})
-    chosen = array_literal(thresholds, "double")
-    snapped = F.get(chosen, count_at_or_below(F.col("threshold"), chosen, len(thresholds)) - 1)
-    curve = roc_curve(rows.withColumn("threshold", snapped), "label", "threshold")
+    binned = with_bounds_reached(rows, "bin", F.col("threshold"), thresholds)
+    snapped = binned.withColumn("threshold", F.get(array_literal(thresholds, "double"), F.col("bin") - 1))
+    curve = roc_curve(snapped, "label", "threshold")
     return curve.where(F.lit(len(classes) == 2)).selectExpr("threshold", "tpr", "fpr", "auc AS approx_auc")

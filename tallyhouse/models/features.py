@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ class Encoder:
         indicators = [one_hot(self._level_index(name), len(levels), "double") for name, levels in self.levels.items()]
         return F.concat(numeric_vector(self.numeric), *indicators)
 
+    def codes(self) -> list[Column]:
+        """The features in compact form for a task: the numeric columns, then each text column's level number."""
+        numbers = [F.expr(f"double({quoted(name)})") for name in self.numeric]
+        return [*numbers, *(F.coalesce(self._level_index(name), F.lit(-1)) for name in self.levels)]
+
+    def matrix(self, codes: pa.RecordBatch) -> np.ndarray:
+        """A batch that starts with the ``codes`` columns, as one feature vector per row."""
+        columns = (column.to_numpy(zero_copy_only=False)[:, None] for column in codes.columns)
+        numbers = [next(columns) for _ in self.numeric]
+        indicators = [next(columns) == np.arange(len(levels)) for levels in self.levels.values()]
+        return np.hstack([*numbers, *indicators], dtype=np.float64)
+
     def transform(self, df: DataFrame, name: str = "features") -> DataFrame:
         """Add the feature vector. The column's metadata lists the feature names under ``names``."""
         return df.select("*", self.vector().alias(name, metadata={"names": self.names}))

@@ -40,7 +40,7 @@ def _apply(
                 rows = batch.slice(start, ROWS_PER_CALL)
                 yield _nested_lists(arrange(np.asarray(predict(as_matrix(rows).reshape(len(rows), *shape)))))
 
-    return F.arrow_udf(score, result_type, F.ArrowUDFType.SCALAR_ITER)(column)
+    return F.arrow_udf(score, result_type)(column)
 
 
 def batch_predict(load_model: LoadModel, column: str, shape: tuple[int, ...], element_type: str = "double") -> Column:

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from enum import Enum
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import threshold
 from tallyhouse.models.features import Encoder, Scaler, fit_encoder
-from tallyhouse.models.moments import Moments, moments_by_part, moments_of, pooled
+from tallyhouse.models.moments import Moments, moments_by_part, pooled
 from tallyhouse.operators.sampling import TEST, TRAIN
 from tallyhouse.runtime import small_table
 
@@ -79,16 +80,20 @@ class Design:
     def width(self) -> int:
         return len(self.encoder.names) + 1
 
-    def _vector(self) -> Column:
-        return F.concat(self.encoder.vector(), F.array(F.col(self.label).cast("double")))
-
     def moments(self, df: DataFrame) -> Moments:
         """The moments of the features, with the label last."""
-        return moments_of(df, self._vector(), self.width)
+        return self.moments_by(df, F.lit(0), [0])[0]
 
     def moments_by(self, df: DataFrame, part: Column, parts: Sequence[int]) -> list[Moments]:
         """Those moments within each of the numbered parts, which may be empty."""
-        found = moments_by_part(df, self._vector(), self.width, part, len(parts))
+        encoder = self.encoder
+
+        def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
+            return np.column_stack([encoder.matrix(batch), batch.columns[-2].to_numpy(zero_copy_only=False)])
+
+        rows = df.select(*encoder.codes(), F.col(self.label).cast("double"), part)
+        rows = rows.toDF(*[f"c{position}" for position in range(len(rows.columns))])
+        found = moments_by_part(rows, to_matrix, self.width, len(parts))
         return [found.get(number, Moments.empty(self.width)) for number in parts]
 
 

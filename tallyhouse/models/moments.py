@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -67,34 +67,33 @@ def pooled(parts: Iterable[Moments], width: int) -> Moments:
     return reduce(_pool_two, parts, Moments.empty(width))
 
 
-def moments_by_part(df: DataFrame, vector: ColumnLike, width: int, part: ColumnLike, parts: int) -> dict[int, Moments]:
-    """The moments of a vector column within each of a few numbered parts, such as folds, in one pass."""
+def moments_by_part(
+    rows: DataFrame, to_matrix: Callable[[pa.RecordBatch], np.ndarray], width: int, parts: int
+) -> dict[int, Moments]:
+    """In one pass, the moments within each of a few numbered parts, such as folds.
+
+    The last column of ``rows`` is the part. ``to_matrix`` lays a batch of the others out as ``width`` columns.
+    """
     if width > MAX_WIDTH:
         raise ValueError(f"{width} columns are too many for a scatter matrix; the limit is {MAX_WIDTH}.")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, Moments]]:
         totals: dict[int, Moments] = {}
         for batch in batches:
-            matrix, numbers = as_matrix(batch["vector"]), batch["part"].to_numpy()
+            matrix, numbers = to_matrix(batch), batch.columns[-1].to_numpy()
             for number in np.unique(numbers).tolist():
                 more = Moments.of(matrix[numbers == number])
                 totals[number] = _pool_two(totals[number], more) if number in totals else more
         return totals.items()
 
-    tasks = task_count(df.sparkSession)
-    rows = df.select(as_column(vector).alias("vector"), as_column(part).alias("part")).coalesce(tasks)
-    merged = reduce_partitions(rows, summarise, _pool_two, tasks, bytes_per_task=8 * parts * width * width)
+    tasks = task_count(rows.sparkSession)
+    merged = reduce_partitions(rows.coalesce(tasks), summarise, _pool_two, tasks, 8 * parts * width * width)
     found = {number: Moments(*partial) for number, partial in sorted(merged.items())}
     if not all(np.isfinite(moments.scatter).all() for moments in found.values()):
-        raise ValueError("The vectors hold null, NaN or infinite values; drop those rows first.")
+        raise ValueError("The rows hold null, NaN or infinite values; drop those first.")
     return found
 
 
-def moments_of(df: DataFrame, vector: ColumnLike, width: int) -> Moments:
-    """The moments of a vector column over all rows."""
-    return pooled(moments_by_part(df, vector, width, F.lit(0), parts=1).values(), width)
-
-
 def integer_gram(df: DataFrame, vector: ColumnLike, width: int) -> DataFrame:
     """The exact upper triangle of X'X for wide vectors of 16-bit integers, zero sums included.
 

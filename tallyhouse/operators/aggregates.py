@@ -9,9 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import finite_or_null
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.labels import named_or_other
 from tallyhouse.operators.rows import attach
+from tallyhouse.runtime import small_table
 
 
 def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -44,17 +46,16 @@ def pivot_mean(
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its finite and missing values, their mean and their sample deviation."""
-    profiles = []
-    for position, name in enumerate(map(quoted, columns)):
-        finite = f"if(abs({name}) < double('inf'), {name}, null)"
-        profiles.append(
-            f"struct({position} AS position, count({finite}) AS value_count,"
-            f" count(*) - count({finite}) AS missing_count,"
-            f" double(avg({finite})) AS mean, stddev_samp({finite}) AS sample_std)"
-        )
-    profile = df.agg(F.expr(f"array({', '.join(profiles)})").alias("all")).select(F.inline("all"))
-    feature = F.get(F.lit(list(columns)), "position").alias("feature")
-    return profile.select(feature, "value_count", "missing_count", "mean", "sample_std")
+    values = df.selectExpr(f"posexplode(array({', '.join(f'double({quoted(name)})' for name in columns)}))")
+    finite = finite_or_null("col")
+    profile = values.groupBy("pos").agg(
+        F.count(finite).alias("value_count"),
+        (F.count("*") - F.count(finite)).alias("missing_count"),
+        F.avg(finite).alias("mean"),
+        F.stddev_samp(finite).alias("sample_std"),
+    )
+    features = small_table(df.sparkSession, enumerate(columns), "pos int, feature string")
+    return features.join(profile, "pos", "left").drop("pos").fillna(0, ["value_count", "missing_count"])
 
 
 def product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

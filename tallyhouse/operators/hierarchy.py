@@ -1,9 +1,12 @@
 """Depths, tops, loops and subtree totals of a parent-pointer hierarchy, by pointer doubling.
 
-Every node keeps a *jump* to its ancestor 2^k steps up. One step of the algorithm follows each jump
-once, which doubles its reach, and hands the node's subtree total to the jump's target. A hierarchy of
-depth d is finished in about log2(d) steps with one row per node; pairs of ancestor and descendant,
-whose number grows with the square of a chain's length, are never listed.
+Every node keeps a *jump* to its ancestor 2^k steps up. Following each jump once doubles its reach, so a
+hierarchy of depth d is finished in about log2(d) joins with one row per node. Pairs of ancestor and
+descendant, whose number grows with the square of a chain's length, are never listed.
+
+Jumps crowd onto the few nodes near the top. They are always on the left of a left join, the side that
+adaptive execution can split. Node ids must be unique. A parent that is null, unknown or the node itself
+makes the node a top.
 """
 
 from __future__ import annotations
@@ -17,81 +20,81 @@ from tallyhouse.operators.rows import append
 from tallyhouse.runtime import materialise
 
 
-def _double(nodes: DataFrame, carried: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One doubling step.
+def _with_first_jump(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
+    return nodes.withColumns({"node": F.col(id_column), "jump": F.nullif(parent_column, id_column)})
 
-    ``last``, ``depth`` and ``lowest`` describe the path from a node up to just short of its jump: its
-    final node, its number of steps and its smallest id. The measures cover the node and its descendants
-    within the same distance. ``reached`` says that some jump landed on the node.
-    """
-    above = nodes.select(
-        F.col("node").alias("jump"), F.struct("jump", "last", "depth", "lowest").alias("above")
-    )
-    below = nodes.where("jump IS NOT NULL").groupBy(F.col("jump").alias("node"))
-    below = below.agg(F.struct(F.count("*"), *[F.sum(name).alias(name) for name in measures]).alias("below"))
-    lowest = F.least("lowest", "above.lowest")
-    # Jumps crowd onto the top few nodes. They are on the side of the join that Spark can split.
-    return (
-        nodes.join(above, "jump", "left")
-        .join(below, "node", "left")
-        .select(
+
+def _with_target(nodes: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
+    """Add, as ``above``, the jump and the given columns of the node that each jump lands on."""
+    above = targets.select(F.col("node").alias("jump"), F.struct("jump", *columns).alias("above"))
+    return nodes.join(above, "jump", "left")
+
+
+def chain_tops(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
+    """Add ``top_id``, ``depth`` and ``looped``. In or below a loop the first two are null."""
+    # Until its jump runs out, a node's top and depth are those of the last node short of the jump.
+    climbing = _with_first_jump(nodes, id_column, parent_column).selectExpr("*", "node AS top_id", "0L AS depth")
+    finished: list[DataFrame] = []
+    while True:
+        step = _with_target(climbing, append([*finished, climbing]), "top_id", "depth").selectExpr(
+            *nodes.columns,
             "node",
-            *carried,
-            F.col("above.jump").alias("jump"),
-            F.coalesce("above.last", "last").alias("last"),
-            F.expr("depth + coalesce(above.depth + 1, 0)").alias("depth"),
-            lowest.alias("lowest"),
-            F.col("below").isNotNull().alias("reached"),
-            (lowest != F.col("lowest")).alias("lowered"),
-            *[(F.col(name) + F.coalesce(F.col("below")[name], F.lit(0))).alias(name) for name in measures],
+            "above.jump",
+            "coalesce(above.top_id, top_id) AS top_id",
+            "depth + coalesce(above.depth + 1, 0) AS depth",
         )
+        step = materialise(step, "hierarchy")
+        on_their_way, arrived = step.selectExpr("count(jump)", "count_if(jump IS NULL)").first()
+        # Depths have no gaps, so once no node arrives in a step, the rest never will.
+        if not on_their_way or not arrived:
+            break
+        finished.append(step.where("jump IS NULL"))
+        climbing = step.where("jump IS NOT NULL")
+    return append([*finished, step]).selectExpr(
+        *nodes.columns,
+        "if(jump IS NULL, top_id, null) AS top_id",
+        "int(if(jump IS NULL, depth, null)) AS depth",
+        "jump IS NOT NULL AS looped",
     )
 
 
-def _climb(nodes: DataFrame, id_column: str, parent_column: str, measures: Sequence[str]) -> DataFrame:
-    """Double until only loops are left.
+def _double_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One doubling step, in which every node also hands its totals to the node that its jump lands on.
 
-    In the result ``jump`` is null unless the node is in or below a loop, ``reached`` marks the members
-    of loops, and ``lowest`` is the same for all members of one loop.
+    The measures cover a node and its descendants less than a jump away, and ``lowest`` is the smallest id
+    on its path short of the jump. ``reached`` says that some jump landed on the node.
     """
-    node, parent = F.col(id_column), F.col(parent_column)
-    carried = [name for name in nodes.columns if name not in (id_column, *measures)]
-    active = nodes.select(
-        node.alias("node"),
-        *carried,
-        F.when(parent != node, parent).alias("jump"),
-        node.alias("last"),
-        F.lit(0).cast("long").alias("depth"),
-        node.alias("lowest"),
-        *measures,
+    handed_up = nodes.where("jump IS NOT NULL").groupBy(F.col("jump").alias("node"))
+    handed_up = handed_up.agg(F.struct(*[F.sum(name).alias(name) for name in measures]).alias("below"))
+    return _with_target(nodes.join(handed_up, "node", "left"), nodes, "lowest").selectExpr(
+        "node",
+        "own",
+        "above.jump",
+        "least(lowest, above.lowest) AS lowest",
+        "above.lowest < lowest AS lowered",
+        "below IS NOT NULL AS reached",
+        *[f"{name} + coalesce(below.{name}, 0) AS {name}" for name in measures],
     )
+
+
+def _subtree_totals(active: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Double until only loops are left, dropping nodes from the joins as soon as they are done with.
+
+    In the result ``jump`` is null unless the node is in or below a loop, ``reached`` marks the members of
+    loops, and ``lowest`` is the same for all members of one loop.
+    """
     still_needed = F.expr("jump IS NOT NULL OR reached")
     finished, reached_before = [], None
     while True:
-        step = materialise(_double(active, carried, measures), "hierarchy")
+        step = materialise(_double_totals(active, measures), "hierarchy")
         reached, lowered = step.where("reached").agg(F.count("*"), F.count_if("lowered")).first()
         # Outside loops the set of reached nodes shrinks at every step until it is empty.
         if reached == 0 or (reached == reached_before and lowered == 0):
-            return append([*finished, step]).withColumnRenamed("node", id_column)
+            return append([*finished, step])
         finished.append(step.where(~still_needed))
         active, reached_before = step.where(still_needed), reached
 
 
-def chain_tops(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
-    """Add ``top_id``, ``depth`` and ``looped`` to nodes with unique ids.
-
-    A node is a top if its parent is null, itself or unknown. Top and depth are null for a node whose
-    chain is in a loop or leads into one.
-    """
-    ends = F.col("jump").isNull()
-    return _climb(nodes, id_column, parent_column, ()).select(
-        *nodes.columns,
-        F.when(ends, F.col("last")).alias("top_id"),
-        F.when(ends, F.col("depth")).cast("int").alias("depth"),
-        (~ends).alias("looped"),
-    )
-
-
 def descendant_totals(
     nodes: DataFrame, id_column: str, parent_column: str, measures: Sequence[str]
 ) -> DataFrame:
@@ -99,18 +102,19 @@ def descendant_totals(
 
     A member of a loop is led to by the rest of the loop and by everything hanging below it.
     """
-    own = nodes.select(id_column, parent_column, *measures, F.struct(*measures).alias("own"))
-    climbed = _climb(own, id_column, parent_column, measures)
-    members = climbed.where("reached").select(id_column, "lowest", "own")
-    # Doubling went round the loops many times, so their totals are taken afresh. By now the jump of
-    # every node in or below a loop rests on one of its members.
+    start = _with_first_jump(nodes, id_column, parent_column).select(
+        "node", "jump", F.col("node").alias("lowest"), *measures, F.struct(*measures).alias("own")
+    )
+    totals = _subtree_totals(materialise(start, "hierarchy"), measures)
+    members = totals.where("reached").select("node", "lowest", "own")
+    # Doubling has circled the loops many times, so their totals are taken afresh. By now the jump of every
+    # node in or below a loop rests on one of its members.
     loops = (
-        climbed.groupBy(F.col("jump").alias(id_column))
-        .agg(*[F.sum(F.col("own")[name]).alias(name) for name in measures])
-        .join(members.drop("own"), id_column)
+        totals.groupBy(F.col("jump").alias("node"))
+        .agg(*[F.sum(f"own.{name}").alias(name) for name in measures])
+        .join(members.drop("own"), "node")
         .groupBy("lowest")
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
-    others = [(F.col(name) - F.col("own")[name]).alias(name) for name in measures]
-    in_trees, in_loops = climbed.where("NOT reached"), members.join(loops, "lowest")
-    return append(part.select(id_column, *others) for part in (in_trees, in_loops))
+    others = [f"node AS {id_column}", *(f"{name} - own.{name} AS {name}" for name in measures)]
+    return append(part.selectExpr(*others) for part in (totals.where("NOT reached"), members.join(loops, "lowest")))

@@ -14,6 +14,7 @@ import operator
 from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,38 +65,41 @@ def shuffled(*ids: str, seed: int) -> Order:
     return Order((digest, *ids), lambda wanted: F.substring(digest, 1, math.ceil(math.log2(wanted) / 4)))
 
 
-def count_at_or_below(value: Column, sorted_bounds: Column, size: int) -> Column:
-    """How many of ``size`` sorted constants are at or below the value, by binary search."""
-    strides = array_literal([1 << bit for bit in reversed(range(size.bit_length()))], "int")
+def with_bounds_reached(df: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
+    """Add how many of the sorted bounds, given as JSON values, are at or below the value.
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_bounds, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per level, which keeps it inside generated code.
+    """
+    searching = df.withColumns({"_sought": value, "_node": F.lit(0)})
+    value_type = searching.schema["_sought"].dataType.simpleString()
+    levels = {
+        f"_level{bit}": array_literal(bounds[(1 << bit) - 1 :: 2 << bit], value_type)
+        for bit in reversed(range(len(bounds).bit_length()))
+    }
+    searching = searching.withColumns(levels)
+    for level in levels:
+        searching = searching.withColumn("_node", F.expr(f"2 * _node + if(get({level}, _node) <= _sought, 1, 0)"))
+    # A filter on the result would be pushed down and double in size at every level. It cannot pass an explode.
+    return searching.withColumn(name, F.expr("explode(array(_node))")).drop("_sought", "_node", *levels)
 
 
 def _key_struct(keys: Sequence[ColumnLike]) -> Column:
     return F.struct(*[as_column(key).alias(f"k{i}") for i, key in enumerate(keys)])
 
 
-def _bounds_passed(df: DataFrame, key: Column, bounds: Sequence[str]) -> Column:
-    """How many of the bounds, which are keys in JSON form, a row's key has reached."""
-    key_type = df.select(key).schema[0].dataType.simpleString()
-    literal = F.sort_array(array_literal(map(json.loads, bounds), key_type))
-    return count_at_or_below(key, literal, len(bounds))
-
-
-def _block_column(df: DataFrame, order: Order, by: Sequence[str]) -> Column:
-    wanted = min(BLOCKS_PER_TASK * task_count(df.sparkSession), MAX_BLOCKS)
+def _with_blocks(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    wanted = min(BLOCKS_PER_TASK * task_count(df.sparkSession), MAX_BLOCKS) - 1
     if order.blocks:
-        return order.blocks(wanted)
+        return df.withColumn("_block", order.blocks(wanted))
     # Leading with the group keeps small groups in one block and gives large ones their share of cuts.
     keys = (F.xxhash64(*by), *order.keys) if by else order.keys
-    drawn = df.select(_key_struct(keys).alias("key")).select("key.*", F.xxhash64("key").alias("draw"))
+    key = _key_struct(keys)
+    drawn = df.select(key.alias("key")).selectExpr("key.*", "xxhash64(key) AS draw")
     # The lowest draw in each of a fixed number of slots is a uniform sample of known size, in one pass.
-    winner = _key_struct([F.min_by(f"k{i}", "draw") for i in range(len(keys))])
-    sample = drawn.groupBy(F.pmod("draw", F.lit(wanted))).agg(F.to_json(winner, _MICROSECOND_JSON))
-    return _bounds_passed(df, _key_struct(keys), [bound for _, bound in sample.collect()])
+    winners = ", ".join(f"min_by(k{i}, draw) AS k{i}" for i in range(len(keys)))
+    sample = drawn.groupBy(F.expr(f"pmod(draw, {wanted})")).agg(F.expr(f"struct({winners}) AS key"))
+    bounds = sample.orderBy("key").limit(wanted).select(F.to_json("key", _MICROSECOND_JSON)).collect()
+    return with_bounds_reached(df, "_block", key, [json.loads(bound) for (bound,) in bounds])
 
 
 def _carried_forward(
@@ -134,12 +138,12 @@ def _running(
     names = list(values)
     keys = {f"_key{i}": as_column(key) for i, key in enumerate(order.keys)}
     added = {name: as_column(value) for name, value in values.items()}
-    rows = df.withColumns({**added, **keys, "_block": _block_column(df, order, by), "_real": F.lit(True)})
+    rows = _with_blocks(df, order, by).withColumns({**added, **keys, "_real": F.lit(True)})
     totals = rows.groupBy(*by, "_block").agg(*[aggregate(name).alias(name) for name in names])
     # What is carried into a block enters it as one extra leading row, which spares a join.
     leading = _carried_forward(totals, by, names, aggregate, combine).withColumn("_real", F.lit(False))
     so_far = (
-        Window.partitionBy(*by, "_block")
+        Window.partitionBy("_block", *by)
         .orderBy("_real", *keys)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -198,7 +202,7 @@ def part_number(df: DataFrame, order: Order, cuts: Callable[[int], Sequence[int]
     Since the result merely compares with the keys found there, the rows themselves are never shuffled.
     """
     key = _key_struct(order.keys)
-    keys = df.select(_block_column(df, order, ()).alias("_block"), key.alias("key"))
+    keys = _with_blocks(df, order, ()).select("_block", key.alias("key"))
     blocks = _collect_blocks(keys.groupBy("_block").count())
     starts = [0, *accumulate(count for _, count in blocks)]
     targets = []
@@ -215,4 +219,6 @@ def part_number(df: DataFrame, order: Order, cuts: Callable[[int], Sequence[int]
         .select("_block", "place", F.to_json("key", _MICROSECOND_JSON))
     )
     key_at = {(block, place): bound for block, place, bound in found.collect()}
-    return _bounds_passed(df, key, [key_at[target] for target in targets])
+    key_type = keys.schema["key"].dataType.simpleString()
+    reached = [key >= F.from_json(F.lit(key_at[target]), key_type) for target in targets]
+    return reduce(operator.add, [cut.cast("int") for cut in reached])

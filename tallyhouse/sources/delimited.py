@@ -98,10 +98,11 @@ def parse_headed_csv(files: DataFrame, columns: Mapping[str, str], optional: Col
         file_lines(headed, "width", "positions", "lacking")
         .where("if(lacking = '', line_no > 1 AND line != '', line_no = 1)")
         .withColumn("fields", split_csv("line"))
+        .withColumn("wanted", F.expr("transform(positions, at -> nullif(get(fields, int(at) - 1), ''))"))
     )
 
     def value(index: int, kind: str) -> Column:
-        text = F.expr(f"nullif(get(fields, int(positions[{index}]) - 1), '')")
+        text = F.get("wanted", index)
         if kind == "string":
             return text
         return parse_number(text) if kind == "double" else parse_integer(text, kind)
@@ -137,8 +138,10 @@ def parse_sheets(files: DataFrame) -> DataFrame:
 
     Lines that are not as wide as the header are skipped.
     """
-    lines = file_lines(files.withColumn("header", F.split(_first_line("body"), ",")), "org", "header")
-    lines = lines.withColumn("fields", F.split("line", ","))
+    headed = files.withColumns(
+        {"header": F.split(_first_line("body"), ","), "body": F.regexp_replace("body", r"\r?\n\z", "")}
+    )
+    lines = file_lines(headed, "org", "header").withColumn("fields", F.split("line", ","))
     return lines.where("line_no > 1 AND size(fields) = size(header)").selectExpr(
         "org",
         "file_id",

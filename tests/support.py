@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyhouse.runtime import small_table
-from tallyhouse.sources.tables import SCHEMAS, schema_of
+from tallyhouse.sources.tables import schema_of
 
 # Per table: the columns that are never null, and whether a row may be delivered twice.
 GUARANTEES = {
@@ -107,9 +107,8 @@ def assert_rows(df: DataFrame, expected, tolerance: float = 1e-9) -> None:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(folder) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
