@@ -24,7 +24,7 @@ def checkin_workbook_refresh(
 ) -> DataFrame:
     """Publish the check-in workbook and return its objective tab."""
     workbook = Workbook(spark, output_folder(spark, output, "checkin"))
-    inputs = read_tables(spark, data_dir, *workbooks.CHECKIN_INPUTS)
+    inputs = read_tables(spark, data_dir, *workbooks.checkin_inputs(review_period))
     workbooks.refresh_checkin_workbook(inputs, as_of, workbook, review_period)
     return workbook.read("objective")
 
@@ -76,7 +76,7 @@ def nightly_refresh_restart(
     """Rehearse the nightly run with a stop inside the KPI workbook, and count the rows of every tab."""
     checkin = Workbook(spark, output_folder(spark, output, "checkin"))
     kpi = _StopsOnce(spark, output_folder(spark, output, "kpi"), stop_at)
-    inputs = read_tables(spark, data_dir, *workbooks.NIGHTLY_INPUTS)
+    inputs = read_tables(spark, data_dir, *workbooks.nightly_inputs(review_period))
     workbooks.refresh_nightly(inputs, as_of, checkin, kpi, review_period)
     reviews = workbooks.review_tab(checkin).read().where(F.col("review_period") == review_period)
     stored = [

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.goals import EXCEED, SIMPLE
 from tallyhouse.operators.rows import relabel
+from tallyhouse.periods import reporting_month
 from tallyhouse.reports import cycles, kpis, people, posts
 from tallyhouse.reports.goals import goal_detail, goal_summary
-from tallyhouse.periods import reporting_month
 from tallyhouse.runtime import materialise, run_together
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.versions import VersionedTable
@@ -31,10 +31,8 @@ log = logging.getLogger(__name__)
 
 Inputs = Mapping[str, DataFrame]
 
-CHECKIN_INPUTS = ("employees", "activity_counts", "goals", "review_assignments")
 KPI_INPUTS = ("employees", "goal_totals", "goals", "cycle_answers")
 POST_INPUTS = ("posts", "landed_files")
-NIGHTLY_INPUTS = tuple(dict.fromkeys(CHECKIN_INPUTS + KPI_INPUTS))
 
 CHECKIN_TABS = ("user", "user_raw", "activity", "activity_raw", "objective", "objective_raw")
 KPI_TABS = ("staff", "board", "updated_user", "update_record", "user_data", "one_on_one")
@@ -51,6 +49,16 @@ SIMPLE_PROGRESS = """
 SUMMARY_SCHEMA = "org string, file_id bigint, line_no int, label string, headers array<string>, cells array<string>"
 
 
+def checkin_inputs(review_period: str | None) -> list[str]:
+    """The tables that the check-in workbook reads."""
+    return ["employees", "activity_counts", "goals", *(["review_assignments"] if review_period else [])]
+
+
+def nightly_inputs(review_period: str | None) -> list[str]:
+    """The tables that the nightly run reads."""
+    return list(dict.fromkeys([*checkin_inputs(review_period), *KPI_INPUTS]))
+
+
 def review_tab(workbook: Workbook) -> PeriodStore:
     """The check-in workbook's review tab, kept by review period."""
     return workbook.periodic_tab("review", "review_period")
@@ -63,7 +71,7 @@ def refresh_checkin_workbook(
 
     During a review, that period's part of the review tab is replaced as well; earlier periods stay.
     """
-    employees, activity, goals = checked_inputs(inputs, CHECKIN_INPUTS[:3])
+    employees, activity, goals, *during_review = checked_inputs(inputs, checkin_inputs(review_period))
     on_roster = people.roster(employees)
     tabs = {
         "user": on_roster.select(*people.ROSTER_SUMMARY),
@@ -74,8 +82,8 @@ def refresh_checkin_workbook(
         "objective_raw": goal_detail(goals, as_of),
     }
     writes = [partial(workbook.publish, tabs)]
-    if review_period is not None:
-        (assignments,) = checked_inputs(inputs, ["review_assignments"])
+    if review_period:
+        (assignments,) = during_review
         reviews = cycles.review_progress(on_roster, assignments.where(F.col("review_period") == review_period))
         writes.append(partial(review_tab(workbook).replace, review_period, reviews))
     run_together(workbook.spark, writes)
@@ -151,7 +159,7 @@ def refresh_nightly(
     After a stop the unfinished workbook is written again from its start. The run fails when its
     ``retries`` are used up. Inputs that lack a column are refused at once, as no retry can mend them.
     """
-    checked_inputs(inputs, [name for name in NIGHTLY_INPUTS if review_period or name != "review_assignments"])
+    checked_inputs(inputs, nightly_inputs(review_period))
     remaining = [
         partial(refresh_checkin_workbook, inputs, as_of, checkin, review_period),
         partial(refresh_kpi_workbook, inputs, as_of, kpi),

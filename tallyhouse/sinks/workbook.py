@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import Literal
@@ -13,6 +14,8 @@ from tallyhouse.runtime import matching_paths, run_together
 from tallyhouse.sinks.periods import PeriodStore, folder_name
 from tallyhouse.sinks.text_files import read_written_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 # The headers that readers of the reports know and that are not just the column's name in title case.
 DISPLAY_HEADERS = {
     "row_no": "No",
@@ -66,6 +69,7 @@ class Workbook:
         else:
             rows.write.mode("overwrite").parquet(self.path(tab))
         self._schemas[tab] = rows.schema
+        log.info("Published %s", self.path(tab))
 
     def publish(self, tabs: Mapping[str, DataFrame]) -> None:
         """Replace several tabs side by side, so that small ones fill the gaps that large ones leave."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +100,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def checked_inputs(inputs: Mapping[str, DataFrame], tables: Iterable[str]) -> list[DataFrame]:
+def checked_inputs(inputs: Mapping[str, DataFrame], tables: Sequence[str]) -> list[DataFrame]:
     """The named tables out of a job's inputs, each conformed to its schema."""
     absent = [table for table in tables if table not in inputs]
     if absent:
