@@ -22,7 +22,7 @@ from tallyhouse.runtime import cached, task_count
 Learner = Recipe | Estimator
 
 # Every task sends a histogram for every open tree node, so short partitions cost more than they save.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 1_500
 
 # Unpruned Gini trees, as deep as MLlib allows. The rows' current nodes are cached between levels, and are
 # checkpointed to spark.checkpoint.dir every ten.

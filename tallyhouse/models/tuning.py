@@ -47,7 +47,7 @@ def cross_validate(folded: DataFrame, learners: Mapping[str, Learner], folds: in
             scores.update(zip(keys, run_together(folded.sparkSession, fits)))
     if runs:
         trained = train_networks(folded, list(runs.values()))
-        scores.update(zip(runs, (history[-1].held_out for _, history in trained)))
+        scores.update(zip(runs, (fit.history[-1].held_out for fit in trained)))
     return small_table(folded.sparkSession, [(*key, *score) for key, score in scores.items()], FOLD_SCORES_SCHEMA)
 
 

@@ -91,9 +91,9 @@ def binary_classifier_comparison(spark: SparkSession, data_dir: str, *, output:
 def network_learning_curves(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The dense network's training and validation loss and accuracy at ten points, as stored in CSV."""
     recipe = replace(sample_network(), max_epochs=CURVE_POINTS, local_epochs=1, patience=None)
-    ((_, history),) = train_with_validation(*_train_and_test(spark, data_dir), [recipe])
+    (trained,) = train_with_validation(*_train_and_test(spark, data_dir), [recipe])
     path = output_folder(spark, output, "network_history")
-    write_history(spark, history, path)
+    write_history(spark, trained.history, path)
     return read_history(spark, path)
 
 
