@@ -86,6 +86,7 @@ def _search_grid(
     scores = cross_validate(folded, {str(number): build(**own) for number, own in enumerate(settings)}, folds)
     summary = fold_summary(scores.withColumn("candidate", F.col("model").cast("int")), by=["candidate"])
     listed = pa.Table.from_pylist([{"candidate": number, **own} for number, own in enumerate(settings)])
+    listed = listed.cast(pa.schema([f.with_type(pa.int32()) if f.type == pa.int64() else f for f in listed.schema]))
     winner = best_candidates(summary).first()["candidate"]
     results = folded.sparkSession.createDataFrame(listed).join(summary, "candidate")
     return results.withColumn("is_best", F.col("candidate") == winner), settings[winner]

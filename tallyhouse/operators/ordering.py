@@ -24,7 +24,7 @@ from tallyhouse.functions.columns import ColumnLike, array_literal, as_column
 from tallyhouse.operators.rows import attach
 from tallyhouse.runtime import small_table, task_count
 
-BLOCKS_PER_TASK = 16
+BLOCKS_PER_TASK = 32
 MAX_BLOCKS = 65_536
 COUNTER_BLOCK_BITS = 16
 
@@ -149,6 +149,7 @@ def _running(
     )
     return (
         rows.unionByName(leading, allowMissingColumns=True)
+        .repartition("_block", *by)
         .withColumns({name: aggregate(name).over(so_far) for name in names})
         .where("_real")
         .drop("_block", "_real", *keys)

@@ -68,6 +68,16 @@ def attach(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.join(relabel(summary, theirs), same_group, "left").drop(*theirs.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows in which one key may be hot to a table with one row per key, ahead of more work on that key.
+
+    Spark would keep the join's partitioning for a following aggregate, window or join on the same key, and
+    would then neither split the hot partition nor ever spread it. Passing the keys through an expression
+    that changes nothing lets it do both.
+    """
+    return rows.join(table, list(keys), how).withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one key may match a large share of the *right* side.
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.models import classifiers, tuning
 from tallyhouse.models.architectures import dense_network
@@ -20,17 +19,12 @@ from tallyhouse.plans.defaults import FOLD_SEED, FOLDS, SPLIT_SEED, output_folde
 from tallyhouse.runtime import materialise
 from tallyhouse.sources.tables import SAMPLE_FEATURES, read_table
 
-# The two grids of the network search, and the settings that the first one holds fixed.
+# The two grids of the network search, and the settings that it starts from.
 SEARCH_GRIDS = (
     {"batch_size": (20, 40, 60, 80, 100), "max_epochs": (500, 1000, 1500)},
     {"hidden_layers": (1, 2), "neurons": (20, 30, 45, 60), "learning_rate": (0.001, 0.01)},
 )
-SEARCH_START = {"hidden_layers": 1, "neurons": 30, "learning_rate": 0.001}
-SEARCH_SCHEMA = """
-    stage int, candidate int, batch_size int, max_epochs int, hidden_layers int, neurons int,
-    learning_rate double, train_rows bigint, fold_accuracy array<double>, mean_accuracy double,
-    std_accuracy double, is_best boolean
-"""
+SEARCH_START = {"batch_size": 20, "max_epochs": 500, "hidden_layers": 1, "neurons": 30, "learning_rate": 0.001}
 
 CURVE_POINTS = 10
 
@@ -103,9 +97,12 @@ def network_staged_search(
     *,
     build: Callable[..., Learner] = sample_network,
     grids: Sequence[tuning.Grid] = SEARCH_GRIDS,
+    start: Mapping[str, object] = SEARCH_START,
 ) -> DataFrame:
     """Tune the dense network on the training rows by two cross-validated grid searches in turn."""
     train, _ = _train_and_test(spark, data_dir)
     folded = materialise(balanced_folds(train, "id", FOLDS, FOLD_SEED, stratify="label"), "folds")
-    search = tuning.staged_search(folded, build, grids, FOLDS, SEARCH_START)
-    return search.results.withColumn("train_rows", F.lit(folded.count())).to(StructType.fromDDL(SEARCH_SCHEMA))
+    results = tuning.staged_search(folded, build, grids, FOLDS, start).results
+    *settings, accuracies, mean, deviation, is_best = results.columns
+    train_rows = F.lit(folded.count()).cast("long").alias("train_rows")
+    return results.select(*settings, train_rows, accuracies, mean, deviation, is_best)

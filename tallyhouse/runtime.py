@@ -63,12 +63,8 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     The copy outlives lost executors. Being Parquet, it lets later branches prune columns, and it gives
     the planner a true size in place of an estimate that compounds through a loop.
     """
-    return write_and_read(df, shared_folder(df.sparkSession, name), mode="errorifexists")
-
-
-def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store ``df`` as a Parquet table at ``path`` and return that table."""
-    df.write.mode(mode).parquet(path)
+    path = shared_folder(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -105,10 +101,3 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on whichever Hadoop file system the pattern names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())

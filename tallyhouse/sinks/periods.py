@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def folder_name(name: str) -> str:
-    """Refuse a tab or period name that could point anywhere but at one folder of its own."""
-    if not re.fullmatch(r"[^\W_][\w .-]*", name):
-        raise ValueError(f"{name!r} cannot name a tab or a period.")
-    return name
+from tallyhouse.sinks.folders import folder_name, replacing
 
 
 @dataclass(frozen=True)
@@ -28,7 +22,7 @@ class PeriodStore:
     def replace(self, period: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one period. With no rows the period is cleared."""
         partition = f"{self.path}/{self.column}={folder_name(period)}"
-        rows.drop(self.column).write.mode("overwrite").parquet(partition)
+        replacing(rows.drop(self.column), partition).format("parquet").save()
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace every period that occurs in ``rows``, and no other."""
@@ -38,5 +32,7 @@ class PeriodStore:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All periods. A schema is needed only while the store may hold no file."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path).withColumn(self.column, F.col(self.column).cast("string"))
+        if not schema:
+            # Left to itself, Spark would take a period such as "2022" for a number.
+            schema = self.spark.read.parquet(self.path).withColumn(self.column, F.lit("")).schema
+        return self.spark.read.schema(schema).parquet(self.path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.rows import relabel
+from tallyhouse.sinks.folders import replacing
 
 # Spark's defaults trim spaces, escape with backslashes and drop microseconds. A fixed line separator
 # also keeps the reader from turning a CRLF inside a quoted cell into LF.
@@ -23,7 +24,7 @@ LOSSLESS_CSV = {
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Replace the folder with ``df`` as standard CSV, showing the mapped columns under display headers."""
-    relabel(df, headers or {}).write.mode("overwrite").options(**LOSSLESS_CSV).csv(path)
+    replacing(relabel(df, headers or {}), path).format("csv").options(**LOSSLESS_CSV).save()
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

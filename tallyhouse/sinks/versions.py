@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import keep_first
-from tallyhouse.runtime import matching_paths, small_table
+from tallyhouse.operators.rows import keep_first, lookup
+from tallyhouse.runtime import small_table
+from tallyhouse.sinks.folders import matching_paths, replacing
 
 _COMPLETE_VERSION = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>snapshot|changes))/_SUCCESS")
 
@@ -38,7 +39,7 @@ class VersionedTable:
     def _open_versions(self, before: int | None = None) -> list[tuple[int, str]]:
         """Number and folder of the latest snapshot and of the changes after it."""
         versions: list[tuple[int, str]] = []
-        for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
+        for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"):
             found = _COMPLETE_VERSION.fullmatch(marker)
             if found and (before is None or int(found["number"]) < before):
                 if found["kind"] == "snapshot":
@@ -57,8 +58,7 @@ class VersionedTable:
         return reader.parquet(*[folder for _, folder in versions])
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}")
+        replacing(rows, f"{self.path}/{version:010d}-{kind}").format("parquet").save()
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those in force before a version.
@@ -70,7 +70,7 @@ class VersionedTable:
             return small_table(self.spark, [], self.schema)
         rows = self._stored(versions)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
         return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -10,8 +10,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.runtime import matching_paths, run_together
-from tallyhouse.sinks.periods import PeriodStore, folder_name
+from tallyhouse.runtime import run_together
+from tallyhouse.sinks.folders import contains, folder_name, replacing
+from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.text_files import read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ class Workbook:
             headers = {name: self._headers.get(name) or display_header(name) for name in rows.columns}
             write_csv(rows, self.path(tab), headers)
         else:
-            rows.write.mode("overwrite").parquet(self.path(tab))
+            replacing(rows, self.path(tab)).format("parquet").save()
         self._schemas[tab] = rows.schema
         log.info("Published %s", self.path(tab))
 
@@ -78,7 +79,7 @@ class Workbook:
     def read(self, tab: str, schema: StructType | str | None = None) -> DataFrame:
         """A completely written tab. A CSV tab that another run wrote needs its schema."""
         path, schema = self.path(tab), schema or self._schemas.get(tab)
-        if not matching_paths(self.spark, f"{path}/_SUCCESS"):
+        if not contains(self.spark, path, "_SUCCESS"):
             raise IncompleteTabError(f"The tab {tab!r} in {self.folder} is missing or half written.")
         if self.file_format == "parquet":
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)

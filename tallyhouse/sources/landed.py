@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import split_lines
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.operators.rows import keep_first
+from tallyhouse.sinks.folders import replacing
 
 
 def read_landed_files(spark: SparkSession, path: str, feed: str, org_pattern: str | None = None) -> DataFrame:
@@ -68,8 +69,6 @@ def store_checked(checked: DataFrame, path: str) -> DataFrame:
     Returns the good rows as stored.
     """
     labelled = checked.withColumn("status", F.expr("if(problem IS NULL, 'accepted', 'rejected')"))
-    labelled.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(
-        path
-    )
+    replacing(labelled, path).format("parquet").partitionBy("status").save()
     stored = checked.sparkSession.read.schema(labelled.schema).parquet(path)
     return stored.where("status = 'accepted'").drop("status", "problem", "raw_text")

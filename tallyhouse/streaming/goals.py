@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import year_month
 from tallyhouse.reports.people import kpi_roster
 from tallyhouse.runtime import cached, run_together
+from tallyhouse.sinks.folders import replace_table
 from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.envelopes import parse_envelopes
 from tallyhouse.sources.landed import accepted, of_feed, rejected
@@ -67,7 +68,7 @@ def start_goal_upserts(landed_files: DataFrame, folder: str, interval: str | Non
                 spark,
                 [
                     lambda: _current_goals(spark, folder).upsert(records, batch_id),
-                    lambda: unusable.write.mode("overwrite").parquet(f"{folder}/set_aside/batch={batch_id}"),
+                    lambda: replace_table(unusable, f"{folder}/set_aside/batch={batch_id}"),
                 ],
             )
 

@@ -20,6 +20,7 @@ from tallyhouse.ledger.audit import permitted_moves
 from tallyhouse.ledger.balances import ACCOUNT, BOOK, closing_balances, postings
 from tallyhouse.ledger.calls import is_call
 from tallyhouse.ledger.settlement import SEGMENT_SIZE, settle
+from tallyhouse.operators.rows import lookup
 from tallyhouse.runtime import materialise, run_together
 from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.tables import SCHEMAS
@@ -41,7 +42,7 @@ def _balances_table(spark: SparkSession, folder: str) -> VersionedTable:
 def _with_first_gap(arrived: DataFrame, standing: DataFrame) -> DataFrame:
     """The calls not yet applied, once each, with the lowest ``seq`` that their company lacks as ``gap``."""
     cursors = standing.groupBy("company_id").agg((F.max("seq") + 1).alias("next_seq"))
-    fresh = arrived.join(cursors, "company_id", "left").fillna({"next_seq": 0}).where("seq >= next_seq")
+    fresh = lookup(arrived, cursors, ["company_id"]).fillna({"next_seq": 0}).where("seq >= next_seq")
     # A gap can only open at the cursor or right behind a call that is present.
     marks = fresh.selectExpr("company_id", "stack(3, seq, true, seq + 1, false, next_seq, false) AS (gap, present)")
     missing = marks.groupBy("company_id", "gap").agg(F.max("present").alias("present")).where("NOT present")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.runtime import cached, matching_paths, small_table
+from tallyhouse.runtime import cached, small_table
+from tallyhouse.sinks.folders import contains, matching_paths
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.streaming.batches import start_batches
 
@@ -27,13 +28,14 @@ def refresh_periods(
     touched periods, with a ``batch`` column, and its rows replace those periods. The journal is the record;
     a report that a stop left half written is simply built from it again.
     """
+    # A stateful query's own session has adaptive execution off, so reports are built in the caller's.
+    spark, journal = changes.sparkSession, f"{folder}/journal"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark, journal = batch.sparkSession, f"{folder}/journal"
         entries = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        writer = entries.hint("rebalance", "period").write.partitionBy("period", "batch")
+        writer = entries.coalesce(spark.sparkContext.defaultParallelism).write.partitionBy("period", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(journal)
-        touched = [path.rpartition("/")[0] for path in matching_paths(spark, f"{journal}/*/batch={batch_id}")]
+        touched = [path.rpartition("/")[0] for path in matching_paths(spark, journal, f"*/batch={batch_id}")]
         if not touched:
             return
         history = spark.read.schema(entries.schema).option("basePath", journal).parquet(*touched)
@@ -49,6 +51,6 @@ def refresh_periods(
 def stored_periods(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The report that ``refresh_periods`` keeps in the folder; empty before its first row."""
     empty = small_table(spark, [], schema)
-    if not matching_paths(spark, f"{folder}/report"):
+    if not contains(spark, folder, "report"):
         return empty
     return PeriodStore(spark, f"{folder}/report").read(schema).select(*empty.columns)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.ledger import governance
 from tallyhouse.plans import evaluation, ingest, ledger, posts, regression, workforce
 from tallyhouse.reports import kpis
 from tallyhouse.runtime import materialise, shared_folder
@@ -14,6 +15,14 @@ from tests.support import settings, table_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Spark's default skew handling, with its size limits shrunk to suit a few megabytes.
+CLUSTER_IN_MINIATURE = NO_BROADCASTS | {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -69,12 +78,7 @@ def test_an_owner_of_half_the_goals_is_split_in_join_and_numbering(spark):
     own = {"row_id": F.col("id"), "goal_id": F.col("id"), "goal_name": F.expr("md5(string(id))")}
     goals = spark.range(80_000, numPartitions=16).withColumns(blank | own | {"owner_id": F.expr("if(id % 2 = 0, 1, id % 999)")})
     people = spark.range(1_000).selectExpr("id AS user_id", "'acme' AS org")
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, NO_BROADCASTS | small_limits):
+    with settings(spark, CLUSTER_IN_MINIATURE):
         numbered = kpis.numbered_kpis(people, goals, datetime(2022, 7, 15))
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("row_no"), F.max("goal_name"))
         sizes = [row[1] for row in tasks.collect()]
@@ -82,6 +86,23 @@ def test_an_owner_of_half_the_goals_is_split_in_join_and_numbering(spark):
     assert sum(sizes) == 80_000 and max(sizes) < 80_000 / 4
 
 
+def test_a_company_with_most_of_the_calls_is_split_in_join_and_numbering(spark):
+    deploys = [{"company_id": company, "charter": {"board_members": ["0xa"]}} for company in range(50)]
+    log = table_of(spark, "ledger_calls", deploys, seq=0, call_name="deploy", sender="0xa").unionByName(
+        spark.range(1, 150_000).selectExpr(
+            "if(id % 5 > 0, 0, id % 50) AS company_id", "id * 100 AS seq", "'propose' AS call_name", "'0xa' AS sender"
+        ),
+        allowMissingColumns=True,
+    )
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        numbered = governance.proposals(governance.valid_board_calls(log))
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("proposal_no"))
+        sizes = [row[1] for row in tasks.collect()]
+    final_plan = plan_of(tasks).partition("== Initial Plan ==")[0]
+    assert final_plan.count("SortMergeJoin") == final_plan.count("skew=true") > 0
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     cluster = SimpleNamespace(
         conf={"spark.checkpoint.dir": "hdfs://example.com/shared/"},

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.periods import PeriodStore
-from tallyhouse.sinks.text_files import write_predictions
+from tallyhouse.sinks.text_files import write_csv, write_predictions
 from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sinks.workbook import IncompleteTabError, Workbook
 from tests.support import assert_rows, settings
@@ -54,6 +54,20 @@ def test_names_cannot_leave_their_folder(spark, tmp_path, name):
         PeriodStore(spark, str(tmp_path)).replace(name, spark.range(1))
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_period_that_looks_like_a_number_stays_text(spark, tmp_path):
+    store = PeriodStore(spark, str(tmp_path))
+    store.replace("007", spark.range(1))
+    assert_rows(store.read(), [(0, "007")])
+
+
 @pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
 def test_periods_are_replaced_and_cleared_one_by_one(spark, tmp_path, overwrite_mode):
     store, schema = PeriodStore(spark, str(tmp_path)), "n int, period string"
