@@ -112,7 +112,8 @@ class LinearModel:
         scaled = np.full(design.width, standardise is not Standardise.NOTHING)
         scaled[-1] = standardise is Standardise.FEATURES_AND_LABEL
         scaler = Scaler(np.where(scaled, train.mean, 0.0), np.where(scaled, train.deviation, 1.0))
-        mean, scatter = (train.mean - scaler.mean) * scaler.factor, train.scatter * np.outer(scaler.factor, scaler.factor)
+        mean = (train.mean - scaler.mean) * scaler.factor
+        scatter = train.scatter * np.outer(scaler.factor, scaler.factor)
         if regressor.bias:
             mean, scatter = np.insert(mean, 0, 1.0), np.pad(scatter, (1, 0))
         gram = Moments(train.rows, mean, scatter).gram

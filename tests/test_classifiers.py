@@ -38,7 +38,11 @@ def image_splits(rough_dir):
 
 @pytest.mark.parametrize(
     ("query", "floor"),
-    [(classification.dense_network_fit, 0.85), (classification.decision_tree_fit, 0.75), (classification.random_forest_fit, 0.85)],
+    [
+        (classification.dense_network_fit, 0.85),
+        (classification.decision_tree_fit, 0.75),
+        (classification.random_forest_fit, 0.85),
+    ],
 )
 def test_binary_classifiers_learn(spark, rough_dir, holdout, query, floor):
     scored = rows_of(query(spark, rough_dir))
@@ -49,7 +53,10 @@ def test_binary_classifiers_learn(spark, rough_dir, holdout, query, floor):
 
 def test_comparison_and_its_tables(spark, rough_dir, holdout, tmp_path):
     training, test = holdout
-    summary = {row["model"]: row for row in records(classification.binary_classifier_comparison(spark, rough_dir, output=str(tmp_path)))}
+    summary = {
+        row["model"]: row
+        for row in records(classification.binary_classifier_comparison(spark, rough_dir, output=str(tmp_path)))
+    }
     assert set(summary) == {"network", "tree", "forest"}
     folder = f"{tmp_path}/classifiers"
     scores = records(spark.read.parquet(f"{folder}/scores").where("split = 'test'"))
@@ -75,20 +82,34 @@ def test_learning_curves(spark, rough_dir, holdout):
 
 
 def test_the_second_stage_keeps_the_first_winner(spark, rough_dir, holdout):
-    results = sorted(records(classification.network_staged_search(spark, rough_dir)), key=lambda row: (row["stage"], row["candidate"]))
+    results = sorted(
+        records(classification.network_staged_search(spark, rough_dir)),
+        key=lambda row: (row["stage"], row["candidate"]),
+    )
     first, second = results[:15], results[15:]
     winners = [max(stage, key=lambda row: row["mean_accuracy"]) for stage in (first, second)]
     assert [row for row in results if row["is_best"]] == winners and winners[1]["mean_accuracy"] >= 0.85
-    assert [(row["batch_size"], row["max_epochs"]) for row in first[:4]] == [(20, 500), (20, 1000), (20, 1500), (40, 500)]
+    assert [(row["batch_size"], row["max_epochs"]) for row in first[:4]] == [
+        (20, 500),
+        (20, 1000),
+        (20, 1500),
+        (40, 500),
+    ]
     assert [(row["neurons"], row["learning_rate"]) for row in second[:3]] == [(20, 0.001), (20, 0.01), (30, 0.001)]
-    assert len(second) == 16 and all(row[kept] == winners[0][kept] for row in second for kept in ("batch_size", "max_epochs"))
+    assert len(second) == 16 and all(
+        row[kept] == winners[0][kept] for row in second for kept in ("batch_size", "max_epochs")
+    )
     for row in results:
         assert row["train_rows"] == holdout[0] and len(row["fold_accuracy"]) == 5
-        assert (row["mean_accuracy"], row["std_accuracy"]) == pytest.approx((np.mean(row["fold_accuracy"]), np.std(row["fold_accuracy"])))
+        assert (row["mean_accuracy"], row["std_accuracy"]) == pytest.approx(
+            (np.mean(row["fold_accuracy"]), np.std(row["fold_accuracy"]))
+        )
 
 
 def test_mllib_estimators_can_be_searched_too(spark):
-    bands = spark.range(300).selectExpr("id", "array(double(id % 3)) AS features", "int(id % 3 = 1) AS label", "int(id % 2) AS fold")
+    bands = spark.range(300).selectExpr(
+        "id", "array(double(id % 3)) AS features", "int(id % 3 = 1) AS label", "int(id % 2) AS fold"
+    )
     search = tuning.grid_search(bands, classifiers.decision_tree, {"maxDepth": (1, 2, 3)}, folds=2)
     assert search.best == {"maxDepth": 2}
     assert search.model.transform(bands).where("prediction != label").count() == 0
@@ -116,17 +137,24 @@ def test_dense_image_classifier(spark, rough_dir, image_splits):
     assert_good_image_predictions(predictions, image_splits["test"])
     for row in predictions:
         assert image_splits["test"][row["row_no"]] == row["image_id"]
-        assert (row["class_name"], row["is_correct"]) == (GARMENT_CLASSES[row["prediction"]], row["prediction"] == row["label"])
+        assert (row["class_name"], row["is_correct"]) == (
+            GARMENT_CLASSES[row["prediction"]],
+            row["prediction"] == row["label"],
+        )
 
 
 def test_head_on_frozen_features(spark, rough_dir, image_splits):
-    assert_good_image_predictions(records(images.image_frozen_feature_classifier(spark, rough_dir)), image_splits["test"])
+    assert_good_image_predictions(
+        records(images.image_frozen_feature_classifier(spark, rough_dir)), image_splits["test"]
+    )
 
 
 def test_convolutional_training_and_its_history(spark, rough_dir, image_splits, tmp_path):
     predictions = records(images.image_cnn_training(spark, rough_dir, output=str(tmp_path)))
     assert_good_image_predictions(predictions, image_splits["test"])
-    history = rows_of(spark.read.csv(f"{tmp_path}/cnn_history", header=True, inferSchema=True), "epoch", "split", "row_count")
+    history = rows_of(
+        spark.read.csv(f"{tmp_path}/cnn_history", header=True, inferSchema=True), "epoch", "split", "row_count"
+    )
     sizes = {"train": len(image_splits["fit"]), "validation": len(image_splits["validation"])}
     assert history == [(epoch, *split) for epoch in range(1, len(history) // 2 + 1) for split in sizes.items()]
 
@@ -134,14 +162,20 @@ def test_convolutional_training_and_its_history(spark, rough_dir, image_splits,
 def test_image_folds(spark, rough_dir, image_splits):
     size, larger = divmod(len(image_splits["fit"]) + len(image_splits["validation"]), 5)
     scores = rows_of(images.image_fold_validation(spark, rough_dir))
-    assert [row[:3] for row in scores] == [(name, fold, size + (fold < larger)) for name in ("dense", "linear") for fold in range(5)]
+    assert [row[:3] for row in scores] == [
+        (name, fold, size + (fold < larger)) for name in ("dense", "linear") for fold in range(5)
+    ]
     for own in (scores[:5], scores[5:]):
         assert own[0][5] == pytest.approx(np.mean([row[4] for row in own])) and own[0][5] >= 0.7
 
 
 def test_every_architecture_learns(spark, rough_dir, image_splits, tmp_path):
-    study = {row["model"]: row for row in records(images.image_architecture_study(spark, rough_dir, output=str(tmp_path)))}
-    assert len(study) == 12 and {name for name, row in study.items() if row["fold_accuracy"] is None} == {"alexnet", "vgg16"}
+    study = {
+        row["model"]: row for row in records(images.image_architecture_study(spark, rough_dir, output=str(tmp_path)))
+    }
+    assert len(study) == 12 and {
+        name for name, row in study.items() if row["fold_accuracy"] is None
+    } == {"alexnet", "vgg16"}
     for row in study.values():
         assert row["test_rows"] == len(image_splits["test"]) and row["test_accuracy"] > 0.5
         assert row["train_loss"][-1] < row["train_loss"][0]

@@ -13,7 +13,18 @@ def test_list_describes_the_queries(capsys):
 
 def test_run_passes_settings_and_saves(spark, data_dir, tmp_path):
     for name, day in (("then", "2019-01-15"), ("now", "2022-06-15")):
-        main(["run", "activity_month_detail", "--data", data_dir, "--set", f"as_of={day}", "--save", f"{tmp_path}/{name}"])
+        main(
+            [
+                "run",
+                "activity_month_detail",
+                "--data",
+                data_dir,
+                "--set",
+                f"as_of={day}",
+                "--save",
+                f"{tmp_path}/{name}",
+            ],
+        )
     assert spark.read.parquet(f"{tmp_path}/then").count() == 0 < spark.read.parquet(f"{tmp_path}/now").count()
 
 

@@ -4,7 +4,6 @@ import math
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse import periods
 from tallyhouse.functions import arithmetic, arrays, dates, goals, labels, text
@@ -123,7 +122,9 @@ def test_update_state_ignores_the_year_unless_asked(check):
 
 def test_simple_progress_is_never_negative_but_may_be_missing(check):
     progress = goals.simple_progress("s", "c", "t")
-    check(progress, "s double, c double, t double", (10, 30, 80, 0.25), (10, 5, 80, 0), (10, 5, 0, 0), (1, None, 2, None))
+    check(
+        progress, "s double, c double, t double", (10, 30, 80, 0.25), (10, 5, 80, 0), (10, 5, 0, 0), (1, None, 2, None)
+    )
 
 
 RISK, BEHIND, TRACK, AHEAD, NONE = "At Risk", "Left Behind", "On Track", goals.AHEAD, goals.UNMEASURED

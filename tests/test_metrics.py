@@ -54,13 +54,17 @@ def test_coarse_curve_of_the_samples(spark, tables):
 def test_coarse_curve_with_a_rare_class_just_above_a_heavy_tie(spark):
     noise = np.random.default_rng(0)
     labels = (noise.random(20_000) < 0.002).astype(int)
-    scores = np.where(labels == 1, noise.random(20_000) * 1e-6, noise.normal(size=20_000) * (noise.random(20_000) < 0.5))
+    scores = np.where(
+        labels == 1, noise.random(20_000) * 1e-6, noise.normal(size=20_000) * (noise.random(20_000) < 0.5)
+    )
     table = small_table(spark, zip(labels.tolist(), scores.tolist()), SCORES)
     assert_coarse_curve(rows_of(curves.coarse_roc_curve(table, "label", "score")), labels, scores)
 
 
 def test_tables_per_group_with_a_class_that_is_never_right(spark):
-    rows = small_table(spark, [("m", 0, 0), ("m", 0, 1), ("m", 0, 0), ("m", None, 5), ("n", 1, 1)], "model string, y int, p int")
+    rows = small_table(
+        spark, [("m", 0, 0), ("m", 0, 1), ("m", 0, 0), ("m", None, 5), ("n", 1, 1)], "model string, y int, p int"
+    )
     assert_rows(
         metrics.confusion_matrix(rows, "y", "p", ["model"]),
         [("m", 0, 0, 2), ("m", 0, 1, 1), ("m", 1, 0, 0), ("m", 1, 1, 0), ("n", 1, 1, 1)],

@@ -35,7 +35,9 @@ def test_gradients_match_finite_differences(layers):
 
     gradient, unused = np.zeros((2, network.size))
     loss(weights, gradient)
-    slopes = [(loss(weights + step, unused) - loss(weights - step, unused)) / 2e-6 for step in np.eye(network.size) * 1e-6]
+    slopes = [
+        (loss(weights + step, unused) - loss(weights - step, unused)) / 2e-6 for step in np.eye(network.size) * 1e-6
+    ]
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
@@ -60,7 +62,9 @@ def quadrants(spark, rows):
     )
 
 
-RECIPE = Recipe(architectures.dense_network(2, [16], 2), batch_size=16, max_epochs=4, learning_rate=0.02, local_epochs=2)
+RECIPE = Recipe(
+    architectures.dense_network(2, [16], 2), batch_size=16, max_epochs=4, learning_rate=0.02, local_epochs=2
+)
 
 
 def test_weights_ignore_storage_and_held_out_rows(spark):

@@ -102,12 +102,19 @@ def path_up(parents, node):
     return path, parents[path[-1]] in path[:-1]
 
 
-HIERARCHIES = {"mixed": random_parents(3), "no loops": {1: None, 2: 1, 3: 2}, "only a loop": {1: 2, 2: 3, 3: 1}, "empty": {}}
+HIERARCHIES = {
+    "mixed": random_parents(3),
+    "no loops": {1: None, 2: 1, 3: 2},
+    "only a loop": {1: 2, 2: 3, 3: 1},
+    "empty": {},
+}
 
 
 @pytest.mark.parametrize("parents", HIERARCHIES.values(), ids=HIERARCHIES)
 def test_hierarchies_against_walking_up(spark, parents):
-    nodes = small_table(spark, [(node, parent, node % 7) for node, parent in parents.items()], "id long, up long, w long")
+    nodes = small_table(
+        spark, [(node, parent, node % 7) for node, parent in parents.items()], "id long, up long, w long"
+    )
     tops, weight_below = [], Counter()
     for node in parents:
         path, looped = path_up(parents, node)

@@ -42,7 +42,9 @@ def inputs(spark):
     return {
         "employees": table_of(spark, "employees", employees, org="acme", state="active", performance_role=""),
         "goals": table_of(spark, "goals", goals, org="acme", goal_name="Grow"),
-        "review_assignments": table_of(spark, "review_assignments", assignments, org="acme", reviewee_email="bo@example.com"),
+        "review_assignments": table_of(
+            spark, "review_assignments", assignments, org="acme", reviewee_email="bo@example.com"
+        ),
         **{name: table_of(spark, name, []) for name in ("activity_counts", "goal_totals", "cycle_answers")},
     }
 
@@ -80,7 +82,11 @@ def test_a_review_replaces_only_its_own_period(spark, inputs, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "refresh", [workbooks.refresh_checkin_workbook, workbooks.refresh_kpi_workbook, workbooks.refresh_simple_kpi_workbook]
+    "refresh", [
+        workbooks.refresh_checkin_workbook,
+        workbooks.refresh_kpi_workbook,
+        workbooks.refresh_simple_kpi_workbook,
+    ]
 )
 def test_a_missing_column_is_refused_before_any_write(spark, inputs, tmp_path, refresh):
     with pytest.raises(MissingColumnsError, match="due_date"):
@@ -154,7 +160,9 @@ def test_post_months_accumulate_in_the_summary_and_are_cleared_when_empty(spark,
 
     withdrawn = [*fetches, {"post_id": 2, "date_created": None}]
     assert refresh(date(2022, 7, 3), withdrawn, sheet, "Label\nOthers\n") == [("Others", ["0"])]
-    assert rows_of(workbooks.post_tab(workbook).read(), "period", "post_url") == [("2022-06", "https://example.com/p/1")]
+    assert rows_of(workbooks.post_tab(workbook).read(), "period", "post_url") == [
+        ("2022-06", "https://example.com/p/1")
+    ]
     cells = posts.sheet_cells(workbooks.summary_table(workbook).read())
     assert_rows(cells, [("acme", 2, 1, "Others", "Actual No Post in July", 0)])
 

@@ -66,7 +66,9 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, data_dir):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(workforce.goal_detail_first_rows(spark, data_dir)))
+    assert re.search(
+        r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(workforce.goal_detail_first_rows(spark, data_dir))
+    )
 
 
 def test_an_exact_split_does_not_shuffle_its_rows(spark, data_dir):
@@ -76,7 +78,9 @@ def test_an_exact_split_does_not_shuffle_its_rows(spark, data_dir):
 def test_an_owner_of_half_the_goals_is_split_in_join_and_numbering(spark):
     blank = {field.name: F.lit(None).cast(field.dataType) for field in table_of(spark, "goals", []).schema}
     own = {"row_id": F.col("id"), "goal_id": F.col("id"), "goal_name": F.expr("md5(string(id))")}
-    goals = spark.range(80_000, numPartitions=16).withColumns(blank | own | {"owner_id": F.expr("if(id % 2 = 0, 1, id % 999)")})
+    goals = spark.range(80_000, numPartitions=16).withColumns(
+        blank | own | {"owner_id": F.expr("if(id % 2 = 0, 1, id % 999)")}
+    )
     people = spark.range(1_000).selectExpr("id AS user_id", "'acme' AS org")
     with settings(spark, CLUSTER_IN_MINIATURE):
         numbered = kpis.numbered_kpis(people, goals, datetime(2022, 7, 15))

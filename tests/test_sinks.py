@@ -21,11 +21,17 @@ def failing(df):
 def test_csv_tabs_keep_awkward_text(spark, tmp_path):
     texts = ["a,b", 'say "hi"', '"', "back\\slash\\", "\ttab", "one\ntwo", "one\r\ntwo", "end\r", " padded ", "é 😀"]
     texts += ["#hash", "\\N", "x" * 100_000, None]
-    rows = [(i, text, date(2022, 1, 2), datetime(2022, 3, 13, 2, 30, 0, 123456), 0.1 + 0.2) for i, text in enumerate(texts)]
+    rows = [
+        (i, text, date(2022, 1, 2), datetime(2022, 3, 13, 2, 30, 0, 123456), 0.1 + 0.2) for i, text in enumerate(texts)
+    ]
     schema = "post_id long, content string, day date, at timestamp_ntz, kpi_score double"
     headers = {"day": "Date / Day"}
-    Workbook(spark, str(tmp_path), "csv", headers).write("tab", small_table(spark, [*rows, (99, "", None, None, None)], schema))
-    assert_rows(Workbook(spark, str(tmp_path), "csv", headers).read("tab", schema), [*rows, (99, *[None] * 4)], tolerance=0)
+    Workbook(spark, str(tmp_path), "csv", headers).write(
+        "tab", small_table(spark, [*rows, (99, "", None, None, None)], schema)
+    )
+    assert_rows(
+        Workbook(spark, str(tmp_path), "csv", headers).read("tab", schema), [*rows, (99, *[None] * 4)], tolerance=0
+    )
     assert next((tmp_path / "tab").glob("*.csv")).read_text().startswith("Post ID,Content,Date / Day,At,KPI Score\n")
 
 

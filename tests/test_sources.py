@@ -39,7 +39,10 @@ def test_a_folder_of_text_files_lands_in_order_of_arrival(spark, tmp_path):
         (tmp_path / name).write_bytes(f"é{arrival}\r\n".encode())
         os.utime(tmp_path / name, (arrival + 100, arrival + 100))
     table = landed.read_landed_files(spark, str(tmp_path), "summary", org_pattern=r"/(\w+)/[^/]+$")
-    assert rows_of(conform(table, "landed_files"), "file_id", "org", "body") == [(1, "zeta", "é0\r\n"), (2, "acme", "é1\r\n")]
+    assert rows_of(conform(table, "landed_files"), "file_id", "org", "body") == [
+        (1, "zeta", "é0\r\n"),
+        (2, "acme", "é1\r\n"),
+    ]
 
 
 def test_envelope_outcomes(spark):
@@ -77,14 +80,31 @@ def test_a_bad_value_spoils_only_itself(spark, tmp_path):
 
 def test_census_lines(spark):
     line = "{}, ?, 5, S, 9, M, O, R, G, F, 0, 0, 40, Land, {}".format
-    lines = ["|preamble", line(" 7 ", ">50K. "), "", line(8, "<=50K"), line(-1, ">50K"), line(9, ">50Kx"), "1, 2", line(10**9, ">50K")]
+    lines = [
+        "|preamble",
+        line(" 7 ", ">50K. "),
+        "",
+        line(8, "<=50K"),
+        line(-1, ">50K"),
+        line(9, ">50Kx"),
+        "1, 2",
+        line(10**9, ">50K"),
+    ]
     checked = delimited.parse_census(files(spark, "\r\n".join(lines) + "\n", None, path="wave.test"))
-    assert rows_of(landed.accepted(checked), "line_no", "age", "workclass", "income") == [(2, 7, " ?", 1), (4, 8, " ?", 0)]
+    assert rows_of(landed.accepted(checked), "line_no", "age", "workclass", "income") == [
+        (2, 7, " ?", 1),
+        (4, 8, " ?", 0),
+    ]
     assert rows_of(landed.rejected(checked), "line_no", "raw_text") == [(n, lines[n - 1]) for n in (5, 6, 7, 8)]
 
 
 def test_columns_are_found_by_each_files_own_header(spark):
-    bodies = ['Age,note,"NAME",score\r\n17,"a,b", x ,1.5\r\nn/a,,"",inf\n18,short\n', "name,age\nb,3", "name,score\nc,1", None]
+    bodies = [
+        'Age,note,"NAME",score\r\n17,"a,b", x ,1.5\r\nn/a,,"",inf\n18,short\n',
+        "name,age\nb,3",
+        "name,score\nc,1",
+        None,
+    ]
     columns = {"name": "string", "age": "int", "score": "double"}
     checked = delimited.parse_headed_csv(files(spark, *bodies), columns, optional={"score"})
     assert_rows(landed.accepted(checked), [(0, 2, " x ", 17, 1.5), (0, 3, None, None, None), (1, 2, "b", 3, None)])
@@ -142,7 +162,9 @@ def test_image_problems(spark):
     ]
     rows = [dict(zip(("image_id", "pixels", "label", "image_set"), (i, *case))) for i, case in enumerate(cases)]
     table = table_of(spark, "garment_images", rows)
-    assert rows_of(images.check_images(table, (1, 2, 1)), "image_id", "problem") == [(i, c[-1]) for i, c in enumerate(cases)]
+    assert rows_of(images.check_images(table, (1, 2, 1)), "image_id", "problem") == [
+        (i, c[-1]) for i, c in enumerate(cases)
+    ]
     assert rows_of(images.readable_images(table, (1, 2, 1)), "image_id") == [(0,), (7,), (8,), (9,)]
 
 

@@ -50,7 +50,13 @@ def test_listings_follow_late_stale_moved_and_withdrawn_posts(spark, tmp_path):
     feed.deliver([fetch(5, 2, JUNE, views=50), fetch(7, 1, MAY), fetch(8, 1, JUNE), fetch(9, 1, APRIL)], **OFFICIAL)
     april_files = sorted((tmp_path / "job/report/period=2022-04").iterdir())
     feed.deliver(
-        [fetch(3, 1, JUNE), fetch(3, 1, JUNE), fetch(5, 1, JUNE, views=1), fetch(7, 3, JUNE), fetch(8, 3, JUNE, email=None)],
+        [
+            fetch(3, 1, JUNE),
+            fetch(3, 1, JUNE),
+            fetch(5, 1, JUNE, views=1),
+            fetch(7, 3, JUNE),
+            fetch(8, 3, JUNE, email=None),
+        ],
         **OFFICIAL,
     )
     feed.repeat_last_batch()
@@ -76,7 +82,9 @@ def test_a_goal_counts_once_per_month_across_batches(spark, tmp_path):
     employees = table_of(spark, "employees", people, org="acme", state="active", performance_role="member")
     feed = Feed(spark, tmp_path, "goals", lambda stream, folder: goals.start_update_record(stream, employees, folder))
     early, late, july = datetime(2022, 6, 1), datetime(2022, 6, 30, 23), datetime(2022, 7, 1)
-    feed.deliver([{"last_updated_at": late}, {"last_updated_at": late, "owner_id": 2}], goal_id=1, owner_id=1, goal_name="g")
+    feed.deliver(
+        [{"last_updated_at": late}, {"last_updated_at": late, "owner_id": 2}], goal_id=1, owner_id=1, goal_name="g"
+    )
     updates = [{"goal_id": goal, "last_updated_at": at} for goal, at in ((1, early), (2, early), (1, july), (3, None))]
     feed.deliver(updates, owner_id=1, goal_name="g")
     feed.repeat_last_batch()
