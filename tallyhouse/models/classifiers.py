@@ -74,7 +74,10 @@ def fit_classifier(train: DataFrame, learner: Learner) -> NetworkModel | Estimat
     """Fit on all the examples. The result depends on their ids, not on how they are stored."""
     if isinstance(learner, Recipe):
         return train_networks(train.select("id", "features", "label"), [Run(learner)])[0].model
-    tasks = min(max(train.count() // MIN_ROWS_PER_TASK, 2), task_count(train.sparkSession))
+    count = train.count()
+    if not count:
+        raise ValueError("There are no examples to fit on.")
+    tasks = min(max(count // MIN_ROWS_PER_TASK, 2), task_count(train.sparkSession))
     rows = train.repartition(tasks, "id").sortWithinPartitions("id")
     with cached(rows.select(array_to_vector("features").alias("features"), "label")) as vectors:
         return EstimatorModel(learner.fit(vectors))

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import append
 from tallyhouse.runtime import materialise
 
+# When only tops are sought, a step follows this many jumps through one shuffle of the nodes.
+HOPS_PER_STEP = 3
+
 
 def _with_first_jump(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:
     return nodes.withColumns({"node": F.col(id_column), "jump": F.nullif(parent_column, id_column)})
@@ -36,14 +39,16 @@ def chain_tops(nodes: DataFrame, id_column: str, parent_column: str) -> DataFram
     climbing = _with_first_jump(nodes, id_column, parent_column).selectExpr("*", "node AS top_id", "0L AS depth")
     finished: list[DataFrame] = []
     while True:
-        step = _with_target(climbing, append([*finished, climbing]), "top_id", "depth").selectExpr(
-            *nodes.columns,
-            "node",
-            "above.jump",
-            "coalesce(above.top_id, top_id) AS top_id",
-            "depth + coalesce(above.depth + 1, 0) AS depth",
-        )
-        step = materialise(step, "hierarchy")
+        everyone = append([*finished, climbing])
+        for _ in range(HOPS_PER_STEP):
+            climbing = _with_target(climbing, everyone, "top_id", "depth").selectExpr(
+                *nodes.columns,
+                "node",
+                "above.jump",
+                "coalesce(above.top_id, top_id) AS top_id",
+                "depth + coalesce(above.depth + 1, 0) AS depth",
+            )
+        step = materialise(climbing, "hierarchy")
         on_their_way, arrived = step.selectExpr("count(jump)", "count_if(jump IS NULL)").first()
         # Depths have no gaps, so once no node arrives in a step, the rest never will.
         if not on_their_way or not arrived:

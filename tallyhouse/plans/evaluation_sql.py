@@ -1,13 +1,16 @@
 """The profiles and metric tables at their default settings, stated in DuckDB SQL."""
 
+_FEATURES = "(SELECT 'x' || number AS feature FROM range(1, 31) numbers(number))"
 _FEATURE_VALUES = " UNION ALL ".join(
     f"SELECT 'x{number}' AS feature, x{number} AS x, label FROM binary_samples" for number in range(1, 31)
 )
 
 FEATURE_MOMENTS = f"""
-    SELECT feature, count(finite) AS value_count, count(*) - count(finite) AS missing_count,
+    SELECT feature, count(finite) AS value_count, count(seen) - count(finite) AS missing_count,
            avg(finite) AS mean, stddev_samp(finite) AS sample_std
-    FROM (SELECT feature, if(isfinite(x), x, NULL) AS finite FROM ({_FEATURE_VALUES})) GROUP BY feature
+    FROM {_FEATURES}
+    LEFT JOIN (SELECT feature, 1 AS seen, if(isfinite(x), x, NULL) AS finite FROM ({_FEATURE_VALUES})) USING (feature)
+    GROUP BY feature
 """
 
 RANDOM_HOLDOUT = """
@@ -86,18 +89,16 @@ PRECISION_RECALL_CURVE = f"""
            average_precision {_X1_POINTS}
 """
 
-_SCORERS = "(SELECT 'x' || number AS feature FROM range(1, 31) numbers(number))"
-
 SCORER_AREAS = f"""
     SELECT feature AS scorer, coalesce(row_count, 0) AS row_count, auc AS roc_auc,
            if(zeros > 0, average_precision, NULL) AS average_precision
-    FROM {_SCORERS} LEFT JOIN ({_AREAS}) USING (feature)
+    FROM {_FEATURES} LEFT JOIN ({_AREAS}) USING (feature)
 """
 
 SCORER_LOSSES = f"""
     SELECT feature AS scorer, count(p) AS row_count,
            avg(-ln(least(greatest(if(label = 1, p, 1 - p), 1e-7), 1 - 1e-7))) FILTER (p IS NOT NULL) AS log_loss,
            avg((label = (p > 0.75)::INT)::INT) AS accuracy
-    FROM {_SCORERS} LEFT JOIN (SELECT *, 1 / (1 + exp(least(-x, 700))) AS p {_USABLE_SCORES}) USING (feature)
+    FROM {_FEATURES} LEFT JOIN (SELECT *, 1 / (1 + exp(least(-x, 700))) AS p {_USABLE_SCORES}) USING (feature)
     GROUP BY feature
 """

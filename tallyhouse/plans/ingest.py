@@ -11,7 +11,7 @@ from tallyhouse.operators.rows import append
 from tallyhouse.plans.defaults import output_folder
 from tallyhouse.sinks.folders import replace_table
 from tallyhouse.sources import delimited, envelopes, images
-from tallyhouse.sources.landed import accepted, of_feed, rejected, store_checked
+from tallyhouse.sources.landed import accepted, read_feed, rejected, store_checked
 from tallyhouse.sources.tables import read_table
 
 LINE_PARSERS = {
@@ -24,8 +24,7 @@ LINE_PARSERS = {
 def _load(
     spark: SparkSession, data_dir: str, feed: str, parse: Callable[[DataFrame], DataFrame], output: str | None
 ) -> DataFrame:
-    files = of_feed(read_table(spark, data_dir, "landed_files"), feed)
-    return store_checked(parse(files), output_folder(spark, output, feed))
+    return store_checked(parse(read_feed(spark, data_dir, feed)), output_folder(spark, output, feed))
 
 
 def result_envelope_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -35,7 +34,7 @@ def result_envelope_load(spark: SparkSession, data_dir: str, *, output: str | No
 
 def result_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell good goal exports from failed queries and broken downloads."""
-    return envelopes.audit_envelopes(of_feed(read_table(spark, data_dir, "landed_files"), "goal_export"))
+    return envelopes.audit_envelopes(read_feed(spark, data_dir, "goal_export"))
 
 
 def census_files_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -55,9 +54,8 @@ def numeric_matrix_load(spark: SparkSession, data_dir: str, *, output: str | Non
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the CSV feeds that a load would refuse, with its file, number and problem."""
-    files = read_table(spark, data_dir, "landed_files")
     return append(
-        rejected(parse(of_feed(files, feed))).select(
+        rejected(parse(read_feed(spark, data_dir, feed))).select(
             F.lit(feed).alias("feed"), "file_id", "line_no", "problem", "raw_text"
         )
         for feed, parse in LINE_PARSERS.items()

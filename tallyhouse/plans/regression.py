@@ -19,7 +19,7 @@ from tallyhouse.plans.defaults import FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise, run_together, small_table
 from tallyhouse.sinks.text_files import export_csv, write_predictions
 from tallyhouse.sources.delimited import CENSUS_FIELDS, parse_census
-from tallyhouse.sources.landed import accepted, of_feed
+from tallyhouse.sources.landed import accepted, read_feed
 from tallyhouse.sources.tables import read_table
 
 # The predictors of a student's final grade, g3.
@@ -164,7 +164,7 @@ def grade_scoring_export(
 
 def _census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all census files, parsed once for the several passes that follow."""
-    lines = accepted(parse_census(of_feed(read_table(spark, data_dir, "landed_files"), "census")))
+    lines = accepted(parse_census(read_feed(spark, data_dir, "census")))
     return materialise(lines.drop("education"), "census")
 
 

@@ -84,9 +84,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a large scan is left alone."""
+    """Even out a scan of at most one task per core ahead of costly work; a larger scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import split_lines
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.operators.rows import keep_first
+from tallyhouse.runtime import spread
 from tallyhouse.sinks.folders import replacing
+from tallyhouse.sources.tables import read_table
 
 
 def read_landed_files(spark: SparkSession, path: str, feed: str, org_pattern: str | None = None) -> DataFrame:
@@ -37,6 +39,11 @@ def of_feed(files: DataFrame, feed: str) -> DataFrame:
     return files.where(F.col("feed") == feed)
 
 
+def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """One feed of a data folder's ``landed_files`` table, shared out among the cores for parsing."""
+    return spread(of_feed(read_table(spark, data_dir, "landed_files"), feed))
+
+
 def newest_files(files: DataFrame, key: str) -> DataFrame:
     """The last file to arrive for each non-null value of the key."""
     return keep_first(files.where(F.col(key).isNotNull()), [key], [F.desc("file_id")])

@@ -69,9 +69,13 @@ def table_of(spark, table: str, rows: list[dict], **shared) -> DataFrame:
     return small_table(spark, [[{**shared, **row}.get(name) for name in schema.names] for row in rows], schema)
 
 
-def records(df: DataFrame) -> list[dict]:
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def records(df: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries, in no particular order."""
-    return df.toArrow().to_pylist()
+    return _computed(df).to_pylist()
 
 
 def _sort_key(value):
@@ -96,7 +100,7 @@ def _alike(left, right, tolerance: float) -> bool:
     return left == right
 
 
-def assert_rows(df: DataFrame, expected, tolerance: float = 1e-9) -> None:
+def assert_rows(df: DataFrame | pa.Table, expected, tolerance: float = 1e-9) -> None:
     """The result holds the expected tuples, each as often, in any order."""
     actual, expected = rows_of(df), sorted(map(tuple, expected), key=_sort_key)
     assert len(actual) == len(expected)
@@ -112,12 +116,16 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns and the rows of the SQL statement, and is not empty."""
-    expected = run_sql(statement, folder)
-    assert df.columns == expected.column_names
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, folder: str) -> None:
+    """The result has the columns, types and rows of the SQL statement, and is not empty."""
+    actual, expected = _computed(result), run_sql(statement, folder)
+    assert _described(actual) == _described(expected)
     assert expected.num_rows > 0
-    assert_rows(df, (row.values() for row in expected.to_pylist()))
+    assert_rows(actual, (row.values() for row in expected.to_pylist()))
+
+
+def _described(table: pa.Table) -> list[tuple]:
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
 
 @contextmanager
