@@ -9,13 +9,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.rows import MissingColumnsError
 from tallyhouse.plans import classification, evaluation, images, ingest, ledger, posts, regression, workbooks, workforce
 from tallyhouse.reports import workbooks as publishing
-from tallyhouse.reports.posts import LINK_PREFIX, OFFICIAL_AUTHOR
+from tallyhouse.reports.posts import LINK_PREFIX, OFFICIAL_AUTHOR, POST_HEADERS
 from tallyhouse.runtime import build_session
+from tallyhouse.sinks.folders import folder_name
+from tallyhouse.sinks.formats import PARQUET, Csv
 from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.batches import arriving
@@ -75,9 +78,13 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _workbook(spark: SparkSession, arguments: argparse.Namespace, name: str, **headers: str) -> Workbook:
+    return Workbook(spark, f"{arguments.output}/{name}", Csv(headers) if arguments.format == "csv" else PARQUET)
+
+
 def _nightly(arguments: argparse.Namespace) -> None:
     spark = build_session("nightly-refresh")
-    checkin, kpi = (Workbook(spark, f"{arguments.output}/{name}", arguments.format) for name in ("checkin", "kpi"))
+    checkin, kpi = (_workbook(spark, arguments, name) for name in ("checkin", "kpi"))
     inputs = read_tables(spark, arguments.data, *publishing.nightly_inputs(arguments.review_period))
     publishing.refresh_nightly(inputs, arguments.as_of, checkin, kpi, arguments.review_period)
 
@@ -85,7 +92,7 @@ def _nightly(arguments: argparse.Namespace) -> None:
 def _posts(arguments: argparse.Namespace) -> None:
     spark = build_session("post-refresh")
     inputs = read_tables(spark, arguments.data, *publishing.POST_INPUTS)
-    workbook = Workbook(spark, f"{arguments.output}/posts")
+    workbook = _workbook(spark, arguments, "posts", **POST_HEADERS)
     publishing.refresh_post_workbook(inputs, arguments.as_of, workbook, arguments.author, arguments.link_prefix)
 
 
@@ -118,8 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="new Parquet folder for the result; without it the first rows are shown")
 
     nightly = command("nightly", _nightly, "publish the check-in workbook and then the KPI workbook")
-    nightly.add_argument("--review-period", help="the review under way, such as 2022-Q2")
-    nightly.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    nightly.add_argument("--review-period", type=folder_name, help="the review under way, such as 2022-Q2")
 
     monthly = command("posts", _posts, "publish the month's official posts and update the summary sheets")
     monthly.add_argument("--author", default=OFFICIAL_AUTHOR)
@@ -128,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     for refresh in (nightly, monthly):
         refresh.add_argument("--data", required=True, help="folder with the input tables")
         refresh.add_argument("--output", required=True, help="folder for the workbooks")
+        refresh.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         refresh.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
 
     stream = command("stream", _stream, "keep a report current from arriving Parquet files")
@@ -147,5 +154,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     try:
         arguments.action(arguments)
-    except MissingColumnsError as error:
+    except (AnalysisException, FileExistsError, MissingColumnsError) as error:
         raise SystemExit(str(error)) from error

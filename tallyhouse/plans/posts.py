@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.periods import reporting_month
 from tallyhouse.plans.defaults import AS_OF, output_folder
 from tallyhouse.reports import posts, workbooks
+from tallyhouse.sinks.formats import Csv
 from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -75,7 +76,7 @@ def post_month_close(
 def report_csv_publish(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish all posts, free text included, as a CSV tab under display headers and read it back."""
     latest = posts.latest_fetches(read_table(spark, data_dir, "posts"))
-    workbook = Workbook(spark, output_folder(spark, output, "post_export"), "csv", posts.POST_HEADERS)
+    workbook = Workbook(spark, output_folder(spark, output, "post_export"), Csv(posts.POST_HEADERS))
     columns = ("post_id", "org", "group_name", "date_created", "content", "hashtags", "views")
     workbook.write("all_posts", latest.select(*columns))
     return workbook.read("all_posts", POST_EXPORT_SCHEMA)

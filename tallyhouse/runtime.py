@@ -89,9 +89,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema, given one or its DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of model-sized results, such as weights or scores, sent over as one Arrow table."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

@@ -5,34 +5,38 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.runtime import as_schema
 from tallyhouse.sinks.folders import folder_name, replacing
+from tallyhouse.sinks.formats import PARQUET, TabFormat
 
 
 @dataclass(frozen=True)
 class PeriodStore:
-    """A Parquet table at ``path``, partitioned by a text column."""
+    """A table at ``path``, partitioned by a text column."""
 
     spark: SparkSession
     path: str
     column: str = "period"
+    tab_format: TabFormat = PARQUET
 
     def replace(self, period: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one period. With no rows the period is cleared."""
         partition = f"{self.path}/{self.column}={folder_name(period)}"
-        replacing(rows.drop(self.column), partition).format("parquet").save()
+        self.tab_format.save(replacing(self.tab_format.labelled(rows.drop(self.column)), partition))
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace every period that occurs in ``rows``, and no other."""
         # Rebalancing gathers a small period into few files and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self.tab_format.labelled(rows, self.column).hint("rebalance", self.column).write
+        writer = writer.partitionBy(self.column).mode("overwrite")
+        self.tab_format.save(writer.options(path=self.path, partitionOverwriteMode="dynamic"))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """All periods. A schema is needed only while the store may hold no file."""
+        """All periods. A schema is needed for CSV, and while the store may hold no file."""
         if not schema:
             # Left to itself, Spark would take a period such as "2022" for a number.
-            schema = self.spark.read.parquet(self.path).withColumn(self.column, F.lit("")).schema
-        return self.spark.read.schema(schema).parquet(self.path)
+            *stored, _ = self.tab_format.stored_schema(self.spark, self.path)
+            schema = StructType(stored).add(self.column, "string")
+        return self.tab_format.read(self.spark, self.path, as_schema(schema), self.column)

@@ -5,57 +5,27 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.runtime import run_together
+from tallyhouse.runtime import as_schema, run_together
 from tallyhouse.sinks.folders import contains, folder_name, replacing
+from tallyhouse.sinks.formats import PARQUET, TabFormat
 from tallyhouse.sinks.periods import PeriodStore
-from tallyhouse.sinks.text_files import read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-# The headers that readers of the reports know and that are not just the column's name in title case.
-DISPLAY_HEADERS = {
-    "row_no": "No",
-    "external_id": "Employee ID",
-    "job_title": "Position Name",
-    "salary_level": "Job Level / Grade",
-    "job_role": "Category",
-    "update_state": "Status Progress",
-    "mtd_update": "MtD Update",
-    "week_of_month": "Week",
-    "month_name": "Month",
-}
-_ACRONYMS = {"id", "kpi"}
-
 
 class IncompleteTabError(RuntimeError):
     """A tab has never been published, or its last write did not finish."""
 
 
-def display_header(column: str) -> str:
-    """The header under which a column is shown in a CSV tab."""
-    words = [word.upper() if word in _ACRONYMS else word.capitalize() for word in column.split("_")]
-    return DISPLAY_HEADERS.get(column, " ".join(words))
-
-
 class Workbook:
-    """Tabs stored at ``<folder>/<tab>``: Parquet for further processing, or CSV for spreadsheets."""
+    """Tabs stored at ``<folder>/<tab>``, all in one format."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        file_format: Literal["parquet", "csv"] = "parquet",
-        headers: Mapping[str, str] | None = None,
-    ) -> None:
-        if file_format not in ("parquet", "csv"):
-            raise ValueError(f"A workbook is stored as parquet or csv, not {file_format!r}.")
-        self.spark, self.folder, self.file_format = spark, folder, file_format
-        self._headers = dict(headers or {})
+    def __init__(self, spark: SparkSession, folder: str, tab_format: TabFormat = PARQUET) -> None:
+        self.spark, self.folder, self.tab_format = spark, folder, tab_format
         self._schemas: dict[str, StructType] = {}
 
     def path(self, tab: str) -> str:
@@ -64,11 +34,7 @@ class Workbook:
 
     def write(self, tab: str, rows: DataFrame) -> None:
         """Replace one tab's content."""
-        if self.file_format == "csv":
-            headers = {name: self._headers.get(name) or display_header(name) for name in rows.columns}
-            write_csv(rows, self.path(tab), headers)
-        else:
-            replacing(rows, self.path(tab)).format("parquet").save()
+        self.tab_format.save(replacing(self.tab_format.labelled(rows), self.path(tab)))
         self._schemas[tab] = rows.schema
         log.info("Published %s", self.path(tab))
 
@@ -78,19 +44,12 @@ class Workbook:
 
     def read(self, tab: str, schema: StructType | str | None = None) -> DataFrame:
         """A completely written tab. A CSV tab that another run wrote needs its schema."""
-        path, schema = self.path(tab), schema or self._schemas.get(tab)
+        path = self.path(tab)
         if not contains(self.spark, path, "_SUCCESS"):
             raise IncompleteTabError(f"The tab {tab!r} in {self.folder} is missing or half written.")
-        if self.file_format == "parquet":
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
-        if not schema:
-            raise ValueError(f"Reading the CSV tab {tab!r} needs its schema.")
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        shown = StructType()
-        for field in schema:
-            shown.add(self._headers.get(field.name) or display_header(field.name), field.dataType)
-        return read_written_csv(self.spark, path, shown).toDF(*schema.names)
+        schema = schema or self._schemas.get(tab) or self.tab_format.stored_schema(self.spark, path)
+        return self.tab_format.read(self.spark, path, as_schema(schema))
 
     def periodic_tab(self, tab: str, column: str = "period") -> PeriodStore:
-        """A Parquet tab whose periods are replaced one at a time."""
-        return PeriodStore(self.spark, self.path(tab), column)
+        """A tab whose periods are replaced one at a time."""
+        return PeriodStore(self.spark, self.path(tab), column, self.tab_format)

@@ -34,6 +34,8 @@ def test_mistakes_end_with_a_message(spark, data_dir, tmp_path):
     table_of(spark, "employees", []).drop("state").write.parquet(f"{tmp_path}/employees.parquet")
     with pytest.raises(SystemExit, match="employees lacks required columns: state"):
         main(["run", "active_roster", "--data", str(tmp_path)])
+    with pytest.raises(SystemExit, match="goals.parquet"):
+        main(["run", "goal_pace_scores", "--data", str(tmp_path)])
 
 
 def test_posts_on_the_first_close_the_month_before(spark, data_dir, tmp_path):

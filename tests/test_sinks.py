@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallyhouse.runtime import small_table
+from tallyhouse.sinks.formats import PARQUET, Csv
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.text_files import write_csv, write_predictions
 from tallyhouse.sinks.versions import VersionedTable
@@ -26,18 +27,18 @@ def test_csv_tabs_keep_awkward_text(spark, tmp_path):
     ]
     schema = "post_id long, content string, day date, at timestamp_ntz, kpi_score double"
     headers = {"day": "Date / Day"}
-    Workbook(spark, str(tmp_path), "csv", headers).write(
+    Workbook(spark, str(tmp_path), Csv(headers)).write(
         "tab", small_table(spark, [*rows, (99, "", None, None, None)], schema)
     )
     assert_rows(
-        Workbook(spark, str(tmp_path), "csv", headers).read("tab", schema), [*rows, (99, *[None] * 4)], tolerance=0
+        Workbook(spark, str(tmp_path), Csv(headers)).read("tab", schema), [*rows, (99, *[None] * 4)], tolerance=0
     )
     assert next((tmp_path / "tab").glob("*.csv")).read_text().startswith("Post ID,Content,Date / Day,At,KPI Score\n")
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_publishing_leaves_no_stale_rows(spark, tmp_path, file_format):
-    workbook = Workbook(spark, str(tmp_path), file_format)
+@pytest.mark.parametrize("tab_format", [PARQUET, Csv()])
+def test_publishing_leaves_no_stale_rows(spark, tmp_path, tab_format):
+    workbook = Workbook(spark, str(tmp_path), tab_format)
     workbook.publish({"a": spark.range(50), "b": spark.range(3), "c": spark.range(1)})
     workbook.publish({"a": spark.range(1), "b": spark.range(0)})
     assert [workbook.read(tab).count() for tab in "abc"] == [1, 0, 1]
@@ -74,15 +75,17 @@ def test_a_period_that_looks_like_a_number_stays_text(spark, tmp_path):
     assert_rows(store.read(), [(0, "007")])
 
 
-@pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
-def test_periods_are_replaced_and_cleared_one_by_one(spark, tmp_path, overwrite_mode):
-    store, schema = PeriodStore(spark, str(tmp_path)), "n int, period string"
+@pytest.mark.parametrize(
+    ("overwrite_mode", "tab_format"), [("static", PARQUET), ("dynamic", PARQUET), ("static", Csv())]
+)
+def test_periods_are_replaced_and_cleared_one_by_one(spark, tmp_path, overwrite_mode, tab_format):
+    store, schema = PeriodStore(spark, str(tmp_path), tab_format=tab_format), "n int, period string"
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": overwrite_mode}):
         store.replace_present(small_table(spark, [(n, f"2022-0{n}") for n in (1, 2, 3, 4)], schema))
         store.replace_present(small_table(spark, [(20, "2022-02")], schema))
         store.replace("2022-03", small_table(spark, [(30, "2022-03")], schema))
         store.replace("2022-04", small_table(spark, [], schema))
-    assert_rows(store.read(), [(1, "2022-01"), (20, "2022-02"), (30, "2022-03")])
+    assert_rows(store.read(schema), [(1, "2022-01"), (20, "2022-02"), (30, "2022-03")])
 
 
 def test_a_stop_while_rewriting_keeps_the_last_version(spark, tmp_path):
