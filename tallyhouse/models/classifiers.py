@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,16 +16,23 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import threshold
 from tallyhouse.functions.arrays import argmax
 from tallyhouse.functions.columns import quoted
+from tallyhouse.models.descent import Recipe, Run
 from tallyhouse.models.features import numeric_vector
 from tallyhouse.models.network import NetworkModel
-from tallyhouse.models.training import Recipe, Run, train_networks
+from tallyhouse.models.training import train_networks
 from tallyhouse.runtime import cached, task_count
 
+log = logging.getLogger(__name__)
+
 Learner = Recipe | Estimator
 
 # Every task sends a histogram for every open tree node, so short partitions cost more than they save.
 MIN_ROWS_PER_TASK = 1_500
 
+# A fitted tree model is collected and sent to every executor, and unpruned it grows with the data. It is
+# kept to at most this many nodes in all; in practice it has about a twentieth of the most it could have.
+MAX_TREE_NODES = 50_000_000
+
 # Unpruned Gini trees, as deep as MLlib allows. The rows' current nodes are cached between levels, and are
 # checkpointed to spark.checkpoint.dir every ten.
 UNPRUNED = {
@@ -70,6 +79,20 @@ class EstimatorModel:
         return scored.withColumn("prediction", argmax("probabilities"))
 
 
+def _within_node_limit(estimator: Estimator, rows: int) -> Estimator:
+    """The estimator; or, if its trees could outgrow the limit, a copy whose leaves must hold more rows."""
+    if not estimator.hasParam("minInstancesPerNode"):
+        return estimator
+    trees = max(
+        (estimator.getOrDefault(name) for name in ("numTrees", "maxIter") if estimator.hasParam(name)), default=1
+    )
+    leaf_rows = math.ceil(2 * rows * trees / MAX_TREE_NODES)
+    if leaf_rows <= estimator.getMinInstancesPerNode():
+        return estimator
+    log.warning("With %d rows, leaves hold at least %d so that the model stays within its size limit.", rows, leaf_rows)
+    return estimator.copy({estimator.minInstancesPerNode: leaf_rows})
+
+
 def fit_classifier(train: DataFrame, learner: Learner) -> NetworkModel | EstimatorModel:
     """Fit on all the examples. The result depends on their ids, not on how they are stored."""
     if isinstance(learner, Recipe):
@@ -80,7 +103,7 @@ def fit_classifier(train: DataFrame, learner: Learner) -> NetworkModel | Estimat
     tasks = min(max(count // MIN_ROWS_PER_TASK, 2), task_count(train.sparkSession))
     rows = train.repartition(tasks, "id").sortWithinPartitions("id")
     with cached(rows.select(array_to_vector("features").alias("features"), "label")) as vectors:
-        return EstimatorModel(learner.fit(vectors))
+        return EstimatorModel(_within_node_limit(learner, count).fit(vectors))
 
 
 def binary_scores(scored: DataFrame, cut: float = 0.5) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.classifiers import EstimatorModel, Learner, fit_classifier
+from tallyhouse.models.descent import Recipe, Run
 from tallyhouse.models.metrics import accuracy, log_loss
 from tallyhouse.models.network import NetworkModel
-from tallyhouse.models.training import Recipe, Run, Score, train_networks
+from tallyhouse.models.training import Score, train_networks
 from tallyhouse.operators.rows import append
 from tallyhouse.runtime import run_together, small_table
 

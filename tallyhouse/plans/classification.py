@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.models import classifiers, tuning
 from tallyhouse.models.architectures import dense_network
 from tallyhouse.models.classifiers import Learner
+from tallyhouse.models.descent import Recipe
 from tallyhouse.models.history import read_history, write_history
 from tallyhouse.models.studies import compare_classifiers
-from tallyhouse.models.training import Recipe, train_with_validation
+from tallyhouse.models.training import train_with_validation
 from tallyhouse.operators.sampling import TEST, TRAIN, balanced_folds, random_split
 from tallyhouse.plans.defaults import FOLD_SEED, FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise

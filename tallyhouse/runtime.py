@@ -57,14 +57,14 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
+def materialise(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and continue from there.
 
     The copy outlives lost executors. Being Parquet, it lets later branches prune columns, and it gives
     the planner a true size in place of an estimate that compounds through a loop.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -119,6 +119,12 @@ def test_mllib_estimators_can_be_searched_too(spark):
     assert_rows(fitted.transform(bands).select("id", "probabilities", "prediction"), expected)
 
 
+def test_trees_stay_within_the_node_limit(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_TREE_NODES", 60)
+    noise = spark.range(600).selectExpr("id", "array(sin(id), cos(3 * id)) AS features", "pmod(hash(id), 2) AS label")
+    assert 3 < classifiers.fit_classifier(noise, classifiers.random_forest(numTrees=3)).model.totalNumNodes <= 60
+
+
 def test_fold_summary_is_unweighted(spark):
     scores = small_table(spark, [("m", 1, 99, 0.0, 1.0), ("m", 0, 1, 0.0, 0.5)], tuning.FOLD_SCORES_SCHEMA)
     assert_rows(tuning.fold_summary(scores), [("m", [0.5, 1.0], 0.75, 0.25)])

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import architectures, inference, training
+from tallyhouse.models import architectures, inference, shards, training
+from tallyhouse.models.descent import Recipe, Run
 from tallyhouse.models.layers import BatchNorm, Conv, Dense, Dropout, MaxPool
 from tallyhouse.models.network import Network
-from tallyhouse.models.training import Recipe, Run, train_networks
+from tallyhouse.models.training import train_networks
 from tallyhouse.operators import partials
 from tallyhouse.plans import images
 from tallyhouse.runtime import small_table
@@ -79,14 +80,15 @@ def test_weights_ignore_storage_and_held_out_rows(spark):
 
 
 def test_long_shards_are_sliced_and_merged_as_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_ROWS_PER_JOB", 12_000 // spark.sparkContext.defaultParallelism // 3)
+    monkeypatch.setattr(shards, "MAX_ROWS_PER_JOB", 12_000 // spark.sparkContext.defaultParallelism // 3)
     monkeypatch.setattr(partials, "MERGE_BYTES", 3 * 8 * RECIPE.network.size)
     (trained,) = train_networks(quadrants(spark, 15_000), [Run(replace(RECIPE, max_epochs=1), 1)], learning_curves=True)
     (point,) = trained.history
     assert (point.epoch, point.train.rows, point.held_out.rows) == (1, 12_000, 3_000) and point.held_out.accuracy > 0.9
 
 
-def test_every_setting_reaches_the_optimiser(spark):
+def test_every_setting_reaches_the_optimiser_in_any_wave(spark, monkeypatch):
+    monkeypatch.setattr(training, "WEIGHTS_PER_WAVE", 3 * RECIPE.network.size)
     changes = [{}, {"batch_size": 64}, {"learning_rate": 0.001}, {"max_epochs": 3}, {"momentum": 0.0}]
     fits = train_networks(quadrants(spark, 500), [Run(replace(RECIPE, **change)) for change in changes])
     assert len({fit.model.weights.tobytes() for fit in fits}) == len(changes)
