@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.functions.text import parse_json_object
 from tallyhouse.ledger.calls import MINTS, charters, is_call
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.landed import newest_files
 
 METADATA_SCHEMA = "name string, description string, external_url string, image string"
@@ -21,9 +22,9 @@ def token_uri(template: ColumnLike, token_no: ColumnLike) -> Column:
 def token_metadata(log: DataFrame, token_files: DataFrame) -> DataFrame:
     """Every token that a deployed company tried to mint, with the keys of the newest file at its address."""
     tokens = log.where(is_call(*MINTS) & (F.col("token_no") >= 0)).select("company_id", "token_no").distinct()
-    addressed = tokens.join(charters(log), "company_id").withColumn("uri", token_uri("uri", "token_no"))
+    addressed = lookup(tokens, charters(log), ["company_id"], "inner").withColumn("uri", token_uri("uri", "token_no"))
     files = newest_files(token_files, "path").select(
         F.col("path").alias("uri"), "file_id", parse_json_object("body", METADATA_SCHEMA).alias("metadata")
     )
-    described = addressed.join(files, "uri", "left")
+    described = lookup(addressed, files, ["uri"])
     return described.select("company_id", "token_no", "company_name", "uri", "file_id", "metadata.*")

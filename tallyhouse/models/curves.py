@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import is_finite
 from tallyhouse.functions.columns import array_literal
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import ascending, running_sum, with_bounds_reached
-from tallyhouse.operators.rows import attach
 from tallyhouse.runtime import materialise
 
 QUANTILE_ACCURACY = 10_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import finite_or_null
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.labels import named_or_other
-from tallyhouse.operators.rows import attach
+from tallyhouse.operators.joins import attach
 from tallyhouse.runtime import small_table
 
 

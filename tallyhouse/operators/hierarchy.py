@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import append
 from tallyhouse.runtime import materialise
 
@@ -122,4 +123,5 @@ def descendant_totals(
         .agg(*[F.sum(name).alias(name) for name in measures])
     )
     others = [f"node AS {id_column}", *(f"{name} - own.{name} AS {name}" for name in measures)]
-    return append(part.selectExpr(*others) for part in (totals.where("NOT reached"), members.join(loops, "lowest")))
+    in_trees, in_loops = totals.where("NOT reached"), lookup(members, loops, ["lowest"])
+    return append(part.selectExpr(*others) for part in (in_trees, in_loops))

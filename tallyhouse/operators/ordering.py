@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, array_literal, as_column
-from tallyhouse.operators.rows import attach
+from tallyhouse.operators.joins import attach
 from tallyhouse.runtime import small_table, task_count
 
 BLOCKS_PER_TASK = 32
@@ -186,11 +186,11 @@ def rank_latest_first(df: DataFrame, timestamp: str, by: Sequence[str], name: st
     """Rank each group's rows by a non-null timestamp, the latest first. Ties share a rank.
 
     Ranks are worked out on the distinct times, so even a time shared by most rows is one row there.
+    The rows are read several times, so materialise them if they are costly.
     """
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col(timestamp)
-    minutes = Order((age,), lambda _: F.floor(age.cast("long") / 60))
+    microseconds = (F.lit("1970-01-01").cast("timestamp_ntz") - F.col(timestamp)).cast("decimal(18,6)") * 1_000_000
     times = df.groupBy(*by, timestamp).agg(F.count("*").alias("_ties"))
-    counted = running_sum(times, minutes if by else ascending(age), {name: "_ties"}, by)
+    counted = running_sum(times, ascending(microseconds.cast("long")), {name: "_ties"}, by)
     ranks = counted.withColumn(name, F.col(name) - F.col("_ties") + 1).drop("_ties")
     return attach(df, ranks, [*by, timestamp])
 

@@ -1,4 +1,4 @@
-"""Checking, renaming, de-duplicating and lining up rows."""
+"""Checking, renaming, filtering and de-duplicating rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, quoted
+from tallyhouse.functions.columns import ColumnLike
 
 
 class MissingColumnsError(ValueError):
@@ -53,37 +53,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
-
-
-def attach(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to each row the other columns of its group's one row in ``summary``; null is a group too.
-
-    Without group columns the summary is a single row, which is attached as a scalar subquery.
-    """
-    if not by:
-        whole = summary.select(F.struct("*")).scalar()
-        return df.withColumn("_summary", whole).select(*map(quoted, df.columns), "_summary.*")
-    theirs = {name: f"_their_{name}" for name in by}
-    same_group = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in theirs.items()]
-    return df.join(relabel(summary, theirs), same_group, "left").drop(*theirs.values())
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows in which one key may be hot to a table with one row per key, ahead of more work on that key.
-
-    Spark would keep the join's partitioning for a following aggregate, window or join on the same key, and
-    would then neither split the hot partition nor ever spread it. Passing the keys through an expression
-    that changes nothing lets it do both.
-    """
-    return rows.join(table, list(keys), how).withColumns({key: F.greatest(key, key) for key in keys})
-
-
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which one key may match a large share of the *right* side.
-
-    Adaptive execution splits a hot key on either side of an inner join, but never on the right of a left
-    join. So the matches come from an inner join, and the unmatched rows from the right's distinct keys.
-    """
-    keys = list(keys)
-    unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
-    return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)

@@ -12,8 +12,9 @@ from tallyhouse.models import linear, metrics
 from tallyhouse.models.features import fit_encoder, fit_scaler
 from tallyhouse.models.linear import Design, LinearModel, Standardise
 from tallyhouse.operators.aggregates import product_sums
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import Order, number_rows, shuffled
-from tallyhouse.operators.rows import attach, require_columns
+from tallyhouse.operators.rows import require_columns
 from tallyhouse.operators.sampling import TRAIN, block_folds, fold_sets, ordered_split
 from tallyhouse.plans.defaults import FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise, run_together, small_table

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.functions.labels import classify, recode
 from tallyhouse.operators.aggregates import pivot_mean
-from tallyhouse.operators.rows import left_join_many, split_on_missing
+from tallyhouse.operators.joins import left_join_many, lookup
+from tallyhouse.operators.rows import split_on_missing
 from tallyhouse.reports.people import JOB_PROFILE
 
 # How review states are shown, and the states in which a manager's review counts as begun.
@@ -92,6 +93,6 @@ def feedback_ratings(answers: DataFrame, questions: int = RATED_QUESTIONS) -> Da
     _, rated = split_on_missing(feedback.dropna(subset=["reviewee_email", "reviewee_name"]), "rating")
     columns = {number: f"q{number}" for number in range(1, questions + 1)}
     means = pivot_mean(rated, reviewee, "question_order", "rating", columns)
-    return feedback.join(means, reviewee, "left").select(
+    return lookup(feedback, means, reviewee).select(
         "org", *reviewee, "reviewee_name", "reviewee_email", "reviewer", *columns.values()
     )

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_month, month_name
 from tallyhouse.functions.goals import EXCEED, GoalPolicy, update_state
+from tallyhouse.operators.joins import left_join_many
 from tallyhouse.operators.ordering import ascending, number_rows, rank_latest_first
-from tallyhouse.operators.rows import left_join_many
 from tallyhouse.periods import calendar_month
 from tallyhouse.reports.goals import score_goals
+from tallyhouse.runtime import materialise
 
 # The board's directorate, and the only class of KPI that is reported for its members.
 BOARD = "Board of Management"
@@ -93,7 +94,7 @@ def update_history(updates: DataFrame) -> DataFrame:
     """Each name's months of updates with the latest time in them, ranked by recency per organisation."""
     months = updates.groupBy("org", "directorate", F.col("name").alias("employee_name"), "progress_month")
     latest = months.agg(F.max("last_updated_at").alias("last_updated_at"))
-    return rank_latest_first(latest, "last_updated_at", ["org"], "recency_rank")
+    return rank_latest_first(materialise(latest, "update-months"), "last_updated_at", ["org"], "recency_rank")
 
 
 def with_update_months(

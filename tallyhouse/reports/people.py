@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.arithmetic import finite_or_null
 from tallyhouse.functions.dates import in_month
 from tallyhouse.operators.hierarchy import chain_tops, descendant_totals
-from tallyhouse.operators.rows import exclude_matching, left_join_many
+from tallyhouse.operators.joins import left_join_many, lookup
+from tallyhouse.operators.rows import exclude_matching
 from tallyhouse.periods import month_to_date
 
 # The account states that put an employee on the roster, and what marks a test account's name.
@@ -78,7 +79,7 @@ def org_roster(employees: DataFrame, goal_totals: DataFrame, year: int) -> DataF
 
 
 def _present(rows: DataFrame, flag: str, *keys: str) -> DataFrame:
-    """The distinct keys, marked. Joining to these never multiplies rows and meets no hot key."""
+    """The distinct keys, marked. Joining to these never multiplies rows."""
     return rows.selectExpr(*keys).distinct().withColumn(flag, F.lit(1))
 
 
@@ -99,8 +100,8 @@ def adoption_scorecard(
         with_goal_totals(roster(employees), goal_totals, as_of.year)
         .join(_present(month_activity(activity, as_of), "active", "user_id"), "user_id", "left")
         .join(_present(updates, "updating", "owner_id AS user_id"), "user_id", "left")
-        .join(_present(reviews, "reviewed", "org", "reviewee_email AS email"), ["org", "email"], "left")
     )
+    people = lookup(people, _present(reviews, "reviewed", "org", "reviewee_email AS email"), ["org", "email"])
     return people.groupBy("org", "directorate").agg(
         F.count("*").alias("headcount"),
         F.count("active").alias("active_users"),

@@ -89,15 +89,20 @@ def refresh_checkin_workbook(
     run_together(workbook.spark, writes)
 
 
+def _updates_and_history(on_roster: DataFrame, goals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    updates = materialise(kpis.kpi_updates(on_roster, goals), "updates")
+    return updates, kpis.update_history(updates)
+
+
 def refresh_kpi_workbook(inputs: Inputs, as_of: datetime, workbook: Workbook, match_year: bool = False) -> None:
     """Publish the staff's and the board's KPIs, who updated theirs, the roster and the one-on-ones."""
     employees, goal_totals, goals, answers = checked_inputs(inputs, KPI_INPUTS)
     on_roster = materialise(people.org_roster(employees, goal_totals, as_of.year), "roster")
-    progress, updates = run_together(
+    progress, (updates, history) = run_together(
         workbook.spark,
         [
             lambda: materialise(kpis.numbered_kpis(on_roster, goals, as_of, EXCEED, match_year), "kpis"),
-            lambda: materialise(kpis.kpi_updates(kpis.without_board(on_roster), goals), "updates"),
+            lambda: _updates_and_history(kpis.without_board(on_roster), goals),
         ],
     )
     progress = relabel(progress, {"name": "employee_name", "status": "kpi_status"}).select(*KPI_PROGRESS)
@@ -108,7 +113,7 @@ def refresh_kpi_workbook(inputs: Inputs, as_of: datetime, workbook: Workbook, ma
             "staff": staff,
             "board": board,
             "updated_user": kpis.updated_employees(updates, as_of, match_year),
-            "update_record": kpis.update_history(updates),
+            "update_record": history,
             "user_data": relabel(flagged, {"name": "employee_name"}),
             "one_on_one": cycles.coaching_answers(on_roster, answers),
         }
@@ -125,11 +130,11 @@ def refresh_simple_kpi_workbook(
     employees, goal_totals, goals, answers = checked_inputs(inputs, KPI_INPUTS)
     on_roster = people.kpi_roster(employees).select("org", *people.JOB_PROFILE)
     on_roster = relabel(on_roster, {"superior": "manager_name"})
-    progress, updates = run_together(
+    progress, (updates, history) = run_together(
         workbook.spark,
         [
             lambda: kpis.numbered_kpis(on_roster, goals, as_of, SIMPLE),
-            lambda: materialise(kpis.kpi_updates(on_roster, goals), "updates"),
+            lambda: _updates_and_history(on_roster, goals),
         ],
     )
     progress = relabel(progress, {"name": "employee_name", "status": "goal_status"})
@@ -138,7 +143,7 @@ def refresh_simple_kpi_workbook(
         {
             "progress": progress.select(*SIMPLE_PROGRESS),
             "updated_user": kpis.updated_employees(updates, as_of),
-            "update_record": kpis.update_history(updates),
+            "update_record": history,
             "user_data": kpis.with_update_months(with_totals, updates, as_of),
             "feedback_text": cycles.free_text_feedback(answers),
             "feedback_ratings": cycles.feedback_ratings(answers),

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.rows import keep_first, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rows import keep_first
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.folders import matching_paths, replacing
 

@@ -20,7 +20,7 @@ from tallyhouse.ledger.audit import permitted_moves
 from tallyhouse.ledger.balances import ACCOUNT, BOOK, closing_balances, postings
 from tallyhouse.ledger.calls import is_call
 from tallyhouse.ledger.settlement import SEGMENT_SIZE, settle
-from tallyhouse.operators.rows import lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, run_together
 from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.tables import SCHEMAS
@@ -47,7 +47,7 @@ def _with_first_gap(arrived: DataFrame, standing: DataFrame) -> DataFrame:
     marks = fresh.selectExpr("company_id", "stack(3, seq, true, seq + 1, false, next_seq, false) AS (gap, present)")
     missing = marks.groupBy("company_id", "gap").agg(F.max("present").alias("present")).where("NOT present")
     gaps = missing.groupBy("company_id").agg(F.min("gap").alias("gap"))
-    return fresh.drop("next_seq").distinct().join(gaps, "company_id")
+    return lookup(fresh.drop("next_seq").distinct(), gaps, ["company_id"])
 
 
 def _update_balances(calls: DataFrame, table: VersionedTable, batch_id: int, segment_size: int) -> None:

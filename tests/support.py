@@ -79,12 +79,14 @@ def records(df: DataFrame | pa.Table) -> list[dict]:
 
 
 def _sort_key(value):
-    if isinstance(value, (list, tuple)):
-        exact = [_sort_key(item) for item in value if not isinstance(item, float)]
-        return (1, exact, [_sort_key(item) for item in value])
+    """Orders nulls and mixed types. Exact values lead, so that floating-point noise does not reorder rows."""
+    if isinstance(value, tuple):
+        return [_sort_key(item) for item in sorted(value, key=lambda item: isinstance(item, (float, list)))]
+    if isinstance(value, list):
+        return (1, [_sort_key(item) for item in value])
     if isinstance(value, float):
-        return (2, [f"{value + 0.0:.6e}" if not abs(value) < 1e-9 else "0"], [])
-    return (0, [], []) if value is None else (3, [type(value).__name__, value], [])
+        return (2, round(value, 7)) if value == value else (1, [])
+    return (0,) if value is None else (3, type(value).__name__, value)
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:

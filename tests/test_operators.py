@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import aggregates, hierarchy, partials, rows
+from tallyhouse.operators import aggregates, hierarchy, joins, partials, rows
 from tallyhouse.runtime import small_table
 from tests.support import assert_rows, rows_of
 
@@ -42,14 +42,14 @@ def test_keep_first_treats_null_keys_as_equal(spark):
 def test_left_join_many_is_a_left_join(spark):
     left = small_table(spark, [(1, "x"), (1, "x"), (2, "y"), (None, "z")], "k int, l string")
     right = small_table(spark, [(1, "p"), (1, "q"), (3, "r"), (None, "s")], "k int, r string")
-    assert rows_of(rows.left_join_many(left, right, ["k"])) == rows_of(left.join(right, "k", "left"))
+    assert rows_of(joins.left_join_many(left, right, ["k"])) == rows_of(left.join(right, "k", "left"))
 
 
 def test_attach_by_group_and_overall(spark):
     df = small_table(spark, [(None, 1), (None, 2), ("a", 4)], "g string, n int")
     total = F.sum("n").alias("total")
-    assert_rows(rows.attach(df, df.groupBy("g").agg(total), ["g"]), [(None, 1, 3), (None, 2, 3), ("a", 4, 4)])
-    assert_rows(rows.attach(df, df.agg(total), []), [(None, 1, 7), (None, 2, 7), ("a", 4, 7)])
+    assert_rows(joins.attach(df, df.groupBy("g").agg(total), ["g"]), [(None, 1, 3), (None, 2, 3), ("a", 4, 4)])
+    assert_rows(joins.attach(df, df.agg(total), []), [(None, 1, 7), (None, 2, 7), ("a", 4, 7)])
 
 
 def test_value_counts_and_buckets(spark):

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.operators.rows import MissingColumnsError
 from tallyhouse.plans import workforce, workforce_sql
 from tallyhouse.reports import cycles, kpis, people, posts, workbooks
+from tallyhouse.sinks.formats import Csv
 from tallyhouse.sinks.workbook import Workbook
 from tests.support import assert_rows, records, rows_of, run_sql, table_of
 
@@ -95,7 +96,7 @@ def test_a_missing_column_is_refused_before_any_write(spark, inputs, tmp_path, r
 
 
 def test_the_simple_workbook_includes_the_board(spark, inputs, tmp_path):
-    workbook = Workbook(spark, str(tmp_path), "csv")
+    workbook = Workbook(spark, str(tmp_path), Csv())
     workbooks.refresh_simple_kpi_workbook(inputs, NOW, workbook)
     assert rows_of(workbook.read("progress"), "row_no", "row_id") == [(0, 2), (1, 1), (2, 3), (5, 5)]
     assert len(list(tmp_path.iterdir())) == 6

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ledger import governance
 from tallyhouse.plans import evaluation, ingest, ledger, posts, regression, workforce
-from tallyhouse.reports import kpis
+from tallyhouse.reports import cycles, kpis
 from tallyhouse.runtime import materialise, shared_folder
 from tests.support import settings, table_of
 
@@ -107,6 +107,21 @@ def test_a_company_with_most_of_the_calls_is_split_in_join_and_numbering(spark):
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
+    answers = spark.range(60_000, numPartitions=16).selectExpr(
+        *[f"md5(string(id)) AS {name}" for name in ("org", "reviewee_name", "reviewee_email", "reviewer")],
+        "'feedback' AS cycle_kind",
+        "id % 2 AS cycle_id",
+        "if(id % 2 = 0, 0, id) AS reviewee_id",
+        "1 AS question_order",
+        "3D AS rating",
+    )
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        rated = cycles.feedback_ratings(answers)
+        assert rated.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(rated)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     cluster = SimpleNamespace(
         conf={"spark.checkpoint.dir": "hdfs://example.com/shared/"},
