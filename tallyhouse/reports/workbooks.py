@@ -220,18 +220,23 @@ def publish_post_history(
     post_tab(workbook).replace_present(report)
 
 
+def _month_posts(fetches: DataFrame, as_of: date, author: str) -> DataFrame:
+    return materialise(posts.official_posts(conform(fetches, "posts"), author, reporting_month(as_of)), "posts")
+
+
+def _replace_listing(month_posts: DataFrame, as_of: date, workbook: Workbook, link_prefix: str) -> None:
+    post_tab(workbook).replace(reporting_month(as_of).year_month, posts.post_report(month_posts, link_prefix))
+
+
 def publish_post_month(
     fetches: DataFrame,
     as_of: date,
     workbook: Workbook,
     author: str = posts.OFFICIAL_AUTHOR,
     link_prefix: str = posts.LINK_PREFIX,
-) -> DataFrame:
-    """Replace the reporting month's listing, or clear it if no post is left, and return those posts."""
-    month = reporting_month(as_of)
-    official = materialise(posts.official_posts(conform(fetches, "posts"), author, month), "posts")
-    post_tab(workbook).replace(month.year_month, posts.post_report(official, link_prefix))
-    return official
+) -> None:
+    """Replace the reporting month's listing, or clear it if no post is left."""
+    _replace_listing(_month_posts(fetches, as_of, author), as_of, workbook, link_prefix)
 
 
 def refresh_post_workbook(
@@ -246,5 +251,11 @@ def refresh_post_workbook(
     On the first of a month the reporting month is the whole month before, which closes it.
     """
     fetches, landed_files = checked_inputs(inputs, POST_INPUTS)
-    month_posts = publish_post_month(fetches, as_of, workbook, author, link_prefix)
-    update_summary(month_posts, landed_files, as_of, workbook)
+    month_posts = _month_posts(fetches, as_of, author)
+    run_together(
+        workbook.spark,
+        [
+            partial(_replace_listing, month_posts, as_of, workbook, link_prefix),
+            partial(update_summary, month_posts, landed_files, as_of, workbook),
+        ],
+    )
