@@ -79,6 +79,22 @@ def test_weights_ignore_storage_and_held_out_rows(spark):
     assert np.array_equal(again.model.weights, trained.model.weights)
 
 
+def test_losing_shuffle_output_and_cached_shards_changes_nothing(spark, monkeypatch):
+    examples, sweep = quadrants(spark, 900), shards.Shards.sweep
+    (undisturbed,) = train_networks(examples, [Run(RECIPE)])
+
+    def sweep_after_a_loss(*arguments):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        return sweep(*arguments)
+
+    monkeypatch.setattr(shards.Shards, "sweep", sweep_after_a_loss)
+    (recovered,) = train_networks(examples, [Run(RECIPE)])
+    assert np.array_equal(recovered.model.weights, undisturbed.model.weights)
+
+
 def test_long_shards_are_sliced_and_merged_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_ROWS_PER_JOB", 12_000 // spark.sparkContext.defaultParallelism // 3)
     monkeypatch.setattr(partials, "MERGE_BYTES", 3 * 8 * RECIPE.network.size)
