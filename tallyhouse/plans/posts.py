@@ -54,7 +54,7 @@ def post_summary_merge(
     workbook = Workbook(spark, output_folder(spark, output, "posts"))
     month_posts = posts.official_posts(fetches, period=reporting_month(as_of))
     workbooks.update_summary(month_posts, landed_files, as_of, workbook)
-    return posts.sheet_cells(workbooks.summary_table(workbook).read())
+    return workbook.read("summary_cells")
 
 
 def post_month_close(

@@ -202,10 +202,14 @@ def load_summary_sheets(landed_files: DataFrame, workbook: Workbook) -> None:
 
 
 def update_summary(month_posts: DataFrame, landed_files: DataFrame, as_of: date, workbook: Workbook) -> None:
-    """Take in newly landed summary sheets, then merge the reporting month's counts into all sheets."""
+    """Take in newly landed summary sheets, then merge the reporting month's counts into all sheets.
+
+    The result is also published cell by cell as the tab ``summary_cells``, in the workbook's own format.
+    """
     load_summary_sheets(landed_files, workbook)
     table = summary_table(workbook)
     table.replace(posts.merge_month_counts(table.read(), month_posts, reporting_month(as_of)))
+    workbook.write("summary_cells", posts.sheet_cells(table.read()))
 
 
 def publish_post_history(

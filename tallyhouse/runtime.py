@@ -12,6 +12,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,7 +72,9 @@ def materialise(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory, spilling to disk, for a block that makes several passes over it."""
-    own_copy = df.select("*").persist()
+    # Spark shares one cache entry between equal plans. The unique, always true filter makes this one private,
+    # so that releasing it cannot take the cache away from another thread.
+    own_copy = df.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
     try:
         yield own_copy
     finally:

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.operators.rows import MissingColumnsError
 from tallyhouse.plans import workforce, workforce_sql
-from tallyhouse.reports import cycles, kpis, people, posts, workbooks
+from tallyhouse.reports import cycles, kpis, people, workbooks
 from tallyhouse.sinks.formats import Csv
 from tallyhouse.sinks.workbook import Workbook
 from tests.support import assert_rows, records, rows_of, run_sql, table_of
@@ -164,8 +164,7 @@ def test_post_months_accumulate_in_the_summary_and_are_cleared_when_empty(spark,
     assert rows_of(workbooks.post_tab(workbook).read(), "period", "post_url") == [
         ("2022-06", "https://example.com/p/1")
     ]
-    cells = posts.sheet_cells(workbooks.summary_table(workbook).read())
-    assert_rows(cells, [("acme", 2, 1, "Others", "Actual No Post in July", 0)])
+    assert_rows(workbook.read("summary_cells"), [("acme", 2, 1, "Others", "Actual No Post in July", 0)])
 
 
 def test_estimated_updaters_are_close(spark, tables):
