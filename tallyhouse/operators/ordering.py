@@ -24,8 +24,11 @@ from tallyhouse.functions.columns import ColumnLike, array_literal, as_column
 from tallyhouse.operators.joins import attach
 from tallyhouse.runtime import small_table, task_count
 
+# Many blocks per task even out their unequal sizes. The cap bounds what is collected about them.
 BLOCKS_PER_TASK = 32
 MAX_BLOCKS = 65_536
+
+# A block of a counter spans 2^16 of its values.
 COUNTER_BLOCK_BITS = 16
 
 _MICROSECOND_JSON = {
@@ -147,6 +150,7 @@ def _running(
         .orderBy("_real", *keys)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Without the explicit repartition, rows that are already partitioned by group would stay that way.
     return (
         rows.unionByName(leading, allowMissingColumns=True)
         .repartition("_block", *by)

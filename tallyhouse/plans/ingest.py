@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import append
 from tallyhouse.plans.defaults import output_folder
+from tallyhouse.runtime import run_together, spread
 from tallyhouse.sinks.folders import replace_table
 from tallyhouse.sources import delimited, envelopes, images
 from tallyhouse.sources.landed import accepted, read_feed, rejected, store_checked
@@ -65,6 +67,6 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_tensor_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Valid images as scaled pixels and one-hot labels, split for training; the others are set aside."""
     checked = images.check_images(read_table(spark, data_dir, "garment_images"))
-    replace_table(rejected(checked), output_folder(spark, output, "invalid_images"))
-    tensors = images.image_tensors(images.split_images(accepted(checked)))
-    return tensors.select("image_id", "split", "scaled", "label_one_hot")
+    set_aside = partial(replace_table, rejected(checked), output_folder(spark, output, "invalid_images"))
+    split, _ = run_together(spark, [partial(images.split_images, accepted(checked)), set_aside])
+    return images.image_tensors(spread(split)).select("image_id", "split", "scaled", "label_one_hot")

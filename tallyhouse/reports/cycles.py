@@ -16,6 +16,7 @@ from tallyhouse.reports.people import JOB_PROFILE
 REVIEW_PROGRESS = {"in_progress": "Not Done", "done": "Done", "incomplete": "Not Done"}
 BEGUN_STATES = ("in_progress", "done")
 
+# The number of rated questions in a feedback cycle.
 RATED_QUESTIONS = 11
 
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import moment, whole_days, year_month
 from tallyhouse.functions.goals import CAPPED, EXCEED, GoalPolicy, expected_completion, goal_status, pace_ratio
 from tallyhouse.operators.rows import keep_first
 
+# The columns of the objective tab and of its raw detail tab.
 GOAL_SUMMARY = "org goal_id goal_type owner_name owner_id directorate due_date status goal_state".split()
 GOAL_DETAIL = """
     row_id org goal_id goal_name objective_type goal_type weight complexity description target current_value

@@ -24,6 +24,7 @@ from tallyhouse.runtime import materialise
 BOARD = "Board of Management"
 BOARD_KPI_CLASS = "Predefined KPI"
 
+# The two ways to match updates with employees.
 BY_NAME = ("org", "name")
 BY_ID = ("user_id",)
 

@@ -21,6 +21,7 @@ TEST_ACCOUNT_PATTERN = "Test"
 # What the activity tab shows for employees with and without activity.
 ACTIVE, INACTIVE = "Aktif", "Tidak Aktif"
 
+# The columns of the user tab, of the raw user and activity tabs, and of a job profile in the KPI workbooks.
 ROSTER_SUMMARY = "org email user_id name state manager_name directorate department".split()
 ROSTER_DETAIL = """
     org user_id email name state registered_at first_login_at performance_role job_title manager_position

@@ -37,6 +37,7 @@ POST_INPUTS = ("posts", "landed_files")
 CHECKIN_TABS = ("user", "user_raw", "activity", "activity_raw", "objective", "objective_raw")
 KPI_TABS = ("staff", "board", "updated_user", "update_record", "user_data", "one_on_one")
 
+# The columns of the progress tabs in the KPI workbook and in the simple one.
 KPI_PROGRESS = """
     org row_no row_id external_id employee_name job_title salary_level department division directorate
     job_role goal_type progress_month goal_name kpi_dependency weight percentage kpi_status superior
@@ -46,6 +47,8 @@ SIMPLE_PROGRESS = """
     org row_no row_id employee_name job_title goal_name progress_month weight percentage goal_status
     manager_name update_state last_updated_at
 """.split()
+
+# A stored summary sheet has one row per line, whose cells stay as they were typed.
 SUMMARY_SCHEMA = "org string, file_id bigint, line_no int, label string, headers array<string>, cells array<string>"
 
 

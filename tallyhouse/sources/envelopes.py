@@ -18,6 +18,8 @@ from tallyhouse.sources.landed import verdict
 
 # Records stay text at first, so that one odd record or value cannot spoil the rest of its file.
 ENVELOPE_SCHEMA = "query_result struct<data: struct<rows: array<string>>>, job struct<status: string>"
+
+# The job status with which the query service reports a failure.
 FAILED_JOB_STATUS = 4
 
 
@@ -30,6 +32,7 @@ class Field(NamedTuple):
     required: bool = False
 
 
+# The keys of a goal export; a record that lacks a required one counts as incomplete.
 GOAL_EXPORT = (
     Field("Goal ID", "goal_id", parse_integer, required=True),
     Field("Owner ID", "owner_id", parse_integer, required=True),
