@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger import governance
+from tallyhouse.models import shards
 from tallyhouse.plans import evaluation, ingest, ledger, posts, regression, workforce
 from tallyhouse.reports import cycles, kpis
 from tallyhouse.runtime import materialise, shared_folder
@@ -122,6 +123,15 @@ def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
     assert "skew=true" in plan_of(rated)
 
 
+def test_a_training_job_reads_only_its_own_slice(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_ROWS_PER_JOB", 100)
+    examples = spark.range(900).selectExpr("id", "array(sin(id)) AS features", "0 AS label", "0 AS fold")
+    with shards.sharded(examples, training_rows=900, models=1) as laid_out:
+        slices = list(laid_out.slices())
+        assert len(slices) > 1 and sum(rows.count() for rows in slices) == 900
+        assert re.search(r"PartitionFilters: \[[^\]]*slice#\w+ = 1", plan_of(slices[1]))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     cluster = SimpleNamespace(
         conf={"spark.checkpoint.dir": "hdfs://example.com/shared/"},
