@@ -7,7 +7,7 @@ so running it again is always safe.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -30,6 +30,7 @@ from tallyhouse.sources.tables import checked_inputs, conform
 log = logging.getLogger(__name__)
 
 Inputs = Mapping[str, DataFrame]
+Tabs = Mapping[str, DataFrame]
 
 KPI_INPUTS = ("employees", "goal_totals", "goals", "cycle_answers")
 POST_INPUTS = ("posts", "landed_files")
@@ -92,35 +93,35 @@ def refresh_checkin_workbook(
     run_together(workbook.spark, writes)
 
 
-def _updates_and_history(on_roster: DataFrame, goals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    updates = materialise(kpis.kpi_updates(on_roster, goals), "updates")
-    return updates, kpis.update_history(updates)
+def _publish_groups(workbook: Workbook, *groups: Callable[[], Tabs]) -> None:
+    """Prepare and publish groups of tabs side by side, so that none waits for another's shared steps."""
+    run_together(workbook.spark, [lambda group=group: workbook.publish(group()) for group in groups])
 
 
 def refresh_kpi_workbook(inputs: Inputs, as_of: datetime, workbook: Workbook, match_year: bool = False) -> None:
     """Publish the staff's and the board's KPIs, who updated theirs, the roster and the one-on-ones."""
     employees, goal_totals, goals, answers = checked_inputs(inputs, KPI_INPUTS)
     on_roster = materialise(people.org_roster(employees, goal_totals, as_of.year), "roster")
-    progress, (updates, history) = run_together(
-        workbook.spark,
-        [
-            lambda: materialise(kpis.numbered_kpis(on_roster, goals, as_of, EXCEED, match_year), "kpis"),
-            lambda: _updates_and_history(kpis.without_board(on_roster), goals),
-        ],
-    )
-    progress = relabel(progress, {"name": "employee_name", "status": "kpi_status"}).select(*KPI_PROGRESS)
-    staff, board = kpis.split_board(progress)
-    flagged = kpis.with_update_months(on_roster, kpis.updates_this_month(updates, as_of, match_year), as_of)
-    workbook.publish(
-        {
-            "staff": staff,
-            "board": board,
+
+    def progress_tabs() -> Tabs:
+        numbered = kpis.numbered_kpis(on_roster, goals, as_of, EXCEED, match_year)
+        progress = relabel(numbered, {"name": "employee_name", "status": "kpi_status"}).select(*KPI_PROGRESS)
+        staff, board = kpis.split_board(materialise(progress, "kpis"))
+        return {"staff": staff, "board": board}
+
+    def update_tabs() -> Tabs:
+        updates = materialise(kpis.kpi_updates(kpis.without_board(on_roster), goals), "updates")
+        flagged = kpis.with_update_months(on_roster, kpis.updates_this_month(updates, as_of, match_year), as_of)
+        return {
             "updated_user": kpis.updated_employees(updates, as_of, match_year),
-            "update_record": history,
+            "update_record": kpis.update_history(updates),
             "user_data": relabel(flagged, {"name": "employee_name"}),
-            "one_on_one": cycles.coaching_answers(on_roster, answers),
         }
-    )
+
+    def coaching_tabs() -> Tabs:
+        return {"one_on_one": cycles.coaching_answers(on_roster, answers)}
+
+    _publish_groups(workbook, progress_tabs, update_tabs, coaching_tabs)
 
 
 def refresh_simple_kpi_workbook(
@@ -133,25 +134,28 @@ def refresh_simple_kpi_workbook(
     employees, goal_totals, goals, answers = checked_inputs(inputs, KPI_INPUTS)
     on_roster = people.kpi_roster(employees).select("org", *people.JOB_PROFILE)
     on_roster = relabel(on_roster, {"superior": "manager_name"})
-    progress, (updates, history) = run_together(
-        workbook.spark,
-        [
-            lambda: kpis.numbered_kpis(on_roster, goals, as_of, SIMPLE),
-            lambda: _updates_and_history(on_roster, goals),
-        ],
-    )
-    progress = relabel(progress, {"name": "employee_name", "status": "goal_status"})
-    with_totals = people.with_goal_totals(on_roster, goal_totals, totals_year or as_of.year - 1)
-    workbook.publish(
-        {
-            "progress": progress.select(*SIMPLE_PROGRESS),
+
+    def progress_tabs() -> Tabs:
+        numbered = kpis.numbered_kpis(on_roster, goals, as_of, SIMPLE)
+        progress = relabel(numbered, {"name": "employee_name", "status": "goal_status"})
+        return {"progress": progress.select(*SIMPLE_PROGRESS)}
+
+    def update_tabs() -> Tabs:
+        updates = materialise(kpis.kpi_updates(on_roster, goals), "updates")
+        with_totals = people.with_goal_totals(on_roster, goal_totals, totals_year or as_of.year - 1)
+        return {
             "updated_user": kpis.updated_employees(updates, as_of),
-            "update_record": history,
+            "update_record": kpis.update_history(updates),
             "user_data": kpis.with_update_months(with_totals, updates, as_of),
+        }
+
+    def feedback_tabs() -> Tabs:
+        return {
             "feedback_text": cycles.free_text_feedback(answers),
             "feedback_ratings": cycles.feedback_ratings(answers),
         }
-    )
+
+    _publish_groups(workbook, progress_tabs, update_tabs, feedback_tabs)
 
 
 def refresh_nightly(
