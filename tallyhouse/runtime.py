@@ -7,7 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,6 +37,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# With this on, Spark deletes an action's shuffle files when it ends, not at some later garbage collection.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCRATCH: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,11 +71,47 @@ def materialise(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     """Compute ``df`` once into the shared folder and continue from there.
 
     The copy outlives lost executors. Being Parquet, it lets later branches prune columns, and it gives
-    the planner a true size in place of an estimate that compounds through a loop.
+    the planner a true size in place of an estimate that compounds through a loop. It stays until it is
+    released, or until the ``scratch_tables`` block around the call ends.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None, compression="zstd")
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDER_OF[copy] = path
+    _SCRATCH.get([]).append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Delete copies that ``materialise`` returned. Any other DataFrame is left alone."""
+    for copy in copies:
+        if path := _FOLDER_OF.pop(copy, None):
+            spark = copy.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that leaves neither its materialised tables nor its shuffle files behind.
+
+    It yields a function that spares one materialised table, the block's result, and returns it.
+    """
+    outer, made = _SCRATCH.get([]), []
+
+    def spare(copy: DataFrame) -> DataFrame:
+        made.remove(copy)
+        outer.append(copy)
+        return copy
+
+    token, cleanup_before = _SCRATCH.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield spare
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        _SCRATCH.reset(token)
+        release(*made)
 
 
 @contextmanager
@@ -106,6 +151,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. The first failure is raised once all have ended."""
+    in_scope = [partial(copy_context().run, action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in in_scope]
     return [future.result() for future in futures]
