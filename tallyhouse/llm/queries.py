@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.graph_search import build_index
 from tallyhouse.llm.language import fit_language_profiles
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.simhash import simhash_groups
+from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.llm.tables import held_out, read_corpus_table
 from tallyhouse.llm.tokens import read_vocabulary
 from tallyhouse.runtime import spread
@@ -23,6 +26,18 @@ def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents", "doc_id", "text", *more))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur twice, and a digest of what is left."""
+    cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents", "doc_id", "text"))
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that came earlier in the corpus, and what was removed."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents", "doc_id", "text"))
@@ -60,3 +75,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _texts(spark, data_dir, "lang")
     identified = fit_language_profiles(documents.where(~held_out())).identify(documents)
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten nearest among all the others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
+    return build_index(embeddings).search(queries, k=10, exclude_own_id=True)
