@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists
 from tallyhouse.llm.components import with_components
-from tallyhouse.llm.neighbour_graph import Descent, descend, unconnected
+from tallyhouse.llm.neighbour_graph import Descent, descend, grouped_afresh, unconnected
 from tallyhouse.llm.vectors import (
     COSINE,
     distinct_points,
@@ -98,7 +98,7 @@ def _tiled_links(crowded: DataFrame, others: DataFrame, threshold: float, tile_s
     def by_tile(side: DataFrame, own: str, across: str) -> GroupedData:
         placed = lookup(side, shapes, ["component_id"], "inner").withColumn(own, F.pmod(F.xxhash64("node"), own))
         tiles = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-        return tiles.groupBy("component_id", "row", "column")
+        return grouped_afresh(tiles, "component_id", "row", "column")
 
     tiles = by_tile(crowded, "row", "column").cogroup(by_tile(others, "column", "row"))
     return tiles.applyInArrow(count_tile, "node bigint, linked bigint")

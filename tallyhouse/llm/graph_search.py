@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, offsets_of
-from tallyhouse.llm.neighbour_graph import Descent, block_count, descend, neighbourhoods, scrambled, unconnected
+from tallyhouse.llm.neighbour_graph import (
+    Descent,
+    block_count,
+    descend,
+    grouped_afresh,
+    neighbourhoods,
+    scrambled,
+    unconnected,
+)
 from tallyhouse.llm.vectors import EUCLIDEAN, distinct_points, draw_probes, matrix_of, one_per_id, usable_vectors
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, release, scratch_tables
@@ -190,7 +198,7 @@ class GraphIndex:
             visits = lookup(visits, load, keys).withColumn("replica", F.pmod(F.xxhash64("query_id"), "replicas"))
             nodes = lookup(nodes, load, keys).withColumn("replica", F.expr("explode(sequence(0, replicas - 1))"))
             keys = ["block", "replica"]
-        replies = visits.groupBy(*keys).cogroup(nodes.groupBy(*keys)).applyInArrow(measure, _REPLY)
+        replies = grouped_afresh(visits, *keys).cogroup(grouped_afresh(nodes, *keys)).applyInArrow(measure, _REPLY)
         return walks.groupBy("query_id").cogroup(replies.groupBy("query_id")).applyInArrow(advance, walks.schema)
 
     def _true_nearest(self, probes: pa.Table, count: int) -> dict[int, set[int]]:

@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, places_in_runs, run_starts
@@ -58,6 +58,11 @@ def block_count(nodes: int, dimensions: int) -> int:
     return max(math.ceil(nodes * max(dimensions, 64) / BLOCK_CELLS), 1)
 
 
+def grouped_afresh(rows: DataFrame, *keys: str) -> GroupedData:
+    """One side of a cogroup, with its columns named anew: Spark refuses two sides that share a column's origin."""
+    return rows.toDF(*rows.columns).groupBy(*keys)
+
+
 def scrambled(ids: np.ndarray) -> np.ndarray:
     """31 well-mixed bits for each id."""
     mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
