@@ -26,36 +26,42 @@ from tallyhouse.runtime import materialise
 
 ID_BYTES = 4
 
+# Halving stops before a piece would have fewer tokens than this.
+SHORTEST_FILLER = 8
+
 _PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _DOCUMENTS_PER_BATCH = 1024
 
 
-def cut(doc_tokens: np.ndarray, capacity: int, max_piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and length of each piece: full sequences, then the rest in equal parts within ``max_piece``."""
-    full, rest = np.divmod(doc_tokens, capacity)
-    parts = -(-rest // max_piece)
-    document, place = np.repeat(np.arange(len(doc_tokens)), full + parts), places_in_runs(full + parts)
-    full, rest, parts = full[document], rest[document], np.maximum(parts[document], 1)
-
-    def boundary(pieces: np.ndarray) -> np.ndarray:
-        return np.minimum(pieces, full) * capacity + np.maximum(pieces - full, 0) * rest // parts
+def cut(doc_tokens: np.ndarray, capacity: int, halve_one_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and length of each piece: as many full sequences as there are, and then the rest.
 
-    return document, boundary(place), boundary(place + 1) - boundary(place)
+    Differencing evens out sums only as finely as its smallest pieces allow. So where a document's length is
+    divisible by ``halve_one_in``, its rest is cut into a half, a quarter and so on. Any other rest stays whole.
+    """
+    full, rest = np.divmod(doc_tokens, capacity)
+    halvings = np.log2(np.maximum(rest // SHORTEST_FILLER, 1)).astype(np.int64) * (doc_tokens % halve_one_in == 0)
+    counts = full + (rest > 0) + halvings
+    document, place = np.repeat(np.arange(len(doc_tokens)), counts), places_in_runs(counts)
+    full, rest = full[document], rest[document]
+    start = np.minimum(place, full) * capacity + rest - (rest >> np.maximum(place - full, 0))
+    stop = np.where(place == counts[document] - 1, doc_tokens[document], np.roll(start, -1))
+    return document, start, stop - start
 
 
 def token_pieces(
-    documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, max_piece: int = 1024
+    documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, halve_one_in: int = 6
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id`` and cut the ids into pieces.
 
-    ``vocabulary`` is the text of a ``tokenizers`` file. A lower ``max_piece`` splits more documents and
+    ``vocabulary`` is the text of a ``tokenizers`` file. A lower ``halve_one_in`` splits more documents and
     leaves less padding. A piece has its ``start`` and ``length``, its document's ``doc_tokens``, and its
     ``ids`` as little-endian unsigned 32-bit numbers. These take the place of ``text`` and of any columns of
     the same names; other columns are carried along. A null or empty text is the one token ``end_id``, and
     every row is a document of its own, even if its id is null or repeated.
     """
-    if not 0 < max_piece <= capacity:
-        raise ValueError("max_piece must be from 1 to the capacity.")
+    if min(capacity, halve_one_in) < 1:
+        raise ValueError("The capacity and halve_one_in must be at least 1.")
     added = StructType.fromDDL(_PIECE)
     documents = documents.drop(*added.names).withColumn("text", F.col("text").cast("string"))
     schema = StructType([*documents.drop("text").schema, *added])
@@ -64,7 +70,7 @@ def token_pieces(
     def pieces_of(rows: pa.RecordBatch, encoded: pa.ListArray) -> pa.RecordBatch:
         lengths = list_lengths(encoded)
         ids = np.insert(list_values(encoded), np.cumsum(lengths), end_id).astype("<u4", copy=False)
-        document, start, length = cut(lengths + 1, capacity, max_piece)
+        document, start, length = cut(lengths + 1, capacity, halve_one_in)
         buffers = [None, pa.py_buffer(offsets_of(length * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
         stored = pa.Array.from_buffers(pa.binary(), len(start), buffers)
         carried = [rows[name].take(document) for name in schema.names[: -len(added)]]
