@@ -15,7 +15,6 @@ _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 # Spark's JSON reader is more lenient than the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_OF_DOCUMENT = "end of document"
 
 
 def fill_template(template: str) -> Column:
@@ -60,11 +59,13 @@ def is_json_object(text: ColumnLike) -> Column:
     """Whether the whole text is one valid JSON object.
 
     Spark stops reading after the first value and would accept anything behind it. Reading the text as
-    the first element of a two-element array makes the parser go on to the end.
+    the first element of a two-element array makes the parser go on to the end. The second element is the
+    text's own digest, which no text can contain.
     """
     text = as_column(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_OF_DOCUMENT}"]'))
-    reached_end = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1).eqNullSafe(_END_OF_DOCUMENT)
+    marker = F.sha1(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    reached_end = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1).eqNullSafe(marker)
     return text.rlike(r"\A\s*\{") & reached_end
 
 

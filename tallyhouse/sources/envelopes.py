@@ -44,6 +44,18 @@ GOAL_EXPORT = (
 )
 
 
+def _without_strings(records: Column) -> Column:
+    """The records, with null in place of a JSON string that merely spells out an object.
+
+    Read as text the two look alike. But a string's quotes are escaped in the file, so once those escapes
+    are blanked only a real object still has any.
+    """
+    blanked = F.regexp_replace("body", r'\\(\\|"|u0022)', "_")
+    outlines = F.from_json(blanked, ENVELOPE_SCHEMA, STRICT_JSON)["query_result"]["data"]["rows"]
+    objects = F.zip_with(records, outlines, lambda record, outline: F.when(outline.contains('"'), record))
+    return F.when(F.col("body").rlike(r'[\[,]\s*+" *+[\[{\\]'), objects).otherwise(records)
+
+
 def _opened(files: DataFrame) -> DataFrame:
     records = F.col("envelope.query_result.data.rows")
     outcome = classify(
@@ -57,7 +69,8 @@ def _opened(files: DataFrame) -> DataFrame:
     )
     parsed = files.withColumn("envelope", parse_json_object("body", ENVELOPE_SCHEMA))
     unusable_body = F.when(records.isNull(), F.col("body")).alias("unusable_body")
-    return parsed.select("file_id", "org", outcome.alias("outcome"), records.alias("records"), unusable_body)
+    records = _without_strings(records).alias("records")
+    return parsed.select("file_id", "org", outcome.alias("outcome"), records, unusable_body)
 
 
 def _text_values(record: Column, fields: Sequence[Field]) -> Column:

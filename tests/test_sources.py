@@ -62,6 +62,18 @@ def test_envelope_outcomes(spark):
     assert_rows(outcomes, [(i, *case[1:]) for i, case in enumerate(cases)])
 
 
+def test_crafted_bodies_fool_neither_load_nor_audit(spark):
+    # Made-up bodies: strings that spell out a record, and text behind the end of the document.
+    record = {"Goal ID": 7, "Owner ID": 2, "Due Date": "2022-01-02", "Goal Name": 'ends, "{ with \\'}
+    spelled = envelope(json.dumps(record), f"\n{json.dumps([record])}", record)
+    in_unicode = envelope(json.dumps({"Goal ID": 7})).replace('\\"', "\\u0022").replace('"{', '"\\u007b')
+    crafted = files(spark, spelled, in_unicode, envelope(record) + ',"end of document"] garbage')
+    outcomes = [(0, "ok", 3, 2), (1, "ok", 1, 1), (2, "malformed", None, None)]
+    assert_rows(envelopes.audit_envelopes(crafted).drop("org"), outcomes)
+    loaded = landed.accepted(envelopes.parse_envelopes(crafted)).select("file_id", "row_no", "goal_id", "goal_name")
+    assert_rows(loaded, [(0, 0, None, None), (0, 1, None, None), (0, 2, 7, record["Goal Name"]), (1, 0, None, None)])
+
+
 def test_a_bad_value_spoils_only_itself(spark, tmp_path):
     good = {"Goal ID": 2**62 + 1, "Goal Name": 'a "b"\né', "Target": "12.5", "Due Date": "2022-01-02", "Other": [1]}
     bad = {"Goal ID": 1.5, "Owner ID": 4, "Target": "n/a", "Current Value": 1e21, "Due Date": "2022-13-01"}
