@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,18 +19,21 @@ from tallyhouse.models.descent import Recipe, Run
 from tallyhouse.models.features import numeric_vector
 from tallyhouse.models.network import NetworkModel
 from tallyhouse.models.training import train_networks
-from tallyhouse.runtime import cached, task_count
-
-log = logging.getLogger(__name__)
+from tallyhouse.operators.sampling import at_most
+from tallyhouse.runtime import cached
 
 Learner = Recipe | Estimator
 
-# Every task sends a histogram for every open tree node, so short partitions cost more than they save.
-MIN_ROWS_PER_TASK = 1_500
+# MLlib resamples and picks its bins partition by partition, so the layout follows from the row count alone.
+# Every task sends a histogram for every open tree node, which makes short partitions cost more than they save.
+MIN_TASKS = 4
+ROWS_PER_TASK = 50_000
 
-# A fitted tree model is collected and sent to every executor, and unpruned it grows with the data. It is
-# kept to at most this many nodes in all; in practice it has about a twentieth of the most it could have.
+# A fitted tree model is collected and sent to every executor. Unpruned, a tree has about a node per ten rows.
 MAX_TREE_NODES = 50_000_000
+ROWS_PER_NODE = 10
+
+SAMPLE_SEED = 7
 
 # Unpruned Gini trees, as deep as MLlib allows. The rows' current nodes are cached between levels, and are
 # checkpointed to spark.checkpoint.dir every ten.
@@ -79,31 +81,37 @@ class EstimatorModel:
         return scored.withColumn("prediction", argmax("probabilities"))
 
 
-def _within_node_limit(estimator: Estimator, rows: int) -> Estimator:
-    """The estimator; or, if its trees could outgrow the limit, a copy whose leaves must hold more rows."""
+def _check_model_size(estimator: Estimator, rows: int) -> None:
+    """Refuse trees that are expected to outgrow what can be collected. The estimator is never changed."""
     if not estimator.hasParam("minInstancesPerNode"):
-        return estimator
-    trees = max(
-        (estimator.getOrDefault(name) for name in ("numTrees", "maxIter") if estimator.hasParam(name)), default=1
-    )
-    leaf_rows = math.ceil(2 * rows * trees / MAX_TREE_NODES)
-    if leaf_rows <= estimator.getMinInstancesPerNode():
-        return estimator
-    log.warning("With %d rows, leaves hold at least %d so that the model stays within its size limit.", rows, leaf_rows)
-    return estimator.copy({estimator.minInstancesPerNode: leaf_rows})
-
-
-def fit_classifier(train: DataFrame, learner: Learner) -> NetworkModel | EstimatorModel:
-    """Fit on all the examples. The result depends on their ids, not on how they are stored."""
+        return
+    setting = estimator.getOrDefault
+    trees = max((setting(name) for name in ("numTrees", "maxIter") if estimator.hasParam(name)), default=1)
+    nodes = trees * min(rows // ROWS_PER_NODE, 2 * rows // setting("minInstancesPerNode"), 2 << setting("maxDepth"))
+    if nodes > MAX_TREE_NODES:
+        raise ValueError(
+            f"On {rows:,} rows this model would have about {nodes:,} nodes, and the limit is {MAX_TREE_NODES:,}. "
+            "Set max_train_rows, raise minInstancesPerNode or lower maxDepth."
+        )
+
+
+def fit_classifier(
+    train: DataFrame, learner: Learner, max_train_rows: int | None = None
+) -> NetworkModel | EstimatorModel:
+    """Fit on all the examples or, if ``max_train_rows`` is given, on a sample of at most so many.
+
+    The result depends on their ids, not on how they are stored or on the cluster.
+    """
+    train = at_most(train, max_train_rows, "id", SAMPLE_SEED)
     if isinstance(learner, Recipe):
         return train_networks(train.select("id", "features", "label"), [Run(learner)])[0].model
     count = train.count()
     if not count:
         raise ValueError("There are no examples to fit on.")
-    tasks = min(max(count // MIN_ROWS_PER_TASK, 2), task_count(train.sparkSession))
-    rows = train.repartition(tasks, "id").sortWithinPartitions("id")
+    _check_model_size(learner, count)
+    rows = train.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), "id").sortWithinPartitions("id")
     with cached(rows.select(array_to_vector("features").alias("features"), "label")) as vectors:
-        return EstimatorModel(_within_node_limit(learner, count).fit(vectors))
+        return EstimatorModel(learner.fit(vectors))
 
 
 def binary_scores(scored: DataFrame, cut: float = 0.5) -> DataFrame:

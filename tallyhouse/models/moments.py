@@ -52,7 +52,7 @@ class Moments(NamedTuple):
         return self.scatter + self.rows * np.outer(self.mean, self.mean)
 
 
-def _pool_two(left: tuple, right: tuple) -> Moments:
+def pool_two(left: tuple, right: tuple) -> Moments:
     """The pairwise update of Chan, Golub and LeVeque (1979)."""
     left, right = Moments(*left), Moments(*right)
     if not left.rows or not right.rows:
@@ -64,7 +64,7 @@ def _pool_two(left: tuple, right: tuple) -> Moments:
 
 def pooled(parts: Iterable[Moments], width: int) -> Moments:
     """The moments of all the parts' rows together."""
-    return reduce(_pool_two, parts, Moments.empty(width))
+    return reduce(pool_two, parts, Moments.empty(width))
 
 
 def moments_by_part(
@@ -83,11 +83,11 @@ def moments_by_part(
             matrix, numbers = to_matrix(batch), batch.columns[-1].to_numpy()
             for number in np.unique(numbers).tolist():
                 more = Moments.of(matrix[numbers == number])
-                totals[number] = _pool_two(totals[number], more) if number in totals else more
+                totals[number] = pool_two(totals[number], more) if number in totals else more
         return totals.items()
 
     tasks = task_count(rows.sparkSession)
-    merged = reduce_partitions(rows.coalesce(tasks), summarise, _pool_two, tasks, 8 * parts * width * width)
+    merged = reduce_partitions(rows.coalesce(tasks), summarise, pool_two, tasks, 8 * parts * width * width)
     found = {number: Moments(*partial) for number, partial in sorted(merged.items())}
     if not all(np.isfinite(moments.scatter).all() for moments in found.values()):
         raise ValueError("The rows hold null, NaN or infinite values; drop those first.")

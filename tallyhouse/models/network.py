@@ -13,6 +13,9 @@ from tallyhouse.models.features import Scaler
 from tallyhouse.models.inference import activation_maps, batch_predict, classify_with
 from tallyhouse.models.layers import Arrays, Layer, Noise, Shape
 
+# Weights are broadcast. With their optimiser state, so many take 400 MB.
+MAX_WEIGHTS = 50_000_000
+
 
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Each row of logits as probabilities."""
@@ -41,6 +44,11 @@ class Network:
         """The number of weights."""
         return sum(math.prod(shape) for shapes in self.weight_shapes for shape in shapes)
 
+    def check_size(self) -> None:
+        """Refuse a network that is too large to broadcast."""
+        if self.size > MAX_WEIGHTS:
+            raise ValueError(f"A network may have at most {MAX_WEIGHTS:,} weights, not {self.size:,}.")
+
     def unpack(self, flat: np.ndarray) -> list[Arrays]:
         """Each layer's arrays, as views into a flat vector."""
         sizes = [math.prod(shape) for shapes in self.weight_shapes for shape in shapes]
@@ -85,6 +93,11 @@ class NetworkModel:
     weights: np.ndarray
     scaler: Scaler
 
+    def __post_init__(self) -> None:
+        self.network.check_size()
+        if self.weights.shape != (self.network.size,):
+            raise ValueError(f"The network has {self.network.size:,} weights, not {self.weights.shape}.")
+
     def _loader(self, df: DataFrame, layer: int, finish):
         """A ``load_model`` for the output of a layer. The weights reach each executor once."""
         network, scaler = self.network, self.scaler

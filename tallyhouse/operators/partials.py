@@ -18,7 +18,7 @@ Partial = tuple
 # No task, and not the caller either, is handed more partial results at once than fit in this many bytes.
 MERGE_BYTES = 256 << 20
 
-_PARTIAL_SCHEMA = "key bigint, task bigint, payload binary"
+_PARTIAL_SCHEMA = "key bigint, part bigint, payload binary"
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -26,14 +26,14 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def _packed(key: int, task: int, partial: Partial) -> pa.RecordBatch:
-    return pa.record_batch({"key": [key], "task": [task], "payload": [pickle.dumps(tuple(partial))]})
+def _packed(key: int, part: int, partial: Partial) -> pa.RecordBatch:
+    return pa.record_batch({"key": [key], "part": [part], "payload": [pickle.dumps(tuple(partial))]})
 
 
 def _merged(rows: pa.Table, merge: Callable[[Partial, Partial], Partial]) -> dict[int, Partial]:
-    """Merging in task order makes floating-point results the same on every run."""
+    """Merging in the order of the parts makes floating-point results the same on every run."""
     by_key: dict[int, list[int]] = {}
-    for index in np.argsort(rows["task"].to_numpy(), kind="stable").tolist():
+    for index in np.argsort(rows["part"].to_numpy(), kind="stable").tolist():
         by_key.setdefault(rows["key"][index].as_py(), []).append(index)
     return {
         key: reduce(merge, (pickle.loads(rows["payload"][index].as_buffer()) for index in indices))
@@ -41,30 +41,45 @@ def _merged(rows: pa.Table, merge: Callable[[Partial, Partial], Partial]) -> dic
     }
 
 
-def reduce_partitions(
+def reduce_parts(
     df: DataFrame,
-    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Partial]]],
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, int, Partial]]],
     merge: Callable[[Partial, Partial], Partial],
-    tasks: int,
-    bytes_per_task: int,
+    parts: int,
+    bytes_per_part: int,
 ) -> dict[int, Partial]:
-    """Summarise each of at most ``tasks`` partitions into keyed tuples of arrays, and merge those by key.
+    """Merge by key the tuples of arrays that ``summarise`` yields, each with a key and a part below ``parts``.
 
-    Merging is a tree whose fan-in follows from ``bytes_per_task``, so its depth grows with the cluster
-    while the memory of any one step does not.
+    Merging is a tree over the part numbers whose fan-in follows from ``bytes_per_part``, so its depth grows
+    with the number of parts while the memory of any one step does not.
     """
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, partial in summarise(batch for batch in batches if batch.num_rows):
-            yield _packed(key, TaskContext.get().partitionId(), partial)
+        for key, part, partial in summarise(batch for batch in batches if batch.num_rows):
+            yield _packed(key, part, partial)
 
     def merge_branch(branch: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        key, task = (value.as_py() for value in branch)
-        return pa.Table.from_batches([_packed(key, task, _merged(rows, merge)[key])])
+        key, part = (value.as_py() for value in branch)
+        return pa.Table.from_batches([_packed(key, part, _merged(rows, merge)[key])])
 
     partials = df.mapInArrow(summarise_task, _PARTIAL_SCHEMA)
-    fan_in = max(2, MERGE_BYTES // bytes_per_task)
-    while tasks > fan_in:
-        branches = partials.withColumn("branch", F.expr(f"task div {fan_in}")).groupBy("key", "branch")
-        partials, tasks = branches.applyInArrow(merge_branch, _PARTIAL_SCHEMA), math.ceil(tasks / fan_in)
+    fan_in = max(2, MERGE_BYTES // bytes_per_part)
+    while parts > fan_in:
+        branches = partials.withColumn("branch", F.expr(f"part div {fan_in}")).groupBy("key", "branch")
+        partials, parts = branches.applyInArrow(merge_branch, _PARTIAL_SCHEMA), math.ceil(parts / fan_in)
     return _merged(partials.toArrow(), merge)
+
+
+def reduce_partitions(
+    df: DataFrame,
+    summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Partial]]],
+    merge: Callable[[Partial, Partial], Partial],
+    tasks: int,
+    bytes_per_task: int,
+) -> dict[int, Partial]:
+    """Summarise each of at most ``tasks`` partitions into keyed tuples of arrays, and merge those by key."""
+
+    def by_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Partial]]:
+        return ((key, TaskContext.get().partitionId(), partial) for key, partial in summarise(batches))
+
+    return reduce_parts(df, by_partition, merge, tasks, bytes_per_task)

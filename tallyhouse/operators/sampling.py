@@ -38,6 +38,13 @@ def random_split(df: DataFrame, id_column: str, seed: int, test_share: float = 0
     return ordered_split(df, shuffled(id_column, seed=seed), train_share, math.floor)
 
 
+def at_most(df: DataFrame, rows: int | None, id_column: str, seed: int) -> DataFrame:
+    """Exactly so many rows, drawn by their ids; all of them if there are fewer or ``rows`` is ``None``."""
+    if rows is None:
+        return df
+    return df.where(part_number(df, shuffled(id_column, seed=seed), lambda _: [rows]) == 0)
+
+
 def block_folds(df: DataFrame, order: Order, folds: int) -> DataFrame:
     """Add ``fold``: consecutive runs of ``n // folds`` rows. Leftover rows get -1 and always train."""
     part = part_number(df, order, lambda n: [(fold + 1) * (n // folds) for fold in range(folds)])

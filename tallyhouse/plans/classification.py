@@ -13,6 +13,7 @@ from tallyhouse.models.architectures import dense_network
 from tallyhouse.models.classifiers import Learner
 from tallyhouse.models.descent import Recipe
 from tallyhouse.models.history import read_history, write_history
+from tallyhouse.models.storage import save_model
 from tallyhouse.models.studies import compare_classifiers
 from tallyhouse.models.training import train_with_validation
 from tallyhouse.operators.sampling import TEST, TRAIN, balanced_folds, random_split
@@ -36,10 +37,11 @@ def sample_network(
     learning_rate: float = 0.01,
     batch_size: int = 20,
     max_epochs: int = 1500,
+    shards: int = Recipe.shards,
 ) -> Recipe:
     """The dense network for the samples: 30 units, then ``hidden_layers`` layers of ``neurons`` units."""
     network = dense_network(len(SAMPLE_FEATURES), [30] + [neurons] * hidden_layers, classes=2)
-    return Recipe(network, batch_size, max_epochs, learning_rate, local_epochs=5)
+    return Recipe(network, batch_size, max_epochs, learning_rate, shards=shards)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,43 +54,54 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return examples.where(F.col("split") == TRAIN), examples.where(F.col("split") == TEST)
 
 
-def _held_out_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
+def _held_out_scores(spark: SparkSession, data_dir: str, learner: Learner, max_rows: int | None = None) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
-    scored = classifiers.fit_classifier(train, learner).transform(test)
+    scored = classifiers.fit_classifier(train, learner, max_rows).transform(test)
     return classifiers.binary_scores(scored).withColumnRenamed("id", "sample_id")
 
 
-def dense_network_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_network_fit(spark: SparkSession, data_dir: str, *, shards: int = Recipe.shards) -> DataFrame:
     """Train the dense network and score each held-out sample."""
-    return _held_out_scores(spark, data_dir, sample_network())
+    return _held_out_scores(spark, data_dir, sample_network(shards=shards))
 
 
-def decision_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a Gini decision tree and score each held-out sample."""
-    return _held_out_scores(spark, data_dir, classifiers.decision_tree())
+def decision_tree_fit(spark: SparkSession, data_dir: str, *, max_train_rows: int | None = None) -> DataFrame:
+    """Train an unpruned Gini decision tree and score each held-out sample."""
+    return _held_out_scores(spark, data_dir, classifiers.decision_tree(), max_train_rows)
 
 
-def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a random forest of 100 trees and score each held-out sample."""
-    return _held_out_scores(spark, data_dir, classifiers.random_forest())
+def random_forest_fit(spark: SparkSession, data_dir: str, *, max_train_rows: int | None = None) -> DataFrame:
+    """Train a random forest of 100 unpruned trees and score each held-out sample."""
+    return _held_out_scores(spark, data_dir, classifiers.random_forest(), max_train_rows)
 
 
-def binary_classifier_comparison(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def binary_classifier_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shards: int = Recipe.shards,
+    max_train_rows: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Train the network, a tree and a forest on one holdout split and compare their test metrics."""
     learners = {
-        "network": sample_network(),
+        "network": sample_network(shards=shards),
         "tree": classifiers.decision_tree(),
         "forest": classifiers.random_forest(),
     }
-    return compare_classifiers(_examples(spark, data_dir), learners, output_folder(spark, output, "classifiers"))
+    folder = output_folder(spark, output, "classifiers")
+    return compare_classifiers(_examples(spark, data_dir), learners, folder, max_train_rows)
 
 
-def network_learning_curves(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The dense network's training and validation loss and accuracy at ten points, as stored in CSV."""
-    recipe = replace(sample_network(), max_epochs=CURVE_POINTS, local_epochs=1, patience=None)
+def network_learning_curves(
+    spark: SparkSession, data_dir: str, *, shards: int = Recipe.shards, output: str | None = None
+) -> DataFrame:
+    """The dense network's loss and accuracy at ten even points of a full training run, as stored in CSV."""
+    recipe = replace(sample_network(shards=shards), min_epochs=CURVE_POINTS)
     (trained,) = train_with_validation(*_train_and_test(spark, data_dir), [recipe])
+    points = [trained.history[number * trained.epochs // CURVE_POINTS - 1] for number in range(1, CURVE_POINTS + 1)]
     path = output_folder(spark, output, "network_history")
-    write_history(spark, trained.history, path)
+    write_history(spark, points, path)
     return read_history(spark, path)
 
 
@@ -99,11 +112,13 @@ def network_staged_search(
     build: Callable[..., Learner] = sample_network,
     grids: Sequence[tuning.Grid] = SEARCH_GRIDS,
     start: Mapping[str, object] = SEARCH_START,
+    output: str | None = None,
 ) -> DataFrame:
-    """Tune the dense network on the training rows by two cross-validated grid searches in turn."""
+    """Tune the dense network by two cross-validated grid searches in turn, and store the refitted winner."""
     train, _ = _train_and_test(spark, data_dir)
     folded = materialise(balanced_folds(train, "id", FOLDS, FOLD_SEED, stratify="label"), "folds")
-    results = tuning.staged_search(folded, build, grids, FOLDS, start).results
-    *settings, accuracies, mean, deviation, is_best = results.columns
+    search = tuning.staged_search(folded, build, grids, FOLDS, start)
+    save_model(spark, search.model, output_folder(spark, output, "best_model"))
+    *settings, accuracies, mean, deviation, is_best = search.results.columns
     train_rows = F.lit(folded.count()).cast("long").alias("train_rows")
-    return results.select(*settings, train_rows, accuracies, mean, deviation, is_best)
+    return search.results.select(*settings, train_rows, accuracies, mean, deviation, is_best)

@@ -2,13 +2,15 @@
 
 import hashlib
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from tallyhouse.models import classifiers, tuning
+from tallyhouse.models import architectures, classifiers, tuning
+from tallyhouse.models.storage import load_model, save_model
 from tallyhouse.plans import classification, images, ingest_sql
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.images import GARMENT_CLASSES
@@ -81,9 +83,9 @@ def test_learning_curves(spark, rough_dir, holdout):
     assert points[-2][4] < points[0][4] and points[-1][5] >= 0.85
 
 
-def test_the_second_stage_keeps_the_first_winner(spark, rough_dir, holdout):
+def test_the_second_stage_keeps_the_first_winner(spark, rough_dir, holdout, tmp_path):
     results = sorted(
-        records(classification.network_staged_search(spark, rough_dir)),
+        records(classification.network_staged_search(spark, rough_dir, output=str(tmp_path))),
         key=lambda row: (row["stage"], row["candidate"]),
     )
     first, second = results[:15], results[15:]
@@ -99,6 +101,8 @@ def test_the_second_stage_keeps_the_first_winner(spark, rough_dir, holdout):
     assert len(second) == 16 and all(
         row[kept] == winners[0][kept] for row in second for kept in ("batch_size", "max_epochs")
     )
+    stored = load_model(spark, f"{tmp_path}/best_model").network.layers
+    assert [layer.units for layer in stored] == [30, *[winners[1]["neurons"]] * winners[1]["hidden_layers"], 2]
     for row in results:
         assert row["train_rows"] == holdout[0] and len(row["fold_accuracy"]) == 5
         assert (row["mean_accuracy"], row["std_accuracy"]) == pytest.approx(
@@ -119,10 +123,27 @@ def test_mllib_estimators_can_be_searched_too(spark):
     assert_rows(fitted.transform(bands).select("id", "probabilities", "prediction"), expected)
 
 
-def test_trees_stay_within_the_node_limit(spark, monkeypatch):
+def noise(spark, rows):
+    """Examples whose labels no rule explains, so that unpruned trees grow with them."""
+    return spark.range(rows).selectExpr("id", "array(sin(id), cos(3 * id)) AS features", "pmod(hash(id), 2) AS label")
+
+
+def test_a_forest_keeps_its_parameters_at_any_row_count_or_is_refused(spark, monkeypatch):
     monkeypatch.setattr(classifiers, "MAX_TREE_NODES", 60)
-    noise = spark.range(600).selectExpr("id", "array(sin(id), cos(3 * id)) AS features", "pmod(hash(id), 2) AS label")
-    assert 3 < classifiers.fit_classifier(noise, classifiers.random_forest(numTrees=3)).model.totalNumNodes <= 60
+    forest = classifiers.random_forest(numTrees=3)
+    for rows in (20, 200):
+        fitted = classifiers.fit_classifier(noise(spark, rows), forest).model
+        assert (fitted.getMinInstancesPerNode(), fitted.getMaxDepth()) == (1, 30)
+    with pytest.raises(ValueError, match="max_train_rows"):
+        classifiers.fit_classifier(noise(spark, 600), forest)
+
+
+def test_max_train_rows_bounds_the_rows_and_the_tree_can_be_stored(spark, tmp_path):
+    fitted = classifiers.fit_classifier(noise(spark, 600), classifiers.decision_tree(), max_train_rows=8)
+    assert 1 < fitted.model.numNodes < 2 * 8
+    save_model(spark, fitted, f"{tmp_path}/tree")
+    loaded = load_model(spark, f"{tmp_path}/tree")
+    assert_rows(loaded.transform(noise(spark, 50)), rows_of(fitted.transform(noise(spark, 50))))
 
 
 def test_fold_summary_is_unweighted(spark):
@@ -175,10 +196,21 @@ def test_image_folds(spark, rough_dir, image_splits):
         assert own[0][5] == pytest.approx(np.mean([row[4] for row in own])) and own[0][5] >= 0.7
 
 
-def test_every_architecture_learns(spark, rough_dir, image_splits, tmp_path):
-    study = {
-        row["model"]: row for row in records(images.image_architecture_study(spark, rough_dir, output=str(tmp_path)))
-    }
+def test_the_study_fits_the_full_sized_networks_and_scores_every_test_image(spark, data_dir):
+    smallest = str(Path(data_dir).parent / "sf0.001")
+    tested = run_sql(f"FROM ({ingest_sql.IMAGE_TENSORS}) WHERE split = 'test'", smallest).num_rows
+    results = records(images.image_architecture_study(spark, smallest, epochs=1, max_train_rows=10))
+    study = {row["model"]: row for row in results}
+    networks = architectures.conv_variants() | {"alexnet": architectures.alexnet(), "vgg16": architectures.vgg16()}
+    assert {name: row["weights"] for name, row in study.items()} == {name: own.size for name, own in networks.items()}
+    assert {(row["epochs"], row["train_rows"], row["test_rows"]) for row in results} == {(1, 10, tested)}
+    assert study["kernel_3"]["feature_maps"] == 128 * tested
+
+
+def test_every_architecture_learns_when_narrowed(spark, rough_dir, image_splits, tmp_path):
+    narrow = {"width": 0.125, "epochs": 8, "learning_rate": 0.002, "max_train_rows": None}
+    results = images.image_architecture_study(spark, rough_dir, **narrow, output=str(tmp_path))
+    study = {row["model"]: row for row in records(results)}
     assert len(study) == 12 and {
         name for name, row in study.items() if row["fold_accuracy"] is None
     } == {"alexnet", "vgg16"}

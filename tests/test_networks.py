@@ -4,17 +4,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.models import architectures, inference, shards, training
-from tallyhouse.models.descent import Recipe, Run
+from tallyhouse.models.descent import Progress, Recipe, Run
 from tallyhouse.models.layers import BatchNorm, Conv, Dense, Dropout, MaxPool
-from tallyhouse.models.network import Network
+from tallyhouse.models.network import MAX_WEIGHTS, Network, NetworkModel
+from tallyhouse.models.storage import load_model, save_model
 from tallyhouse.models.training import train_networks
 from tallyhouse.operators import partials
 from tallyhouse.plans import images
 from tallyhouse.runtime import small_table
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, settings, table_of
 
 STACKS = {
     "dense": (Dense(5), Dropout(0.3)),
@@ -48,7 +50,7 @@ def test_architectures_have_the_intended_shapes():
     assert len(last_maps) == 10 and last_maps["kernel_2"] == (5, 5, 256) and last_maps["stride_1"] == (1, 1, 128)
     for network, convolutions in ((architectures.alexnet(), 5), (architectures.vgg16(), 13)):
         assert sum(isinstance(layer, Conv) for layer in network.layers) == convolutions
-        assert network.shapes[-1] == (10,) and network.size <= training.MAX_WEIGHTS
+        assert network.shapes[-1] == (10,) and network.size <= MAX_WEIGHTS
     with pytest.raises(ValueError, match="does not fit"):
         Network((4, 4, 1), (Conv(1, 5),)).initial_weights(0)
 
@@ -63,9 +65,7 @@ def quadrants(spark, rows):
     )
 
 
-RECIPE = Recipe(
-    architectures.dense_network(2, [16], 2), batch_size=16, max_epochs=4, learning_rate=0.02, local_epochs=2
-)
+RECIPE = Recipe(architectures.dense_network(2, [16], 2), batch_size=16, max_epochs=4, learning_rate=0.02)
 
 
 def test_weights_ignore_storage_and_held_out_rows(spark):
@@ -79,16 +79,41 @@ def test_weights_ignore_storage_and_held_out_rows(spark):
     assert np.array_equal(again.model.weights, trained.model.weights)
 
 
+@pytest.mark.parametrize("rows_per_average", [8_000, 150], ids=["one slice", "two slices"])
+def test_weights_are_the_same_on_any_cluster(spark, monkeypatch, rows_per_average):
+    recipe, weights = replace(RECIPE, max_epochs=2, rows_per_average=rows_per_average), []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        cluster = {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.files.minPartitionNum": str(cores),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(10 * cores),
+        }
+        with settings(spark, cluster):
+            fits = train_networks(quadrants(spark, 900).repartition(cores), [Run(recipe), Run(recipe, held_out=1)])
+        weights.append([fit.model.weights for fit in fits])
+    assert np.array_equal(*weights)
+
+
+def test_an_improvement_forgives_earlier_stalls():
+    progress = Progress(Run(replace(RECIPE, max_epochs=99)), scaler=None)
+    for loss in (1.0, 1.0, 0.5, 0.5, 0.2, 0.2):
+        progress.advance(loss)
+        assert not progress.finished
+    progress.advance(0.2)
+    assert progress.finished
+
+
 def test_losing_shuffle_output_and_cached_shards_changes_nothing(spark, monkeypatch):
     examples, sweep = quadrants(spark, 900), shards.Shards.sweep
     (undisturbed,) = train_networks(examples, [Run(RECIPE)])
 
-    def sweep_after_a_loss(*arguments):
+    def sweep_after_a_loss(*arguments, **options):
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         for cached in spark.sparkContext._jsc.getPersistentRDDs():
             environment.blockManager().master().removeRdd(cached, True)
-        return sweep(*arguments)
+        return sweep(*arguments, **options)
 
     monkeypatch.setattr(shards.Shards, "sweep", sweep_after_a_loss)
     (recovered,) = train_networks(examples, [Run(RECIPE)])
@@ -96,23 +121,23 @@ def test_losing_shuffle_output_and_cached_shards_changes_nothing(spark, monkeypa
 
 
 def test_long_shards_are_sliced_and_merged_as_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_ROWS_PER_JOB", 12_000 // spark.sparkContext.defaultParallelism // 3)
+    recipe = replace(RECIPE, max_epochs=1, shards=8, rows_per_average=500)
     monkeypatch.setattr(partials, "MERGE_BYTES", 3 * 8 * RECIPE.network.size)
-    (trained,) = train_networks(quadrants(spark, 15_000), [Run(replace(RECIPE, max_epochs=1), 1)], learning_curves=True)
+    (trained,) = train_networks(quadrants(spark, 15_000), [Run(recipe, 1)], learning_curves=True)
     (point,) = trained.history
     assert (point.epoch, point.train.rows, point.held_out.rows) == (1, 12_000, 3_000) and point.held_out.accuracy > 0.9
 
 
 def test_every_setting_reaches_the_optimiser_in_any_wave(spark, monkeypatch):
     monkeypatch.setattr(training, "WEIGHTS_PER_WAVE", 3 * RECIPE.network.size)
-    changes = [{}, {"batch_size": 64}, {"learning_rate": 0.001}, {"max_epochs": 3}, {"momentum": 0.0}]
+    changes = [{}, {"batch_size": 64}, {"learning_rate": 0.001}, {"max_epochs": 3}, {"momentum": 0.0}, {"shards": 2}]
     fits = train_networks(quadrants(spark, 500), [Run(replace(RECIPE, **change)) for change in changes])
     assert len({fit.model.weights.tobytes() for fit in fits}) == len(changes)
-    assert [fit.epochs for fit in fits] == [4, 4, 4, 3, 4]
+    assert [fit.epochs for fit in fits] == [4, 4, 4, 3, 4, 4]
 
 
 def test_an_early_stop_serves_all_higher_epoch_limits(spark):
-    impatient = replace(RECIPE, tolerance=10.0, patience=1)
+    impatient = replace(RECIPE, tolerance=10.0, patience=3)
     fits = train_networks(quadrants(spark, 500), [Run(replace(impatient, max_epochs=limit)) for limit in (900, 3, 500)])
     assert [fit.epochs for fit in fits] == [4, 3, 4] and fits[0] is fits[2]
 
@@ -120,6 +145,19 @@ def test_an_early_stop_serves_all_higher_epoch_limits(spark):
 def test_an_oversized_network_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         train_networks(quadrants(spark, 1), [Run(Recipe(architectures.vgg16(width=2)))])
+    with pytest.raises(ValueError, match="at most"):
+        NetworkModel(architectures.vgg16(width=2), np.zeros(0), scaler=None)
+    with pytest.raises(ValueError, match="weights, not"):
+        replace(images.pattern_network(), weights=np.zeros(10**5))
+
+
+def test_a_stored_network_comes_back_whole(spark, tmp_path):
+    network = Network((9, 8, 2), (*STACKS["padded"], *STACKS["dense"]))
+    model = replace(images.pattern_network(), network=network, weights=network.initial_weights(1))
+    save_model(spark, model, f"{tmp_path}/model")
+    loaded = load_model(spark, f"{tmp_path}/model")
+    assert loaded.network == network and loaded.weights.tobytes() == model.weights.tobytes()
+    assert loaded.scaler.deviation == [255]
 
 
 def test_any_callable_can_be_the_model(spark):
@@ -157,3 +195,20 @@ def test_supplied_network_against_cell_by_cell_arithmetic(spark, tmp_path):
     assert_rows(images.image_batch_inference(spark, str(tmp_path)), expected)
     first_layer = images.image_feature_maps(spark, str(tmp_path), layer=0)
     assert_rows(first_layer.select(F.size("activations")).distinct(), [(24 * 24,)])
+
+
+def test_the_gallery_shows_its_slice_of_the_valid_test_images(spark, tmp_path):
+    pixels = np.random.default_rng(4).integers(256, size=(14, 784)).tolist()
+    rows = [{"image_id": 10 * i, "pixels": own, "label": i % 10} for i, own in enumerate(pixels)]
+    rows += [{"image_id": 55, "pixels": [1], "label": 0}, {**rows[0], "image_id": 56, "image_set": "train"}]
+    table_of(spark, "garment_images", rows, image_set="test").write.parquet(f"{tmp_path}/garment_images.parquet")
+    predicted = dict(images.image_batch_inference(spark, str(tmp_path)).drop("probabilities").collect())
+
+    def expected(start, stop, names):
+        for i in range(start, stop):
+            guess = predicted[10 * i]
+            yield i, *divmod(i - start, 5), 10 * i, pixels[i], i % 10, guess, names[guess], guess == i % 10
+
+    assert_rows(images.image_prediction_gallery(spark, str(tmp_path)), expected(4, 14, images.GARMENT_CLASSES))
+    own_slice = images.image_prediction_gallery(spark, str(tmp_path), start=1, size=6, class_names="abcdefghij")
+    assert_rows(own_slice, expected(1, 7, "abcdefghij"))
