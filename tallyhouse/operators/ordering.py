@@ -9,7 +9,6 @@ themselves are still shuffled only once.
 from __future__ import annotations
 
 import json
-import math
 import operator
 from bisect import bisect_right
 from collections.abc import Callable, Mapping, Sequence
@@ -65,7 +64,8 @@ def shuffled(*ids: str, seed: int) -> Order:
     It depends on the ids alone, not on how the rows are ordered or stored.
     """
     digest = F.md5(F.concat_ws(":", F.lit(seed), *ids))
-    return Order((digest, *ids), lambda wanted: F.substring(digest, 1, math.ceil(math.log2(wanted) / 4)))
+    leading_bits = F.conv(F.substring(digest, 1, 6), 16, 10).cast("long")
+    return Order((digest, *ids), lambda wanted: F.shiftright(leading_bits * wanted, 24))
 
 
 def with_bounds_reached(df: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
@@ -161,10 +161,17 @@ def _running(
 
 
 def running_sum(
-    df: DataFrame, order: Order, values: Mapping[str, ColumnLike], by: Sequence[str] = ()
+    df: DataFrame,
+    order: Order,
+    values: Mapping[str, ColumnLike],
+    by: Sequence[str] = (),
+    null_on_overflow: bool = False,
 ) -> DataFrame:
-    """Add, under each name, the sum of its value over the group's rows up to and including this one."""
-    return _running(df, order, values, by, F.sum, operator.add)
+    """Add, under each name, the sum of its value over the group's rows up to and including this one.
+
+    An overflow is an error, unless ``null_on_overflow`` is set; sums after an overflow then mean nothing.
+    """
+    return _running(df, order, values, by, F.try_sum if null_on_overflow else F.sum, operator.add)
 
 
 def running_max(

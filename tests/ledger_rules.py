@@ -17,6 +17,7 @@ class Outcome:
     balances: Counter = field(default_factory=Counter)
     minted: Counter = field(default_factory=Counter)
     redeemed: Counter = field(default_factory=Counter)
+    history: dict = field(default_factory=dict)
 
     @property
     def holdings(self):
@@ -106,7 +107,7 @@ class _Company:
 CALLS = ("propose", "confirm", "issue", "reissue", "redeem", "transfer", "direct_transfer", "set_approval")
 
 
-def replay(log, stop_at_gaps=False):
+def replay(log, stop_at_gaps=False, with_history=False):
     """The outcome of a log of dictionaries, optionally ignoring a company's calls after a missing one."""
     outcome, companies, applied = Outcome(), {}, Counter()
     for (company, seq), call in sorted({(call["company_id"], call["seq"]): call for call in log}.items()):
@@ -120,6 +121,10 @@ def replay(log, stop_at_gaps=False):
             known = company in companies and call["call_name"] in CALLS
             apply = getattr(companies[company], call["call_name"]) if known else None
             outcome.accepted[company, seq] = known and apply(call["sender"].lower(), call)
+        for account, balance in outcome.balances.items() if with_history else ():
+            changes = outcome.history.setdefault(account, [(0, 0)])
+            if changes[-1][1] != balance:
+                changes.append((seq, balance))
     return outcome
 
 
