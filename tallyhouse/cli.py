@@ -23,6 +23,7 @@ from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.batches import arriving
 from tallyhouse.streaming.goals import start_goal_upserts, start_update_record
+from tallyhouse.streaming.grades import start_grade_scoring
 from tallyhouse.streaming.ledger import start_holdings
 from tallyhouse.streaming.posts import start_label_counts, start_post_listings
 
@@ -35,6 +36,7 @@ STREAMS = {
     "update-record": ("goals", start_update_record),
     "goal-upserts": ("landed_files", start_goal_upserts),
     "holdings": ("ledger_calls", start_holdings),
+    "grades": ("landed_files", start_grade_scoring),
 }
 
 
@@ -100,10 +102,14 @@ def _stream(arguments: argparse.Namespace) -> None:
     table, start = STREAMS[arguments.job]
     if start is start_update_record and not arguments.data:
         raise SystemExit("update-record needs --data, the folder with the employees table")
+    if start is start_grade_scoring and not arguments.model:
+        raise SystemExit("grades needs --model, the folder that grade_model_publish wrote")
     spark = build_session(arguments.job)
     inputs = [arriving(spark, arguments.inbox, table, arguments.files_per_batch)]
     if start is start_update_record:
         inputs.append(read_table(spark, arguments.data, "employees"))
+    if start is start_grade_scoring:
+        inputs.append(arguments.model)
     start(*inputs, arguments.output, interval=arguments.interval).awaitTermination()
 
 
@@ -142,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
     stream.add_argument("--output", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--data", help="folder with the employees table, for update-record")
+    stream.add_argument("--model", help="folder of the stored model, for grades")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
     stream.add_argument("--interval", help="keep running, with a batch this often; default: stop when caught up")
     return parser

@@ -11,6 +11,7 @@ from tallyhouse.functions.arithmetic import round_half_down
 from tallyhouse.models import linear, metrics
 from tallyhouse.models.features import fit_encoder, fit_scaler
 from tallyhouse.models.linear import Design, LinearModel, Standardise
+from tallyhouse.models.storage import load_model, save_model
 from tallyhouse.operators.aggregates import product_sums
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import Order, number_rows, shuffled
@@ -150,13 +151,27 @@ def grade_alpha_cross_validation(
     return linear.cross_validate_alpha(*run_together(spark, steps), alphas, FOLDS)
 
 
+def fit_grade_model(students: DataFrame, alpha: float = SCORING_ALPHA) -> LinearModel:
+    """The Bayesian model of the final grade that scoring uses, fitted on the training students."""
+    graded, design = _split_students(_complete(students))
+    return linear.fit_linear(graded.where(F.col("split") == TRAIN), design, linear.bayesian(alpha))
+
+
+def grade_model_publish(
+    spark: SparkSession, data_dir: str, *, alpha: float = SCORING_ALPHA, output: str | None = None
+) -> DataFrame:
+    """Fit the grade model, store it for the scoring stream, and list its weights as loaded again."""
+    path = output_folder(spark, output, "grade_model")
+    save_model(spark, fit_grade_model(read_table(spark, data_dir, "students"), alpha), path)
+    return small_table(spark, load_model(spark, path).terms, "term string, weight double")
+
+
 def grade_scoring_export(
     spark: SparkSession, data_dir: str, *, alpha: float = SCORING_ALPHA, output: str | None = None
 ) -> DataFrame:
     """Predict whole grades for the students who have none, and write them to a new tab-separated file."""
     students = read_table(spark, data_dir, "students")
-    graded, design = _split_students(_complete(students))
-    model = linear.fit_linear(graded.where(F.col("split") == TRAIN), design, linear.bayesian(alpha))
+    model = fit_grade_model(students, alpha)
     scored = students.where(F.col(GRADE).isNull()).select("student_id", model.prediction().alias("estimate"))
     scored = scored.withColumn("grade", round_half_down("estimate").cast("int"))
     write_predictions(scored.select("student_id", "grade"), output_folder(spark, output, "predicted_grades"))

@@ -67,8 +67,10 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/tallyhouse-{context.applicationId}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into the shared folder and continue from there.
+def materialise(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from there, in its own or the given session.
 
     The copy outlives lost executors. Being Parquet, it lets later branches prune columns, and it gives
     the planner a true size in place of an estimate that compounds through a loop. It stays until it is
@@ -76,7 +78,7 @@ def materialise(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> D
     """
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None, compression="zstd")
-    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = (session or df.sparkSession).read.schema(df.schema).parquet(path)
     _FOLDER_OF[copy] = path
     _SCRATCH.get([]).append(copy)
     return copy

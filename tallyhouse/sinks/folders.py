@@ -25,6 +25,11 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of a table's data files."""
+    return sum(status.getLen() for status in _glob(spark, folder, "part-*"))
+
+
 def folder_name(name: str) -> str:
     """Refuse a tab or period name that could point anywhere but at one folder of its own."""
     if not re.fullmatch(r"[^\W_][\w .-]*", name):

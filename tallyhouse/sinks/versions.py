@@ -2,13 +2,17 @@
 
 Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here a version
 counts only once Spark has marked it complete, so a stop at any point leaves the last version in force.
+
+The folder ``<last>-since-<first>`` holds the rows that changed in those versions. Small folders are merged
+often and large ones seldom, so few are in force and a row is rewritten only a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +21,28 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.folders import matching_paths, replacing
+from tallyhouse.sinks.folders import matching_paths, replacing, stored_bytes
+
+# Up to so many wanted values of the leading key are handed to the scan, which skips the files without them.
+MAX_PUSHED_KEYS = 200
+
+_COMPLETE_FOLDER = re.compile(r".*/(?P<last>\d+)-since-(?P<first>\d+)/_SUCCESS")
 
-_COMPLETE_VERSION = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>snapshot|changes))/_SUCCESS")
 
+class _Span(NamedTuple):
+    """The versions that one folder covers."""
 
-@dataclass(frozen=True)
+    last: int
+    first: int
+
+
+@dataclass
 class VersionedTable:
-    """Full snapshots, and between them the changed rows by ``keys``.
+    """Rows by ``keys``, changed in numbered versions by one writer at a time.
 
     Of several rows for a key the one with the highest ``newest_by`` values wins, and then the one written
-    last. Folders older than the latest snapshot are never read again and may be expired.
+    last. A winner for which the SQL condition ``live`` does not hold deletes its key. A folder whose versions
+    a later one covers is never read again and may be expired.
     """
 
     spark: SparkSession
@@ -35,18 +50,26 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    live: str = "true"
     max_open_versions: int = 16
+    # A writer remembers the folders in force, so that a long-running stream lists the table only once.
+    _written: list[_Span] = field(default_factory=list, init=False, repr=False)
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/{span.last:010d}-since-{span.first:010d}"
 
-    def _open_versions(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Number and folder of the latest snapshot and of the changes after it."""
-        versions: list[tuple[int, str]] = []
+    def _in_force(self, before: int | None = None) -> list[_Span]:
+        if self._written and before is not None and self._written[-1].last < before:
+            return self._written
+        spans: list[_Span] = []
         for marker in matching_paths(self.spark, self.path, "*/_SUCCESS"):
-            found = _COMPLETE_VERSION.fullmatch(marker)
-            if found and (before is None or int(found["number"]) < before):
-                if found["kind"] == "snapshot":
-                    versions.clear()
-                versions.append((int(found["number"]), found["folder"]))
-        return versions
+            found = _COMPLETE_FOLDER.fullmatch(marker)
+            if not found:
+                raise ValueError(f"{marker} does not belong to a versioned table of this layout.")
+            span = _Span(int(found["last"]), int(found["first"]))
+            if before is None or span.last < before:
+                spans = [*(earlier for earlier in spans if earlier.last < span.first), span]
+        return spans
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self.keys, [F.desc(name) for name in (*self.newest_by, "_version")])
@@ -54,40 +77,49 @@ class VersionedTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)).withColumn("_version", F.lit(version).cast("long"))
 
-    def _stored(self, versions: Sequence[tuple[int, str]]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*[folder for _, folder in versions])
+    def _stored(self, spans: Sequence[_Span]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*map(self._folder, spans))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        replacing(rows, f"{self.path}/{version:010d}-{kind}").format("parquet").save()
+    def _write(self, rows: DataFrame, kept: Sequence[_Span], span: _Span) -> None:
+        replacing(rows, self._folder(span)).format("parquet").save()
+        self._written = [*kept, span]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those in force before a version.
 
-        ``matching`` holds some of the key columns and limits the rows before versions are reconciled.
+        ``matching`` holds the leading key and perhaps further ones, and limits the rows before versions are
+        reconciled. It is read twice.
         """
-        versions = self._open_versions(before)
-        if not versions:
+        spans = self._in_force(before)
+        if not spans:
             return small_table(self.spark, [], self.schema)
-        rows = self._stored(versions)
+        rows = self._stored(spans)
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        return (self._newest(rows) if len(versions) > 1 else rows).drop("_version")
+            leading = matching.select(self.keys[0]).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+            if len(leading) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(self.keys[0]).isin([value for (value,) in leading]))
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+        return (self._newest(rows) if len(spans) > 1 else rows).where(self.live).drop("_version")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, which may derive from earlier versions, the given version or else the next one."""
         if version is None:
-            version = max((number for number, _ in self._open_versions()), default=-1) + 1
-        self._write(self._stamped(rows, version), version, "snapshot")
+            version = max((span.last for span in self._in_force()), default=-1) + 1
+        self._write(self._stamped(rows, version), [], _Span(version, 0))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or update rows as the given version. Writing a version again gives the same table.
+        """Insert, update or delete rows as the given version. Writing a version again gives the same table.
 
-        Usually only the changed rows are written. Once enough versions are open they are folded into a
-        snapshot, which keeps reading cheap.
+        Usually only the changed rows are written. Once enough folders are open, the newest are merged with
+        them, as far back as the first that is over twice their size, and the result is ordered by key.
         """
-        earlier, rows = self._open_versions(before=version), self._stamped(rows, version)
-        if len(earlier) < self.max_open_versions:
-            self._write(self._newest(rows), version, "changes")
-        else:
-            self._write(self._newest(self._stored(earlier).unionByName(rows)), version, "snapshot")
+        kept, rows = list(self._in_force(version)), self._stamped(rows, version)
+        if len(kept) < self.max_open_versions:
+            self._write(self._newest(rows), kept, _Span(version, version))
+            return
+        sizes = {span: stored_bytes(self.spark, self._folder(span)) for span in kept}
+        merged = [kept.pop()]
+        while kept and sizes[kept[-1]] <= 2 * sum(sizes[span] for span in merged):
+            merged.append(kept.pop())
+        rows = self._newest(self._stored(merged).unionByName(rows)).where("true" if kept else self.live)
+        self._write(rows.orderBy(*self.keys), kept, _Span(version, merged[-1].first))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.runtime import materialise, scratch_tables
 from tallyhouse.sources.tables import schema_of
 
 
@@ -20,8 +21,28 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to ``handle``, resuming from the progress kept in ``folder``.
 
-    Without an ``interval``, such as ``"5 minutes"``, the query ends once it has caught up.
+    Without an ``interval``, such as ``"5 minutes"``, the query ends once it has caught up. The tables
+    that a batch materialises are deleted when it ends.
     """
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(handle_tidily).trigger(**trigger).start()
+
+
+def start_changes(
+    changes: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``start_batches`` for a stateful stream whose changed rows ``handle`` reads more than once.
+
+    They are handed over in the caller's session, because a stateful query's own has adaptive execution off.
+    """
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        handle(materialise(batch, "changes", session=changes.sparkSession), batch_id)
+
+    return start_batches(changes, handle_stored, folder, interval)

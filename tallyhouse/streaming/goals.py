@@ -13,8 +13,7 @@ from tallyhouse.sinks.folders import replace_table
 from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.envelopes import parse_envelopes
 from tallyhouse.sources.landed import accepted, of_feed, rejected
-from tallyhouse.streaming.batches import start_batches
-from tallyhouse.streaming.periods import refresh_periods, stored_periods
+from tallyhouse.streaming.batches import start_batches, start_changes
 
 UPDATE_RECORD_SCHEMA = """
     user_id bigint, period string, org string, directorate string, goal_count bigint,
@@ -26,27 +25,37 @@ CURRENT_GOALS_SCHEMA = """
 """
 
 
+def _update_record(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/record", UPDATE_RECORD_SCHEMA, ["user_id", "period"])
+
+
 def start_update_record(
     goals: DataFrame, employees: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep current, per roster employee and month, how many goals they updated and when they last did."""
+    """Keep current, per roster employee and month, how many goals they updated and when they last did.
+
+    Spark's state store holds the goals already counted and the running totals, so a batch writes only the
+    employees and months that it changes.
+    """
     updates = goals.dropna(subset=["owner_id", "goal_name", "last_updated_at"]).select(
         F.col("owner_id").alias("user_id"), "goal_id", "last_updated_at", year_month("last_updated_at").alias("period")
     )
+    # An update is split into its goal and its time, so that a goal counts once while every time still competes.
+    facts = updates.selectExpr("user_id", "period", "stack(2, goal_id, null, null, last_updated_at) AS (goal, at)")
+    months = facts.dropDuplicates().groupBy("user_id", "period")
+    months = months.agg(F.count("goal").alias("goal_count"), F.max("at").alias("last_updated_at"))
     people = kpi_roster(employees).select("user_id", "org", "directorate")
+    record = _update_record(goals.sparkSession, folder)
 
-    def record(journal: DataFrame) -> DataFrame:
-        months = journal.groupBy("user_id", "period").agg(
-            F.countDistinct("goal_id").alias("goal_count"), F.max("last_updated_at").alias("last_updated_at")
-        )
-        return months.join(people, "user_id")
+    def update(changed: DataFrame, batch_id: int) -> None:
+        record.upsert(changed.join(people, "user_id"), batch_id)
 
-    return refresh_periods(updates, record, folder, interval)
+    return start_changes(months, update, folder, interval)
 
 
 def stored_update_record(spark: SparkSession, folder: str) -> DataFrame:
     """The record that ``start_update_record`` keeps in the folder."""
-    return stored_periods(spark, folder, UPDATE_RECORD_SCHEMA)
+    return _update_record(spark, folder).read()
 
 
 def _current_goals(spark: SparkSession, folder: str) -> VersionedTable:
@@ -58,6 +67,7 @@ def start_goal_upserts(landed_files: DataFrame, folder: str, interval: str | Non
 
     A batch writes only its own goals. Files without a usable result go to ``<folder>/set_aside``.
     """
+    current = _current_goals(landed_files.sparkSession, folder)
 
     def merge(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
@@ -67,7 +77,7 @@ def start_goal_upserts(landed_files: DataFrame, folder: str, interval: str | Non
             run_together(
                 spark,
                 [
-                    lambda: _current_goals(spark, folder).upsert(records, batch_id),
+                    lambda: current.upsert(records, batch_id),
                     lambda: replace_table(unusable, f"{folder}/set_aside/batch={batch_id}"),
                 ],
             )

@@ -1,24 +1,30 @@
 """Share holdings, kept current as ledger calls arrive late, twice or out of order.
 
-State lives in three tables rather than in one object per company, so a company with a third of all
+State lives in keyed tables rather than in one object per company, so a company with a third of all
 calls and holders is spread over the cluster like any other data:
 
+* ``companies``: the first call, the next ``seq`` to apply and the number of proposals so far;
 * ``waiting``: calls held back because an earlier call of their company is still missing;
-* ``standing``: applied calls that later ones depend on, which are deploys, proposals, votes and approvals;
+* ``ballots``: when each proposal was made, and when each board member first voted on it;
+* ``operators``: who may currently move whose shares;
 * ``balances``: what each holder has.
 
-A batch judges its calls by the same rules as the batch audit, and only for the companies that it touches.
+A batch judges its calls by the same rules as the batch audit. It looks up only the keys that those calls
+name, and a company's waiting calls only once the call that they wait for has arrived.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.ledger.audit import permitted_moves
-from tallyhouse.ledger.balances import ACCOUNT, BOOK, closing_balances, postings
-from tallyhouse.ledger.calls import is_call
+from tallyhouse.ledger.audit import is_delegated, judge_debits
+from tallyhouse.ledger.balances import ACCOUNT, BOOK, MOVE_COLUMNS, closing_balances, postings
+from tallyhouse.ledger.calls import MINTS, check_calls, is_call
+from tallyhouse.ledger.governance import PROPOSAL, approved_mints, proposals
 from tallyhouse.ledger.settlement import SEGMENT_SIZE, settle
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, run_together
@@ -26,68 +32,110 @@ from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.batches import start_batches
 
-CALL = ["company_id", "seq"]
-STANDING_CALLS = ("deploy", "propose", "confirm", "set_approval")
+COMPANY = ["company_id"]
+PROGRESS = ("next_seq", "proposals")
+
+COMPANY_SCHEMA = f"{SCHEMAS['ledger_calls']}, next_seq bigint, proposals bigint"
+# A row without a voter is the proposal itself. The earliest row of a key counts, as earliness is minus its seq.
+BALLOT_SCHEMA = "company_id bigint, proposal_no bigint, voter string, seq bigint, earliness bigint"
+OPERATOR_SCHEMA = "company_id bigint, sender string, operator string, seq bigint, approved boolean"
 BALANCE_SCHEMA = "company_id bigint, token_no bigint, holder string, balance decimal(38,0)"
 
 
-def _calls_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/{name}", SCHEMAS["ledger_calls"], CALL)
+def _with_first_gap(calls: DataFrame) -> DataFrame:
+    """Add ``gap``: the lowest ``seq`` that a company's calls, which begin with the one it awaits, lack."""
+    marks = calls.selectExpr("company_id", "stack(2, seq, true, seq + 1, false) AS (gap, present)")
+    missing = marks.groupBy("company_id", "gap").agg(F.max("present").alias("present")).where("NOT present")
+    return lookup(calls, missing.groupBy("company_id").agg(F.min("gap").alias("gap")), COMPANY)
 
 
-def _balances_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/balances", BALANCE_SCHEMA, ACCOUNT)
+class _Ledger:
+    """The stream's tables, and the steps of a batch."""
 
+    def __init__(self, spark: SparkSession, folder: str, segment_size: int = SEGMENT_SIZE) -> None:
+        def table(name: str, schema: str, *keys: str, **rules) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{name}", schema, [*COMPANY, *keys], **rules)
 
-def _with_first_gap(arrived: DataFrame, standing: DataFrame) -> DataFrame:
-    """The calls not yet applied, once each, with the lowest ``seq`` that their company lacks as ``gap``."""
-    cursors = standing.groupBy("company_id").agg((F.max("seq") + 1).alias("next_seq"))
-    fresh = lookup(arrived, cursors, ["company_id"]).fillna({"next_seq": 0}).where("seq >= next_seq")
-    # A gap can only open at the cursor or right behind a call that is present.
-    marks = fresh.selectExpr("company_id", "stack(3, seq, true, seq + 1, false, next_seq, false) AS (gap, present)")
-    missing = marks.groupBy("company_id", "gap").agg(F.max("present").alias("present")).where("NOT present")
-    gaps = missing.groupBy("company_id").agg(F.min("gap").alias("gap"))
-    return lookup(fresh.drop("next_seq").distinct(), gaps, ["company_id"])
+        self.spark, self.segment_size = spark, segment_size
+        self.companies = table("companies", COMPANY_SCHEMA)
+        self.waiting = table("waiting", SCHEMAS["ledger_calls"], "seq", live="call_name IS NOT NULL")
+        self.ballots = table("ballots", BALLOT_SCHEMA, "proposal_no", "voter", newest_by=["earliness"])
+        self.operators = table("operators", OPERATOR_SCHEMA, "sender", "operator", newest_by=["seq"], live="approved")
+        self.balances = table("balances", BALANCE_SCHEMA, "token_no", "holder", live="balance > 0")
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply the calls that have become ready, and hold back the others."""
+        batch = materialise(batch.distinct(), "arrivals", session=self.spark)
+        known = materialise(self.companies.read(batch_id, matching=batch.select(*COMPANY)), "companies")
+        pool = materialise(self._pool(batch, known, batch_id), "pool")
+        ready = pool.where("seq < gap")
+        log = ready.select(*batch.columns).unionByName(known.drop(*PROGRESS))
+        valid = materialise(check_calls(log).where("reason IS NULL"), "calls")
+        held_back = pool.where("NOT was_waiting AND (seq < gap) IS NOT TRUE")
+        released = ready.where("was_waiting").select(*COMPANY, "seq")
+        steps = [
+            partial(self.waiting.upsert, held_back.unionByName(released, allowMissingColumns=True)),
+            partial(self.operators.upsert, valid.where(is_call("set_approval"))),
+            partial(self._advance_companies, ready, valid, known),
+            partial(self._move_shares, valid, known),
+        ]
+        run_together(self.spark, [partial(step, batch_id) for step in steps])
+
+    def _pool(self, batch: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """The new calls, and the waiting ones of the companies that can go on. Only those have a ``gap``."""
+        cursors = known.select(*COMPANY, "next_seq")
+        fresh = lookup(batch, cursors, COMPANY).fillna({"next_seq": 0}).where("seq >= next_seq")
+        going_on = fresh.where("seq = next_seq").select(*COMPANY)
+        fresh = fresh.drop("next_seq").withColumn("was_waiting", F.lit(False))
+        waiting = self.waiting.read(batch_id, matching=going_on).withColumn("was_waiting", F.lit(True))
+        calls = lookup(fresh, going_on, COMPANY, "left_semi").unionByName(waiting)
+        calls = calls.groupBy(*batch.columns).agg(F.max("was_waiting").alias("was_waiting"))
+        blocked = lookup(fresh, going_on, COMPANY, "left_anti")
+        return _with_first_gap(materialise(calls, "unblocked")).unionByName(blocked, allowMissingColumns=True)
+
+    def _advance_companies(self, ready: DataFrame, valid: DataFrame, known: DataFrame, batch_id: int) -> None:
+        first_calls = known.unionByName(ready.where("seq = 0").drop("gap"), allowMissingColumns=True)
+        cursors = ready.where("seq = gap - 1").selectExpr(*COMPANY, "gap AS next_seq")
+        made = valid.where(is_call("propose")).groupBy(*COMPANY).agg(F.count("*").alias("made"))
+        advanced = first_calls.drop("next_seq").join(cursors, COMPANY).join(made, COMPANY, "left")
+        total = F.expr("coalesce(proposals, 0) + coalesce(made, 0)")
+        self.companies.upsert(advanced.withColumn("proposals", total), batch_id)
+
+    def _ballots_behind(self, valid: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """Record the batch's proposals and votes, and return the ballots that its mints appeal to."""
+        made = lookup(proposals(valid), known.select(*COMPANY, "proposals"), COMPANY).selectExpr(
+            *COMPANY, "proposal_no + coalesce(proposals, 0) AS proposal_no", "proposed_seq AS seq"
+        )
+        votes = valid.where(is_call("confirm")).selectExpr(*PROPOSAL, "sender AS voter", "seq")
+        events = votes.unionByName(made, allowMissingColumns=True)
+        self.ballots.upsert(events.withColumn("earliness", -F.col("seq")), batch_id)
+        events = self.ballots.read(batch_id + 1, matching=valid.where(is_call(*MINTS)).select(*PROPOSAL))
+        return events.groupBy(*PROPOSAL).agg(
+            F.expr("max(seq) FILTER (WHERE voter IS NULL) AS proposed_seq"),
+            F.expr("sort_array(collect_list(seq) FILTER (WHERE voter IS NOT NULL)) AS vote_seqs"),
+        )
 
-def _update_balances(calls: DataFrame, table: VersionedTable, batch_id: int, segment_size: int) -> None:
-    """Settle the calls' moves on top of the stored balances of the accounts that they name."""
-    moves = permitted_moves(calls)
-    brought_forward = table.read(batch_id, matching=postings(moves).select(*ACCOUNT).distinct()).selectExpr(
-        *BOOK, "0L AS seq", "string(null) AS debit", "holder AS credit", "balance AS quantity"
-    )
-    settled = settle(moves.unionByName(brought_forward), segment_size)
-    table.upsert(closing_balances(settled.where("funded")), batch_id)
+    def _move_shares(self, valid: DataFrame, known: DataFrame, batch_id: int) -> None:
+        """Settle the permitted moves on top of the stored balances of the accounts that they name."""
+        mints = approved_mints(valid, self._ballots_behind(valid, known, batch_id))
+        pairs = valid.where(is_delegated()).selectExpr(*COMPANY, "debit AS sender", "sender AS operator")
+        approvals = self.operators.read(batch_id, matching=pairs).withColumn("call_name", F.lit("set_approval"))
+        debits = judge_debits(valid.unionByName(approvals, allowMissingColumns=True))
+        moves = materialise(mints.unionByName(debits).where("reason IS NULL").select(*MOVE_COLUMNS), "moves")
+        brought_forward = self.balances.read(batch_id, matching=postings(moves).select(*ACCOUNT)).selectExpr(
+            *BOOK, "0L AS seq", "string(null) AS debit", "holder AS credit", "balance AS quantity"
+        )
+        settled = settle(moves.unionByName(materialise(brought_forward, "balances")), self.segment_size)
+        self.balances.upsert(closing_balances(settled.where("funded")), batch_id)
 
 
 def start_holdings(
     calls: DataFrame, folder: str, interval: str | None = None, segment_size: int = SEGMENT_SIZE
 ) -> StreamingQuery:
     """Apply each call once all earlier calls of its company have arrived, and keep the balances."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        waiting, standing = _calls_table(spark, folder, "waiting"), _calls_table(spark, folder, "standing")
-        known = standing.read(batch_id, matching=batch.select("company_id").distinct())
-        pool = materialise(_with_first_gap(waiting.read(batch_id).unionByName(batch), known), "arrivals")
-        ready = pool.where("seq < gap")
-        # A company's last applied call is kept, disarmed, to mark how far the company has come.
-        stands = is_call(*STANDING_CALLS)
-        kept = ready.where(stands | (F.col("seq") == F.col("gap") - 1))
-        kept = kept.withColumn("call_name", F.when(stands, F.col("call_name")).otherwise("applied"))
-        history = known.unionByName(ready.drop("gap"))
-        run_together(
-            spark,
-            [
-                lambda: _update_balances(history, _balances_table(spark, folder), batch_id, segment_size),
-                lambda: standing.upsert(kept, batch_id),
-                lambda: waiting.replace(pool.where("seq > gap"), batch_id),
-            ],
-        )
-
-    return start_batches(calls, apply, folder, interval)
+    return start_batches(calls, _Ledger(calls.sparkSession, folder, segment_size).apply, folder, interval)
 
 
 def stored_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The positive balances that ``start_holdings`` keeps in the folder."""
-    return _balances_table(spark, folder).read().where("balance > 0")
+    return _Ledger(spark, folder).balances.read()

@@ -1,4 +1,9 @@
-"""Monthly post listings and label counts, kept current as posts arrive late, twice or changed."""
+"""Monthly post listings and label counts, kept current as posts arrive late, twice or changed.
+
+Spark's state store knows each post's latest fetch, so a batch sees only the posts that it changes. Counts
+move by the difference that those posts make. A listing is renumbered only for the organisations and months
+that they are in.
+"""
 
 from __future__ import annotations
 
@@ -8,60 +13,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import year_month
 from tallyhouse.operators.aggregates import bucket_counts
-from tallyhouse.operators.rows import keep_first
+from tallyhouse.operators.rows import append
 from tallyhouse.reports.posts import NAMED_LABELS, OFFICIAL_AUTHOR, is_reportable, number_posts
-from tallyhouse.runtime import materialise
-from tallyhouse.streaming.periods import refresh_periods, stored_periods
+from tallyhouse.runtime import materialise, run_together
+from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.streaming.batches import start_changes
+
+MONTH = ["org", "period"]
+POST = [*MONTH, "post_id"]
 
 LISTING_SCHEMA = """
     org string, period string, row_no bigint, post_id bigint, fetched_at timestamp_ntz, date_created date,
     week_of_month int, label string, post_state string, views bigint, comments bigint, likes bigint
 """
-_LISTED = ("org", "fetched_at", "date_created", "label", "post_state", "views", "comments", "likes")
+LABEL_SCHEMA = "post_id bigint, org string, period string, label string, is_current boolean"
+_LISTED = ("fetched_at", "date_created", "label", "post_state", "views", "comments", "likes")
 
 
 def _post_changes(fetches: DataFrame, columns: Sequence[str], author: str) -> DataFrame:
-    """For each post in a batch, one row per month that it has ever been reportable in.
+    """Each post of a batch as last fetched, once per organisation and month that it was ever reportable in.
 
-    ``post`` holds its latest fetch in the month where it now belongs and is null in the others, which
-    withdraws a post whose date or author has changed.
+    ``is_current`` marks the one where it now belongs; the others withdraw a post whose date or author changed.
     """
-    month = F.when(is_reportable(author), year_month("date_created"))
+    month = F.when(is_reportable(author), F.struct("org", year_month("date_created").alias("period")))
     latest = fetches.withColumn("month", month).groupBy("post_id").agg(
         F.max_by(F.when(F.col("month").isNotNull(), F.struct("month", *columns)), "fetched_at").alias("post"),
         F.collect_set("month").alias("months"),
     )
-    entries = latest.select("post_id", "post", F.explode("months").alias("period"))
-    return entries.withColumn("post", F.expr("if(post.month = period, post, null)"))
+    entries = latest.select("post_id", "post.*", F.explode("months").alias("place"))
+    return entries.select("place.*", "post_id", *columns, F.col("month").eqNullSafe(F.col("place")).alias("is_current"))
 
 
-def _current_posts(journal: DataFrame) -> DataFrame:
-    latest = keep_first(journal, ["period", "post_id"], [F.desc("batch")])
-    return latest.where("post IS NOT NULL").select("period", "post_id", "post.*").drop("month")
+def _listings(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/listings", LISTING_SCHEMA, POST, live="row_no IS NOT NULL")
 
 
 def start_post_listings(
     fetches: DataFrame, folder: str, author: str = OFFICIAL_AUTHOR, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every month's numbered listing of official posts current; a late post renumbers its month."""
+    listings = _listings(fetches.sparkSession, folder)
 
-    def listing(journal: DataFrame) -> DataFrame:
-        return number_posts(materialise(_current_posts(journal), "posts"))
+    def renumber(changes: DataFrame, batch_id: int) -> None:
+        others = listings.read(batch_id, matching=changes.select(*MONTH)).join(changes, POST, "left_anti")
+        others = others.select(*POST, *_LISTED, F.col("row_no").alias("listed_as"))
+        listed = others.unionByName(changes.where("is_current"), allowMissingColumns=True)
+        moved = number_posts(materialise(listed, "posts")).where("NOT row_no <=> listed_as")
+        listings.upsert(moved.unionByName(changes.where("NOT is_current"), allowMissingColumns=True), batch_id)
 
-    return refresh_periods(_post_changes(fetches, _LISTED, author), listing, folder, interval)
+    return start_changes(_post_changes(fetches, _LISTED, author), renumber, folder, interval)
 
 
 def stored_post_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listings that ``start_post_listings`` keeps in the folder."""
-    return stored_periods(spark, folder, LISTING_SCHEMA)
+    return _listings(spark, folder).read()
 
 
 def _count_columns(named: Sequence[str]) -> list[str]:
     return [f"{label.lower()}_posts" for label in (*named, "other")]
 
 
+def _label_counts(spark: SparkSession, folder: str, named: Sequence[str]) -> VersionedTable:
+    counts = [quoted(name) for name in _count_columns(named)]
+    schema = f"org string, period string, {' bigint, '.join(counts)} bigint"
+    return VersionedTable(spark, f"{folder}/counts", schema, MONTH, live=f"{' + '.join(counts)} > 0")
+
+
 def start_label_counts(
     fetches: DataFrame,
     folder: str,
@@ -70,15 +90,26 @@ def start_label_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each organisation's monthly post counts by label current; a post counts under its latest label."""
+    spark, names = fetches.sparkSession, _count_columns(named)
+    labels = VersionedTable(spark, f"{folder}/labels", LABEL_SCHEMA, ["post_id", *MONTH], live="is_current")
+    counts = _label_counts(spark, folder, named)
+
+    def counted(posts: DataFrame) -> DataFrame:
+        return bucket_counts(posts, "label", named, "_other", by=MONTH).toDF(*MONTH, *names)
 
-    def counts(journal: DataFrame) -> DataFrame:
-        buckets = bucket_counts(_current_posts(journal), "label", named, "_other", by=["org", "period"])
-        return buckets.toDF("org", "period", *_count_columns(named))
+    def recount(changes: DataFrame, batch_id: int) -> None:
+        replaced = counted(labels.read(batch_id, matching=changes.select("post_id")))
+        parts = [
+            counts.read(batch_id, matching=changes.select(*MONTH)),
+            replaced.withColumns({name: -F.col(quoted(name)) for name in names}),
+            counted(changes.where("is_current")),
+        ]
+        totals = append(parts).groupBy(*MONTH).agg(*[F.sum(quoted(name)).alias(name) for name in names])
+        run_together(spark, [lambda: counts.upsert(totals, batch_id), lambda: labels.upsert(changes, batch_id)])
 
-    return refresh_periods(_post_changes(fetches, ("org", "label"), author), counts, folder, interval)
+    return start_changes(_post_changes(fetches, ["label"], author), recount, folder, interval)
 
 
 def stored_label_counts(spark: SparkSession, folder: str, named: Sequence[str] = NAMED_LABELS) -> DataFrame:
     """The counts that ``start_label_counts`` keeps in the folder."""
-    counts = ", ".join(f"`{name}` bigint" for name in _count_columns(named))
-    return stored_periods(spark, folder, f"org string, period string, {counts}")
+    return _label_counts(spark, folder, named).read()

@@ -2,13 +2,25 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
-
-from tallyhouse.streaming import goals, ledger, posts
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.arithmetic import round_half_down
+from tallyhouse.functions.dates import year_month
+from tallyhouse.operators.aggregates import bucket_counts
+from tallyhouse.plans import ingest, regression
+from tallyhouse.reports.people import kpi_roster
+from tallyhouse.reports.posts import NAMED_LABELS, number_posts, official_posts
+from tallyhouse.runtime import shared_folder
+from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.sources.tables import read_table
+from tallyhouse.streaming import goals, grades, ledger, posts
 from tallyhouse.streaming.batches import arriving
 from tests.ledger_rules import random_log, replay
-from tests.support import assert_rows, rows_of, table_of
+from tests.support import assert_rows, rows_of, stored_rows, table_of
 
 
 class Feed:
@@ -48,7 +60,6 @@ def test_listings_follow_late_stale_moved_and_withdrawn_posts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "posts", posts.start_post_listings)
     assert posts.stored_post_listings(spark, feed.folder).count() == 0
     feed.deliver([fetch(5, 2, JUNE, views=50), fetch(7, 1, MAY), fetch(8, 1, JUNE), fetch(9, 1, APRIL)], **OFFICIAL)
-    april_files = sorted((tmp_path / "job/report/period=2022-04").iterdir())
     feed.deliver(
         [
             fetch(3, 1, JUNE),
@@ -66,7 +77,8 @@ def test_listings_follow_late_stale_moved_and_withdrawn_posts(spark, tmp_path):
         ("2022-06", 2, 5, 50),
         ("2022-06", 3, 7, None),
     ]
-    assert sorted((tmp_path / "job/report/period=2022-04").iterdir()) == april_files
+    rewritten = spark.read.parquet(str(max((tmp_path / "job/listings").iterdir())))
+    assert set(rows_of(rewritten, "period")) == {("2022-05",), ("2022-06",)}
 
 
 def test_a_relabelled_post_counts_once(spark, tmp_path):
@@ -122,3 +134,112 @@ def test_holdings_equal_a_replay_of_the_gapless_calls_after_every_batch(spark, t
         expected = replay(log[:end], stop_at_gaps=True).holdings
         assert_rows(ledger.stored_holdings(spark, feed.folder), expected)
     assert expected
+
+
+def busy_company(number):
+    """A made-up company's next calls, beside those of one that waits for ever for its deploy."""
+    move = {"proposal_no": number + 1, "token_no": 0, "amount": Decimal(1), "from_address": "0xa", "to_address": "0xb"}
+    names = ("propose", "confirm", "confirm", "reissue", "set_approval", "direct_transfer")
+    calls = [{"seq": 6 * number + at, "call_name": name, **move} for at, name in enumerate(names, start=1)]
+    calls[-1]["sender"] = "0xb"
+    charter = {"board_members": ["0xa"], "system_address": "0xa"}
+    calls += [{"seq": 0, "call_name": "deploy", "charter": charter}, {**calls[0], "company_id": 2}]
+    return [{"company_id": 1, "sender": "0xa", "approved": True, **call} for call in calls]
+
+
+def relabelled_posts(number):
+    return [OFFICIAL | fetch(number + 1, 1, JUNE), OFFICIAL | fetch(number, 2, JUNE, label="Culture")]
+
+
+def posts_of_a_new_organisation(number):
+    return [fetch(number, 1, JUNE, org=f"org{number}", email=f"comms@org{number}.example.com")]
+
+
+@pytest.mark.parametrize(
+    ("table", "start", "delivery"),
+    [
+        ("ledger_calls", ledger.start_holdings, busy_company),
+        ("posts", posts.start_label_counts, relabelled_posts),
+        ("posts", posts.start_post_listings, posts_of_a_new_organisation),
+    ],
+    ids=["holdings", "counts", "listings"],
+)
+def test_a_batch_costs_the_same_however_old_the_stream(spark, tmp_path, monkeypatch, table, start, delivery):
+    touched, costs, read, upsert = [], [], VersionedTable.read, VersionedTable.upsert
+
+    def counted(rows):
+        touched.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read", lambda *given, **options: counted(read(*given, **options)))
+    monkeypatch.setattr(VersionedTable, "upsert", lambda self, rows, version: upsert(self, counted(rows), version))
+    feed, scratch = Feed(spark, tmp_path, table, start), Path(shared_folder(spark, "any").removeprefix("file:")).parent
+    for number in range(5):
+        touched.clear()
+        feed.deliver(delivery(number))
+        costs.append((sum(touched), len(list(scratch.glob("*")))))
+    assert len(set(costs[1:])) == 1 and costs[1][0] > 0
+
+
+def streamed(spark, data_dir, tmp_path, table, start):
+    """Run a job over a whole sample table, dealt at random into two batches, and return the job's folder."""
+    read_table(spark, data_dir, table).repartition(2).write.parquet(f"{tmp_path}/inbox")
+    assert start(arriving(spark, f"{tmp_path}/inbox", table, 1), f"{tmp_path}/job").awaitTermination(300)
+    return f"{tmp_path}/job"
+
+
+def test_streamed_posts_equal_the_batch_reports(spark, rough_dir, tmp_path):
+    official = official_posts(read_table(spark, rough_dir, "posts"))
+    folder = streamed(spark, rough_dir, tmp_path / "listings", "posts", posts.start_post_listings)
+    listings = posts.stored_post_listings(spark, folder)
+    assert_rows(listings, rows_of(number_posts(official), *listings.columns))
+    folder = streamed(spark, rough_dir, tmp_path / "counts", "posts", posts.start_label_counts)
+    counts = bucket_counts(official, "label", NAMED_LABELS, "other", by=["org", "period"])
+    assert_rows(posts.stored_label_counts(spark, folder), rows_of(counts))
+
+
+def test_the_streamed_update_record_equals_one_aggregate(spark, rough_dir, tmp_path):
+    employees = read_table(spark, rough_dir, "employees")
+
+    def start(stream, folder):
+        return goals.start_update_record(stream, employees, folder)
+
+    updates = read_table(spark, rough_dir, "goals").dropna(subset=["goal_name", "last_updated_at"])
+    expected = (
+        kpi_roster(employees)
+        .join(updates.selectExpr("owner_id AS user_id", "goal_id", "last_updated_at"), "user_id")
+        .groupBy("user_id", year_month("last_updated_at"), "org", "directorate")
+        .agg(F.countDistinct("goal_id"), F.max("last_updated_at"))
+    )
+    folder = streamed(spark, rough_dir, tmp_path, "goals", start)
+    assert_rows(goals.stored_update_record(spark, folder), rows_of(expected))
+
+
+def test_streamed_goals_are_the_last_records_of_the_batch_load(spark, rough_dir, tmp_path):
+    stored = goals.stored_goals(spark, streamed(spark, rough_dir, tmp_path, "landed_files", goals.start_goal_upserts))
+    loaded = rows_of(ingest.result_envelope_load(spark, rough_dir).dropna(subset="goal_id"), *stored.columns)
+    assert_rows(stored, {row[0]: row for row in sorted(loaded, key=lambda row: row[:3])}.values())
+
+
+def test_streamed_holdings_of_the_sample_log_equal_a_replay(spark, rough_dir, tmp_path):
+    folder = streamed(spark, rough_dir, tmp_path, "ledger_calls", ledger.start_holdings)
+    expected = replay(stored_rows(rough_dir, "ledger_calls"), stop_at_gaps=True).holdings
+    assert_rows(ledger.stored_holdings(spark, folder), expected)
+
+
+def test_a_stored_grade_model_scores_landing_files_as_the_fitted_one_does(spark, rough_dir, tmp_path):
+    model = regression.fit_grade_model(read_table(spark, rough_dir, "students"))
+    assert_rows(regression.grade_model_publish(spark, rough_dir, output=str(tmp_path)), model.terms)
+
+    def start(stream, folder):
+        return grades.start_grade_scoring(stream, f"{tmp_path}/grade_model", folder)
+
+    feed, files = Feed(spark, tmp_path, "landed_files", start), stored_rows(rough_dir, "landed_files")
+    feed.deliver(files[::2])
+    # The added file is made up, and lacks most predictors.
+    feed.deliver([*files[1::2], *files[:20], {"file_id": -1, "feed": "grades", "body": "age\n17\n"}])
+    feed.repeat_last_batch()
+    scored = ingest.grade_csv_load(spark, rough_dir).select("file_id", "line_no", model.prediction().alias("estimate"))
+    expected = rows_of(scored.withColumn("grade", round_half_down("estimate").cast("int")))
+    assert_rows(grades.stored_grades(spark, feed.folder), expected)
+    assert expected and (-1, 1) in rows_of(grades.refused_lines(spark, feed.folder), "file_id", "line_no")
