@@ -30,8 +30,10 @@ def _with_first_jump(nodes: DataFrame, id_column: str, parent_column: str) -> Da
 
 def _with_target(nodes: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
     """Add, as ``above``, the jump and the given columns of the node that each jump lands on."""
-    above = targets.select(F.col("node").alias("jump"), F.struct("jump", *columns).alias("above"))
-    return nodes.join(above, "jump", "left")
+    above = targets.select(F.col("node").alias("landing"), F.struct("jump", *columns).alias("above"))
+    # A node without a jump looks itself up, so that those nodes do not all meet in the partition of null.
+    joined = lookup(nodes.withColumn("landing", F.coalesce("jump", "node")), above, ["landing"])
+    return joined.withColumn("above", F.when(F.col("jump").isNotNull(), F.col("above"))).drop("landing")
 
 
 def chain_tops(nodes: DataFrame, id_column: str, parent_column: str) -> DataFrame:

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import append
 from tallyhouse.plans.defaults import AS_OF, REVIEW_PERIOD, output_folder
-from tallyhouse.reports import workbooks
+from tallyhouse.reports import input_audit, workbooks
+from tallyhouse.runtime import run_together
+from tallyhouse.sinks.formats import Csv
+from tallyhouse.sinks.text_files import read_as_stored
 from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.tables import read_tables
 
+# The exported tabs that are read back, and with which columns.
+_WHO_AND_WHEN = ("org", "directorate", "employee_name", "progress_month")
+_KPI = (*_WHO_AND_WHEN, "goal_type", "goal_name", "kpi_dependency")
+_READ_BACK = {"staff": _KPI, "board": _KPI, "update_record": _WHO_AND_WHEN}
+
 
 def checkin_workbook_refresh(
     spark: SparkSession,
@@ -50,32 +59,47 @@ def simple_kpi_workbook_refresh(
     return workbook.read("progress").drop("job_title", "weight", "manager_name", "last_updated_at")
 
 
-class _StopsOnce(Workbook):
-    """A workbook that stops its first publication at one tab, for rehearsing a restart."""
+def kpi_sheet_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    layouts: workbooks.Layouts | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the KPI workbook as ordered CSV tabs, and return three as their files hold them, headers first."""
+    workbook = Workbook(spark, output_folder(spark, output, "kpi"), Csv())
+    inputs = read_tables(spark, data_dir, *workbooks.KPI_INPUTS)
+    workbooks.refresh_kpi_workbook(inputs, as_of, workbook, layouts=layouts)
+
+    def stored(tab: str) -> DataFrame:
+        records = read_as_stored(spark, workbook.path(tab), workbook.read(tab).columns)
+        cells = [name if name in _READ_BACK[tab] else f"string(null) AS {name}" for name in _KPI]
+        return records.selectExpr(f"'{tab}' AS tab", "position", *cells)
+
+    return append(run_together(spark, [partial(stored, tab) for tab in _READ_BACK]))
 
-    def __init__(self, spark: SparkSession, folder: str, stop_at: str | None) -> None:
-        super().__init__(spark, folder)
-        self._stop_at = stop_at
 
-    def write(self, tab: str, rows: DataFrame) -> None:
-        if tab == self._stop_at:
-            self._stop_at = None
-            raise InterruptedError(f"rehearsed stop before the tab {tab!r}")
-        super().write(tab, rows)
+def workbook_input_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Reconcile every feed with the roster, write the values that match no single employee, and count them."""
+    workbook = Workbook(spark, output_folder(spark, output, "input_audit"))
+    input_audit.audit_inputs(read_tables(spark, data_dir, *input_audit.AUDITED_INPUTS), workbook)
+    return workbook.read("summary")
 
 
-def nightly_refresh_restart(
+def nightly_refresh(
     spark: SparkSession,
     data_dir: str,
     *,
     as_of: datetime = AS_OF,
     review_period: str = REVIEW_PERIOD,
-    stop_at: str | None = "update_record",
+    checkin: Workbook | None = None,
+    kpi: Workbook | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Rehearse the nightly run with a stop inside the KPI workbook, and count the rows of every tab."""
-    checkin = Workbook(spark, output_folder(spark, output, "checkin"))
-    kpi = _StopsOnce(spark, output_folder(spark, output, "kpi"), stop_at)
+    """Publish the check-in and then the KPI workbook, with one retry, and count the rows of every tab."""
+    checkin = checkin or Workbook(spark, output_folder(spark, output, "checkin"))
+    kpi = kpi or Workbook(spark, output_folder(spark, output, "kpi"))
     inputs = read_tables(spark, data_dir, *workbooks.nightly_inputs(review_period))
     workbooks.refresh_nightly(inputs, as_of, checkin, kpi, review_period)
     reviews = workbooks.review_tab(checkin).read().where(F.col("review_period") == review_period)

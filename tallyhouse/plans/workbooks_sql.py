@@ -51,3 +51,49 @@ NIGHTLY_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{workbook}' AS workbook, '{tab}' AS tab, count(*) AS row_count FROM ({rows})"
     for (workbook, tab), rows in _NIGHTLY_TABS.items()
 )
+
+_WHO_AND_WHEN = "nullif(org, ''), nullif(directorate, ''), nullif(name, ''), progress_month"
+_HEADERS = "'Org', 'Directorate', 'Employee Name', 'Progress Month'"
+
+KPI_SHEETS_AS_STORED = f"""
+    WITH kpis AS (
+        SELECT e.org, e.directorate, e.name, e.user_id, g.goal_id, g.row_id, g.goal_type, g.goal_name,
+               g.kpi_dependency, g.last_updated_at, monthname(g.last_updated_at) AS progress_month,
+               if(e.directorate = 'Board of Management', 'board', 'staff') AS tab
+        FROM ({reports.KPI_ROSTER}) e JOIN goals g ON g.owner_id = e.user_id WHERE g.goal_name IS NOT NULL),
+    sheets (tab, position, org, directorate, employee_name, progress_month, goal_type, goal_name, kpi_dependency) AS (
+        SELECT tab, row_number() OVER (PARTITION BY tab ORDER BY org, user_id, goal_id, row_id), {_WHO_AND_WHEN},
+               nullif(goal_type, ''), nullif(goal_name, ''), nullif(kpi_dependency, '')
+        FROM kpis WHERE tab = 'staff' OR kpi_dependency = 'Predefined KPI'
+        UNION ALL
+        SELECT 'update_record',
+               row_number() OVER (
+                   ORDER BY org, max(last_updated_at) DESC, directorate NULLS FIRST, name NULLS FIRST, progress_month),
+               {_WHO_AND_WHEN}, NULL, NULL, NULL
+        FROM kpis WHERE tab = 'staff' AND progress_month IS NOT NULL GROUP BY org, directorate, name, progress_month
+        UNION ALL SELECT unnest(['staff', 'board']), 0, {_HEADERS}, 'KPI Category', 'KPI Name', 'Golongan KPI'
+        UNION ALL SELECT 'update_record', 0, {_HEADERS}, NULL, NULL, NULL)
+    FROM sheets
+"""
+
+
+def _link_outcomes(link: str) -> str:
+    table, column = link.split(".")
+    names = f"e.org = t.org AND e.email = t.{column}" if column.endswith("email") else f"e.user_id = t.{column}"
+    return f"""
+        SELECT org, '{link}' AS link,
+               CASE WHEN {column} IS NULL THEN 'no_key' WHEN known = 0 THEN 'unknown' WHEN listed = 0 THEN 'off_roster'
+                    WHEN listed > 1 THEN 'ambiguous' ELSE 'matched' END AS outcome,
+               count(*) AS row_count, count(DISTINCT {column}) AS key_count
+        FROM (SELECT *, (SELECT count(*) FROM employees e WHERE {names}) AS known,
+                     (SELECT count(*) FROM ({reports.ROSTER}) e WHERE {names}) AS listed FROM {table} t)
+        GROUP BY ALL
+    """
+
+
+_LINKS = """
+    goals.owner_id goal_totals.user_id activity_counts.user_id cycle_answers.reviewee_id employees.superior_id
+    review_assignments.reviewee_email review_assignments.reviewer_email
+"""
+
+LINK_OUTCOMES = " UNION ALL ".join(map(_link_outcomes, _LINKS.split()))

@@ -127,6 +127,13 @@ def employee_update_flags(spark: SparkSession, data_dir: str, *, as_of: datetime
     )
 
 
+def employee_update_flags_by_id(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """The KPI update flag matched by id and calendar month, beside the one by name, and why they differ."""
+    on_roster, updates = _roster_and_staff_updates(spark, data_dir)
+    flags = kpis.compare_update_flags(on_roster.select("org", "user_id", "name", "directorate"), updates, as_of)
+    return flags.withColumnRenamed("name", "employee_name")
+
+
 def simple_employee_update_months(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """One row per employee and month of KPI updates, board included, with last year's goal totals."""
     tables = read_tables(spark, data_dir, "employees", "goal_totals", "goals")

@@ -171,6 +171,22 @@ UPDATE_FLAGS = f"""
     FROM ({KPI_ROSTER}) e LEFT JOIN ({UPDATED_EMPLOYEES}) u ON u.org = e.org AND u.employee_name = e.name
 """
 
+UPDATE_FLAGS_BY_ID = f"""
+    WITH july AS (
+        SELECT e.user_id, e.org, e.name, year(g.last_updated_at) AS year
+        FROM ({KPI_ROSTER}) e JOIN goals g ON g.owner_id = e.user_id
+        WHERE g.goal_name IS NOT NULL AND month(g.last_updated_at) = 7
+          AND e.directorate IS DISTINCT FROM 'Board of Management'),
+    flags AS (
+        SELECT org, user_id, name AS employee_name, directorate,
+               EXISTS (FROM july j WHERE j.user_id = e.user_id AND year = 2022)::INT AS mtd_update,
+               EXISTS (FROM july j WHERE j.org = e.org AND j.name = e.name)::INT AS mtd_update_by_name
+        FROM ({KPI_ROSTER}) e)
+    SELECT *, CASE WHEN mtd_update = mtd_update_by_name THEN NULL WHEN mtd_update = 1 THEN 'no_name'
+                   WHEN user_id IN (SELECT user_id FROM july) THEN 'other_year' ELSE 'namesake' END AS difference
+    FROM flags
+"""
+
 UPDATE_MONTHS = f"""
     SELECT e.org, e.user_id, e.name, e.superior AS manager_name, t.total_parent_weight AS total_weight,
            t.total_parent_percentage AS progress_achievement, u.progress_month,

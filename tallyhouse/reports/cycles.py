@@ -37,7 +37,10 @@ def review_progress(people: DataFrame, assignments: DataFrame) -> DataFrame:
         *review, "reviewer_email", "reviewer_name", progress.alias("manager_review_progress")
     )
     units = people.selectExpr("org", "email AS reviewer_email", "directorate AS reviewer_directorate")
-    paired = left_join_many(own, by_manager, review).join(units, ["org", "reviewer_email"], "left")
+    # Counted per unit, an e-mail that very many people share is a few rows here and fans out after the join.
+    units = units.groupBy(*units.columns).agg(F.count("*").alias("sharing"))
+    paired = lookup(left_join_many(own, by_manager, review), units, ["org", "reviewer_email"])
+    paired = paired.withColumn("sharing", F.expr("explode(sequence(1, coalesce(sharing, 1)))"))
     return people.join(paired, ["org", "email"]).selectExpr(
         *"org cycle_id review_period user_id email name".split(),
         "directorate AS reviewee_directorate",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import in_month, month_name
 from tallyhouse.functions.goals import EXCEED, GoalPolicy, update_state
-from tallyhouse.operators.joins import left_join_many
+from tallyhouse.functions.labels import classify
+from tallyhouse.operators.joins import left_join_many, lookup
 from tallyhouse.operators.ordering import ascending, number_rows, rank_latest_first
 from tallyhouse.periods import calendar_month
 from tallyhouse.reports.goals import score_goals
@@ -39,15 +40,19 @@ def _scored_kpis(goals: DataFrame, as_of: datetime, policy: GoalPolicy, match_ye
     )
 
 
-def numbered_kpis(
+def kpi_rows(
     people: DataFrame, goals: DataFrame, as_of: datetime, policy: GoalPolicy = EXCEED, match_year: bool = False
 ) -> DataFrame:
-    """One row per person and named goal row, with ``row_no`` from 0 in each organisation.
+    """Each person with each of their goal rows, scored, or once if they have none."""
+    return left_join_many(people, _scored_kpis(goals, as_of, policy, match_year), ["user_id"])
+
+
+def numbered_kpis(rows: DataFrame) -> DataFrame:
+    """The ``kpi_rows`` of named goals, with ``row_no`` from 0 in each organisation.
 
     Numbers are given out before unnamed goals and people without goals are dropped, so they have gaps,
-    and naming a goal later does not renumber the rest.
+    and naming a goal later does not renumber the rest. The rows are read three times, so materialise them.
     """
-    rows = left_join_many(people, _scored_kpis(goals, as_of, policy, match_year), ["user_id"])
     numbered = number_rows(rows, ascending("user_id", "goal_id", "row_id"), by=["org"])
     return numbered.where("goal_name IS NOT NULL")
 
@@ -65,14 +70,14 @@ def split_board(
     return without_board(kpis, board), kpis.where(board_rows)
 
 
-def kpi_updates(people: DataFrame, goals: DataFrame) -> DataFrame:
+def kpi_updates(people: DataFrame, goals: DataFrame, owner: str = "owner_id") -> DataFrame:
     """One row per person and calendar month in which a named goal of theirs was last updated.
 
     Goals are reduced to these months before the join, so an account with very many goals adds few rows.
     """
     months = (
         goals.dropna(subset=["goal_name", "last_updated_at"])
-        .groupBy(F.col("owner_id").alias("user_id"), F.trunc(F.col("last_updated_at").cast("date"), "month"))
+        .groupBy(F.col(owner).alias("user_id"), F.trunc(F.col("last_updated_at").cast("date"), "month"))
         .agg(F.max("last_updated_at").alias("last_updated_at"))
         .select("user_id", month_name("last_updated_at").alias("progress_month"), "last_updated_at")
     )
@@ -109,3 +114,21 @@ def with_update_months(
     is_current = F.col("progress_month").eqNullSafe(calendar_month(as_of).month_name)
     matched = people.join(months, list(match_on), "left")
     return matched.select(*people.columns, "progress_month", is_current.cast("int").alias("mtd_update"))
+
+
+def compare_update_flags(people: DataFrame, updates: DataFrame, as_of: date) -> DataFrame:
+    """Add the month's update flag by id and calendar month, the flag by name and month name, and why they differ.
+
+    The ``difference`` is ``no_name``, ``other_year`` or ``namesake``, and null where the flags agree.
+    """
+    any_year = materialise(updates_this_month(updates, as_of), "updates")
+    own = any_year.groupBy(*BY_ID).agg(F.max(in_month("last_updated_at", as_of, match_year=True)).alias("this_year"))
+    names = any_year.select(*BY_NAME).distinct().withColumn("named", F.lit(True))
+    by_id, by_name = F.col("this_year").eqNullSafe(True), F.col("named").isNotNull()
+    causes = [(by_id == by_name, None), (by_id, "no_name"), (F.col("this_year").isNotNull(), "other_year")]
+    return lookup(people.join(own, list(BY_ID), "left"), names, BY_NAME).select(
+        *people.columns,
+        by_id.cast("int").alias("mtd_update"),
+        by_name.cast("int").alias("mtd_update_by_name"),
+        classify(causes, default="namesake").alias("difference"),
+    )

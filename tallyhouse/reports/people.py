@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import finite_or_null
@@ -37,9 +37,14 @@ JOB_PROFILE = """
 """.split()
 
 
+def is_on_roster() -> Column:
+    """Whether an employee is active or pending and has a performance role."""
+    return F.col("state").isin(*ROSTER_STATES) & F.col("performance_role").isNotNull()
+
+
 def roster(employees: DataFrame) -> DataFrame:
-    """Active or pending employees who have a performance role."""
-    return employees.where(F.col("state").isin(*ROSTER_STATES) & F.col("performance_role").isNotNull())
+    """The employees who are on the roster."""
+    return employees.where(is_on_roster())
 
 
 def kpi_roster(employees: DataFrame, test_accounts: str = TEST_ACCOUNT_PATTERN) -> DataFrame:
@@ -70,7 +75,7 @@ def with_goal_totals(people: DataFrame, goal_totals: DataFrame, year: int) -> Da
     totals = goal_totals.where(F.col("period_year") == year).selectExpr(
         "user_id", "total_parent_weight AS total_weight", "total_parent_percentage AS progress_achievement"
     )
-    return people.join(totals, "user_id", "left")
+    return people.join(totals, "user_id", "left").select(*people.columns, "total_weight", "progress_achievement")
 
 
 def org_roster(employees: DataFrame, goal_totals: DataFrame, year: int) -> DataFrame:

@@ -19,10 +19,10 @@ from tallyhouse.operators.rows import relabel
 from tallyhouse.periods import reporting_month
 from tallyhouse.reports import cycles, kpis, people, posts
 from tallyhouse.reports.goals import goal_detail, goal_summary
-from tallyhouse.runtime import materialise, run_together
+from tallyhouse.runtime import materialise, run_together, scratch_tables
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.versions import VersionedTable
-from tallyhouse.sinks.workbook import Workbook
+from tallyhouse.sinks.workbook import TabLayout, Workbook
 from tallyhouse.sources.delimited import parse_sheets
 from tallyhouse.sources.landed import newest_files, of_feed
 from tallyhouse.sources.tables import checked_inputs, conform
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 Inputs = Mapping[str, DataFrame]
 Tabs = Mapping[str, DataFrame]
+Layouts = Mapping[str, TabLayout]
 
 KPI_INPUTS = ("employees", "goal_totals", "goals", "cycle_answers")
 POST_INPUTS = ("posts", "landed_files")
@@ -49,6 +50,22 @@ SIMPLE_PROGRESS = """
     manager_name update_state last_updated_at
 """.split()
 
+# The reading order of the KPI workbooks' tabs, and the headers that their readers know.
+_BY_NUMBER = ("org", "row_no")
+_PROGRESS_HEADERS = {"goal_type": "KPI Category", "goal_name": "KPI Name", "kpi_dependency": "Golongan KPI"}
+KPI_LAYOUTS = {
+    "staff": TabLayout(_BY_NUMBER, _PROGRESS_HEADERS),
+    "board": TabLayout(_BY_NUMBER, _PROGRESS_HEADERS),
+    "progress": TabLayout(_BY_NUMBER, _PROGRESS_HEADERS),
+    "updated_user": TabLayout(("org", "directorate", "employee_name")),
+    "update_record": TabLayout(("org", "-last_updated_at", "directorate", "employee_name", "progress_month")),
+    "user_data": TabLayout(("org", "user_id", "progress_month")),
+    "one_on_one": TabLayout(
+        ("org", "cycle_id", "user_id", "question_order"),
+        {"name": "Employee Name", "employee_answer": "Jawaban Karyawan", "manager_answer": "Jawaban Manager"},
+    ),
+}
+
 # A stored summary sheet has one row per line, whose cells stay as they were typed.
 SUMMARY_SCHEMA = "org string, file_id bigint, line_no int, label string, headers array<string>, cells array<string>"
 
@@ -93,24 +110,28 @@ def refresh_checkin_workbook(
     run_together(workbook.spark, writes)
 
 
-def _publish_groups(workbook: Workbook, *groups: Callable[[], Tabs]) -> None:
-    """Prepare and publish groups of tabs side by side, so that none waits for another's shared steps."""
-    run_together(workbook.spark, [lambda group=group: workbook.publish(group()) for group in groups])
+def _publish_groups(workbook: Workbook, layouts: Layouts | None, *groups: Callable[[], Tabs]) -> None:
+    """Prepare and publish groups of KPI tabs side by side, so that none waits for another's shared steps."""
+    layouts = KPI_LAYOUTS | dict(layouts or {})
+    run_together(workbook.spark, [lambda group=group: workbook.publish(group(), layouts) for group in groups])
+
 
+def refresh_kpi_workbook(
+    inputs: Inputs, as_of: datetime, workbook: Workbook, match_year: bool = False, layouts: Layouts | None = None
+) -> None:
+    """Publish the staff's and the board's KPIs, who updated theirs, the roster and the one-on-ones.
 
-def refresh_kpi_workbook(inputs: Inputs, as_of: datetime, workbook: Workbook, match_year: bool = False) -> None:
-    """Publish the staff's and the board's KPIs, who updated theirs, the roster and the one-on-ones."""
+    Goals are joined and scored once, and all tabs derive from that. ``layouts`` replace a tab's usual layout.
+    """
     employees, goal_totals, goals, answers = checked_inputs(inputs, KPI_INPUTS)
-    on_roster = materialise(people.org_roster(employees, goal_totals, as_of.year), "roster")
 
     def progress_tabs() -> Tabs:
-        numbered = kpis.numbered_kpis(on_roster, goals, as_of, EXCEED, match_year)
-        progress = relabel(numbered, {"name": "employee_name", "status": "kpi_status"}).select(*KPI_PROGRESS)
-        staff, board = kpis.split_board(materialise(progress, "kpis"))
+        progress = relabel(kpis.numbered_kpis(scored), {"name": "employee_name", "status": "kpi_status"})
+        staff, board = kpis.split_board(materialise(progress.select(*KPI_PROGRESS), "numbered-kpis"))
         return {"staff": staff, "board": board}
 
     def update_tabs() -> Tabs:
-        updates = materialise(kpis.kpi_updates(kpis.without_board(on_roster), goals), "updates")
+        updates = materialise(kpis.kpi_updates(kpis.without_board(on_roster), scored, "user_id"), "updates")
         flagged = kpis.with_update_months(on_roster, kpis.updates_this_month(updates, as_of, match_year), as_of)
         return {
             "updated_user": kpis.updated_employees(updates, as_of, match_year),
@@ -121,11 +142,14 @@ def refresh_kpi_workbook(inputs: Inputs, as_of: datetime, workbook: Workbook, ma
     def coaching_tabs() -> Tabs:
         return {"one_on_one": cycles.coaching_answers(on_roster, answers)}
 
-    _publish_groups(workbook, progress_tabs, update_tabs, coaching_tabs)
+    with scratch_tables(workbook.spark):
+        on_roster = materialise(people.org_roster(employees, goal_totals, as_of.year), "roster")
+        scored = materialise(kpis.kpi_rows(on_roster, goals, as_of, EXCEED, match_year), "kpis")
+        _publish_groups(workbook, layouts, progress_tabs, update_tabs, coaching_tabs)
 
 
 def refresh_simple_kpi_workbook(
-    inputs: Inputs, as_of: datetime, workbook: Workbook, totals_year: int | None = None
+    inputs: Inputs, as_of: datetime, workbook: Workbook, totals_year: int | None = None, layouts: Layouts | None = None
 ) -> None:
     """Publish KPIs with fractional progress and no board split, the user tabs and the feedback tabs.
 
@@ -136,12 +160,11 @@ def refresh_simple_kpi_workbook(
     on_roster = relabel(on_roster, {"superior": "manager_name"})
 
     def progress_tabs() -> Tabs:
-        numbered = kpis.numbered_kpis(on_roster, goals, as_of, SIMPLE)
-        progress = relabel(numbered, {"name": "employee_name", "status": "goal_status"})
+        progress = relabel(kpis.numbered_kpis(scored), {"name": "employee_name", "status": "goal_status"})
         return {"progress": progress.select(*SIMPLE_PROGRESS)}
 
     def update_tabs() -> Tabs:
-        updates = materialise(kpis.kpi_updates(on_roster, goals), "updates")
+        updates = materialise(kpis.kpi_updates(on_roster, scored, "user_id"), "updates")
         with_totals = people.with_goal_totals(on_roster, goal_totals, totals_year or as_of.year - 1)
         return {
             "updated_user": kpis.updated_employees(updates, as_of),
@@ -155,7 +178,9 @@ def refresh_simple_kpi_workbook(
             "feedback_ratings": cycles.feedback_ratings(answers),
         }
 
-    _publish_groups(workbook, progress_tabs, update_tabs, feedback_tabs)
+    with scratch_tables(workbook.spark):
+        scored = materialise(kpis.kpi_rows(on_roster, goals, as_of, SIMPLE), "kpis")
+        _publish_groups(workbook, layouts, progress_tabs, update_tabs, feedback_tabs)
 
 
 def refresh_nightly(
@@ -216,7 +241,7 @@ def update_summary(month_posts: DataFrame, landed_files: DataFrame, as_of: date,
     load_summary_sheets(landed_files, workbook)
     table = summary_table(workbook)
     table.replace(posts.merge_month_counts(table.read(), month_posts, reporting_month(as_of)))
-    workbook.write("summary_cells", posts.sheet_cells(table.read()))
+    workbook.write("summary_cells", posts.sheet_cells(table.read()), TabLayout(("org", "line_no", "column_no")))
 
 
 def publish_post_history(
@@ -226,9 +251,9 @@ def publish_post_history(
     link_prefix: str = posts.LINK_PREFIX,
 ) -> None:
     """Publish the listing of every month that has official posts."""
-    official = materialise(posts.official_posts(conform(fetches, "posts"), author), "posts")
-    report = posts.post_report(official, link_prefix)
-    post_tab(workbook).replace_present(report)
+    with scratch_tables(workbook.spark):
+        official = materialise(posts.official_posts(conform(fetches, "posts"), author), "posts")
+        post_tab(workbook).replace_present(posts.post_report(official, link_prefix))
 
 
 def _month_posts(fetches: DataFrame, as_of: date, author: str) -> DataFrame:
@@ -236,7 +261,8 @@ def _month_posts(fetches: DataFrame, as_of: date, author: str) -> DataFrame:
 
 
 def _replace_listing(month_posts: DataFrame, as_of: date, workbook: Workbook, link_prefix: str) -> None:
-    post_tab(workbook).replace(reporting_month(as_of).year_month, posts.post_report(month_posts, link_prefix))
+    listing = TabLayout(_BY_NUMBER).arranged(posts.post_report(month_posts, link_prefix))
+    post_tab(workbook).replace(reporting_month(as_of).year_month, listing)
 
 
 def publish_post_month(
@@ -247,7 +273,8 @@ def publish_post_month(
     link_prefix: str = posts.LINK_PREFIX,
 ) -> None:
     """Replace the reporting month's listing, or clear it if no post is left."""
-    _replace_listing(_month_posts(fetches, as_of, author), as_of, workbook, link_prefix)
+    with scratch_tables(workbook.spark):
+        _replace_listing(_month_posts(fetches, as_of, author), as_of, workbook, link_prefix)
 
 
 def refresh_post_workbook(
@@ -262,11 +289,10 @@ def refresh_post_workbook(
     On the first of a month the reporting month is the whole month before, which closes it.
     """
     fetches, landed_files = checked_inputs(inputs, POST_INPUTS)
-    month_posts = _month_posts(fetches, as_of, author)
-    run_together(
-        workbook.spark,
-        [
+    with scratch_tables(workbook.spark):
+        month_posts = _month_posts(fetches, as_of, author)
+        steps = [
             partial(_replace_listing, month_posts, as_of, workbook, link_prefix),
             partial(update_summary, month_posts, landed_files, as_of, workbook),
-        ],
-    )
+        ]
+        run_together(workbook.spark, steps)

@@ -29,6 +29,10 @@ _ACRONYMS = {"id", "kpi"}
 class Parquet:
     """Columns keep their names and types."""
 
+    def showing(self, headers: Mapping[str, str]) -> Parquet:
+        """This format with further display headers, if it shows any."""
+        return self
+
     def labelled(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """The rows under the column names that are stored."""
         return rows
@@ -52,6 +56,9 @@ class Csv:
 
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    def showing(self, headers: Mapping[str, str]) -> Csv:
+        return Csv({**headers, **self.headers})
+
     def _header(self, column: str, partition: str | None) -> str:
         if column == partition:
             return column

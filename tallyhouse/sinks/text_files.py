@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import quoted
+from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.operators.rows import relabel
-from tallyhouse.sinks.folders import replacing
+from tallyhouse.runtime import materialise
+from tallyhouse.sinks.folders import matching_paths, replacing
 
 # Spark's defaults trim spaces, escape with backslashes and drop microseconds. A fixed line separator
 # also keeps the reader from turning a CRLF inside a quoted cell into LF.
@@ -32,6 +36,19 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.schema(schema).options(**LOSSLESS_CSV, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def read_as_stored(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """A CSV folder's cells as text, with each record's ``position``: 0 for the header, then on through the files."""
+    schema = ", ".join(f"{quoted(name)} string" for name in columns)
+    records = spark.read.schema(schema).options(**LOSSLESS_CSV | {"header": "false"}, multiLine=True).csv(path)
+    # One task reads a file from start to end, so these ids rise through each file.
+    records = records.select("*", F.col("_metadata.file_name").alias("_file"))
+    records = materialise(records.withColumn("_record", F.monotonically_increasing_id()), "records")
+    first_file = min((name.rpartition("/")[2] for name in matching_paths(spark, path, "part-*")), default="")
+    headers = records.where(F.col("_file") != first_file).groupBy("_file").agg(F.min("_record").alias("_record"))
+    once_headed = records.join(headers, ["_file", "_record"], "left_anti")
+    return number_rows(once_headed, ascending("_file", "_record"), name="position").drop("_file", "_record")
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with a header and return what the files hold."""
     write_csv(df, path)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import as_schema, run_together
@@ -21,6 +23,25 @@ class IncompleteTabError(RuntimeError):
     """A tab has never been published, or its last write did not finish."""
 
 
+@dataclass(frozen=True)
+class TabLayout:
+    """How a tab is presented: the columns that order its rows, and display headers by column.
+
+    A leading minus makes a column descend. The order holds within each file and across the files by name.
+    """
+
+    order: Sequence[str] = ()
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows in reading order, by a range sort that no single task has to carry."""
+        keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
+        return rows.orderBy(*keys) if keys else rows
+
+
+AS_COMPUTED = TabLayout()
+
+
 class Workbook:
     """Tabs stored at ``<folder>/<tab>``, all in one format."""
 
@@ -32,15 +53,17 @@ class Workbook:
         """Where a tab is stored."""
         return f"{self.folder}/{folder_name(tab)}"
 
-    def write(self, tab: str, rows: DataFrame) -> None:
+    def write(self, tab: str, rows: DataFrame, layout: TabLayout = AS_COMPUTED) -> None:
         """Replace one tab's content."""
-        self.tab_format.save(replacing(self.tab_format.labelled(rows), self.path(tab)))
+        shown = self.tab_format.showing(layout.headers).labelled(layout.arranged(rows))
+        self.tab_format.save(replacing(shown, self.path(tab)))
         self._schemas[tab] = rows.schema
         log.info("Published %s", self.path(tab))
 
-    def publish(self, tabs: Mapping[str, DataFrame]) -> None:
+    def publish(self, tabs: Mapping[str, DataFrame], layouts: Mapping[str, TabLayout] | None = None) -> None:
         """Replace several tabs side by side, so that small ones fill the gaps that large ones leave."""
-        run_together(self.spark, [partial(self.write, tab, rows) for tab, rows in tabs.items()])
+        writes = [partial(self.write, tab, rows, (layouts or {}).get(tab, AS_COMPUTED)) for tab, rows in tabs.items()]
+        run_together(self.spark, writes)
 
     def read(self, tab: str, schema: StructType | str | None = None) -> DataFrame:
         """A completely written tab. A CSV tab that another run wrote needs its schema."""

@@ -109,11 +109,11 @@ class Unreliable(Workbook):
         super().__init__(spark, str(folder))
         self.tab, self.failures, self.written = tab, failures, []
 
-    def write(self, tab, rows):
+    def write(self, tab, rows, layout):
         if tab == self.tab and self.failures:
             self.failures -= 1
             raise OSError("made-up outage for the test")
-        super().write(tab, rows)
+        super().write(tab, rows, layout)
         self.written.append(tab)
 
 

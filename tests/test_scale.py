@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ledger import governance
 from tallyhouse.models import shards
+from tallyhouse.operators import hierarchy
 from tallyhouse.plans import evaluation, ingest, ledger, posts, regression, workforce
-from tallyhouse.reports import cycles, kpis
-from tallyhouse.runtime import materialise, shared_folder
+from tallyhouse.reports import cycles, kpis, workbooks
+from tallyhouse.runtime import materialise, release, run_together, scratch_tables, shared_folder
+from tallyhouse.sinks.workbook import Workbook
 from tests.support import settings, table_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,6 +38,7 @@ def plan_of(df) -> str:
         workforce.activity_flags,
         workforce.coaching_submissions,
         workforce.directorate_scorecard,
+        workforce.employee_update_flags_by_id,
         workforce.feedback_rating_summary,
         workforce.goal_status_by_directorate,
         workforce.kpi_update_history,
@@ -84,7 +88,7 @@ def test_an_owner_of_half_the_goals_is_split_in_join_and_numbering(spark):
     )
     people = spark.range(1_000).selectExpr("id AS user_id", "'acme' AS org")
     with settings(spark, CLUSTER_IN_MINIATURE):
-        numbered = kpis.numbered_kpis(people, goals, datetime(2022, 7, 15))
+        numbered = kpis.numbered_kpis(kpis.kpi_rows(people, goals, datetime(2022, 7, 15)))
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("row_no"), F.max("goal_name"))
         sizes = [row[1] for row in tasks.collect()]
     assert "skew=true" in plan_of(tasks)
@@ -123,13 +127,51 @@ def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(spark):
     assert "skew=true" in plan_of(rated)
 
 
-def test_a_training_job_reads_only_its_own_slice(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_ROWS_PER_JOB", 100)
+def test_a_manager_of_half_the_staff_is_split_and_tops_are_spread(spark):
+    nodes = spark.range(90_000, numPartitions=16).selectExpr("id AS node", "if(id % 2 = 1, 0L, null) AS jump")
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        joined = hierarchy._with_target(nodes.withColumn("name", F.expr("md5(string(node))")), nodes)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("name"), F.count("above"))
+        assert max(row[1] for row in tasks.collect()) < 90_000 / 4
+
+
+@pytest.mark.parametrize("refresh", [workbooks.refresh_kpi_workbook, workbooks.refresh_simple_kpi_workbook])
+def test_a_kpi_workbook_reads_the_goals_at_most_twice(spark, tmp_path, refresh):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    goals = table_of(spark, "goals", [{"row_id": 1, "goal_id": 1, "owner_id": 1, "goal_name": "Grow"}])
+    inputs = {name: table_of(spark, name, []) for name in workbooks.KPI_INPUTS} | {
+        "employees": table_of(spark, "employees", [{"user_id": 1}], org="acme", state="active", performance_role=""),
+        "goals": goals.mapInArrow(counted, goals.schema),
+    }
+    refresh(inputs, datetime(2022, 7, 15), Workbook(spark, str(tmp_path)))
+    assert 1 <= reads.value <= 2
+
+
+def test_a_training_job_reads_only_its_own_slice_without_a_shuffle(spark):
     examples = spark.range(900).selectExpr("id", "array(sin(id)) AS features", "0 AS label", "0 AS fold")
-    with shards.sharded(examples, training_rows=900, models=1) as laid_out:
-        slices = list(laid_out.slices())
-        assert len(slices) > 1 and sum(rows.count() for rows in slices) == 900
-        assert re.search(r"PartitionFilters: \[[^\]]*slice#\w+ = 1", plan_of(slices[1]))
+    with shards.sharded(examples, training_rows=900, count=3, shard_rows=100, models=1) as laid_out:
+        assert [laid_out.slice(number).count() for number in range(laid_out.slice_count)] == [3, 3, 3]
+        plan = plan_of(laid_out.slice(1))
+    assert re.search(r"PartitionFilters: \[[^\]]*slice#\w+ = 1", plan) and "Exchange" not in plan
+
+
+def test_a_scratch_block_deletes_only_the_tables_that_it_made_and_did_not_spare(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/input")
+    tables = {"input": spark.read.parquet(f"{tmp_path}/input"), "earlier": materialise(spark.range(1), "earlier")}
+    with scratch_tables(spark) as spare:
+        (tables["threaded"],) = run_together(spark, [lambda: materialise(spark.range(1), "threaded")])
+        with scratch_tables(spark) as spare_inner:
+            tables["inner"] = spare_inner(materialise(spark.range(1), "inner"))
+        tables["result"] = spare(materialise(tables["inner"], "result"))
+        release(tables["input"])
+    left = [name for name, table in tables.items() if Path(table.inputFiles()[0].removeprefix("file:")).exists()]
+    assert left == ["input", "earlier", "result"]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Tabs, period stores, versioned tables and text exports."""
 
+import csv
 from datetime import date, datetime
+from io import StringIO
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -8,9 +10,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.formats import PARQUET, Csv
 from tallyhouse.sinks.periods import PeriodStore
-from tallyhouse.sinks.text_files import write_csv, write_predictions
+from tallyhouse.sinks.text_files import read_as_stored, write_csv, write_predictions
 from tallyhouse.sinks.versions import VersionedTable
-from tallyhouse.sinks.workbook import IncompleteTabError, Workbook
+from tallyhouse.sinks.workbook import IncompleteTabError, TabLayout, Workbook
 from tests.support import assert_rows, settings
 
 
@@ -106,7 +108,34 @@ def test_upserts_are_repeatable_and_get_folded(spark, tmp_path):
         table.upsert(small_table(spark, batches[version], schema), version)
     assert_rows(table.read(), [(1, 5, "a"), (2, 2, None), (3, 2, "e")])
     assert_rows(table.read(before=1, matching=small_table(spark, [(2,)], "k int")), [(2, 1, "b")])
-    assert [folder.name[-8:] for folder in sorted(tmp_path.iterdir())].count("snapshot") == 1
+    assert [int(folder.name[-10:]) for folder in sorted(tmp_path.iterdir())] == [0, 1, 0, 3]
+
+
+def test_small_changes_neither_pile_up_nor_rewrite_a_large_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "k bigint, v string", ["k"], live="v IS NOT NULL", max_open_versions=3)
+    table.upsert(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"), 0)
+    for version in range(1, 8):
+        table.upsert(small_table(spark, [(version, None), (-1, f"v{version}")], "k bigint, v string"), version)
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
+    assert [int(folder.name[-10:]) for folder in tmp_path.iterdir()].count(0) == 1
+    assert table.read().count() == 20_000 - 7 + 1
+    wanted = table.read(matching=small_table(spark, [(-1,), (3,)], "k bigint"))
+    assert_rows(wanted, [(-1, "v7")])
+    assert "PushedFilters: [In(k" in wanted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_layout_orders_rows_across_files_and_heads_only_its_own_tab(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id % 3 AS team", "id AS score", "concat('two\\nlines ', id) AS note")
+    workbook, layout = Workbook(spark, str(tmp_path), Csv()), TabLayout(("team", "-score"), {"score": "Points"})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        workbook.publish({"laid_out": rows, "plain": rows}, {"laid_out": layout})
+    files = [list(csv.reader(StringIO(part.read_text()))) for part in sorted((tmp_path / "laid_out").glob("*.csv"))]
+    in_order = [[f"{n % 3}", f"{n}", f"two\nlines {n}"] for n in sorted(range(300), key=lambda n: (n % 3, -n))]
+    assert len(files) > 1 and {tuple(file[0]) for file in files} == {("Team", "Points", "Note")}
+    assert [record for file in files for record in file[1:]] == in_order
+    assert next((tmp_path / "plain").glob("*.csv")).read_text().startswith("Team,Score,Note")
+    stored = read_as_stored(spark, workbook.path("laid_out"), rows.columns)
+    assert_rows(stored, [(*record, position) for position, record in enumerate([files[0][0], *in_order])])
 
 
 def test_predictions_never_overwrite(spark, tmp_path):
