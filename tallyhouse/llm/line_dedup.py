@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tables import unused_name
+from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, scratch_tables
 
@@ -96,7 +96,7 @@ def remove_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
     }
     return (
         documents.withColumn(version, _version())
-        .join(repeats, ["doc_id", version], "left")
+        .join(never_broadcast(repeats), ["doc_id", version], "left")
         .withColumns({lines: _lines(), "removed_spans": F.coalesce(theirs, F.array())})
         .withColumns(results)
         .drop(lines, version, theirs)

@@ -32,3 +32,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """A stored table with a row per document, marked for a sort-merge join.
+
+    Such a table grows with the corpus, and it compresses so well that its file size would mislead the planner.
+    """
+    return findings.hint("merge")
