@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.chat import format_conversations
 from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.graph_search import build_index
 from tallyhouse.llm.language import fit_language_profiles
@@ -77,6 +78,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def formatted_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every turn of every conversation as segments with loss flags, and whether it keeps the order of roles."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 100, the ten nearest among all the others."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
