@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -42,6 +43,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCRATCH: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
+_CLEANUP_BEFORE: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_CLEANUP_LOCK = threading.Lock()
 
 
 def build_session(
@@ -93,6 +96,19 @@ def release(*copies: DataFrame) -> None:
             folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Blocks in several threads may overlap; whichever ends last restores what the first one found."""
+    with _CLEANUP_LOCK:
+        _CLEANUP_BEFORE.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _CLEANUP_LOCK:
+            spark.conf.set(_SHUFFLE_CLEANUP, _CLEANUP_BEFORE[spark].pop())
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block that leaves neither its materialised tables nor its shuffle files behind.
@@ -106,12 +122,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         outer.append(copy)
         return copy
 
-    token, cleanup_before = _SCRATCH.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    token = _SCRATCH.set(made)
     try:
-        yield spare
+        with _prompt_shuffle_cleanup(spark):
+            yield spare
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         _SCRATCH.reset(token)
         release(*made)
 
