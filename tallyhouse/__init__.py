@@ -1,10 +1,10 @@
-"""Workforce reports, model evaluation and share-ledger analytics on Apache Spark."""
+"""Workforce reports, model evaluation, share-ledger analytics and corpus preparation on Apache Spark."""
 
 import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few functions that run inside Python workers travel with their tasks, so executors do not need
 # this package installed.
