@@ -5,14 +5,15 @@ whole. A suffix belongs to the shard of its *anchor*: the substring of a fixed l
 among those first bytes. Equal windows have equal anchors, so they always meet. Consecutive suffixes mostly
 share an anchor and travel together as one *passage*, and a shard with one anchor alone needs no sorting.
 
-Each other shard is sorted by ``suffix_array``, and neighbours with a common prefix of a whole window are
-the repeats. A shard that is too large for that has its identical passages folded into one and is split
-again by longer anchors, until the anchor is the window itself. Hashes only route; bytes decide.
+Identical passages are counted before they are shuffled, and each shard's distinct passages are sorted by
+``suffix_array``. Neighbouring suffixes with a common prefix of a whole window form an interval, which is a
+repeat if its suffixes stand for more than one place. A shard that is too large to sort at once is split
+again by longer anchors, until the anchor is the window itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -32,21 +33,20 @@ from tallyhouse.llm.batches import (
     whole_groups,
 )
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
-from tallyhouse.llm.tables import unused_name
+from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.rows import append
 from tallyhouse.runtime import materialise, release, scratch_tables
 
-# A shard whose passages have more bytes than this is split.
+# A shard whose distinct passages have more bytes than this is split.
 MAX_SHARD_BYTES = 1 << 15
 
 _STRETCH_BYTES = 1 << 15
 _LONGEST_RUN = 1024
 _PASSAGES_AT_ONCE = 256
 
-# A text is named by its document's id and a hash of that document, and by where in it the text begins.
-_TEXT_KEY = ["owner", "version", "origin"]
-_KEYED = "owner bigint, version bigint, origin bigint"
+# Two numbers name a text: a document's id and a hash of its bytes, or two independent hashes of a passage.
+_KEY = ["high", "low"]
+_KEYED = "high bigint, low bigint"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iter
         groups = stretches(one_by_one(batch["text"]), _STRETCH_BYTES, window - 1)
         if found := [_passages(group, window, anchor) for group in groups]:
             rows, places = zip(*found)
-            keys = {name: batch[name].take(np.concatenate(rows)) for name in _TEXT_KEY}
+            keys = {name: batch[name].take(np.concatenate(rows)) for name in (*_KEY, "copies")}
             yield pa.record_batch(keys | {name: np.concatenate([each[name] for each in places]) for name in places[0]})
 
 
@@ -109,32 +109,27 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, length = wanted.field("start").to_numpy(), wanted.field("length").to_numpy()
             cuts = zip(rows.tolist(), start.tolist(), (start + length).tolist())
             yield pa.record_batch({
-                "owner": batch["owner"].take(rows),
-                "version": batch["version"].take(rows),
-                "origin": batch["origin"].take(rows).to_numpy() + start,
-                "text": pa.array([texts[row][begin:end] for row, begin, end in cuts], pa.binary()),
+                **{name: batch[name].take(rows) for name in (*_KEY, "copies")},
+                "origin": start,
                 "shard": wanted.field("shard"),
-                "crowded": wanted.field("crowded"),
+                "text": pa.array([texts[row][begin:end] for row, begin, end in cuts], pa.binary()),
             })
 
 
-def _shared_passages(texts: DataFrame, window: int, anchor: int, max_shard_bytes: int) -> DataFrame:
-    """The passages of all shards with more than one anchor. Shards are sized before any text is moved."""
+def _shared_passages(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The passages of all shards with more than one anchor, which is known before any text is moved."""
     locate = partial(_locate, window=window, anchor=anchor)
-    places = texts.mapInArrow(locate, f"{_KEYED}, start bigint, length bigint, shard bigint, anchors bigint")
+    places = texts.mapInArrow(locate, f"{_KEYED}, copies long, start long, length long, shard long, anchors long")
     places = materialise(places, "passage-places")
-    shards = (
-        places.groupBy("shard")
-        .agg(F.sum("anchors").alias("in_shard"), (F.sum("length") > max_shard_bytes).alias("crowded"))
-        .where("in_shard > 1")
-    )
+    shared = places.groupBy("shard").agg(F.expr("sum(anchors * copies) AS in_shard")).where("in_shard > 1")
     wanted = (
-        lookup(places, shards, ["shard"], "inner")
-        .groupBy(*_TEXT_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "shard", "crowded"))).alias("wanted"))
+        lookup(places, shared, ["shard"], "left_semi")
+        .groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "shard"))).alias("wanted"))
     )
-    schema = f"{_KEYED}, text binary, shard bigint, crowded boolean"
-    passages = materialise(texts.join(wanted, _TEXT_KEY).mapInArrow(_extract, schema), "passages")
+    schema = f"{_KEYED}, copies long, origin long, shard long, text binary"
+    own_key = {f"passage_{name}": F.xxhash64(F.lit(name), "text") for name in _KEY}
+    passages = materialise(texts.join(wanted, _KEY).mapInArrow(_extract, schema).withColumns(own_key), "passages")
     release(places)
     return passages
 
@@ -143,41 +138,40 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
     for shards in whole_groups(batches, "shard", _PASSAGES_AT_ONCE):
         passages = shards["text"].to_pylist()
         text, lengths = np.frombuffer(b"".join(passages), np.uint8), np.array([len(each) for each in passages])
-        offset = places_in_runs(lengths)
+        passage, offset = np.repeat(np.arange(len(lengths)), lengths), places_in_runs(lengths)
         order = suffix_array(text, window)
-        order = order[(offset + window <= np.repeat(lengths, lengths))[order]]
-        matches = common_prefixes(text, order, window) == window
-        repeated = np.zeros(len(text), bool)
-        repeated[order[1:][matches]] = repeated[order[:-1][matches]] = True
-
-        starts = np.flatnonzero(repeated)
-        passage = np.repeat(np.arange(len(lengths)), lengths)[starts]
-        heads = run_starts(passage, starts - np.arange(len(starts)))
-        found = shards.select(_TEXT_KEY).take(passage[heads])
-        start = found["origin"].to_numpy() + offset[starts[heads]]
+        order = order[(offset + window <= lengths[passage])[order]]
+        interval = offsets_of(common_prefixes(text, order, window) < window)
+        places = np.bincount(interval, shards["copies"].to_numpy()[passage[order]])
+
+        starts = np.sort(order[places[interval] > 1])
+        heads = run_starts(passage[starts], starts - np.arange(len(starts)))
+        start = offset[starts[heads]]
         stop = start + np.diff(heads, append=len(starts)) + window - 1
-        yield pa.record_batch({"owner": found["owner"], "version": found["version"], "start": start, "stop": stop})
-
-
-def _repeated_spans(texts: DataFrame, window: int, max_shard_bytes: int) -> DataFrame:
-    """Spans, which may overlap, that together cover exactly the repeated windows."""
-    sortable, spans = [], []
-    for anchor in (max(window // 4, 1), window - window // 8, window):
-        passages = _shared_passages(texts, window, anchor, max_shard_bytes)
-        sortable.append(passages.where(~F.col("crowded")).drop("crowded"))
-        crowded = passages.where("crowded")
-        if crowded.isEmpty():
-            break
-        first = F.min(F.struct(*_TEXT_KEY)).alias("first")
-        folded = materialise(crowded.groupBy("shard", "text").agg(first, F.count("*").alias("copies")), "folded")
-        copied = lookup(crowded, folded.where("copies > 1"), ["shard", "text"], "left_semi")
-        spans.append(copied.selectExpr("owner", "version", "origin AS start", "origin + length(text) AS stop"))
-        texts = folded.select("first.*", "text")
+        yield shards.select(_KEY).take(passage[starts[heads]]).append_column("start", start).append_column("stop", stop)
+
+
+def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int], max_shard_bytes: int) -> DataFrame:
+    """Spans, which may overlap, that cover exactly the repeated windows of texts that have so many ``copies``."""
+    passages, passage_key = _shared_passages(texts, window, anchors[0]), [f"passage_{name}" for name in _KEY]
+    distinct = passages.groupBy(*passage_key, "shard").agg(F.sum("copies"), F.any_value("text"))
+    distinct = distinct.toDF(*_KEY, "shard", "copies", "text").withColumn("size", F.length("text"))
+    distinct = materialise(distinct, "distinct-passages")
+    crowded = distinct.groupBy("shard").agg(F.sum("size").alias("total")).where(F.col("total") > max_shard_bytes)
+    crowded = materialise(crowded, "crowded-shards")
+
+    def in_suffix_arrays(rows: DataFrame) -> DataFrame:
+        by_shard = rows.repartition("shard").sortWithinPartitions("shard")
+        return by_shard.mapInArrow(partial(_sort_shards, window=window), f"{_KEYED}, start long, stop long")
+
+    if len(anchors) == 1 or crowded.isEmpty():
+        found = in_suffix_arrays(distinct)
     else:
-        sortable.append(folded.select("first.*", "text", "shard"))
-    by_shard = append(sortable).repartition("shard").sortWithinPartitions("shard")
-    found = by_shard.mapInArrow(partial(_sort_shards, window=window), "owner long, version long, start long, stop long")
-    return append([found, *spans])
+        small, large = (lookup(distinct, crowded, ["shard"], how) for how in ("left_anti", "left_semi"))
+        large = materialise(large.select(*_KEY, "copies", "text"), "crowded-passages")
+        found = in_suffix_arrays(small).union(_repeated_spans(large, window, anchors[1:], max_shard_bytes))
+    in_texts = lookup(passages, found.toDF(*passage_key, "start", "stop"), passage_key, "inner")
+    return in_texts.selectExpr(*_KEY, "origin + start AS start", "origin + stop AS stop")
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -216,8 +210,9 @@ def remove_repeated_substrings(
         unused_name(documents, "version"): F.xxhash64(data),
     }
     with scratch_tables(documents.sparkSession) as spare:
-        texts = documents.select(*key.values(), F.lit(0).cast("long"), data).toDF(*_TEXT_KEY, "text")
-        by_text = _repeated_spans(texts, window, max_shard_bytes).groupBy("owner", "version")
+        texts = documents.select(*key.values(), F.lit(1).cast("long"), data).toDF(*_KEY, "copies", "text")
+        anchors = (max(window // 4, 1), window - window // 8, window)
+        by_text = _repeated_spans(texts, window, anchors, max_shard_bytes).groupBy(*_KEY)
         repeats = by_text.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
         repeats = spare(materialise(repeats, "repeated-substrings"))
 
@@ -233,7 +228,7 @@ def remove_repeated_substrings(
     }
     return (
         documents.withColumns(key)
-        .join(repeats.toDF(*key, cut), list(key), "left")
+        .join(never_broadcast(repeats.toDF(*key, cut)), list(key), "left")
         .withColumn(cut, cut_out(F.when(F.col(cut).isNotNull(), data), cut))
         .withColumns(results)
         .drop(*key, cut)
