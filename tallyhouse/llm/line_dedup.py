@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.spans import merge_spans
 from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, scratch_tables
@@ -46,13 +47,6 @@ def _windows(documents: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, none inside another, with those that overlap or touch joined into one."""
-    openers = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at - 1)["stop"] < span["start"], F.lit(True)))
-    closers = F.filter(spans, lambda span, at: F.coalesce(F.get(spans, at + 1)["start"] > span["stop"], F.lit(True)))
-    return F.zip_with(openers, closers, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
-
-
 def repeated_line_spans(documents: DataFrame, width: int = 3) -> DataFrame:
     """For each text with repeats, its ``doc_id``, ``version`` and the merged ``spans`` of lines to remove.
 
@@ -66,10 +60,7 @@ def repeated_line_spans(documents: DataFrame, width: int = 3) -> DataFrame:
         place = F.struct("doc_id", "version", "start")
         repeated = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("times"))
         later = lookup(windows, repeated.where("times > 1"), ["high", "low"], "inner").where(place != F.col("first"))
-        covered = later.groupBy("doc_id", "version").agg(
-            F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")
-        )
-        return spare(materialise(covered, "repeated-lines")).withColumn("spans", _merged(F.col("spans")))
+        return spare(materialise(merge_spans(later, ["doc_id", "version"]), "repeated-lines"))
 
 
 def remove_repeated_lines(documents: DataFrame, width: int = 3) -> DataFrame:
