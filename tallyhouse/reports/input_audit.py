@@ -11,7 +11,8 @@ from tallyhouse.functions.labels import classify
 from tallyhouse.operators.rows import append
 from tallyhouse.reports.people import is_on_roster
 from tallyhouse.runtime import materialise, scratch_tables
-from tallyhouse.sinks.workbook import TabLayout, Workbook
+from tallyhouse.sinks.formats import TabLayout
+from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.tables import checked_inputs
 
 AUDITED_INPUTS = ("employees", "goal_totals", "activity_counts", "goals", "review_assignments", "cycle_answers")

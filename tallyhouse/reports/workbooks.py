@@ -20,9 +20,10 @@ from tallyhouse.periods import reporting_month
 from tallyhouse.reports import cycles, kpis, people, posts
 from tallyhouse.reports.goals import goal_detail, goal_summary
 from tallyhouse.runtime import materialise, run_together, scratch_tables
+from tallyhouse.sinks.formats import TabLayout
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.versions import VersionedTable
-from tallyhouse.sinks.workbook import TabLayout, Workbook
+from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.delimited import parse_sheets
 from tallyhouse.sources.landed import newest_files, of_feed
 from tallyhouse.sources.tables import checked_inputs, conform
@@ -50,6 +51,9 @@ SIMPLE_PROGRESS = """
     manager_name update_state last_updated_at
 """.split()
 
+# The check-in tabs are read by user, or else by goal.
+CHECKIN_LAYOUTS = {tab: TabLayout(("org", "goal_id" if "objective" in tab else "user_id")) for tab in CHECKIN_TABS}
+
 # The reading order of the KPI workbooks' tabs, and the headers that their readers know.
 _BY_NUMBER = ("org", "row_no")
 _PROGRESS_HEADERS = {"goal_type": "KPI Category", "goal_name": "KPI Name", "kpi_dependency": "Golongan KPI"}
@@ -82,7 +86,7 @@ def nightly_inputs(review_period: str | None) -> list[str]:
 
 def review_tab(workbook: Workbook) -> PeriodStore:
     """The check-in workbook's review tab, kept by review period."""
-    return workbook.periodic_tab("review", "review_period")
+    return workbook.periodic_tab("review", "review_period", TabLayout(("org", "cycle_id", "user_id")))
 
 
 def refresh_checkin_workbook(
@@ -102,7 +106,7 @@ def refresh_checkin_workbook(
         "objective": goal_summary(goals, as_of),
         "objective_raw": goal_detail(goals, as_of),
     }
-    writes = [partial(workbook.publish, tabs)]
+    writes = [partial(workbook.publish, tabs, CHECKIN_LAYOUTS)]
     if review_period:
         (assignments,) = during_review
         reviews = cycles.review_progress(on_roster, assignments.where(F.col("review_period") == review_period))
@@ -215,7 +219,7 @@ def refresh_nightly(
 
 def post_tab(workbook: Workbook) -> PeriodStore:
     """The post workbook's listings, kept by month."""
-    return workbook.periodic_tab("posts")
+    return workbook.periodic_tab("posts", layout=TabLayout(_BY_NUMBER))
 
 
 def summary_table(workbook: Workbook) -> VersionedTable:
@@ -261,8 +265,7 @@ def _month_posts(fetches: DataFrame, as_of: date, author: str) -> DataFrame:
 
 
 def _replace_listing(month_posts: DataFrame, as_of: date, workbook: Workbook, link_prefix: str) -> None:
-    listing = TabLayout(_BY_NUMBER).arranged(posts.post_report(month_posts, link_prefix))
-    post_tab(workbook).replace(reporting_month(as_of).year_month, listing)
+    post_tab(workbook).replace(reporting_month(as_of).year_month, posts.post_report(month_posts, link_prefix))
 
 
 def publish_post_month(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.sinks.text_files import LOSSLESS_CSV, read_written_csv
@@ -25,18 +26,36 @@ DISPLAY_HEADERS = {
 _ACRONYMS = {"id", "kpi"}
 
 
+@dataclass(frozen=True)
+class TabLayout:
+    """How a tab is shown to readers: the columns that order its rows, and display headers by column.
+
+    A leading minus makes a column descend.
+    """
+
+    order: Sequence[str] = ()
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+
+AS_COMPUTED = TabLayout()
+
+
 @dataclass(frozen=True)
 class Parquet:
-    """Columns keep their names and types."""
+    """Columns keep their names and types. Rows are not sorted, as Spark would not read them back in order."""
 
-    def showing(self, headers: Mapping[str, str]) -> Parquet:
-        """This format with further display headers, if it shows any."""
+    def laid_out(self, layout: TabLayout) -> Parquet:
+        """This format for a tab with the given layout."""
         return self
 
-    def labelled(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        """The rows under the column names that are stored."""
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored."""
         return rows
 
+    def partitioned(self, rows: DataFrame, partition: str) -> DataFrame:
+        """The rows as they are stored by partition: a small one in few files, a large one split over many tasks."""
+        return rows.hint("rebalance", partition)
+
     def save(self, writer: DataFrameWriter) -> None:
         """Finish a write in this format."""
         writer.format("parquet").save()
@@ -52,12 +71,16 @@ class Parquet:
 
 @dataclass(frozen=True)
 class Csv:
-    """Columns other than the partition are shown under display headers, which ``headers`` may override."""
+    """Columns other than the partition are shown under display headers, which ``headers`` may override.
+
+    A range sort puts the rows in ``order``, within each file and across the files by name.
+    """
 
     headers: Mapping[str, str] = field(default_factory=dict)
+    order: Sequence[str] = ()
 
-    def showing(self, headers: Mapping[str, str]) -> Csv:
-        return Csv({**headers, **self.headers})
+    def laid_out(self, layout: TabLayout) -> Csv:
+        return Csv({**self.headers, **layout.headers}, layout.order or self.order)
 
     def _header(self, column: str, partition: str | None) -> str:
         if column == partition:
@@ -66,7 +89,14 @@ class Csv:
         return {**DISPLAY_HEADERS, **self.headers}.get(column, " ".join(words))
 
     def labelled(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
-        return rows.toDF(*[self._header(column, partition) for column in rows.columns])
+        keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
+        in_order = rows.orderBy(*keys) if keys else rows
+        return in_order.toDF(*[self._header(column, partition) for column in rows.columns])
+
+    def partitioned(self, rows: DataFrame, partition: str) -> DataFrame:
+        if self.order:
+            return Csv(self.headers, (partition, *self.order)).labelled(rows, partition)
+        return self.labelled(rows, partition).hint("rebalance", partition)
 
     def save(self, writer: DataFrameWriter) -> None:
         writer.format("csv").options(**LOSSLESS_CSV).save()

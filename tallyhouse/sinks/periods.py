@@ -28,9 +28,7 @@ class PeriodStore:
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace every period that occurs in ``rows``, and no other."""
-        # Rebalancing gathers a small period into few files and splits a large one over many tasks.
-        writer = self.tab_format.labelled(rows, self.column).hint("rebalance", self.column).write
-        writer = writer.partitionBy(self.column).mode("overwrite")
+        writer = self.tab_format.partitioned(rows, self.column).write.partitionBy(self.column).mode("overwrite")
         self.tab_format.save(writer.options(path=self.path, partitionOverwriteMode="dynamic"))
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import as_schema, run_together
 from tallyhouse.sinks.folders import contains, folder_name, replacing
-from tallyhouse.sinks.formats import PARQUET, TabFormat
+from tallyhouse.sinks.formats import AS_COMPUTED, PARQUET, TabFormat, TabLayout
 from tallyhouse.sinks.periods import PeriodStore
 
 log = logging.getLogger(__name__)
@@ -23,25 +21,6 @@ class IncompleteTabError(RuntimeError):
     """A tab has never been published, or its last write did not finish."""
 
 
-@dataclass(frozen=True)
-class TabLayout:
-    """How a tab is presented: the columns that order its rows, and display headers by column.
-
-    A leading minus makes a column descend. The order holds within each file and across the files by name.
-    """
-
-    order: Sequence[str] = ()
-    headers: Mapping[str, str] = field(default_factory=dict)
-
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows in reading order, by a range sort that no single task has to carry."""
-        keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in self.order]
-        return rows.orderBy(*keys) if keys else rows
-
-
-AS_COMPUTED = TabLayout()
-
-
 class Workbook:
     """Tabs stored at ``<folder>/<tab>``, all in one format."""
 
@@ -55,8 +34,7 @@ class Workbook:
 
     def write(self, tab: str, rows: DataFrame, layout: TabLayout = AS_COMPUTED) -> None:
         """Replace one tab's content."""
-        shown = self.tab_format.showing(layout.headers).labelled(layout.arranged(rows))
-        self.tab_format.save(replacing(shown, self.path(tab)))
+        self.tab_format.save(replacing(self.tab_format.laid_out(layout).labelled(rows), self.path(tab)))
         self._schemas[tab] = rows.schema
         log.info("Published %s", self.path(tab))
 
@@ -73,6 +51,6 @@ class Workbook:
         schema = schema or self._schemas.get(tab) or self.tab_format.stored_schema(self.spark, path)
         return self.tab_format.read(self.spark, path, as_schema(schema))
 
-    def periodic_tab(self, tab: str, column: str = "period") -> PeriodStore:
+    def periodic_tab(self, tab: str, column: str = "period", layout: TabLayout = AS_COMPUTED) -> PeriodStore:
         """A tab whose periods are replaced one at a time."""
-        return PeriodStore(self.spark, self.path(tab), column, self.tab_format)
+        return PeriodStore(self.spark, self.path(tab), column, self.tab_format.laid_out(layout))

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.formats import PARQUET, Csv
+from tallyhouse.sinks.formats import PARQUET, Csv, TabLayout
 from tallyhouse.sinks.periods import PeriodStore
 from tallyhouse.sinks.text_files import read_as_stored, write_csv, write_predictions
 from tallyhouse.sinks.versions import VersionedTable
-from tallyhouse.sinks.workbook import IncompleteTabError, TabLayout, Workbook
+from tallyhouse.sinks.workbook import IncompleteTabError, Workbook
 from tests.support import assert_rows, settings
 
 
@@ -138,6 +138,13 @@ def test_a_layout_orders_rows_across_files_and_heads_only_its_own_tab(spark, tmp
     assert_rows(stored, [(*record, position) for position, record in enumerate([files[0][0], *in_order])])
 
 
+def test_a_layout_orders_every_period_of_a_tab(spark, tmp_path):
+    store = Workbook(spark, str(tmp_path), Csv()).periodic_tab("tab", layout=TabLayout(["-id"]))
+    store.replace_present(spark.range(40).selectExpr("id", "string(id % 2) AS period"))
+    lines = [line for part in sorted(tmp_path.glob("tab/period=1/*.csv")) for line in part.read_text().split()[1:]]
+    assert lines == [str(number) for number in range(39, 0, -2)]
+
+
 def test_predictions_never_overwrite(spark, tmp_path):
     path = tmp_path / "grades"
     write_predictions(small_table(spark, [(1001, 12)], "id long, grade int"), str(path))
