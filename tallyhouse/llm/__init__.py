@@ -1,4 +1,5 @@
 """Preparing a text corpus for language-model training: de-duplication, scoring, mixing, packing and search.
 
+Operators that work on characters read bytes that are not valid UTF-8 as U+FFFD.
 Nothing else in the library depends on this package.
 """

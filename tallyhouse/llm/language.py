@@ -143,7 +143,7 @@ class LanguageProfiles:
 
         verdict = unused_name(documents, "verdict")
         # A deterministic function would be evaluated a second time for a filter on its result.
-        judged = documents.withColumn(verdict, nearest_language.asNondeterministic()("text"))
+        judged = documents.withColumn(verdict, nearest_language.asNondeterministic()(F.make_valid_utf8("text")))
         return judged.withColumns({name: F.col(verdict)[name] for name in ("lang_pred", "score")}).drop(verdict)
 
 
@@ -174,7 +174,7 @@ def fit_language_profiles(examples: DataFrame, dimensions: int = 2048, seed: int
     More dimensions tell more and closer languages apart; the chance error of a cosine is their inverse root.
     """
     counts = (
-        examples.select("lang", "text")
+        examples.select(*[F.make_valid_utf8(name).alias(name) for name in ("lang", "text")])
         .dropna()
         .mapInArrow(_trigrams_by_language, "lang string, trigram bigint, count bigint")
         .groupBy("lang", "trigram")

@@ -63,7 +63,7 @@ def token_pieces(
     if min(capacity, halve_one_in) < 1:
         raise ValueError("The capacity and halve_one_in must be at least 1.")
     added = StructType.fromDDL(_PIECE)
-    documents = documents.drop(*added.names).withColumn("text", F.col("text").cast("string"))
+    documents = documents.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
     schema = StructType([*documents.drop("text").schema, *added])
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 

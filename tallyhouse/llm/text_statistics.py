@@ -104,4 +104,4 @@ def text_statistics(text: ColumnLike) -> Column:
     def statistics(texts: pa.Array) -> pa.Array:
         return as_lists(_statistics(texts).ravel(), np.full(len(texts), len(STATISTICS)))
 
-    return statistics(text)
+    return statistics(F.make_valid_utf8(text))

@@ -1,4 +1,4 @@
-"""The command line, and recovery from lost shuffle output."""
+"""The command line, broken text, and recovery from lost shuffle output."""
 
 import threading
 
@@ -6,6 +6,10 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.__main__ import main
+from tallyhouse.llm.language import fit_language_profiles
+from tallyhouse.llm.packing import token_pieces
+from tallyhouse.llm.text_statistics import text_statistics
+from tallyhouse.llm.tokens import read_vocabulary
 from tests.support import assert_rows, rows_of, stored_rows
 
 
@@ -14,6 +18,19 @@ def test_the_command_line_saves_a_result(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/turns").count() == len(stored_rows(data_dir, "conversations"))
 
 
+def test_invalid_bytes_are_read_as_replacement_characters(spark):
+    def results(text):
+        documents = spark.range(1).selectExpr("'xx' AS lang", f"{text} AS text")
+        return (
+            rows_of(fit_language_profiles(documents).identify(documents), "lang_pred", "score"),
+            rows_of(documents.select(text_statistics("text"))),
+            rows_of(token_pieces(documents, read_vocabulary(queries.VOCABULARY_FILE), 1)),
+        )
+
+    # A made-up text with a stray byte between two letters.
+    assert results("cast(X'61FF62' AS string)") == results("'a\ufffdb'")
+
+
 @pytest.mark.parametrize("query", [queries.text_near_duplicates, queries.packed_pieces])
 def test_losing_all_shuffle_output_part_way_changes_nothing(spark, data_dir, query):
     undisturbed, environment = rows_of(query(spark, data_dir)), spark._jvm.org.apache.spark.SparkEnv.get()
