@@ -2,7 +2,8 @@
 
 Documents are cut into pieces, and the pieces, in the caller's order, into groups of a few hundred
 sequences' worth. Each group is packed by itself, so work and memory per task do not grow with the corpus,
-and an order such as that of a mixture survives from group to group.
+and an order such as that of a mixture survives from group to group. Padding is slight where documents vary in
+length. Where they do not, have every document halved.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SHORTEST_FILLER = 8
 _PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _DOCUMENTS_PER_BATCH = 1024
 
+# A piece fills its group by at least this share of a sequence, which bounds the number of pieces in a group.
+_LEAST_SHARE = 1 / 128
+
 
 def cut(doc_tokens: np.ndarray, capacity: int, halve_one_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and length of each piece: as many full sequences as there are, and then the rest.
@@ -120,14 +124,14 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
         raise ValueError(f"A piece of {lengths.max()} tokens does not fit in a sequence of {capacity}.")
     window = np.arange(len(lengths))
     partial = np.flatnonzero(lengths < capacity)
-    count = max(-(-int(lengths[partial].sum()) // capacity), 1)
+    least = count = max(-(-int(lengths[partial].sum()) // capacity), 1)
     while True:
         found = differencing(lengths[partial], count)
         excess = int(np.bincount(found, lengths[partial]).max(initial=0)) - capacity
         if excess <= 0:
             window[partial] = partial[found]
             return window
-        count += max(1, excess * count // (2 * capacity))
+        count += max(1, excess * count // (2 * capacity), (count - least) // 8)
 
 
 def pack(
@@ -145,8 +149,9 @@ def pack(
     pieces = materialise(pieces, "pieces")
     keys = {f"key{i}": as_column(key) for i, key in enumerate([*order, "start"])}
     sizes = pieces.select(*[key.alias(name) for name, key in keys.items()], F.col(serial).alias("piece"), "length")
-    placed = running_sum(sizes, ascending(*keys, "piece"), {"end": "length"}).selectExpr(
-        "piece", "length", "end - length AS before", f"(end - length) div {capacity * group_sequences} AS group"
+    totals = {"end": "length", "load": F.greatest("length", F.lit(int(capacity * _LEAST_SHARE)))}
+    placed = running_sum(sizes, ascending(*keys, "piece"), totals).selectExpr(
+        "piece", "length", "end - length AS before", f"load div {capacity * group_sequences} AS group"
     )
 
     def pack_group(group: pa.Table) -> pa.Table:

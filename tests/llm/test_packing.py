@@ -55,6 +55,11 @@ def test_no_window_overflows(lengths):
     assert np.bincount(packing.fill_windows(np.array(lengths), 20), lengths).max() <= 20
 
 
+def test_halving_every_document_packs_equal_lengths_tightly():
+    _, _, lengths = packing.cut(np.full(400, 1_025), capacity=2_048, halve_one_in=1)
+    assert len(set(packing.fill_windows(lengths, 2_048))) <= 202
+
+
 def gapless(pieces, key, place):
     """The pieces by key, each list in order, after checking that they follow each other from 0."""
     grouped = defaultdict(list)
