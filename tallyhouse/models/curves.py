@@ -48,6 +48,7 @@ def curve_areas(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def curve_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From threshold counts: the points of both curves, each with its group's areas."""
+    counts = materialise(counts, "threshold-counts")
     return attach(counts, curve_areas(counts, by), by).selectExpr(
         *by,
         *"threshold tp fp".split(),
