@@ -3,7 +3,8 @@
 A step joins the graph with its own reverse to form every node's neighbourhood, compares the members of
 each neighbourhood with one another, and merges what they find into their lists. Neighbourhoods have a
 fixed size, so a step costs the same per node however many there are. They are dealt into blocks, and a
-vector is sent once to each block that needs it. The first step uses the cells of random hyperplanes.
+vector is sent once to each block that needs it, so never more often than it has neighbourhoods. The blocks
+do not affect the result. The first step uses the cells of random hyperplanes as neighbourhoods.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, places_in_runs, run_starts
 from tallyhouse.llm.vectors import Metric, matrix_of, unit_length
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialise, release
+from tallyhouse.runtime import materialise, release, task_count
 
-# A block holds the neighbourhoods of as many nodes as have this many numbers in their vectors.
+# A block holds at most as many nodes as have this many numbers in their vectors. To keep all tasks busy,
+# a step makes its blocks smaller, down to so many nodes.
 BLOCK_CELLS = 1 << 18
+MIN_BLOCK_NODES = 512
 
 _CELL_SIZE = 16
 _RANDOM_TABLES = 2
@@ -226,7 +229,7 @@ def descend(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, see
     ``links`` of them are within the radius. Every step is stored in the shared folder and then replaces
     the one before it, the given graph included.
     """
-    blocks = block_count(nodes, dimensions)
+    blocks = max(block_count(nodes, dimensions), min(task_count(graph.sparkSession), nodes // MIN_BLOCK_NODES))
     groups = _hyperplane_cells(graph, nodes, dimensions, descent, seed)
     for step in count():
         graph, before = _step(graph, groups, blocks, descent, seed + step), graph
