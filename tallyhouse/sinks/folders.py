@@ -8,11 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
+def _located(spark: SparkSession, location: str) -> tuple:
+    """A Hadoop path, and whichever file system it names."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
-    """File statuses from whichever Hadoop file system the folder names. Only the pattern has wildcards."""
+    """File statuses below a folder. Only the pattern has wildcards."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal}/{pattern}")
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path) or ()
+    path, file_system = _located(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(path) or ()
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -26,8 +32,9 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 
 def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of a table's data files."""
-    return sum(status.getLen() for status in _glob(spark, folder, "part-*"))
+    """The size of all files below a folder."""
+    path, file_system = _located(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def folder_name(name: str) -> str:

@@ -24,7 +24,9 @@ from tallyhouse.runtime import small_table
 from tallyhouse.sinks.folders import matching_paths, replacing, stored_bytes
 
 # Up to so many wanted values of the leading key are handed to the scan, which skips the files without them.
+# That takes a job of its own, which a small table is not worth.
 MAX_PUSHED_KEYS = 200
+PUSH_KEYS_FROM_BYTES = 8 << 20
 
 _COMPLETE_FOLDER = re.compile(r".*/(?P<last>\d+)-since-(?P<first>\d+)/_SUCCESS")
 
@@ -58,6 +60,9 @@ class VersionedTable:
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/{span.last:010d}-since-{span.first:010d}"
 
+    def _size(self, span: _Span) -> int:
+        return stored_bytes(self.spark, self._folder(span))
+
     def _in_force(self, before: int | None = None) -> list[_Span]:
         if self._written and before is not None and self._written[-1].last < before:
             return self._written
@@ -88,16 +93,17 @@ class VersionedTable:
         """The current rows, or those in force before a version.
 
         ``matching`` holds the leading key and perhaps further ones, and limits the rows before versions are
-        reconciled. It is read twice.
+        reconciled. It may be read twice.
         """
         spans = self._in_force(before)
         if not spans:
             return small_table(self.spark, [], self.schema)
         rows = self._stored(spans)
         if matching is not None:
-            leading = matching.select(self.keys[0]).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
-            if len(leading) <= MAX_PUSHED_KEYS:
-                rows = rows.where(F.col(self.keys[0]).isin([value for (value,) in leading]))
+            if sum(map(self._size, spans)) >= PUSH_KEYS_FROM_BYTES:
+                leading = matching.select(self.keys[0]).distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+                if len(leading) <= MAX_PUSHED_KEYS:
+                    rows = rows.where(F.col(self.keys[0]).isin([value for (value,) in leading]))
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
         return (self._newest(rows) if len(spans) > 1 else rows).where(self.live).drop("_version")
 
@@ -117,7 +123,7 @@ class VersionedTable:
         if len(kept) < self.max_open_versions:
             self._write(self._newest(rows), kept, _Span(version, version))
             return
-        sizes = {span: stored_bytes(self.spark, self._folder(span)) for span in kept}
+        sizes = {span: self._size(span) for span in kept}
         merged = [kept.pop()]
         while kept and sizes[kept[-1]] <= 2 * sum(sizes[span] for span in merged):
             merged.append(kept.pop())

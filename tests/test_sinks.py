@@ -111,7 +111,8 @@ def test_upserts_are_repeatable_and_get_folded(spark, tmp_path):
     assert [int(folder.name[-10:]) for folder in sorted(tmp_path.iterdir())] == [0, 1, 0, 3]
 
 
-def test_small_changes_neither_pile_up_nor_rewrite_a_large_table(spark, tmp_path):
+def test_small_changes_neither_pile_up_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sinks.versions.PUSH_KEYS_FROM_BYTES", 100_000)
     table = VersionedTable(spark, str(tmp_path), "k bigint, v string", ["k"], live="v IS NOT NULL", max_open_versions=3)
     table.upsert(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"), 0)
     for version in range(1, 8):
