@@ -28,8 +28,9 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def _euclidean(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    # Measured from one of the points, the squares stay small enough not to cancel out.
-    left, right = left - left[..., :1, :], right - left[..., :1, :]
+    # Measured from the shortest of the points, the squares stay small enough not to cancel out.
+    origin = np.take_along_axis(left, np.vecdot(left, left).argmin(axis=-1)[..., None, None], axis=-2)
+    left, right = left - origin, right - origin
     squares = np.vecdot(left, left)[..., :, None] + np.vecdot(right, right)[..., None, :] - 2 * (left @ right.mT)
     return np.sqrt(np.maximum(squares, 0))
 
@@ -80,7 +81,5 @@ def distinct_points(vectors: DataFrame) -> DataFrame:
 
 
 def draw_probes(rows: DataFrame, id_column: str, count: int, dimensions: int) -> pa.Table:
-    """A reproducible sample of at most ``count`` rows, for an audit to compare with all vectors."""
-    if count * dimensions > MAX_PROBE_CELLS:
-        raise ValueError(f"An audit can have at most {MAX_PROBE_CELLS // dimensions} probes of this length.")
-    return rows.orderBy(F.xxhash64(id_column)).limit(count).toArrow()
+    """A reproducible sample of ``count`` rows, or as many as can be broadcast, to be compared with all vectors."""
+    return rows.orderBy(F.xxhash64(id_column)).limit(min(count, MAX_PROBE_CELLS // dimensions)).toArrow()

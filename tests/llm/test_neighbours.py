@@ -42,6 +42,11 @@ def true_nearest(points, query, k=10):
     return [(query, rank, other, float(distances[other])) for rank, other in enumerate(others[:k], start=1)]
 
 
+def test_neither_an_offset_nor_a_huge_outlier_blurs_small_distances():
+    points = np.array([[1e30, 0.0], [1e9, 0.0], [1e9 + 3, 4.0]])
+    assert EUCLIDEAN.between(points, points)[1, 2] == EUCLIDEAN.between(points[None], points[None])[0, 2, 1] == 5
+
+
 def test_descent_alone_turns_a_random_graph_into_a_good_one(spark):
     points = np.random.default_rng(0).normal(size=(1_500, 6))
     graph = graph_of(spark, points, Descent(EUCLIDEAN, neighbours=10, tables=0))
