@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
     Stretches,
-    as_lists,
     list_lengths,
     offsets_of,
     one_by_one,
@@ -32,6 +31,7 @@ from tallyhouse.llm.batches import (
     stretches,
     whole_groups,
 )
+from tallyhouse.llm.spans import merge_spans
 from tallyhouse.llm.suffix_array import common_prefixes, suffix_array
 from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.operators.joins import lookup
@@ -152,7 +152,7 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int], max_shard_bytes: int) -> DataFrame:
-    """Spans, which may overlap, that cover exactly the repeated windows of texts that have so many ``copies``."""
+    """For texts that have so many ``copies``, the maximal ``spans`` that their repeated windows cover."""
     passages, passage_key = _shared_passages(texts, window, anchors[0]), [f"passage_{name}" for name in _KEY]
     distinct = passages.groupBy(*passage_key, "shard").agg(F.sum("copies"), F.any_value("text"))
     distinct = distinct.toDF(*_KEY, "shard", "copies", "text").withColumn("size", F.length("text"))
@@ -169,25 +169,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchors: Sequence[int], max_s
     else:
         small, large = (lookup(distinct, crowded, ["shard"], how) for how in ("left_anti", "left_semi"))
         large = materialise(large.select(*_KEY, "copies", "text"), "crowded-passages")
-        found = in_suffix_arrays(small).union(_repeated_spans(large, window, anchors[1:], max_shard_bytes))
+        in_large = _repeated_spans(large, window, anchors[1:], max_shard_bytes)
+        found = in_suffix_arrays(small).union(in_large.select(*_KEY, F.inline("spans")))
     in_texts = lookup(passages, found.toDF(*passage_key, "start", "stop"), passage_key, "inner")
-    return in_texts.selectExpr(*_KEY, "origin + start AS start", "origin + stop AS stop")
+    return merge_spans(in_texts.selectExpr(*_KEY, "origin + start AS start", "origin + stop AS stop"), _KEY)
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Merge each text's spans, which are sorted, and remove them."""
-    all_starts, all_stops = (column.to_numpy() for column in spans.flatten().flatten())
-    bounds = offsets_of(list_lengths(spans))
-    kept, merged = [], [np.empty((0, 2), np.int64)]
-    for text, low, high in zip(one_by_one(texts), bounds, bounds[1:]):
-        starts, reach = all_starts[low:high], np.maximum.accumulate(all_stops[low:high])
-        opens = starts > np.append(-1, reach)[:-1]
-        starts, stops = starts[opens], reach[np.roll(opens, -1)]
-        kept.append(text and b"".join(text[begin:end] for begin, end in zip([0, *stops], [*starts, None])))
-        merged.append(np.column_stack([starts, stops]))
-    pairs = pa.StructArray.from_arrays(list(np.concatenate(merged).T), ["start", "stop"])
-    lists = as_lists(pairs, np.array([len(each) for each in merged[1:]], np.int64))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), lists], ["kept", "spans"])
+def _cut_out(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    def between(text: bytes, pauses: list[int], resumes: list[int]) -> bytes:
+        return b"".join(text[begin:end] for begin, end in zip([0, *resumes], [*pauses, None]))
+
+    rows = zip(*map(one_by_one, (texts, starts, stops)))
+    return pa.array([text and between(text, *spans) for text, *spans in rows], pa.binary())
 
 
 def remove_repeated_substrings(
@@ -212,24 +205,22 @@ def remove_repeated_substrings(
     with scratch_tables(documents.sparkSession) as spare:
         texts = documents.select(*key.values(), F.lit(1).cast("long"), data).toDF(*_KEY, "copies", "text")
         anchors = (max(window // 4, 1), window - window // 8, window)
-        by_text = _repeated_spans(texts, window, anchors, max_shard_bytes).groupBy(*_KEY)
-        repeats = by_text.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-        repeats = spare(materialise(repeats, "repeated-substrings"))
+        repeats = spare(materialise(_repeated_spans(texts, window, anchors, max_shard_bytes), "repeated-substrings"))
 
-    cut = unused_name(documents, "cut")
-    cut_out = F.arrow_udf(_cut_out, "kept binary, spans array<struct<start: bigint, stop: bigint>>")
-    kept = F.coalesce(F.col(cut)["kept"], data)
+    spans = unused_name(documents, "spans")
+    # Only the texts that have repeats are sent to Python.
+    affected, kept = F.when(F.col(spans).isNotNull(), data), F.col("kept")
+    cut = F.arrow_udf(_cut_out, "binary")(affected, F.col(spans)["start"], F.col(spans)["stop"])
     results = {
         "text": F.when(F.col("text").isNotNull(), F.make_valid_utf8(kept.cast("string"))),
-        "kept": kept,
         "n_bytes": F.length(data).cast("long"),
         "n_removed": (F.length(data) - F.length(kept)).cast("long"),
-        "removed_spans": F.col(cut)["spans"],
+        "removed_spans": F.coalesce(spans, F.array()),
     }
     return (
         documents.withColumns(key)
-        .join(never_broadcast(repeats.toDF(*key, cut)), list(key), "left")
-        .withColumn(cut, cut_out(F.when(F.col(cut).isNotNull(), data), cut))
+        .join(never_broadcast(repeats.toDF(*key, spans)), list(key), "left")
+        .withColumn("kept", F.coalesce(cut, data))
         .withColumns(results)
-        .drop(*key, cut)
+        .drop(*key, spans)
     )

@@ -60,11 +60,11 @@ def test_odd_rows(spark):
         *[(13, prose(5, 50)), (None, prose(6, 50)), (None, passage), (14, ""), (15, None)],
         (16, prose(7, 60_000) + prose(7, 60_000)[30_000:70_000] + "!"),
     ]
-    documents = with_clashing(texts_table(spark, rows), "owner", "version", "cut", "kept", "shard", "origin")
+    documents = with_clashing(texts_table(spark, rows), "owner", "version", "spans", "kept", "shard", "origin")
     cleaned = remove_repeated_substrings(documents)
     assert_rows(summary(cleaned), by_counting(rows, 200))
     assert_rows(
-        cleaned.where("doc_id IN (1, 11, 15)").select("doc_id", "text", "cut"),
+        cleaned.where("doc_id IN (1, 11, 15)").select("doc_id", "text", "spans"),
         [(1, "<>", "the caller's"), (11, "�", "the caller's"), (15, None, "the caller's")],
     )
 
