@@ -8,13 +8,16 @@ import pytest
 from tallyhouse.runtime import build_session
 from tests.support import write_roughened_tables
 
+# A throughput collector, and a cheap fork for the chmod that Hadoop runs on every local file it writes.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that wrongly depends on the session's zone.
