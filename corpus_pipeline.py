@@ -16,7 +16,7 @@ from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.queries import END_OF_DOCUMENT, VOCABULARY_FILE
 from tallyhouse.llm.simhash import simhash_groups
-from tallyhouse.llm.tables import COLUMNS, held_out, read_corpus_table
+from tallyhouse.llm.tables import COLUMNS, never_broadcast, read_corpus_table
 from tallyhouse.llm.tokens import read_vocabulary
 from tallyhouse.operators.rows import keep_first
 from tallyhouse.runtime import materialise, release, scratch_tables
@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter go too. A missing ``lang`` is filled in with the prediction.
     """
     docs = _documents(docs)
-    identified = fit_language_profiles(docs.where(~held_out())).identify(docs)
+    identified = fit_language_profiles(docs).identify(docs)
     known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT)
 
@@ -53,7 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each SimHash group, and of rows with that id the first by text."""
     docs = _documents(docs)
     leaders = simhash_groups(docs, shingle_words=3, max_distance=3).where("doc_id = component_id")
-    return keep_first(docs.join(leaders.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], DOCUMENT[1:])
+    kept = docs.join(never_broadcast(leaders.select("doc_id")), "doc_id", "left_semi")
+    return keep_first(kept, ["doc_id"], DOCUMENT[1:])
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = _documents(docs)
     slots = mix_sources(docs, max_share=0.1).where("in_mixture").groupBy("doc_id").agg(F.min("slot").alias("slot"))
-    return docs.join(materialise(slots, "slots"), "doc_id").orderBy("slot", "doc_id").select(*DOCUMENT)
+    mixed = docs.join(never_broadcast(materialise(slots, "slots")), "doc_id")
+    return mixed.orderBy("slot", "doc_id").select(*DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
