@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -145,8 +145,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Each row comes back with its ``position`` from 0, its ``segments``, ``in_order`` (the template allows its
-    role there) and ``ends_well`` (it is not the last turn, or it has a final role). A conversation's text is
-    its segments in the order of position. Faulty conversations are formatted in full; the flags let the
+    role there), ``is_last`` and ``ends_well`` (it is not the last, or it has a final role). A conversation's text
+    is its segments in the order of position. Faulty conversations are formatted in full; the flags let the
     caller drop them. After a turn out of order the machine goes on from that turn's role.
 
     Turns go by number, those without one last, and ties by role and then text. A repeated row is a turn of
@@ -161,11 +161,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
         "role",
         template.segments(role, text).alias("segments"),
         template.allows(F.col("state"), role).alias("in_order"),
+        "is_last",
         (~F.col("is_last") | role.isin(*template.final_roles)).alias("ends_well"),
     )
 
 
-def _digest(conv_id: int | None, turns: Iterator[dict]) -> dict:
+def _digest(conv_id: int | None, turns: Iterable[dict]) -> dict:
     transcript, trained = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "order_errors"), 0)
     for turn in turns:
@@ -176,15 +177,38 @@ def _digest(conv_id: int | None, turns: Iterator[dict]) -> dict:
     return {"conv_id": conv_id, **totals, **digests, "ends_well": turn["ends_well"]}
 
 
+def _digest_if_whole(conv_id: int | None, turns: Iterator[dict]) -> Iterator[dict]:
+    """The digest of adjacent turns if they are a whole short conversation in order, and otherwise the turns."""
+    for run in batched(turns, 2**BLOCK_BITS):
+        is_whole = run[-1]["is_last"] and all(turn["position"] == place for place, turn in enumerate(run))
+        yield from [_digest(conv_id, run)] if is_whole else run
+
+
+def _digest_unless_done(conv_id: int | None, rows: Iterator[dict]) -> Iterator[dict]:
+    first = next(rows)
+    yield first if first["turns_sha256"] else _digest(conv_id, chain([first], rows))
+
+
+def _by_conversation(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: StructType) -> DataFrame:
+    """Stream each run of adjacent rows of one conversation through a step."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
+        for portion in batched((row for run in runs for row in step(*run)), 2**BLOCK_BITS):
+            yield pa.RecordBatch.from_pylist(list(portion), to_arrow_schema(schema))
+
+    return rows.mapInArrow(apply, schema)
+
+
 def conversation_digests(formatted: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Read formatted turns back and sum up each conversation, so that an export can be checked against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` found by the markers.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss. A digest has to see its turns in
-    sequence, so they stream through one task, which holds only a batch of them at a time.
+    sequence. A conversation that already lies in one task is digested there; the turns of any other are
+    shuffled and stream through one task, which holds only a batch of them at a time.
     """
     template = template or ChatTemplate()
-    schema = StructType.fromDDL(_DIGEST)
     whole = F.array_join("segments.text", "")
     parsed = formatted.withColumns({
         "turns": template.parse(whole),
@@ -194,6 +218,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate | None = N
     per_turn = parsed.select(
         "conv_id",
         "position",
+        "is_last",
         "ends_well",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").cast("binary").alias("transcript"),
@@ -202,11 +227,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate | None = N
         F.length(whole).alias("formatted_chars"),
         (~F.col("in_order")).cast("int").alias("order_errors"),
     )
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = (turn for batch in batches for turn in batch.to_pylist())
-        digests = (_digest(*conversation) for conversation in groupby(turns, itemgetter("conv_id")))
-        for portion in batched(digests, 4096):
-            yield pa.RecordBatch.from_pylist(list(portion), to_arrow_schema(schema))
-
-    return per_turn.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest, schema)
+    digest_or_turn = StructType.fromDDL(f"{_DIGEST}, position long, is_last boolean, transcript binary, trained binary")
+    begun = _by_conversation(per_turn, _digest_if_whole, digest_or_turn)
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return _by_conversation(in_order, _digest_unless_done, StructType.fromDDL(_DIGEST))

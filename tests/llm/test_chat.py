@@ -74,7 +74,8 @@ def test_hostile_texts_and_odd_rows_survive_a_round_trip(spark, template):
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long \\ <| " * 100_000)]
     formatted = format_conversations(turns_table(spark, rows), template)
-    assert_rows(conversation_digests(formatted, template).select(*READ_BACK), digests_of(rows))
+    for stored in (formatted, formatted.repartition(5)):
+        assert_rows(conversation_digests(stored, template).select(*READ_BACK), digests_of(rows))
     bodies = [turn["segments"][1]["text"] for turn in records(formatted)]
     assert not any(control in body for body in bodies for control in template.control_strings)
 
