@@ -1,8 +1,7 @@
 """The command line, broken text, and recovery from lost shuffle output."""
 
-import threading
-
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.__main__ import main
@@ -31,18 +30,22 @@ def test_invalid_bytes_are_read_as_replacement_characters(spark):
     assert results("cast(X'61FF62' AS string)") == results("'a\ufffdb'")
 
 
-@pytest.mark.parametrize("query", [queries.text_near_duplicates, queries.packed_pieces])
-def test_losing_all_shuffle_output_part_way_changes_nothing(spark, data_dir, query):
-    undisturbed, environment = rows_of(query(spark, data_dir)), spark._jvm.org.apache.spark.SparkEnv.get()
+@pytest.mark.parametrize("query", [queries.text_near_duplicates, queries.packed_pieces, queries.nearest_neighbours])
+def test_losing_shuffle_output_and_cached_blocks_at_every_step_changes_nothing(spark, data_dir, monkeypatch, query):
+    undisturbed, write = rows_of(query(spark, data_dir)), DataFrameWriter.parquet
 
-    def lose_outputs():
+    def lose_everything():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    losses = [threading.Timer(delay, lose_outputs) for delay in (0.4, 1.2)]
-    for loss in losses:
-        loss.start()
-    try:
-        assert_rows(query(spark, data_dir), undisturbed)
-    finally:
-        for loss in losses:
-            loss.join()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+
+    def write_after_a_loss(*arguments, **options):
+        lose_everything()
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    result = query(spark, data_dir)
+    assert_rows(result, undisturbed)
+    lose_everything()
+    assert_rows(result, undisturbed)
