@@ -1,6 +1,6 @@
 """Approximate nearest neighbours: an NN-descent graph over all vectors, searched greedily.
 
-The index stays distributed in blocks. All queries walk it together, one hop per Spark job. A query keeps
+The index stays where it is, in blocks. All queries walk it together, one hop per Spark job. A query keeps
 a *beam* of the nearest nodes that it has met. In a hop it asks the blocks for its distances to the
 neighbours of the beam's newcomers, and it stops when a hop brings nothing into the front of the beam.
 A brute-force audit then measures the recall, and while that is too low the beam doubles and the walk goes on.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from tallyhouse.llm.neighbour_graph import (
 )
 from tallyhouse.llm.vectors import EUCLIDEAN, distinct_points, draw_probes, matrix_of, one_per_id, usable_vectors
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialise, release, scratch_tables
+from tallyhouse.runtime import cached, materialise, release, scratch_tables, task_count
 
 # A block that more queries than this visit in one hop is replicated, and they are shared among the replicas.
 VISITS_PER_TASK = 50_000
@@ -132,17 +132,19 @@ class GraphIndex:
             raise ValueError("At least one neighbour must be asked for.")
         needed = k + exclude_own_id
         beam = max(beam, needed)
-        with scratch_tables(queries.sparkSession) as spare:
+        in_blocks = self.nodes.repartition(task_count(queries.sparkSession), "block")
+        with scratch_tables(queries.sparkSession) as spare, cached(in_blocks.sortWithinPartitions("block")) as nodes:
+            resident = replace(self, nodes=nodes)
             queries = one_per_id(usable_vectors(queries, "query_id", self.dimensions)[0], "query_id")
             located = lookup(queries, self.nodes.select("vector", "node"), ["vector"])
             walks = located.select("query_id", "vector", F.array_compact(F.array("node")).alias("beam"))
             walks = materialise(walks, "walks")
             truth = self._true_nearest(draw_probes(walks, "query_id", probes, self.dimensions), needed)
             while True:
-                walks = self._walk(walks, beam, front=max(beam // 8, needed))
+                walks = resident._walk(walks, beam, front=max(beam // 8, needed))
                 audited = walks.where(F.col("query_id").isin(list(truth)))
                 found = audited.select("query_id", F.slice("beam", 1, needed)).collect()
-                missed = sum(len(truth[query] - set(nodes)) for query, nodes in found)
+                missed = sum(len(truth[query] - set(front)) for query, front in found)
                 recall = max(1 - missed / max(k * len(truth), 1), 0.0)
                 if recall >= min_recall or beam >= max_beam:
                     break
