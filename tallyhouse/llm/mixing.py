@@ -1,30 +1,29 @@
 """Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
 
-A source's documents are shuffled and cut into blocks. With weight ``w``, block ``j`` (from 0) is released
-at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot goes to the released block
-with the earliest deadline. No deadline is missed, so after any number of slots every source is less than
-one block from its share.
+A source's documents are shuffled and cut into blocks. Each block gets a release and a deadline from the
+source's weight, and ``pfair.schedule`` gives every slot to the released block with the earliest deadline.
+After any number of slots every source is less than one block from its share. Weights are never rounded.
 
-With whole-number quotas as weights the order repeats after ``sum(quotas)`` slots. Only that one period
-is worked out in sequence; a block's slot then follows from its number by a join and a multiplication.
+With whole-number quotas as weights the order repeats after ``sum(quotas)`` slots. At most that one period
+is worked out; a block's slot then follows from its number by a join and a multiplication.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.pfair import SEGMENT_SLOTS, schedule
+from tallyhouse.llm.tables import never_broadcast
 from tallyhouse.operators.ordering import number_rows, shuffled
-from tallyhouse.runtime import small_table
+from tallyhouse.runtime import materialise, small_table
 
-# The longest period, and so the most sources. It bounds all that is collected or broadcast here.
-MAX_PERIOD = 1_000_000
+# A row per source is all that is collected or broadcast here.
+MAX_SOURCES = 1_000_000
 
 
 def capped_weights(sizes: Mapping[str, int], max_share: float) -> dict[str, int]:
@@ -34,37 +33,17 @@ def capped_weights(sizes: Mapping[str, int], max_share: float) -> dict[str, int]
 
 
 def whole_quotas(weights: Mapping[str, float]) -> dict[str, int]:
-    """Each source's slots in a period: in exact proportion if the longest period allows, else rounded down."""
+    """Each source's slots in a period: the least whole numbers in exact proportion to the positive weights."""
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight > 0}
     total = sum(exact.values())
-    period = min(math.lcm(*[(weight / total).denominator for weight in exact.values()]), MAX_PERIOD)
-    quotas = {source: weight * period // total for source, weight in exact.items()}
-    return {source: quota for source, quota in quotas.items() if quota}
-
-
-def earliest_deadline_first(quotas: Mapping[str, int]) -> Iterator[tuple[str, int]]:
-    """The source and block number in each slot of a period. Equal deadlines go by the source's name."""
-    period = sum(quotas.values())
-    released_at, ready = defaultdict(list), []
-
-    def announce(source: str, block: int, now: int) -> None:
-        deadline = -(-(block + 1) * period // quotas[source])
-        released_at[max(block * period // quotas[source], now)].append((deadline, source, block))
-
-    for source in quotas:
-        announce(source, 0, now=0)
-    for slot in range(period):
-        for entry in released_at.pop(slot, ()):
-            heapq.heappush(ready, entry)
-        _, source, block = heapq.heappop(ready)
-        yield source, block
-        announce(source, block + 1, now=slot + 1)
+    period = math.lcm(*[(weight / total).denominator for weight in exact.values()])
+    return {source: weight * period // total for source, weight in exact.items()}
 
 
 def _blocks_by_source(members: DataFrame, block_documents: int) -> dict[str, int]:
-    sizes = members.groupBy("name").count().limit(MAX_PERIOD + 1).collect()
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"There are more than {MAX_PERIOD} sources; group them first.")
+    sizes = members.groupBy("name").count().limit(MAX_SOURCES + 1).collect()
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
     return {name: -(-count // block_documents) for name, count in sizes}
 
 
@@ -74,48 +53,44 @@ def mix_sources(
     block_documents: int = 4,
     max_share: float = 0.1,
     seed: int = 0,
+    segment_slots: int = SEGMENT_SLOTS,
 ) -> DataFrame:
     """Give every document its slot in a mixture of the sources.
 
     ``weights`` need not sum to 1, and those of absent sources are ignored. Without them, sources are mixed
-    by ``capped_weights``, which reins in a dominant source and uses the others in full.
+    by ``capped_weights``, which reins in a dominant source and uses the others in full, however small they are.
 
     The result has a row per input row: ``doc_id``, ``source``, its ``weight``, the document's ``block``,
     that block's ``release``, ``deadline`` and ``slot``, and ``in_mixture``. The mixture ends at the first
     slot whose source has run out. Later documents keep their slots, with gaps between them. A source of
-    no weight, or of less than one part in ``MAX_PERIOD``, gets no slots.
+    no weight gets no slots, and a period longer than the whole corpus is followed only for the corpus's length.
 
     A null source is mixed as the source with the empty name. Repeated rows and rows without an id count
-    like any other. Texts and other columns are not read.
+    like any other. Texts and other columns are not read, and an empty table gives an empty result.
     """
     if block_documents < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("A block needs at least one document, and weights must be finite and not negative.")
-    members = documents.select("doc_id", "source", F.coalesce("source", F.lit("")).alias("name"))
+    spark = documents.sparkSession
+    members = documents.select("doc_id", "source", F.coalesce(F.make_valid_utf8("source"), F.lit("")).alias("name"))
     blocks = _blocks_by_source(members, block_documents)
     wanted = capped_weights(blocks, max_share) if weights is None else {k or "": v for k, v in weights.items()}
     quotas = whole_quotas({name: weight for name, weight in wanted.items() if name in blocks})
-    order = [(name, turn, slot) for slot, (name, turn) in enumerate(earliest_deadline_first(quotas))]
-    period = max(len(order), 1)
-    runs_out = {name: divmod(blocks[name], quota) for name, quota in quotas.items()}
-    first_gaps = [runs_out[name][0] * period + slot for name, turn, slot in order if turn == runs_out[name][1]]
-
-    spark = documents.sparkSession
-    shares = small_table(spark, quotas.items(), "name string, quota bigint")
-    turns = small_table(spark, order, "name string, turn bigint, slot_in_period bigint")
+    period = sum(quotas.values())
+    # Some source has run out by the slot after the corpus's last block.
+    lap = min(period, sum(blocks.values()) + 1)
+    turns = materialise(schedule(spark, quotas, lap, segment_slots), "turns").withColumnRenamed("block", "turn")
+    shares = [(name, quota / period, quota if lap == period else lap, blocks[name]) for name, quota in quotas.items()]
+    shares = F.broadcast(small_table(spark, shares, "name string, weight double, per_lap bigint, blocks bigint"))
+
+    gaps = turns.join(shares, "name").where("turn = blocks % per_lap")
+    end = gaps.selectExpr(f"min(blocks div per_lap * {lap} + slot)").first()[0] or 0
+    times = [f"block div per_lap * {lap} + {time} AS {time}" for time in ("release", "deadline", "slot")]
     return (
         number_rows(members, shuffled("doc_id", seed=seed), by=["name"])
-        .join(F.broadcast(shares), "name", "left")
+        .join(shares, "name", "left")
         .withColumn("block", F.expr(f"row_no div {block_documents}"))
-        .withColumn("turn", F.col("block") % F.col("quota"))
-        .join(F.broadcast(turns), ["name", "turn"], "left")
-        .selectExpr(
-            "doc_id",
-            "source",
-            f"coalesce(quota, 0) / {period} AS weight",
-            "block",
-            f"block * {period} div quota AS release",
-            f"((block + 1) * {period} + quota - 1) div quota AS deadline",
-            f"block div quota * {period} + slot_in_period AS slot",
-        )
-        .withColumn("in_mixture", F.coalesce(F.col("slot") < min(first_gaps, default=0), F.lit(False)))
+        .withColumn("turn", F.coalesce(F.col("block") % F.col("per_lap"), "block"))
+        .join(F.broadcast(turns) if lap <= segment_slots else never_broadcast(turns), ["name", "turn"], "left")
+        .selectExpr("doc_id", "source", "coalesce(weight, 0) AS weight", "block", *times)
+        .withColumn("in_mixture", F.coalesce(F.col("slot") < end, F.lit(False)))
     )

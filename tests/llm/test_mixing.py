@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import mixing, queries
+from tallyhouse.llm import mixing, pfair, queries
 from tallyhouse.runtime import small_table
 from tests.llm.support import with_clashing
 from tests.support import records, rows_of, stored_rows
@@ -32,12 +32,49 @@ def slot_by_slot(weights, slots):
 @settings(deadline=None)
 @given(st.dictionaries(st.sampled_from("abcdefg"), st.integers(1, 20), min_size=1))
 def test_a_period_never_strays_by_a_whole_block(quotas):
-    assert list(mixing.earliest_deadline_first(quotas)) == list(slot_by_slot(quotas, sum(quotas.values())))
+    assert list(pfair.earliest_deadline_first(quotas)) == list(slot_by_slot(quotas, sum(quotas.values())))
 
 
-def test_quotas_are_exact_where_they_can_be():
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.sampled_from("abcdefghi"), st.integers(1, 40) | st.integers(1, 3), min_size=1), st.integers(1, 30)
+)
+def test_a_segment_can_start_at_any_slot(quotas, length):
+    period = sum(quotas.values())
+    expected = list(slot_by_slot(quotas, period + length))
+    for start in range(period):
+        waiting = pfair.still_waiting(quotas, pfair.open_blocks(quotas, 0, start))
+        assert list(pfair.earliest_deadline_first(quotas, start, start + length, waiting)) == expected[start:][:length]
+
+
+@pytest.mark.parametrize("segment_slots", [1, 97, 5_000])
+def test_segments_do_not_change_the_order(spark, segment_slots):
+    quotas = {"hot": 701, "big": 333, "even": 250, "twin": 250, "few": 7, "fewer": 3, "rare": 1, "": 1, "scarce": 2}
+    ordered = pfair.schedule(spark, quotas, 2_000, segment_slots)
+    expected = [(slot, *block) for slot, block in enumerate(slot_by_slot(quotas, 2_000))]
+    assert rows_of(ordered, "slot", "name", "block") == expected
+
+
+def test_weights_of_a_very_long_period_are_not_rounded(spark):
+    weights = {"a": 1 / 3, "b": math.pi / 10, "c": 1e-30}
+    mixed = records(mixing.mix_sources(sources_table(spark, {"a": 300, "b": 90, "c": 5}), weights, 1, segment_slots=16))
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items()}
+    slots = {block: slot for slot, block in enumerate(slot_by_slot(exact, 396))}
+    assert len(mixed) == 395
+    for row in mixed:
+        assert row["slot"] == slots.get((row["source"], row["block"]))
+    assert sorted(row["slot"] for row in mixed if row["in_mixture"]) == list(range(slots["b", 90]))
+
+
+def test_a_source_name_with_invalid_bytes_is_mixed_like_any_other(spark):
+    # A made-up source name with a stray byte.
+    documents = spark.range(16).selectExpr("id AS doc_id", "if(id < 8, 'a', cast(X'62FF' AS string)) AS source")
+    assert rows_of(mixing.mix_sources(documents), "in_mixture") == [(True,)] * 16
+
+
+def test_quotas_are_exact():
     assert mixing.whole_quotas({"a": 0.5, "b": 0.3, "c": 0.2, "d": 0}) == {"a": 5, "b": 3, "c": 2}
-    assert mixing.whole_quotas({"a": 10**9, "b": 10**9, "c": 1}) == {"a": 499_999, "b": 499_999}
+    assert mixing.whole_quotas({"a": 10**9, "b": 10**9, "c": 1}) == {"a": 10**9, "b": 10**9, "c": 1}
     assert mixing.capped_weights({"a": 80, "b": 15, "c": 5}, max_share=0.5) == {"a": 50, "b": 15, "c": 5}
 
 
