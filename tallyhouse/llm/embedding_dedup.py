@@ -4,7 +4,7 @@ Exact copies are folded into one node. NN-descent then refines a neighbour graph
 that is saturated with neighbours above the threshold, and those neighbours are the links. A node whose
 largest list is still saturated is *crowded*: its list is in effect enlarged to all that its links lead to,
 whose links are counted without being listed. A brute-force audit measures the recall, and while that is
-too low the graph is seeded and refined again.
+too low the graph is seeded again, from twice as many hyperplane tables, and refined further.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists
 from tallyhouse.llm.components import with_components
+from tallyhouse.llm.hyperplanes import tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, grouped_afresh, unconnected
 from tallyhouse.llm.vectors import (
     COSINE,
@@ -37,6 +39,10 @@ from tallyhouse.runtime import materialise, scratch_tables
 # Crowded nodes are compared with their component in tiles of about this many rows a side.
 TILE_SIZE = 1024
 
+# The first seeding takes as many tables, within this range, as miss a pair on the very threshold this rarely.
+FIRST_TABLES = (16, 128)
+SEED_MISS = 0.01
+
 _log = logging.getLogger(__name__)
 
 
@@ -180,8 +186,9 @@ def embedding_groups(
         vectors = materialise(one_per_id(usable, "vec_id"), "vectors")
         points = materialise(distinct_points(vectors), "points")
         graph, nodes = unconnected(points), points.count()
+        tables = options.get("tables", int(np.clip(tables_needed(nodes, threshold, SEED_MISS), *FIRST_TABLES)))
         for attempt in range(attempts):
-            graph = descend(graph, nodes, dimensions, descent, seed=1000 * attempt)
+            graph = descend(graph, nodes, dimensions, replace(descent, tables=tables * 2**attempt), 1000 * attempt)
             linked = _linked_points(points, graph, descent.max_neighbours, threshold, tile_size)
             if (recall := _audited_recall(linked, threshold, probes, dimensions)) >= min_recall:
                 break

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, places_in_runs, run_starts
-from tallyhouse.llm.vectors import Metric, matrix_of, unit_length
+from tallyhouse.llm.hyperplanes import Hyperplanes
+from tallyhouse.llm.vectors import Metric, matrix_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, release, task_count
 
@@ -28,7 +29,6 @@ from tallyhouse.runtime import materialise, release, task_count
 BLOCK_CELLS = 1 << 18
 MIN_BLOCK_NODES = 512
 
-_CELL_SIZE = 16
 _RANDOM_TABLES = 2
 _COMPARED_CELLS = 1 << 21
 
@@ -186,19 +186,13 @@ def neighbourhoods(graph: DataFrame, size: int, seed: int) -> DataFrame:
 
 def _hyperplane_cells(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, seed: int) -> DataFrame:
     """Neighbourhoods of nodes on the same sides of random hyperplanes, and some wholly random ones to tie them."""
-    bits = math.ceil(math.log2(max(nodes / _CELL_SIZE, 1)))
-
-    @F.arrow_udf("array<bigint>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        normals = np.random.default_rng(seed).standard_normal((dimensions, descent.tables * bits))
-        above = (unit_length(matrix_of(vectors)) @ normals > 0).reshape(len(vectors) * descent.tables, bits)
-        return as_lists(above @ (1 << np.arange(bits)), np.full(len(vectors), descent.tables))
+    planes = Hyperplanes.through(graph, nodes, dimensions, descent.metric, descent.tables, seed)
 
     def dealt(ways: Column | int, *salt: Column) -> Column:
         return F.pmod(F.xxhash64("node", F.lit(seed), *salt), ways)
 
-    at_random = F.array(*[dealt(2**bits, F.lit(table)) for table in range(_RANDOM_TABLES)])
-    cells = graph.select("node", F.posexplode(F.concat(sides("vector"), at_random)))
+    at_random = F.array(*[dealt(2**planes.bits, F.lit(table)) for table in range(_RANDOM_TABLES)])
+    cells = graph.select("node", F.posexplode(F.concat(planes.cells("vector"), at_random)))
     cells = cells.select("node", F.xxhash64("pos", "col").alias("cell"))
     crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * descent.neighbours + 1)).alias("parts"))
     split = lookup(cells, crowded.where("parts > 1"), ["cell"])
@@ -231,8 +225,10 @@ def descend(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, see
     """
     blocks = max(block_count(nodes, dimensions), min(task_count(graph.sparkSession), nodes // MIN_BLOCK_NODES))
     groups = _hyperplane_cells(graph, nodes, dimensions, descent, seed)
+    # A node is in a cell of every table, so many tables take more blocks of the same size.
+    seed_blocks = blocks * math.ceil((descent.tables + _RANDOM_TABLES) / (2 * descent.neighbours + 1))
     for step in count():
-        graph, before = _step(graph, groups, blocks, descent, seed + step), graph
+        graph, before = _step(graph, groups, blocks if step else seed_blocks, descent, seed + step), graph
         release(before)
         new_links, renewed = graph.agg(F.sum("new_links"), F.sum("renewed")).first()
         is_settled = step >= descent.max_steps or (renewed or 0) <= descent.settled * nodes * descent.neighbours
