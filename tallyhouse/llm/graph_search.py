@@ -1,8 +1,9 @@
 """Approximate nearest neighbours: an NN-descent graph over all vectors, searched greedily.
 
-The index stays where it is, in blocks. All queries walk it together, one hop per Spark job. A query keeps
-a *beam* of the nearest nodes that it has met. In a hop it asks the blocks for its distances to the
-neighbours of the beam's newcomers, and it stops when a hop brings nothing into the front of the beam.
+The index stays where it is, in blocks. All queries walk it together, one hop per Spark job. A query starts
+at its own node or, if it has none, at nodes that share a hyperplane cell with it. It keeps a *beam* of the
+nearest nodes that it has met. In a hop it asks the blocks for its distances to the neighbours of the beam's
+newcomers, and it stops when a hop brings nothing into the front of the beam.
 A brute-force audit then measures the recall, and while that is too low the beam doubles and the walk goes on.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, offsets_of
+from tallyhouse.llm.hyperplanes import Hyperplanes
 from tallyhouse.llm.neighbour_graph import (
     Descent,
     block_count,
@@ -34,6 +36,9 @@ from tallyhouse.runtime import cached, materialise, release, scratch_tables, tas
 # A block that more queries than this visit in one hop is replicated, and they are shared among the replicas.
 VISITS_PER_TASK = 50_000
 
+# A query that is not in the index enters it at one node from its cell in each of so many tables.
+ENTRY_TABLES = 32
+
 _REPLY = "query_id bigint, node bigint, distance double, neighbours array<bigint>"
 _AUDITED_AT_ONCE = 4096
 
@@ -136,9 +141,7 @@ class GraphIndex:
         with scratch_tables(queries.sparkSession) as spare, cached(in_blocks.sortWithinPartitions("block")) as nodes:
             resident = replace(self, nodes=nodes)
             queries = one_per_id(usable_vectors(queries, "query_id", self.dimensions)[0], "query_id")
-            located = lookup(queries, self.nodes.select("vector", "node"), ["vector"])
-            walks = located.select("query_id", "vector", F.array_compact(F.array("node")).alias("beam"))
-            walks = materialise(walks, "walks")
+            walks = self._starts(queries)
             truth = self._true_nearest(draw_probes(walks, "query_id", probes, self.dimensions), needed)
             while True:
                 walks = resident._walk(walks, beam, front=max(beam // 8, needed))
@@ -159,6 +162,26 @@ class GraphIndex:
         ranked = _first(rows, k, "query_id", "score", "vec_id")
         return ranked.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("audited_recall"))
 
+    def _starts(self, queries: DataFrame) -> DataFrame:
+        """The queries, stored with the nodes to start from as their ``beam``.
+
+        No list leads out of a tight cluster, so a walk has to begin in the right one.
+        """
+        located = lookup(queries, self.nodes.select("vector", "node"), ["vector"])
+        located = located.select("query_id", "vector", F.array_compact(F.array("node")).alias("beam"))
+        located = materialise(located, "walks")
+        strangers = located.where(F.size("beam") == 0)
+        if strangers.isEmpty():
+            return located
+        planes = Hyperplanes.through(self.nodes, self.nodes.count(), self.dimensions, EUCLIDEAN, ENTRY_TABLES)
+        cell = ["table", "cell"]
+        cells = F.posexplode(planes.cells("vector")).alias(*cell)
+        doors = self.nodes.select("node", cells).groupBy(*cell).agg(F.min("node").alias("door"))
+        entries = lookup(strangers.select("query_id", cells), doors, cell, "inner")
+        entries = entries.groupBy("query_id").agg(F.sort_array(F.collect_set("door")).alias("doors"))
+        entered = located.join(entries, "query_id", "left").withColumn("beam", F.coalesce("doors", "beam"))
+        return materialise(entered.drop("doors"), "walks")
+
     def _walk(self, starts: DataFrame, beam: int, front: int) -> DataFrame:
         """Walk from the nodes in each query's ``beam`` and from random ones, until no query has visits left."""
         resumed = F.zip_with("homes", "beam", lambda block, node: F.struct(block, F.array(node)))

@@ -37,7 +37,8 @@ def test_a_period_never_strays_by_a_whole_block(quotas):
 
 @settings(deadline=None)
 @given(
-    st.dictionaries(st.sampled_from("abcdefghi"), st.integers(1, 40) | st.integers(1, 3), min_size=1), st.integers(1, 30)
+    st.dictionaries(st.sampled_from("abcdefghi"), st.integers(1, 40) | st.integers(1, 3), min_size=1),
+    st.integers(1, 30),
 )
 def test_a_segment_can_start_at_any_slot(quotas, length):
     period = sum(quotas.values())

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import graph_search, queries
 from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, unconnected
 from tallyhouse.llm.vectors import COSINE, EUCLIDEAN
 from tallyhouse.runtime import small_table
@@ -54,6 +56,24 @@ def test_descent_alone_turns_a_random_graph_into_a_good_one(spark):
     assert np.mean(found) >= 9.5
 
 
+@pytest.mark.parametrize("metric", [COSINE, EUCLIDEAN])
+def test_hyperplanes_divide_vectors_that_lie_in_a_narrow_cone(spark, metric):
+    points = 50 + np.random.default_rng(6).normal(size=(2_000, 32))
+    table = small_table(spark, enumerate(points.tolist()), "node bigint, vector array<double>")
+    cells = table.select(F.posexplode(Hyperplanes.through(table, *points.shape, metric, tables=4).cells("vector")))
+    assert cells.count() == 8_000 and cells.groupBy("pos", "col").count().agg(F.max("count")).first()[0] < 160
+
+
+@pytest.mark.parametrize("nodes", [10**4, 10**9])
+def test_a_pair_on_the_threshold_is_seeded_as_surely_in_any_corpus(spark, nodes):
+    axes = np.linalg.qr(np.random.default_rng(7).normal(size=(1_000, 64, 2))).Q
+    pairs = zip(axes[..., 0].tolist(), (axes @ [0.95, math.sqrt(1 - 0.95**2)]).tolist())
+    planes = Hyperplanes(COSINE, np.zeros(64), tables_needed(nodes, 0.95, 0.01), cell_bits(nodes), seed=0)
+    table = small_table(spark, pairs, "one array<double>, other array<double>")
+    same_cell = F.zip_with(planes.cells("one"), planes.cells("other"), F.equal_null)
+    assert table.where(F.array_contains(same_cell, True)).count() > 975
+
+
 def test_saturated_lists_are_enlarged(spark):
     noise = np.random.default_rng(1)
     points = np.vstack([1 + noise.normal(size=(30, 16)) / 50, noise.normal(size=(200, 16))])
@@ -113,6 +133,23 @@ def test_the_beam_widens_until_new_queries_reach_the_recall(spark):
     assert found[0]["audited_recall"] == pytest.approx(recall)
 
 
+def test_new_queries_find_their_cluster_though_no_list_leads_to_it(spark):
+    noise = np.random.default_rng(8)
+    centres = 5 + noise.normal(size=(250, 16))
+    points = np.repeat(centres, 14, axis=0) + noise.normal(size=(3_500, 16)) / 50
+    asked = centres[:50] + noise.normal(size=(50, 16)) / 50
+    index = graph_search.build_index(embeddings_table(spark, enumerate(points.tolist())), neighbours=10, max_steps=2)
+    strangers = embeddings_table(spark, enumerate(asked.tolist())).toDF("query_id", "embedding")
+    nearest = np.linalg.norm(asked[:, None] - points, axis=2).argsort(axis=1)[:, :10]
+    expected = [(query, place + 1, int(vec_id)) for (query, place), vec_id in np.ndenumerate(nearest)]
+    assert rows_of(index.search(strangers, beam=16, max_beam=16), "query_id", "rank", "vec_id") == expected
+
+
+def test_an_empty_index_answers_nothing(spark):
+    strangers = embeddings_table(spark, [(1, [1.0])]).toDF("query_id", "embedding")
+    assert graph_search.build_index(embeddings_table(spark, [])).search(strangers).collect() == []
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_empty_and_tiny_tables(spark, count):
     points = np.eye(3)[:count] + 10
