@@ -26,6 +26,9 @@ DOCUMENT = COLUMNS["documents"]
 # Over four times the cosine that a text has by chance with a language that it shares nothing with.
 MIN_LANGUAGE_SCORE = 0.1
 
+# A shorter text has too few trigrams to be sure of that score even in its own language.
+MIN_JUDGED_CHARACTERS = 64
+
 
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*DOCUMENT).where(F.col("doc_id").isNotNull())
@@ -34,12 +37,14 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are marked with, and drop the texts that are in none of them.
 
-    Texts that are null or have no letter go too. A missing ``lang`` is filled in with the prediction.
+    Texts that are null or have no letter go too, but a text of a few words is never dropped for its score.
+    A missing ``lang`` is filled in with the prediction, if that scores well enough.
     """
     docs = _documents(docs)
     identified = fit_language_profiles(docs).identify(docs)
-    known = identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT)
+    is_sure, is_short = F.col("score") >= MIN_LANGUAGE_SCORE, F.length("text") < MIN_JUDGED_CHARACTERS
+    known = identified.where((F.col("lang_pred") != UNDETERMINED) & (is_sure | is_short))
+    return known.withColumn("lang", F.coalesce("lang", F.when(is_sure, F.col("lang_pred")))).select(*DOCUMENT)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +80,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     ``tallyhouse.llm.packing.assemble_sequences`` takes it. A null text is packed as an empty one.
     """
     stored_order = {
+        # Part numbers outgrow their five digits, so a longer name comes later.
+        "name_length": F.length(F.input_file_name()),
         "file": F.input_file_name(),
         "file_offset": F.input_file_block_start(),
         "row": F.monotonically_increasing_id(),

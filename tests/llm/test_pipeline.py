@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tallyhouse.runtime import materialise, small_table
 from tests.llm.support import ids_of, prose, with_clashing
-from tests.support import records, stored_rows
+from tests.support import records, rows_of, stored_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "\nthis site\nis in the hands\nof its readers"
@@ -65,6 +67,24 @@ def test_each_stage_takes_odd_rows_and_none(spark, name, kept):
     assert stage(spark, small_table(spark, [], DOCUMENTS), "").collect() == []
 
 
+def test_a_short_text_is_not_rejected_for_lack_of_evidence(spark):
+    marked = [(i, prose(i, 200), "en") for i in range(20)]
+    unknown = "αβγδεζη"
+    judged = [(100, "Tin.", "en"), (101, "αβ", None), (102, prose(0, 40, unknown), None), (103, prose(0, 40), None)]
+    docs = small_table(spark, [(*row, "web", len(row[1])) for row in marked + judged], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 100")
+    assert rows_of(kept, "doc_id", "lang") == [(100, "en"), (101, None), (103, "en")]
+
+
+def test_packing_follows_the_stored_order_past_a_hundred_thousand_files(spark, tmp_path):
+    parts = {"00002": 4, "20000": 3, "99999": 2, "100000": 1}
+    for part, doc_id in parts.items():
+        row = {"doc_id": doc_id, "text": "word", "lang": "en", "source": "web", "n_chars": 4}
+        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"part-{part}-c000.parquet")
+    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [doc_id for *_, doc_id in rows_of(pieces, "sequence_id", "offset", "doc_id")] == list(parts.values())
+
+
 def test_the_whole_run_keeps_most_documents_and_no_copy(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     packed = {piece["doc_id"] for piece in records(corpus_pipeline.run(spark, data_dir))}
