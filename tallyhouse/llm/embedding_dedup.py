@@ -2,16 +2,17 @@
 
 Exact copies are folded into one node. NN-descent then refines a neighbour graph, doubling every list
 that is saturated with neighbours above the threshold, and those neighbours are the links. A node whose
-largest list is still saturated is *crowded*: its list is in effect enlarged to all that its links lead to,
-whose links are counted without being listed. A brute-force audit measures the recall, and while that is
-too low the graph is seeded again, from twice as many hyperplane tables, and refined further.
+largest list is still saturated is *crowded*, and its list is not relied on: it is compared exactly with the
+nodes of other components, those that it touches are merged, and its links are then counted without being
+listed. A brute-force audit measures the recall, and while that is too low the graph is seeded again, from
+twice as many hyperplane tables, and refined further.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists
-from tallyhouse.llm.components import with_components
+from tallyhouse.llm.components import connected_components, with_components
 from tallyhouse.llm.hyperplanes import tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, grouped_afresh, unconnected
 from tallyhouse.llm.vectors import (
@@ -32,17 +33,20 @@ from tallyhouse.llm.vectors import (
     unit_length,
     usable_vectors,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.operators.rows import append
 from tallyhouse.runtime import materialise, scratch_tables
 
-# Crowded nodes are compared with their component in tiles of about this many rows a side.
+# Crowded nodes are compared with others in tiles of about this many rows a side.
 TILE_SIZE = 1024
 
 # The first seeding takes as many tables, within this range, as miss a pair on the very threshold this rarely.
 FIRST_TABLES = (16, 128)
 SEED_MISS = 0.01
 
+# Pruning leaves so many radians to spare, far more than rounding can move an angle.
+_ANGLE_MARGIN = 1e-5
+
 _log = logging.getLogger(__name__)
 
 
@@ -59,8 +63,8 @@ def _listed_links(nodes: DataFrame) -> DataFrame:
     return both_ways.distinct().drop("other")
 
 
-def _with_cores(crowded: DataFrame, threshold: float) -> DataFrame:
-    """Mark as ``core`` the nodes within half the threshold's angle of their crowd's centre. Any two of them link."""
+def _with_centres(crowded: DataFrame) -> DataFrame:
+    """Add the ``centre`` of each node's crowd, which has length 1, and the node's ``angle`` from it."""
 
     @F.arrow_udf("array<double>")
     def direction(vectors: pa.Array) -> pa.Array:
@@ -75,11 +79,84 @@ def _with_cores(crowded: DataFrame, threshold: float) -> DataFrame:
         .groupBy("component_id")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
     )
-    # The margin leaves pairs on the very edge, where rounding could decide, to be compared.
-    least = math.cos(math.acos(threshold) / 2) + 1e-9
-    centres = centres.withColumn("least", F.sqrt(_dot("centre", "centre")) * least)
-    core = _dot("unit", "centre") > F.col("least")
-    return lookup(directed, centres, ["component_id"]).select(*crowded.columns, core.alias("core"))
+    # Where the directions cancel out, any one serves as the centre.
+    centre = F.transform(
+        "centre", lambda x, at: F.when(F.col("length") > 1e-9, x / F.col("length")).otherwise((at == 0).cast("double"))
+    )
+    centres = centres.withColumn("length", F.sqrt(_dot("centre", "centre"))).withColumn("centre", centre)
+    angle = F.acos(F.greatest(F.least(_dot("unit", "centre"), F.lit(1.0)), F.lit(-1.0)))
+    return lookup(directed, centres, ["component_id"]).select(*crowded.columns, "centre", angle.alias("angle"))
+
+
+def _with_cores(crowded: DataFrame, threshold: float) -> DataFrame:
+    """Mark as ``core`` the nodes within half the threshold's angle of their crowd's centre. Any two of them link."""
+    core = F.col("angle") < math.acos(threshold) / 2 - _ANGLE_MARGIN
+    return _with_centres(crowded).select(*crowded.columns, core.alias("core"))
+
+
+def _in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int, compare: Callable, schema: str
+) -> DataFrame:
+    """Apply ``compare`` to tiles in which each left ``node`` meets each right one with the same keys just once."""
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias(name))
+
+    shapes = strips(left, "row").join(strips(right, "column"), list(keys) or None)
+
+    def by_tile(side: DataFrame, own: str, across: str) -> GroupedData:
+        shaped = lookup(side, shapes, keys, "inner") if keys else attach(side, shapes, keys)
+        placed = shaped.withColumn(own, F.pmod(F.xxhash64("node"), own))
+        tiles = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+        return grouped_afresh(tiles, *keys, "row", "column")
+
+    return by_tile(left, "row", "column").cogroup(by_tile(right, "column", "row")).applyInArrow(compare, schema)
+
+
+def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    if not len(left) or not len(right):
+        return np.empty((len(left), len(right)))
+    return unit_length(matrix_of(left["vector"])) @ unit_length(matrix_of(right["vector"])).T
+
+
+def _within_reach(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each crowd's ``component_id`` with every ``node`` of another component that may link to it.
+
+    By the triangle inequality, such a node is within the crowd's radius plus the threshold's angle of its centre.
+    """
+
+    def reach_tile(crowds: pa.Table, others: pa.Table) -> pa.Table:
+        reach = crowds["radius"].to_numpy() + math.acos(threshold) + _ANGLE_MARGIN
+        crowd, other = np.nonzero(_cosines(crowds, others) >= np.where(reach < np.pi, np.cos(reach), -np.inf)[:, None])
+        own, theirs = crowds["node"].to_numpy()[crowd], others["component_id"].to_numpy()[other]
+        # Two crowds need to meet only once.
+        wanted = np.where(others["crowded"].to_numpy()[other], own < theirs, own != theirs)
+        return pa.table({"component_id": own[wanted], "node": others["node"].to_numpy()[other[wanted]]})
+
+    members = _with_centres(nodes.where("crowded")).groupBy(F.col("component_id").alias("node"))
+    crowds = materialise(members.agg(F.first("centre").alias("vector"), F.max("angle").alias("radius")), "centres")
+    return _in_tiles(crowds, nodes, [], tile_size, reach_tile, "component_id bigint, node bigint")
+
+
+def _with_crowds_joined(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Merge all components that a link with a crowded end joins, whether or not a list holds that link."""
+
+    def bridge_tile(crowd: pa.Table, visitors: pa.Table) -> pa.Table:
+        touched = np.unique(visitors["home"].to_numpy()[(_cosines(crowd, visitors) >= threshold).any(axis=0)])
+        own = np.repeat(visitors["component_id"].to_numpy()[:1], len(touched))
+        return pa.table({"node": touched, "other": own})
+
+    points = nodes.select("node", "vector", "component_id", "crowded")
+    near = materialise(_within_reach(points, threshold, tile_size), "within-reach")
+    if near.isEmpty():
+        return nodes
+    visitors = lookup(near, points.selectExpr("node", "vector", "component_id AS home"), ["node"], "inner")
+    crowded = points.where("crowded")
+    bridges = _in_tiles(crowded, visitors, ["component_id"], tile_size, bridge_tile, "node bigint, other bigint")
+    merged = connected_components(bridges.distinct().select("node", F.array("other").alias("neighbours")))
+    joined = lookup(nodes, merged.toDF("component_id", "merged"), ["component_id"])
+    joined = joined.withColumn("component_id", F.coalesce("merged", "component_id"))
+    return materialise(joined.select(*nodes.columns), "joined-nodes")
 
 
 def _tiled_links(crowded: DataFrame, others: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -89,25 +166,14 @@ def _tiled_links(crowded: DataFrame, others: DataFrame, threshold: float, tile_s
         nodes = np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
         if not len(left) or not len(right):
             return pa.table({"node": nodes[:0], "linked": nodes[:0]})
-        linked = unit_length(matrix_of(left["vector"])) @ unit_length(matrix_of(right["vector"])).T >= threshold
+        linked = _cosines(left, right) >= threshold
         linked &= nodes[: len(left), None] != nodes[len(left) :]
         # Two crowded nodes outside the core meet twice, and each counts the link when it is on the left.
         meets_once = left["core"].to_numpy()[:, None] | ~right["crowded"].to_numpy()
         counts = [linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ (linked & meets_once)]
         return pa.table({"node": nodes, "linked": np.concatenate(counts)})
 
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("component_id").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    shapes = strips(crowded, "row").join(strips(others, "column"), "component_id")
-
-    def by_tile(side: DataFrame, own: str, across: str) -> GroupedData:
-        placed = lookup(side, shapes, ["component_id"], "inner").withColumn(own, F.pmod(F.xxhash64("node"), own))
-        tiles = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-        return grouped_afresh(tiles, "component_id", "row", "column")
-
-    tiles = by_tile(crowded, "row", "column").cogroup(by_tile(others, "column", "row"))
-    return tiles.applyInArrow(count_tile, "node bigint, linked bigint")
+    return _in_tiles(crowded, others, ["component_id"], tile_size, count_tile, "node bigint, linked bigint")
 
 
 def _crowd_links(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
@@ -131,6 +197,7 @@ def _linked_points(points: DataFrame, graph: DataFrame, most: int, threshold: fl
     nodes = materialise(with_components(points.join(lists, "node"), lists), "linked-nodes")
     links = [_listed_links(nodes)]
     if not nodes.where("crowded").isEmpty():
+        nodes = _with_crowds_joined(nodes, threshold, tile_size)
         links.append(_crowd_links(nodes, threshold, tile_size))
     totals = append(links).groupBy("node").agg(F.sum("linked").alias("linked"))
     return materialise(nodes.drop("neighbours").join(totals, "node", "left").fillna({"linked": 0}), "link-counts")

@@ -100,6 +100,17 @@ def test_groups_of_every_shape_and_odd_rows(spark):
     assert_rows(groups, [(*row, 1.0) for row in expected])
 
 
+def test_two_large_crowds_joined_by_a_single_pair_are_one_group(spark):
+    angles = np.repeat([0.0, 0.1, 0.41, 0.51, 2.0], [1_999, 1, 1, 1_999, 100])
+    points = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 14)])
+    points += np.random.default_rng(9).normal(size=points.shape) / 2_000
+    linked = cosines(points) >= 0.95
+    assert linked[:2_000, 2_000:].sum() == 1
+    groups = embedding_groups(embeddings_table(spark, enumerate(points.tolist())))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 4_000), (4_000, 100)]
+    assert rows_of(groups, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1).tolist()))
+
+
 def test_the_audit_reports_missed_links(spark, caplog):
     noise = np.random.default_rng(3)
     points = np.repeat(noise.normal(size=(400, 32)), 2, axis=0) + noise.normal(size=(800, 32)) / 10
