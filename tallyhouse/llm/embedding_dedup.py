@@ -5,7 +5,8 @@ that is saturated with neighbours above the threshold, and those neighbours are
 largest list is still saturated is *crowded*, and its list is not relied on: it is compared exactly with the
 nodes of other components, those that it touches are merged, and its links are then counted without being
 listed. A brute-force audit measures the recall, and while that is too low the graph is seeded again, from
-twice as many hyperplane tables, and refined further.
+twice as many hyperplane tables, and refined further. Where seeding would take so many tables that tiles
+are cheaper, every node is treated as crowded, which makes the result exact.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists
 from tallyhouse.llm.components import connected_components, with_components
-from tallyhouse.llm.hyperplanes import tables_needed
+from tallyhouse.llm.hyperplanes import centred_tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, grouped_afresh, unconnected
 from tallyhouse.llm.vectors import (
     COSINE,
@@ -40,9 +41,16 @@ from tallyhouse.runtime import materialise, scratch_tables
 # Crowded nodes are compared with others in tiles of about this many rows a side.
 TILE_SIZE = 1024
 
-# The first seeding takes as many tables, within this range, as miss a pair on the very threshold this rarely.
-FIRST_TABLES = (16, 128)
+# The first seeding takes as many tables as miss a pair on the very threshold this rarely, and at least so many.
 SEED_MISS = 0.01
+MIN_TABLES = 16
+
+# Up to so many tables are always worth using; more only while they move fewer rows than tiles of all pairs would.
+CHEAP_TABLES = 128
+
+# The audit draws probes until so many of them truly have links, or until none is left to draw.
+LINKED_PROBES = 100
+_AUDITED_CELLS = 1 << 21
 
 # Pruning leaves so many radians to spare, far more than rounding can move an angle.
 _ANGLE_MARGIN = 1e-5
@@ -203,11 +211,8 @@ def _linked_points(points: DataFrame, graph: DataFrame, most: int, threshold: fl
     return materialise(nodes.drop("neighbours").join(totals, "node", "left").fillna({"linked": 0}), "link-counts")
 
 
-def _audited_recall(linked: DataFrame, threshold: float, probes: int, dimensions: int) -> float:
-    """Over the probes that truly have links, the mean share of them that was found; 1 if none has any."""
-    drawn = draw_probes(linked.select("node", "vector", "linked"), "node", probes, dimensions)
-    if not len(drawn):
-        return 1.0
+def _found_shares(linked: DataFrame, drawn: pa.Table, threshold: float) -> list[float]:
+    """For each drawn probe that truly has links, the share of them that was found."""
     sample = drawn["node"].to_numpy(), unit_length(matrix_of(drawn["vector"]))
     shared = linked.sparkSession.sparkContext.broadcast(sample)
 
@@ -215,7 +220,7 @@ def _audited_recall(linked: DataFrame, threshold: float, probes: int, dimensions
         nodes, units = shared.value
         counts = np.zeros(len(nodes), np.int64)
         for whole in batches:
-            for batch in pa.table(whole).to_batches(TILE_SIZE):
+            for batch in pa.table(whole).to_batches(max(_AUDITED_CELLS // len(nodes), 1)):
                 near = units @ unit_length(matrix_of(batch["vector"])).T >= threshold
                 counts += (near & (nodes[:, None] != batch["node"].to_numpy())) @ batch["copies"].to_numpy()
         yield pa.record_batch({"probe": np.flatnonzero(counts), "links": counts[counts > 0]})
@@ -223,6 +228,17 @@ def _audited_recall(linked: DataFrame, threshold: float, probes: int, dimensions
     counted = linked.select("node", "vector", "copies").mapInArrow(count_links, "probe bigint, links bigint")
     found = drawn["linked"].to_numpy()
     shares = [min(found[probe] / links, 1) for probe, links in counted.groupBy("probe").sum("links").collect()]
+    shared.destroy()
+    return shares
+
+
+def _audited_recall(linked: DataFrame, threshold: float, probes: int, dimensions: int) -> float:
+    """Over the probes that truly have links, the mean share of them that was found; 1 if no node has any."""
+    shares: list[float] = []
+    waiting = candidates = linked.select("node", "vector", "linked", F.xxhash64("node").alias("turn"))
+    while len(shares) < LINKED_PROBES and len(drawn := draw_probes(waiting, "node", probes, dimensions)):
+        shares += _found_shares(linked, drawn, threshold)
+        waiting, probes = candidates.where(F.col("turn") > int(drawn["turn"].to_numpy().max())), 2 * len(drawn)
     return float(np.mean(shares or [1]))
 
 
@@ -239,8 +255,8 @@ def embedding_groups(
 
     Per row the result has ``vec_id``; ``n_links``, the other vectors linked directly; ``component_id``, the
     smallest id that links lead to; ``kept``, whether that is its own; and the ``audited_recall`` on a sample
-    of ``probes`` vectors. If ``attempts`` descents do not reach ``min_recall``, a warning is logged.
-    ``options`` replace settings of the ``Descent``.
+    of ``probes`` vectors, or of more where links are rare. If ``attempts`` descents do not reach ``min_recall``,
+    a warning is logged. ``options`` replace settings of the ``Descent``.
 
     A row that ``usable_vectors`` refuses links with nothing and is kept. Rows that share an id are one
     vector and get the same result. Other columns are ignored.
@@ -253,10 +269,14 @@ def embedding_groups(
         vectors = materialise(one_per_id(usable, "vec_id"), "vectors")
         points = materialise(distinct_points(vectors), "points")
         graph, nodes = unconnected(points), points.count()
-        tables = options.get("tables", int(np.clip(tables_needed(nodes, threshold, SEED_MISS), *FIRST_TABLES)))
+        tables, crowded_from = descent.tables, descent.max_neighbours
+        if "tables" not in options:
+            tables = max(centred_tables_needed(points, nodes, dimensions, threshold, SEED_MISS), MIN_TABLES)
+            if tables > max(CHEAP_TABLES, 2 * nodes / tile_size):
+                tables, crowded_from = MIN_TABLES, 0
         for attempt in range(attempts):
             graph = descend(graph, nodes, dimensions, replace(descent, tables=tables * 2**attempt), 1000 * attempt)
-            linked = _linked_points(points, graph, descent.max_neighbours, threshold, tile_size)
+            linked = _linked_points(points, graph, crowded_from, threshold, tile_size)
             if (recall := _audited_recall(linked, threshold, probes, dimensions)) >= min_recall:
                 break
         else:

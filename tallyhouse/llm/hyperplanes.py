@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.llm.batches import as_lists
-from tallyhouse.llm.vectors import Metric, draw_probes, matrix_of
+from tallyhouse.llm.vectors import Metric, draw_probes, matrix_of, unit_length
 
 # A table has enough hyperplanes for cells of about this many nodes.
 CELL_SIZE = 16
@@ -32,6 +33,23 @@ def tables_needed(nodes: int, cosine: float, miss: float) -> int:
     return math.ceil(math.log(miss) / math.log1p(-together)) if together < 1 else 1
 
 
+def centred_tables_needed(points: DataFrame, nodes: int, dimensions: int, cosine: float, miss: float) -> int:
+    """``tables_needed`` by hyperplanes through the middle of the points' directions, on average over the points.
+
+    Seen from a distance r, a pair at that cosine has the cosine 1 - (1 - cosine) / r². Close to the middle,
+    a point's partner may lie in any direction, which in many dimensions is at a right angle.
+    """
+    sample = draw_probes(points.select("node", "vector"), "node", CENTRE_SAMPLE, dimensions)
+    if not len(sample):
+        return 1
+    units = unit_length(matrix_of(sample["vector"]))
+    squares = np.square(units - np.median(units, axis=0)).sum(axis=1)
+    centred = np.maximum(1 - (1 - cosine) / np.maximum(squares, 1e-30), 0)
+    apart = 1 - (1 - np.arccos(centred) / np.pi) ** cell_bits(nodes)
+    counts = range(tables_needed(nodes, centred.min(), miss))
+    return bisect_left(counts, True, key=lambda tables: np.mean(apart**tables) <= miss)
+
+
 @dataclass(frozen=True)
 class Hyperplanes:
     """So many ``tables`` of ``bits`` hyperplanes through a ``centre``. Their directions follow from the seed."""

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import graph_search, queries
-from tallyhouse.llm.embedding_dedup import embedding_groups
-from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, tables_needed
+from tallyhouse.llm import embedding_dedup, graph_search, queries
+from tallyhouse.llm.embedding_dedup import CHEAP_TABLES, embedding_groups
+from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, centred_tables_needed, tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, unconnected
 from tallyhouse.llm.vectors import COSINE, EUCLIDEAN
 from tallyhouse.runtime import small_table
@@ -120,6 +120,42 @@ def test_the_audit_reports_missed_links(spark, caplog):
     assert groups[0]["audited_recall"] < 0.98 and "audited recall" in caplog.text
 
 
+def test_the_audit_draws_more_probes_where_links_are_rare(spark):
+    points = np.random.default_rng(10).normal(size=(600, 32))
+    points[[1, 3]] = points[[0, 2]] + 0.01
+    rows = [(node, vector, 1, int(node < 2)) for node, vector in enumerate(points.tolist())]
+    one_pair_missed = small_table(spark, rows, "node bigint, vector array<double>, copies bigint, linked bigint")
+    assert embedding_dedup._audited_recall(one_pair_missed, 0.95, probes=16, dimensions=32) == 0.5
+
+
+def test_pairs_on_the_threshold_are_seeded_in_a_cone(spark, monkeypatch):
+    axes = np.linalg.qr(np.random.default_rng(11).normal(size=(2_000, 63, 2))).Q
+    across = np.vstack([axes[..., 0], axes @ [0.75, math.sqrt(1 - 0.75**2)]])
+    points = np.column_stack([np.full(4_000, math.sqrt(0.8)), math.sqrt(0.2) * across])
+    assert np.vecdot(points[:2_000], points[2_000:]) == pytest.approx(0.95)
+    seedings = []
+
+    def record_seeding(graph, nodes, dimensions, descent, seed):
+        seedings.append(Hyperplanes.through(graph, nodes, dimensions, descent.metric, descent.tables, seed))
+        return graph
+
+    monkeypatch.setattr(embedding_dedup, "descend", record_seeding)
+    embedding_groups(embeddings_table(spark, enumerate(points.tolist())), attempts=1)
+    pairs = zip(points[:2_000].tolist(), points[2_000:].tolist())
+    table = small_table(spark, pairs, "one array<double>, other array<double>")
+    same_cell = F.zip_with(seedings[0].cells("one"), seedings[0].cells("other"), F.equal_null)
+    assert table.where(F.array_contains(same_cell, True)).count() > 1_950
+
+
+def test_a_cone_too_narrow_for_hyperplanes_is_compared_exactly(spark):
+    across = np.random.default_rng(12).normal(size=(3_000, 63))
+    points = np.column_stack([np.ones(3_000), 0.31 * across / np.linalg.norm(across, axis=1, keepdims=True)])
+    embeddings = embeddings_table(spark, enumerate(points.tolist()))
+    assert centred_tables_needed(embeddings.toDF("node", "vector"), 3_000, 64, 0.95, 0.01) > CHEAP_TABLES
+    groups = embedding_groups(embeddings, attempts=1, tile_size=400, neighbours=2, max_steps=1)
+    assert_rows(groups, [(*row, 1.0) for row in true_groups(points)])
+
+
 def test_search_with_ties_copies_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(graph_search, "VISITS_PER_TASK", 10)
     lattice = np.random.default_rng(4).integers(1, 3, size=(120, 16)).astype(float)
