@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import operator
+import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +35,16 @@ SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", "।", "؟")
 PUNCTUATION = frozenset((*SENTENCE_ENDS, ",", ";", ":", "，", "、", "،"))
 SHORT_WORD = 3
 
-# A longer text is counted in stretches of this many characters, and their counts are added.
+# A longer text is read in stretches of about this many characters. That bounds the work in hand, not the result.
 STRETCH_CHARACTERS = 1 << 18
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = _KINDS = range(6)
 _WORD_AND_LINE_COUNTS = 9
 
+# Where str.split and str.splitlines cut.
+_WORD_END = re.compile(r"\s")
+_LINE_END = re.compile(r"[\n\r\v\f\x1c-\x1e\x85\u2028\u2029]")
+
 
 def _kind(character: str) -> int:
     if character.isalpha():
@@ -50,20 +56,38 @@ def _kind(character: str) -> int:
     return _PUNCTUATION if character in PUNCTUATION else _SYMBOL
 
 
+def _stretches_ending_at(boundary: re.Pattern, text: str) -> Iterator[str]:
+    start = 0
+    while cut := boundary.search(text, start + STRETCH_CHARACTERS):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
+def _word_counts(text: str) -> tuple[int, ...]:
+    total, short, echoed, distinct, last = 0, 0, 0, set(), [None]
+    for words in map(str.split, _stretches_ending_at(_WORD_END, text)):
+        total += len(words)
+        short += np.count_nonzero(np.fromiter(map(len, words), np.int64, len(words)) <= SHORT_WORD)
+        echoed += sum(map(operator.eq, words, last + words))
+        distinct.update(words)
+        last = words[-1:] or last
+    return total, short, len(distinct), echoed
+
+
+def _line_counts(text: str) -> tuple[int, ...]:
+    total, finished, distinct = 0, 0, set()
+    for stretch in _stretches_ending_at(_LINE_END, text):
+        lines = [line for line in map(str.strip, stretch.splitlines()) if line]
+        total += len(lines)
+        finished += sum(line.endswith(SENTENCE_ENDS) for line in lines)
+        distinct.update(lines)
+    return total, total - len(distinct), finished
+
+
 def _word_and_line_counts(text: str) -> tuple[int, ...]:
-    words, encoded = text.split(), text.encode()
-    lines = [line for line in map(str.strip, text.splitlines()) if line]
-    return (
-        len(words),
-        np.count_nonzero(np.fromiter(map(len, words), np.int64, len(words)) <= SHORT_WORD),
-        len(set(words)),
-        sum(map(operator.eq, words, words[1:])),
-        len(lines),
-        len(lines) - len(set(lines)),
-        sum(line.endswith(SENTENCE_ENDS) for line in lines),
-        len(encoded),
-        min(len(zlib.compress(encoded, 1)), len(encoded)),
-    )
+    encoded = text.encode()
+    return *_word_counts(text), *_line_counts(text), len(encoded), min(len(zlib.compress(encoded, 1)), len(encoded))
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:
@@ -72,7 +96,8 @@ def _statistics(texts: pa.Array) -> np.ndarray:
         first_cell = np.arange(len(group.rows)) * len(_KINDS)
         cells = np.repeat(first_cell, group.lengths) + map_characters("".join(group.parts), _kind)
         kinds[group.rows] += np.bincount(cells, minlength=len(group.rows) * len(_KINDS)).reshape(-1, len(_KINDS))
-        counts[group.rows] += [_word_and_line_counts(part) for part in group.parts]
+    for row, text in enumerate(one_by_one(texts)):
+        counts[row] = _word_and_line_counts(text or "")
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.quality import FourierFeatures, fit_quality_model, isotonic, score_quality
-from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
+from tallyhouse.llm.text_statistics import STATISTICS, STRETCH_CHARACTERS, text_statistics
 from tallyhouse.runtime import small_table
 from tests.llm.support import prose, texts_table, with_clashing
 from tests.support import records, rows_of, stored_rows
@@ -57,6 +57,24 @@ def test_statistics_worked_by_hand(spark):
     assert of_null == [0.0] * len(STATISTICS)
 
 
+def test_statistics_of_a_long_text_are_those_of_the_whole(spark):
+    # Made-up prose whose lines recur only after more than a stretch, and one word echoed for longer than a stretch.
+    passage = "".join(prose(line, 10) + ".\n" for line in range(5_000))
+    text = passage * 3 + "echo " * 60_000
+    words, encoded = text.split(), text.encode()
+    assert len(passage) > STRETCH_CHARACTERS
+    ((values,),) = rows_of(texts_table(spark, [(1, text)]).select(text_statistics("text").alias("values")))
+    expected = {
+        "log_words": math.log1p(210_000),
+        "vocabulary_growth": math.log2(1 + len(set(words))) / math.log2(1 + 210_000),
+        "echoed_word_share": sum(one == other for one, other in zip(words, words[1:])) / 210_000,
+        "repeated_line_share": 10_000 / 15_001,
+        "finished_line_share": 15_000 / 15_001,
+        "compression_ratio": len(zlib.compress(encoded, 1)) / len(encoded),
+    }
+    assert {name: values[STATISTICS.index(name)] for name in expected} == pytest.approx(expected, rel=1e-12)
+
+
 def test_summed_equations_give_the_ridge_solution(spark):
     points = np.random.default_rng(2).normal(size=(300, len(STATISTICS)))
     labels = (np.abs(points[:, 0]) < 0.7).astype(int)
