@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from tallyhouse.models import architectures, classifiers, tuning
+from tallyhouse.models import architectures, classifiers, studies, tuning
+from tallyhouse.models.descent import Recipe
 from tallyhouse.models.storage import load_model, save_model
 from tallyhouse.plans import classification, images, ingest_sql
 from tallyhouse.runtime import small_table
@@ -207,6 +208,20 @@ def test_the_study_fits_the_full_sized_networks_and_scores_every_test_image(spar
     assert study["kernel_3"]["feature_maps"] == 128 * tested
 
 
+@pytest.mark.parametrize(("bound", "learned_from"), [(10, 10), (None, 150)])
+def test_the_study_scores_every_held_out_row_whatever_it_learns_from(spark, tmp_path, monkeypatch, bound, learned_from):
+    splits = ["fit"] * 150 + ["validation"] * 50 + ["test"] * 20
+    rows = [(i, [float(i % 2), i / 220], i % 2, split) for i, split in enumerate(splits)]
+    examples = small_table(spark, rows, "id bigint, features array<double>, label int, split string")
+    recipes = {"dense": Recipe(architectures.dense_network(2, (4,), 2), max_epochs=2, input_divisor=1, patience=None)}
+    curve, tabulate = [], studies.history_table
+    monkeypatch.setattr(studies, "history_table", lambda spark, points: curve.extend(points) or tabulate(spark, points))
+    study = studies.architecture_study(examples, recipes, str(tmp_path), ["a", "b"], recipes, {}, 2, 1, bound)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fold_scores"), "fold", "held_out_rows") == [(0, 100), (1, 100)]
+    assert [(point.train.rows, point.held_out.rows) for point in curve] == [(learned_from, 50)] * 2
+    assert rows_of(study, "train_rows", "test_rows") == [(learned_from, 20)]
+
+
 def test_every_architecture_learns_when_narrowed(spark, rough_dir, image_splits, tmp_path):
     narrow = {"width": 0.125, "epochs": 8, "learning_rate": 0.002, "max_train_rows": None}
     results = images.image_architecture_study(spark, rough_dir, **narrow, output=str(tmp_path))
