@@ -222,13 +222,13 @@ def test_the_study_scores_every_held_out_row_whatever_it_learns_from(spark, tmp_
     assert rows_of(study, "train_rows", "test_rows") == [(learned_from, 20)]
 
 
-def test_by_default_the_study_learns_from_all_images_in_several_shards(spark, data_dir, monkeypatch):
+def test_by_default_the_study_learns_from_all_images(spark, data_dir, monkeypatch):
     def settings_of(examples, recipes, *_, max_train_rows, **options):
-        return small_table(spark, [(own.shards, max_train_rows) for own in recipes.values()], "shards int, bound int")
+        return small_table(spark, [(name, max_train_rows) for name in recipes], "model string, bound int")
 
     monkeypatch.setattr(images, "architecture_study", settings_of)
     fits = records(images.image_architecture_study(spark, data_dir))
-    assert len(fits) == 12 and all(fit["shards"] > 1 and fit["bound"] is None for fit in fits)
+    assert len(fits) == 12 and all(fit["bound"] is None for fit in fits)
 
 
 def test_every_architecture_learns_when_narrowed(spark, rough_dir, image_splits, tmp_path):
