@@ -21,6 +21,9 @@ QUERIES = {
         queries.source_mixture,
         queries.packed_pieces,
         queries.formatted_turns,
+        queries.document_fingerprints,
+        queries.document_proofs,
+        queries.benchmark_matches,
     )
 }
 

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.chat import format_conversations
 from tallyhouse.llm.embedding_dedup import embedding_groups
 from tallyhouse.llm.graph_search import build_index
+from tallyhouse.llm.imatch import fit_lexicon
 from tallyhouse.llm.language import fit_language_profiles
+from tallyhouse.llm.lexical_search import build_lexical_index
 from tallyhouse.llm.line_dedup import remove_repeated_lines
+from tallyhouse.llm.merkle import build_manifest
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack, token_pieces
 from tallyhouse.llm.quality import score_quality
@@ -88,3 +91,21 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
     return build_index(embeddings).search(queries, k=10, exclude_own_id=True)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match signatures, under a lexicon learned from all the documents."""
+    texts = _texts(spark, data_dir)
+    return fit_lexicon(texts).fingerprint(texts).drop("text")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf in the Merkle manifest of the corpus, with the proof that leads from it to the root."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return build_manifest(documents).verify(documents)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that its terms score highest: where it may have leaked to."""
+    items = read_corpus_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "query_id")
+    return build_lexical_index(_texts(spark, data_dir)).search(items, k=50).withColumnRenamed("query_id", "item_id")

@@ -20,3 +20,24 @@ TEXTS_WITHOUT_REPEATED_LINES = """
            count(line) AS n_lines, count(gone) AS n_removed, count(gone) FILTER (gone_before IS NULL) AS n_spans
     FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+_TERMS = r"""
+    unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))
+"""
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+    WITH counts AS (
+        SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+    totals AS (SELECT count(DISTINCT doc_id) AS filled, sum(tf) AS terms FROM counts),
+    norms AS (SELECT doc_id, 50 + 50 * sum(tf) * filled // terms AS m FROM counts, totals GROUP BY doc_id, filled, terms),
+    weights AS (
+        SELECT term, floor(1000 * ln((2 * filled + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+        FROM counts, totals GROUP BY term, filled),
+    asked AS (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)),
+    scores AS (
+        SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+        FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

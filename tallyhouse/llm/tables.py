@@ -10,6 +10,7 @@ from tallyhouse.operators.rows import require_columns
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
     "labels": ("doc_id", "quality"),
+    "benchmark": ("item_id", "text"),
     "embeddings": ("vec_id", "embedding"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
