@@ -8,7 +8,8 @@ def _latest(seen: str = "true") -> str:
     return f"FROM posts WHERE {seen} QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1"
 
 
-def _official(seen: str = "true") -> str:
+def official_posts_seen(seen: str = "true") -> str:
+    """SQL for the official posts, as the fetches that meet a condition show them."""
     return f"""
         SELECT *, strftime(date_created, '%Y-%m') AS period,
                ceil((day(date_created) + isodow(date_trunc('month', date_created)) - 1) / 7)::INT AS week_of_month,
@@ -17,7 +18,7 @@ def _official(seen: str = "true") -> str:
     """
 
 
-OFFICIAL_POSTS = _official()
+OFFICIAL_POSTS = official_posts_seen()
 _THIS_MONTH = f"{OFFICIAL_POSTS} AND date_created BETWEEN '2022-07-01' AND '2022-07-15'"
 
 LABEL_RANKING = f"""
@@ -70,7 +71,7 @@ MERGED_SUMMARY_CELLS = f"""
 
 STORE_AFTER_MONTH_CLOSE = f"""
     SELECT period, post_id, org, fetched_at, label, views
-    FROM (FROM ({_official("fetched_at < '2022-06-06'")}) WHERE period != '2022-06'
+    FROM (FROM ({official_posts_seen("fetched_at < '2022-06-06'")}) WHERE period != '2022-06'
           UNION ALL
           FROM ({OFFICIAL_POSTS}) WHERE period = '2022-06')
 """

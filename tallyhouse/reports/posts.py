@@ -92,6 +92,12 @@ def weekly_engagement(official: DataFrame) -> DataFrame:
     return weeks.agg(F.count("*").alias("post_count"), *totals)
 
 
+def label_summary(official: DataFrame, named: Sequence[str] = NAMED_LABELS, other: str = OTHER_LABEL) -> DataFrame:
+    """The ``post_count`` of each organisation, month and ``label_group`` that has posts."""
+    groups = official.groupBy("org", "period", named_or_other("label", named, other).alias("label_group"))
+    return groups.agg(F.count("*").alias("post_count"))
+
+
 def label_month_matrix(
     official: DataFrame, named: Sequence[str] = NAMED_LABELS, other: str = OTHER_LABEL
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Entry points that rebuild and publish whole workbooks.
 
-Each takes its input tables by name, checks them before it writes anything, and replaces its tabs whole,
-so running it again is always safe.
+Each takes its input tables by name and checks them before it writes anything. Tabs are replaced only once their
+new content is complete, so a run that fails costs readers nothing and running it again is always safe.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment
 from tallyhouse.functions.goals import EXCEED, SIMPLE
 from tallyhouse.operators.rows import relabel
 from tallyhouse.periods import reporting_month
@@ -22,7 +23,7 @@ from tallyhouse.reports.goals import goal_detail, goal_summary
 from tallyhouse.runtime import materialise, run_together, scratch_tables
 from tallyhouse.sinks.formats import TabLayout
 from tallyhouse.sinks.periods import PeriodStore
-from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.sinks.snapshots import Snapshots
 from tallyhouse.sinks.workbook import Workbook
 from tallyhouse.sources.delimited import parse_sheets
 from tallyhouse.sources.landed import newest_files, of_feed
@@ -39,6 +40,7 @@ POST_INPUTS = ("posts", "landed_files")
 
 CHECKIN_TABS = ("user", "user_raw", "activity", "activity_raw", "objective", "objective_raw")
 KPI_TABS = ("staff", "board", "updated_user", "update_record", "user_data", "one_on_one")
+LABEL_SUMMARY_TAB = "label_summary"
 
 # The columns of the progress tabs in the KPI workbook and in the simple one.
 KPI_PROGRESS = """
@@ -106,18 +108,20 @@ def refresh_checkin_workbook(
         "objective": goal_summary(goals, as_of),
         "objective_raw": goal_detail(goals, as_of),
     }
-    writes = [partial(workbook.publish, tabs, CHECKIN_LAYOUTS)]
-    if review_period:
-        (assignments,) = during_review
-        reviews = cycles.review_progress(on_roster, assignments.where(F.col("review_period") == review_period))
-        writes.append(partial(review_tab(workbook).replace, review_period, reviews))
-    run_together(workbook.spark, writes)
+    with workbook.edition() as draft:
+        writes = [partial(draft.publish, tabs, CHECKIN_LAYOUTS)]
+        if review_period:
+            (assignments,) = during_review
+            reviews = cycles.review_progress(on_roster, assignments.where(F.col("review_period") == review_period))
+            writes.append(partial(review_tab(draft).replace, review_period, reviews))
+        run_together(workbook.spark, writes)
 
 
 def _publish_groups(workbook: Workbook, layouts: Layouts | None, *groups: Callable[[], Tabs]) -> None:
     """Prepare and publish groups of KPI tabs side by side, so that none waits for another's shared steps."""
     layouts = KPI_LAYOUTS | dict(layouts or {})
-    run_together(workbook.spark, [lambda group=group: workbook.publish(group(), layouts) for group in groups])
+    with workbook.edition() as draft:
+        run_together(workbook.spark, [lambda group=group: draft.publish(group(), layouts) for group in groups])
 
 
 def refresh_kpi_workbook(
@@ -222,9 +226,9 @@ def post_tab(workbook: Workbook) -> PeriodStore:
     return workbook.periodic_tab("posts", layout=TabLayout(_BY_NUMBER))
 
 
-def summary_table(workbook: Workbook) -> VersionedTable:
+def summary_table(workbook: Workbook) -> Snapshots:
     """The post workbook's summary sheets. They hold earlier months that no input could restore."""
-    return VersionedTable(workbook.spark, workbook.path("summary"), SUMMARY_SCHEMA)
+    return Snapshots(workbook.spark, workbook.path("summary"), SUMMARY_SCHEMA)
 
 
 def load_summary_sheets(landed_files: DataFrame, workbook: Workbook) -> None:
@@ -260,6 +264,26 @@ def publish_post_history(
         post_tab(workbook).replace_present(posts.post_report(official, link_prefix))
 
 
+def republish_post_workbook(
+    inputs: Inputs,
+    as_of: datetime,
+    workbook: Workbook,
+    author: str = posts.OFFICIAL_AUTHOR,
+    link_prefix: str = posts.LINK_PREFIX,
+) -> None:
+    """Rebuild the listings of all months, and their counts by label group, from what was fetched before ``as_of``.
+
+    Readers get all of them or, if any write fails, keep the last complete workbook. A month that no longer has
+    posts disappears.
+    """
+    (fetches,) = checked_inputs(inputs, ["posts"])
+    seen = fetches.where(F.col("fetched_at") < moment(as_of))
+    with scratch_tables(workbook.spark), workbook.edition() as draft:
+        official = materialise(posts.official_posts(seen, author), "posts")
+        draft.write("posts", posts.post_report(official, link_prefix), TabLayout(_BY_NUMBER), by="period")
+        draft.write(LABEL_SUMMARY_TAB, posts.label_summary(official), TabLayout(("org", "period", "label_group")))
+
+
 def _month_posts(fetches: DataFrame, as_of: date, author: str) -> DataFrame:
     return materialise(posts.official_posts(conform(fetches, "posts"), author, reporting_month(as_of)), "posts")
 

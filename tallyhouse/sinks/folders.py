@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
-def _located(spark: SparkSession, location: str) -> tuple:
+def located(spark: SparkSession, location: str) -> tuple:
     """A Hadoop path, and whichever file system it names."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -17,7 +17,7 @@ def _located(spark: SparkSession, location: str) -> tuple:
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     """File statuses below a folder. Only the pattern has wildcards."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    path, file_system = _located(spark, f"{literal}/{pattern}")
+    path, file_system = located(spark, f"{literal}/{pattern}")
     return file_system.globStatus(path) or ()
 
 
@@ -31,30 +31,38 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    path, file_system = _located(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern."""
+    return sorted(status.getPath().getName() for status in _glob(spark, folder, pattern))
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    path, file_system = located(spark, location)
+    file_system.create(path).close()
 
 
 def folder_name(name: str) -> str:
     """Refuse a tab or period name that could point anywhere but at one folder of its own."""
-    if not re.fullmatch(r"[^\W_][\w .-]*", name):
+    if not re.fullmatch(r"[+-]?[^\W_][\w .-]*", name):
         raise ValueError(f"{name!r} cannot name a tab or a period.")
     return name
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the whole table at ``path`` and marks it complete.
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a file, and a folder of files that shows no sign of a finished or interrupted Spark write.
 
-    It refuses a file, and a folder of files that shows no sign of a finished or interrupted Spark write, so
-    a mistyped path does not cost anyone their documents.
+    So a mistyped path does not cost anyone their documents.
     """
-    spark = df.sparkSession
     for status in _glob(spark, path, ""):
-        written_by_spark = contains(spark, path, "{_SUCCESS,_temporary,part-*}")
+        written_by_spark = any(contains(spark, path, sign) for sign in ("{_SUCCESS,_temporary,part-*}", "*=*/part-*"))
         if status.isFile() or (not written_by_spark and contains(spark, path, "*")):
             raise FileExistsError(f"{path} is not a table written by Spark, so it is not replaced.")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole table at ``path``, if Spark wrote it, and marks it complete."""
+    check_replaceable(df.sparkSession, path)
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     return df.write.mode("overwrite").options(path=path, **options)
 

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.runtime import as_schema
 from tallyhouse.sinks.folders import folder_name, replacing
 from tallyhouse.sinks.formats import PARQUET, TabFormat
+from tallyhouse.sinks.staging import staged
 
 
 @dataclass(frozen=True)
 class PeriodStore:
-    """A table at ``path``, partitioned by a text column."""
+    """A table at ``path``, partitioned by a text column. A write that fails leaves every period as it was."""
 
     spark: SparkSession
     path: str
@@ -23,8 +24,9 @@ class PeriodStore:
 
     def replace(self, period: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one period. With no rows the period is cleared."""
-        partition = f"{self.path}/{self.column}={folder_name(period)}"
-        self.tab_format.save(replacing(self.tab_format.labelled(rows.drop(self.column)), partition))
+        partition, rows = f"{self.column}={folder_name(period)}", self.tab_format.labelled(rows.drop(self.column))
+        with staged(self.spark, self.path) as draft:
+            self.tab_format.save(replacing(rows, f"{draft}/{partition}"))
 
     def replace_present(self, rows: DataFrame) -> None:
         """Replace every period that occurs in ``rows``, and no other."""

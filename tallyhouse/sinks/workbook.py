@@ -1,9 +1,11 @@
-"""A workbook: a folder of named tabs, each of which is replaced whole."""
+"""A workbook: a folder of named tabs, which are replaced only once their new content is complete."""
 
 from __future__ import annotations
 
+import copy
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +15,13 @@ from tallyhouse.runtime import as_schema, run_together
 from tallyhouse.sinks.folders import contains, folder_name, replacing
 from tallyhouse.sinks.formats import AS_COMPUTED, PARQUET, TabFormat, TabLayout
 from tallyhouse.sinks.periods import PeriodStore
+from tallyhouse.sinks.staging import staged
 
 log = logging.getLogger(__name__)
 
 
 class IncompleteTabError(RuntimeError):
-    """A tab has never been published, or its last write did not finish."""
+    """A tab has never been published whole."""
 
 
 class Workbook:
@@ -27,21 +30,41 @@ class Workbook:
     def __init__(self, spark: SparkSession, folder: str, tab_format: TabFormat = PARQUET) -> None:
         self.spark, self.folder, self.tab_format = spark, folder, tab_format
         self._schemas: dict[str, StructType] = {}
+        self._is_draft = False
 
     def path(self, tab: str) -> str:
         """Where a tab is stored."""
         return f"{self.folder}/{folder_name(tab)}"
 
-    def write(self, tab: str, rows: DataFrame, layout: TabLayout = AS_COMPUTED) -> None:
-        """Replace one tab's content."""
-        self.tab_format.save(replacing(self.tab_format.laid_out(layout).labelled(rows), self.path(tab)))
-        self._schemas[tab] = rows.schema
-        log.info("Published %s", self.path(tab))
+    @contextmanager
+    def edition(self) -> Iterator[Workbook]:
+        """An empty draft whose tabs and periods replace the workbook's, all together, when the block ends.
+
+        Until then readers see what was published before, and if the block fails they keep it.
+        """
+        if self._is_draft:
+            yield self
+            return
+        with staged(self.spark, self.folder) as folder:
+            draft = copy.copy(self)
+            draft.folder, draft._schemas, draft._is_draft = folder, {}, True
+            yield draft
+        self._schemas.update(draft._schemas)
+        log.info("Published %s in %s", ", ".join(sorted(draft._schemas)), self.folder)
+
+    def write(self, tab: str, rows: DataFrame, layout: TabLayout = AS_COMPUTED, by: str | None = None) -> None:
+        """Replace one tab's whole content. With ``by``, it is stored as a periodic tab by that column."""
+        shown = self.tab_format.laid_out(layout)
+        with self.edition() as draft:
+            writer = replacing(shown.partitioned(rows, by) if by else shown.labelled(rows), draft.path(tab))
+            shown.save(writer.partitionBy(by) if by else writer)
+            draft._schemas[tab] = rows.schema
 
     def publish(self, tabs: Mapping[str, DataFrame], layouts: Mapping[str, TabLayout] | None = None) -> None:
-        """Replace several tabs side by side, so that small ones fill the gaps that large ones leave."""
-        writes = [partial(self.write, tab, rows, (layouts or {}).get(tab, AS_COMPUTED)) for tab, rows in tabs.items()]
-        run_together(self.spark, writes)
+        """Replace all of the tabs or none. They are written side by side, so that small ones fill the gaps."""
+        with self.edition() as draft:
+            writes = [partial(draft.write, tab, tabs[tab], (layouts or {}).get(tab, AS_COMPUTED)) for tab in tabs]
+            run_together(self.spark, writes)
 
     def read(self, tab: str, schema: StructType | str | None = None) -> DataFrame:
         """A completely written tab. A CSV tab that another run wrote needs its schema."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored reports current as files arrive.
 
-No row is ever too late, so there are no watermarks. Whatever a batch writes is keyed by its batch id and
-derives only from earlier batches, so a batch that runs again after a stop leaves the same result.
+No row is ever too late, so there are no watermarks. Results are plain partitioned Parquet tables, and a batch
+that runs again after a stop leaves the same result.
 """

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import year_month
+from tallyhouse.operators.rows import keep_first
 from tallyhouse.reports.people import kpi_roster
 from tallyhouse.runtime import cached, run_together
 from tallyhouse.sinks.folders import replace_table
-from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sources.envelopes import parse_envelopes
 from tallyhouse.sources.landed import accepted, of_feed, rejected
 from tallyhouse.streaming.batches import start_batches, start_changes
+from tallyhouse.streaming.stores import StreamTable, bucket_of, rewrite, touched, upserted
 
 UPDATE_RECORD_SCHEMA = """
     user_id bigint, period string, org string, directorate string, goal_count bigint,
@@ -21,12 +22,12 @@ UPDATE_RECORD_SCHEMA = """
 """
 CURRENT_GOALS_SCHEMA = """
     goal_id bigint, file_id bigint, row_no int, org string, owner_id bigint, goal_name string, target double,
-    current_value double, due_date timestamp_ntz, last_updated_at timestamp_ntz
+    current_value double, due_date timestamp_ntz, last_updated_at timestamp_ntz, bucket string
 """
 
 
-def _update_record(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/record", UPDATE_RECORD_SCHEMA, ["user_id", "period"])
+def _update_record(spark: SparkSession, folder: str) -> StreamTable:
+    return StreamTable(spark, f"{folder}/record", UPDATE_RECORD_SCHEMA)
 
 
 def start_update_record(
@@ -34,8 +35,8 @@ def start_update_record(
 ) -> StreamingQuery:
     """Keep current, per roster employee and month, how many goals they updated and when they last did.
 
-    Spark's state store holds the goals already counted and the running totals, so a batch writes only the
-    employees and months that it changes.
+    Spark's state store holds the goals already counted and the running totals, so a batch rewrites only the
+    months that it changes.
     """
     updates = goals.dropna(subset=["owner_id", "goal_name", "last_updated_at"]).select(
         F.col("owner_id").alias("user_id"), "goal_id", "last_updated_at", year_month("last_updated_at").alias("period")
@@ -48,7 +49,8 @@ def start_update_record(
     record = _update_record(goals.sparkSession, folder)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        record.upsert(changed.join(people, "user_id"), batch_id)
+        on_roster = changed.join(people, "user_id")
+        rewrite([record], touched(changed), batch_id, lambda old: [upserted(old, on_roster, ["user_id", "period"])])
 
     return start_changes(months, update, folder, interval)
 
@@ -58,26 +60,35 @@ def stored_update_record(spark: SparkSession, folder: str) -> DataFrame:
     return _update_record(spark, folder).read()
 
 
-def _current_goals(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/goals", CURRENT_GOALS_SCHEMA, ["goal_id"], ["file_id", "row_no"])
+def _current_goals(spark: SparkSession, folder: str) -> StreamTable:
+    return StreamTable(spark, f"{folder}/goals", CURRENT_GOALS_SCHEMA, "bucket")
 
 
-def start_goal_upserts(landed_files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_goal_upserts(
+    landed_files: DataFrame, folder: str, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Merge JSON goal exports into one table, in which a goal's record from the newest file wins whole.
 
-    A batch writes only its own goals. Files without a usable result go to ``<folder>/set_aside``.
+    A batch rewrites only the ``buckets`` of its own goals. Files without a usable result go to ``<folder>/set_aside``.
     """
     current = _current_goals(landed_files.sparkSession, folder)
+    bucket = bucket_of("goal_id", buckets, current)
+
+    def upsert(records: DataFrame, batch_id: int) -> None:
+        def update(stored: DataFrame) -> list[DataFrame]:
+            return [keep_first(stored.unionByName(records), ["goal_id"], [F.desc("file_id"), F.desc("row_no")])]
+
+        rewrite([current], touched(records, "bucket"), batch_id, update)
 
     def merge(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
         with cached(parse_envelopes(files)) as checked:
             unusable = rejected(checked).select("file_id", "org", "problem", "raw_text")
-            records = accepted(checked).where("goal_id IS NOT NULL")
+            records = accepted(checked).where("goal_id IS NOT NULL").withColumn("bucket", bucket)
             run_together(
                 spark,
                 [
-                    lambda: current.upsert(records, batch_id),
+                    lambda: upsert(records, batch_id),
                     lambda: replace_table(unusable, f"{folder}/set_aside/batch={batch_id}"),
                 ],
             )
@@ -87,4 +98,4 @@ def start_goal_upserts(landed_files: DataFrame, folder: str, interval: str | Non
 
 def stored_goals(spark: SparkSession, folder: str) -> DataFrame:
     """The goal table that ``start_goal_upserts`` keeps in the folder."""
-    return _current_goals(spark, folder).read()
+    return _current_goals(spark, folder).read().drop("bucket")

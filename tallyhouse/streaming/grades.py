@@ -8,16 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.arithmetic import round_half_down
 from tallyhouse.models.storage import load_model
-from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.runtime import as_schema
+from tallyhouse.sinks.folders import replace_table
 from tallyhouse.sources.delimited import parse_grades
 from tallyhouse.sources.landed import accepted, of_feed, rejected
 from tallyhouse.streaming.batches import start_batches
+from tallyhouse.streaming.stores import StreamTable
 
 SCORED_LINES_SCHEMA = "file_id bigint, line_no int, estimate double, grade int, problem string, raw_text string"
 
 
-def _scored_lines(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/lines", SCORED_LINES_SCHEMA, ["file_id", "line_no"])
+def _scored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return StreamTable(spark, f"{folder}/lines", f"{SCORED_LINES_SCHEMA}, batch string", "batch").read().drop("batch")
 
 
 def start_grade_scoring(
@@ -26,22 +28,23 @@ def start_grade_scoring(
     """Score every line of the arriving ``grades`` files; a line with an unreadable number gets no estimate.
 
     A file that lacks a predictor, or a line of the wrong width, is recorded as refused and stops nothing.
+    Every batch has a folder of its own, and Spark's state store remembers the files that were scored before.
     """
-    spark = landed_files.sparkSession
-    model, lines = load_model(spark, model_path), _scored_lines(spark, folder)
+    model = load_model(landed_files.sparkSession, model_path)
 
     def score(files: DataFrame, batch_id: int) -> None:
         scored = parse_grades(files).withColumn("estimate", F.when(F.col("problem").isNull(), model.prediction()))
-        lines.upsert(scored.withColumn("grade", round_half_down("estimate").try_cast("int")), batch_id)
+        graded = scored.withColumn("grade", round_half_down("estimate").try_cast("int"))
+        replace_table(graded.to(as_schema(SCORED_LINES_SCHEMA)), f"{folder}/lines/batch={batch_id}")
 
-    return start_batches(of_feed(landed_files, "grades"), score, folder, interval)
+    return start_batches(of_feed(landed_files, "grades").dropDuplicates(["file_id"]), score, folder, interval)
 
 
 def stored_grades(spark: SparkSession, folder: str) -> DataFrame:
     """The estimates and whole grades that ``start_grade_scoring`` keeps in the folder."""
-    return accepted(_scored_lines(spark, folder).read())
+    return accepted(_scored_lines(spark, folder))
 
 
 def refused_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What ``start_grade_scoring`` could not read, and why. A refused file shows as its first line."""
-    return rejected(_scored_lines(spark, folder).read()).drop("estimate", "grade")
+    return rejected(_scored_lines(spark, folder)).drop("estimate", "grade")

@@ -9,13 +9,13 @@ calls and holders is spread over the cluster like any other data:
 * ``operators``: who may currently move whose shares;
 * ``balances``: what each holder has.
 
-A batch judges its calls by the same rules as the batch audit. It looks up only the keys that those calls
-name, and a company's waiting calls only once the call that they wait for has arrived.
+All five are partitioned by a bucket of the company. A batch reads and rewrites the buckets of the companies that
+it names, and judges its calls by the same rules as the batch audit. Calls that were applied are never read again.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,19 +27,44 @@ from tallyhouse.ledger.calls import MINTS, check_calls, is_call
 from tallyhouse.ledger.governance import PROPOSAL, approved_mints, proposals
 from tallyhouse.ledger.settlement import SEGMENT_SIZE, settle
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialise, run_together
-from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.operators.rows import keep_first
+from tallyhouse.runtime import materialise
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.batches import start_batches
+from tallyhouse.streaming.stores import StreamTable, bucket_of, rewrite, touched, upserted
 
 COMPANY = ["company_id"]
 PROGRESS = ("next_seq", "proposals")
 
-COMPANY_SCHEMA = f"{SCHEMAS['ledger_calls']}, next_seq bigint, proposals bigint"
-# A row without a voter is the proposal itself. The earliest row of a key counts, as earliness is minus its seq.
-BALLOT_SCHEMA = "company_id bigint, proposal_no bigint, voter string, seq bigint, earliness bigint"
-OPERATOR_SCHEMA = "company_id bigint, sender string, operator string, seq bigint, approved boolean"
-BALANCE_SCHEMA = "company_id bigint, token_no bigint, holder string, balance decimal(38,0)"
+# A batch holds only a short stretch of each book, which is not worth a second round of bounds.
+BOUND_ROUNDS = 1
+
+TABLES = {
+    "companies": f"{SCHEMAS['ledger_calls']}, next_seq bigint, proposals bigint",
+    "waiting": SCHEMAS["ledger_calls"],
+    # A row without a voter is the proposal itself.
+    "ballots": "company_id bigint, proposal_no bigint, voter string, seq bigint",
+    "operators": "company_id bigint, sender string, operator string, seq bigint, approved boolean",
+    "balances": "company_id bigint, token_no bigint, holder string, balance decimal(38,0)",
+}
+
+
+class _State(NamedTuple):
+    """The rows of the tables for some companies."""
+
+    companies: DataFrame
+    waiting: DataFrame
+    ballots: DataFrame
+    operators: DataFrame
+    balances: DataFrame
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> StreamTable:
+    return StreamTable(spark, f"{folder}/{name}", f"{TABLES[name]}, bucket string", "bucket")
+
+
+def _named_by(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
 def _with_first_gap(calls: DataFrame) -> DataFrame:
@@ -49,93 +74,93 @@ def _with_first_gap(calls: DataFrame) -> DataFrame:
     return lookup(calls, missing.groupBy("company_id").agg(F.min("gap").alias("gap")), COMPANY)
 
 
-class _Ledger:
-    """The stream's tables, and the steps of a batch."""
-
-    def __init__(self, spark: SparkSession, folder: str, segment_size: int = SEGMENT_SIZE) -> None:
-        def table(name: str, schema: str, *keys: str, **rules) -> VersionedTable:
-            return VersionedTable(spark, f"{folder}/{name}", schema, [*COMPANY, *keys], **rules)
-
-        self.spark, self.segment_size = spark, segment_size
-        self.companies = table("companies", COMPANY_SCHEMA)
-        self.waiting = table("waiting", SCHEMAS["ledger_calls"], "seq", live="call_name IS NOT NULL")
-        self.ballots = table("ballots", BALLOT_SCHEMA, "proposal_no", "voter", newest_by=["earliness"])
-        self.operators = table("operators", OPERATOR_SCHEMA, "sender", "operator", newest_by=["seq"], live="approved")
-        self.balances = table("balances", BALANCE_SCHEMA, "token_no", "holder", live="balance > 0")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply the calls that have become ready, and hold back the others."""
-        batch = materialise(batch.distinct(), "arrivals", session=self.spark)
-        known = materialise(self.companies.read(batch_id, matching=batch.select(*COMPANY)), "companies")
-        pool = materialise(self._pool(batch, known, batch_id), "pool")
-        ready = pool.where("seq < gap")
-        log = ready.select(*batch.columns).unionByName(known.drop(*PROGRESS))
-        valid = materialise(check_calls(log).where("reason IS NULL"), "calls")
-        held_back = pool.where("NOT was_waiting AND (seq < gap) IS NOT TRUE")
-        released = ready.where("was_waiting").select(*COMPANY, "seq")
-        steps = [
-            partial(self.waiting.upsert, held_back.unionByName(released, allowMissingColumns=True)),
-            partial(self.operators.upsert, valid.where(is_call("set_approval"))),
-            partial(self._advance_companies, ready, valid, known),
-            partial(self._move_shares, valid, known),
-        ]
-        run_together(self.spark, [partial(step, batch_id) for step in steps])
-
-    def _pool(self, batch: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
-        """The new calls, and the waiting ones of the companies that can go on. Only those have a ``gap``."""
-        cursors = known.select(*COMPANY, "next_seq")
-        fresh = lookup(batch, cursors, COMPANY).fillna({"next_seq": 0}).where("seq >= next_seq")
-        going_on = fresh.where("seq = next_seq").select(*COMPANY)
-        fresh = fresh.drop("next_seq").withColumn("was_waiting", F.lit(False))
-        waiting = self.waiting.read(batch_id, matching=going_on).withColumn("was_waiting", F.lit(True))
-        calls = lookup(fresh, going_on, COMPANY, "left_semi").unionByName(waiting)
-        calls = calls.groupBy(*batch.columns).agg(F.max("was_waiting").alias("was_waiting"))
-        blocked = lookup(fresh, going_on, COMPANY, "left_anti")
-        return _with_first_gap(materialise(calls, "unblocked")).unionByName(blocked, allowMissingColumns=True)
-
-    def _advance_companies(self, ready: DataFrame, valid: DataFrame, known: DataFrame, batch_id: int) -> None:
-        first_calls = known.unionByName(ready.where("seq = 0").drop("gap"), allowMissingColumns=True)
-        cursors = ready.where("seq = gap - 1").selectExpr(*COMPANY, "gap AS next_seq")
-        made = valid.where(is_call("propose")).groupBy(*COMPANY).agg(F.count("*").alias("made"))
-        advanced = first_calls.drop("next_seq").join(cursors, COMPANY).join(made, COMPANY, "left")
-        total = F.expr("coalesce(proposals, 0) + coalesce(made, 0)")
-        self.companies.upsert(advanced.withColumn("proposals", total), batch_id)
-
-    def _ballots_behind(self, valid: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
-        """Record the batch's proposals and votes, and return the ballots that its mints appeal to."""
-        made = lookup(proposals(valid), known.select(*COMPANY, "proposals"), COMPANY).selectExpr(
-            *COMPANY, "proposal_no + coalesce(proposals, 0) AS proposal_no", "proposed_seq AS seq"
-        )
-        votes = valid.where(is_call("confirm")).selectExpr(*PROPOSAL, "sender AS voter", "seq")
-        events = votes.unionByName(made, allowMissingColumns=True)
-        self.ballots.upsert(events.withColumn("earliness", -F.col("seq")), batch_id)
-        events = self.ballots.read(batch_id + 1, matching=valid.where(is_call(*MINTS)).select(*PROPOSAL))
-        return events.groupBy(*PROPOSAL).agg(
-            F.expr("max(seq) FILTER (WHERE voter IS NULL) AS proposed_seq"),
-            F.expr("sort_array(collect_list(seq) FILTER (WHERE voter IS NOT NULL)) AS vote_seqs"),
-        )
-
-    def _move_shares(self, valid: DataFrame, known: DataFrame, batch_id: int) -> None:
-        """Settle the permitted moves on top of the stored balances of the accounts that they name."""
-        mints = approved_mints(valid, self._ballots_behind(valid, known, batch_id))
-        pairs = valid.where(is_delegated()).selectExpr(*COMPANY, "debit AS sender", "sender AS operator")
-        approvals = self.operators.read(batch_id, matching=pairs).withColumn("call_name", F.lit("set_approval"))
-        debits = judge_debits(valid.unionByName(approvals, allowMissingColumns=True))
-        moves = materialise(mints.unionByName(debits).where("reason IS NULL").select(*MOVE_COLUMNS), "moves")
-        brought_forward = self.balances.read(batch_id, matching=postings(moves).select(*ACCOUNT)).selectExpr(
-            *BOOK, "0L AS seq", "string(null) AS debit", "holder AS credit", "balance AS quantity"
-        )
-        settled = settle(moves.unionByName(materialise(brought_forward, "balances")), self.segment_size)
-        self.balances.upsert(closing_balances(settled.where("funded")), batch_id)
+def _pool(state: _State, batch: DataFrame) -> DataFrame:
+    """The new calls, and the waiting ones of the companies that can go on. Only those have a ``gap``."""
+    cursors = state.companies.select(*COMPANY, "next_seq")
+    fresh = lookup(batch, cursors, COMPANY).fillna({"next_seq": 0}).where("seq >= next_seq")
+    going_on, fresh = fresh.where("seq = next_seq").select(*COMPANY), fresh.drop("next_seq")
+    calls = lookup(fresh.unionByName(state.waiting), going_on, COMPANY, "left_semi").distinct()
+    blocked = lookup(fresh, going_on, COMPANY, "left_anti")
+    return _with_first_gap(materialise(calls, "unblocked")).unionByName(blocked, allowMissingColumns=True)
+
+
+def _advanced_companies(companies: DataFrame, ready: DataFrame, valid: DataFrame) -> DataFrame:
+    first_calls = companies.unionByName(ready.where("seq = 0").drop("gap"), allowMissingColumns=True)
+    cursors = ready.where("seq = gap - 1").selectExpr(*COMPANY, "gap AS next_seq")
+    made = valid.where(is_call("propose")).groupBy(*COMPANY).agg(F.count("*").alias("made"))
+    advanced = first_calls.drop("next_seq").join(cursors, COMPANY).join(made, COMPANY, "left")
+    return advanced.withColumn("proposals", F.expr("coalesce(proposals, 0) + coalesce(made, 0)"))
+
+
+def _ballot_events(state: _State, valid: DataFrame) -> DataFrame:
+    """The stored ballots, and the batch's proposals and votes."""
+    made = lookup(proposals(valid), state.companies.select(*COMPANY, "proposals"), COMPANY).selectExpr(
+        *COMPANY, "proposal_no + coalesce(proposals, 0) AS proposal_no", "proposed_seq AS seq"
+    )
+    votes = valid.where(is_call("confirm")).selectExpr(*PROPOSAL, "sender AS voter", "seq")
+    events = state.ballots.unionByName(votes).unionByName(made, allowMissingColumns=True)
+    return events.groupBy(*PROPOSAL, "voter").agg(F.min("seq").alias("seq"))
+
+
+def _changed_balances(state: _State, ballots: DataFrame, valid: DataFrame, segment_size: int) -> DataFrame:
+    """Settle the permitted moves on top of the stored balances of the accounts that they name."""
+    appealed_to = _named_by(ballots, valid.where(is_call(*MINTS)).select(*PROPOSAL))
+    times = appealed_to.groupBy(*PROPOSAL).agg(
+        F.expr("max(seq) FILTER (WHERE voter IS NULL) AS proposed_seq"),
+        F.expr("sort_array(collect_list(seq) FILTER (WHERE voter IS NOT NULL)) AS vote_seqs"),
+    )
+    pairs = valid.where(is_delegated()).selectExpr(*COMPANY, "debit AS sender", "sender AS operator")
+    approvals = _named_by(state.operators, pairs).withColumn("call_name", F.lit("set_approval"))
+    debits = judge_debits(valid.unionByName(approvals, allowMissingColumns=True))
+    moves = approved_mints(valid, times).unionByName(debits).where("reason IS NULL")
+    moves = materialise(moves.select(*MOVE_COLUMNS), "moves")
+    brought_forward = _named_by(state.balances, postings(moves).select(*ACCOUNT)).selectExpr(
+        *BOOK, "0L AS seq", "string(null) AS debit", "holder AS credit", "balance AS quantity"
+    )
+    settled = settle(moves.unionByName(materialise(brought_forward, "balances")), segment_size, BOUND_ROUNDS)
+    return materialise(closing_balances(settled.where("funded")), "changed-balances")
+
+
+def _applied(state: _State, batch: DataFrame, segment_size: int) -> _State:
+    """The state once the calls that have become ready are applied, and the others are held back."""
+    pool = materialise(_pool(state, batch), "pool")
+    ready, held_back = pool.where("seq < gap"), pool.where("(seq < gap) IS NOT TRUE").drop("gap")
+    log = ready.drop("gap").unionByName(state.companies.drop(*PROGRESS))
+    valid = materialise(check_calls(log).where("reason IS NULL"), "calls")
+    ballots = materialise(_ballot_events(state, valid), "ballots")
+    approvals = state.operators.union(valid.where(is_call("set_approval")).select(*state.operators.columns))
+    return _State(
+        upserted(state.companies, _advanced_companies(state.companies, ready, valid), COMPANY),
+        state.waiting.join(pool, [*COMPANY, "seq"], "left_anti").unionByName(held_back),
+        ballots,
+        keep_first(approvals, [*COMPANY, "sender", "operator"], [F.desc("seq")]).where("approved"),
+        upserted(state.balances, _changed_balances(state, ballots, valid, segment_size), ACCOUNT).where("balance > 0"),
+    )
 
 
 def start_holdings(
-    calls: DataFrame, folder: str, interval: str | None = None, segment_size: int = SEGMENT_SIZE
+    calls: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    segment_size: int = SEGMENT_SIZE,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Apply each call once all earlier calls of its company have arrived, and keep the balances."""
-    return start_batches(calls, _Ledger(calls.sparkSession, folder, segment_size).apply, folder, interval)
+    tables = [_table(calls.sparkSession, folder, name) for name in _State._fields]
+    bucket = bucket_of("company_id", buckets, *tables)
+
+    def apply(arrivals: DataFrame, batch_id: int) -> None:
+        batch = materialise(arrivals.distinct(), "arrivals", session=calls.sparkSession)
+
+        def update(*stored: DataFrame) -> list[DataFrame]:
+            state = _applied(_State(*[rows.drop("bucket") for rows in stored]), batch, segment_size)
+            return [rows.withColumn("bucket", bucket) for rows in state]
+
+        rewrite(tables, touched(batch, bucket), batch_id, update)
+
+    return start_batches(calls, apply, folder, interval)
 
 
 def stored_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The positive balances that ``start_holdings`` keeps in the folder."""
-    return _Ledger(spark, folder).balances.read()
+    return _table(spark, folder, "balances").read().drop("bucket")

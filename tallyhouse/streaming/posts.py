@@ -1,8 +1,7 @@
 """Monthly post listings and label counts, kept current as posts arrive late, twice or changed.
 
-Spark's state store knows each post's latest fetch, so a batch sees only the posts that it changes. Counts
-move by the difference that those posts make. A listing is renumbered only for the organisations and months
-that they are in.
+Spark's state store knows each post's latest fetch, so a batch sees only the posts that it changes. It rewrites
+the months that those are or were in, and renumbers only their organisations' listings.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import year_month
 from tallyhouse.operators.aggregates import bucket_counts
-from tallyhouse.operators.rows import append
+from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.posts import NAMED_LABELS, OFFICIAL_AUTHOR, is_reportable, number_posts
-from tallyhouse.runtime import materialise, run_together
-from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.runtime import materialise
 from tallyhouse.streaming.batches import start_changes
+from tallyhouse.streaming.stores import StreamTable, rewrite, touched
 
 MONTH = ["org", "period"]
 POST = [*MONTH, "post_id"]
@@ -29,7 +28,7 @@ LISTING_SCHEMA = """
     org string, period string, row_no bigint, post_id bigint, fetched_at timestamp_ntz, date_created date,
     week_of_month int, label string, post_state string, views bigint, comments bigint, likes bigint
 """
-LABEL_SCHEMA = "post_id bigint, org string, period string, label string, is_current boolean"
+LABEL_SCHEMA = "post_id bigint, org string, period string, label string"
 _LISTED = ("fetched_at", "date_created", "label", "post_state", "views", "comments", "likes")
 
 
@@ -47,8 +46,13 @@ def _post_changes(fetches: DataFrame, columns: Sequence[str], author: str) -> Da
     return entries.select("place.*", "post_id", *columns, F.col("month").eqNullSafe(F.col("place")).alias("is_current"))
 
 
-def _listings(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/listings", LISTING_SCHEMA, POST, live="row_no IS NOT NULL")
+def _applied(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored posts without those that have changed, and those as they are now."""
+    return stored.join(changes, POST, "left_anti").unionByName(changes.where("is_current").select(*stored.columns))
+
+
+def _listings(spark: SparkSession, folder: str) -> StreamTable:
+    return StreamTable(spark, f"{folder}/listings", LISTING_SCHEMA)
 
 
 def start_post_listings(
@@ -58,11 +62,13 @@ def start_post_listings(
     listings = _listings(fetches.sparkSession, folder)
 
     def renumber(changes: DataFrame, batch_id: int) -> None:
-        others = listings.read(batch_id, matching=changes.select(*MONTH)).join(changes, POST, "left_anti")
-        others = others.select(*POST, *_LISTED, F.col("row_no").alias("listed_as"))
-        listed = others.unionByName(changes.where("is_current"), allowMissingColumns=True)
-        moved = number_posts(materialise(listed, "posts")).where("NOT row_no <=> listed_as")
-        listings.upsert(moved.unionByName(changes.where("NOT is_current"), allowMissingColumns=True), batch_id)
+        def update(stored: DataFrame) -> list[DataFrame]:
+            months = changes.select(*MONTH).distinct()
+            affected = lookup(stored, months, MONTH, "left_semi").select(*POST, *_LISTED)
+            renumbered = number_posts(materialise(_applied(affected, changes), "posts"))
+            return [lookup(stored, months, MONTH, "left_anti").unionByName(renumbered)]
+
+        rewrite([listings], touched(changes), batch_id, update)
 
     return start_changes(_post_changes(fetches, _LISTED, author), renumber, folder, interval)
 
@@ -76,10 +82,9 @@ def _count_columns(named: Sequence[str]) -> list[str]:
     return [f"{label.lower()}_posts" for label in (*named, "other")]
 
 
-def _label_counts(spark: SparkSession, folder: str, named: Sequence[str]) -> VersionedTable:
-    counts = [quoted(name) for name in _count_columns(named)]
-    schema = f"org string, period string, {' bigint, '.join(counts)} bigint"
-    return VersionedTable(spark, f"{folder}/counts", schema, MONTH, live=f"{' + '.join(counts)} > 0")
+def _label_counts(spark: SparkSession, folder: str, named: Sequence[str]) -> StreamTable:
+    counts = ", ".join(f"{quoted(name)} bigint" for name in _count_columns(named))
+    return StreamTable(spark, f"{folder}/counts", f"org string, period string, {counts}")
 
 
 def start_label_counts(
@@ -90,22 +95,15 @@ def start_label_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each organisation's monthly post counts by label current; a post counts under its latest label."""
-    spark, names = fetches.sparkSession, _count_columns(named)
-    labels = VersionedTable(spark, f"{folder}/labels", LABEL_SCHEMA, ["post_id", *MONTH], live="is_current")
-    counts = _label_counts(spark, folder, named)
-
-    def counted(posts: DataFrame) -> DataFrame:
-        return bucket_counts(posts, "label", named, "_other", by=MONTH).toDF(*MONTH, *names)
+    spark = fetches.sparkSession
+    tables = [StreamTable(spark, f"{folder}/labels", LABEL_SCHEMA), _label_counts(spark, folder, named)]
 
     def recount(changes: DataFrame, batch_id: int) -> None:
-        replaced = counted(labels.read(batch_id, matching=changes.select("post_id")))
-        parts = [
-            counts.read(batch_id, matching=changes.select(*MONTH)),
-            replaced.withColumns({name: -F.col(quoted(name)) for name in names}),
-            counted(changes.where("is_current")),
-        ]
-        totals = append(parts).groupBy(*MONTH).agg(*[F.sum(quoted(name)).alias(name) for name in names])
-        run_together(spark, [lambda: counts.upsert(totals, batch_id), lambda: labels.upsert(changes, batch_id)])
+        def update(labels: DataFrame, _: DataFrame) -> list[DataFrame]:
+            labels = _applied(labels, changes)
+            return [labels, bucket_counts(labels, "label", named, "_other", MONTH).toDF(*MONTH, *_count_columns(named))]
+
+        rewrite(tables, touched(changes), batch_id, update)
 
     return start_changes(_post_changes(fetches, ["label"], author), recount, folder, interval)
 

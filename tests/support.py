@@ -28,6 +28,7 @@ GUARANTEES = {
     "binary_samples": ({"sample_id"}, False),
     "garment_images": ({"image_id", "image_set"}, False),
     "ledger_calls": ({"company_id", "seq", "call_name", "sender", "logged_at"}, True),
+    "ledger_cuts": ({"cut_id"}, False),
     "landed_files": ({"file_id", "feed", "path", "landed_at"}, False),
 }
 # Rows of these tables that agree in these columns are copies of each other.
@@ -69,6 +70,16 @@ def table_of(spark, table: str, rows: list[dict], **shared) -> DataFrame:
     return small_table(spark, [[{**shared, **row}.get(name) for name in schema.names] for row in rows], schema)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The rows, but computing them raises."""
+    return df.where("raise_error('made-up failure for the test') IS NULL")
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    """The content of every file below a folder."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def _computed(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -10,7 +10,7 @@ from tallyhouse.plans import workforce, workforce_sql
 from tallyhouse.reports import cycles, kpis, people, workbooks
 from tallyhouse.sinks.formats import Csv
 from tallyhouse.sinks.workbook import Workbook
-from tests.support import assert_rows, records, rows_of, run_sql, table_of
+from tests.support import assert_rows, files_below, records, rows_of, run_sql, table_of
 
 NOW = datetime(2022, 7, 15, 22)
 
@@ -107,13 +107,13 @@ class Unreliable(Workbook):
 
     def __init__(self, spark, folder, tab=None, failures=0):
         super().__init__(spark, str(folder))
-        self.tab, self.failures, self.written = tab, failures, []
+        self.outages, self.written = [tab] * failures, []
 
-    def write(self, tab, rows, layout):
-        if tab == self.tab and self.failures:
-            self.failures -= 1
+    def write(self, tab, *content, **options):
+        if tab in self.outages:
+            self.outages.remove(tab)
             raise OSError("made-up outage for the test")
-        super().write(tab, rows, layout)
+        super().write(tab, *content, **options)
         self.written.append(tab)
 
 
@@ -167,6 +167,28 @@ def test_post_months_accumulate_in_the_summary_and_are_cleared_when_empty(spark,
     assert_rows(workbook.read("summary_cells"), [("acme", 2, 1, "Others", "Actual No Post in July", 0)])
 
 
+def test_a_failed_republication_keeps_the_last_workbook_until_a_retry_succeeds(spark, tmp_path):
+    fetches = [
+        {"post_id": 1, "date_created": date(2022, 4, 1)},
+        {"post_id": 2, "date_created": date(2022, 5, 1)},
+        {"post_id": 1, "date_created": date(2022, 6, 1), "label": None},
+    ]
+    inputs, workbook = post_inputs(spark, fetches), Unreliable(spark, tmp_path)
+
+    def republish(hour):
+        workbooks.republish_post_workbook(inputs, datetime(2022, 7, 1, hour), workbook, "news@example.com")
+        summary = workbook.read(workbooks.LABEL_SUMMARY_TAB)
+        return rows_of(workbook.read("posts"), "period", "post_id"), rows_of(summary, "period", "label_group")
+
+    assert republish(2) == ([("2022-04", 1), ("2022-05", 2)], [("2022-04", "Product"), ("2022-05", "Product")])
+    published = files_below(tmp_path)
+    workbook.outages.append(workbooks.LABEL_SUMMARY_TAB)
+    with pytest.raises(OSError, match="outage"):
+        republish(3)
+    assert files_below(tmp_path) == published
+    assert republish(3) == ([("2022-05", 2), ("2022-06", 1)], [("2022-05", "Product"), ("2022-06", "Others")])
+
+
 def test_estimated_updaters_are_close(spark, tables):
     statement = """
         SELECT org, period, count(*) AS row_count, count(DISTINCT owner_id) AS owners

@@ -1,4 +1,4 @@
-"""Tabs, period stores, versioned tables and text exports."""
+"""Tabs, period stores, snapshots and text exports."""
 
 import csv
 from datetime import date, datetime
@@ -8,17 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallyhouse.runtime import small_table
+from tallyhouse.sinks import staging
 from tallyhouse.sinks.formats import PARQUET, Csv, TabLayout
 from tallyhouse.sinks.periods import PeriodStore
+from tallyhouse.sinks.snapshots import Snapshots
 from tallyhouse.sinks.text_files import read_as_stored, write_csv, write_predictions
-from tallyhouse.sinks.versions import VersionedTable
 from tallyhouse.sinks.workbook import IncompleteTabError, Workbook
-from tests.support import assert_rows, settings
-
-
-def failing(df):
-    """The rows, but computing them raises."""
-    return df.where("raise_error('made-up failure for the test') IS NULL")
+from tests.support import assert_rows, failing, files_below, settings
 
 
 def test_csv_tabs_keep_awkward_text(spark, tmp_path):
@@ -46,13 +42,54 @@ def test_publishing_leaves_no_stale_rows(spark, tmp_path, tab_format):
     assert [workbook.read(tab).count() for tab in "abc"] == [1, 0, 1]
 
 
-def test_a_half_written_tab_is_not_read(spark, tmp_path):
-    workbook = Workbook(spark, str(tmp_path))
-    with pytest.raises(PySparkException):
-        workbook.publish({"broken": failing(spark.range(3)), "whole": spark.range(3)})
-    assert workbook.read("whole").count() == 3
+def test_a_failed_write_leaves_every_tab_and_period_as_it_was(spark, tmp_path):
+    workbook, rows = Workbook(spark, str(tmp_path)), spark.range(3, numPartitions=1)
+    workbook.publish({"broken": rows, "whole": rows})
+    workbook.periodic_tab("months").replace("2022-01", rows)
+    before = files_below(tmp_path)
+    attempts = [
+        lambda: workbook.publish({"broken": failing(rows), "whole": spark.range(1), "added": rows}),
+        lambda: workbook.periodic_tab("months").replace("2022-01", failing(rows)),
+        lambda: workbook.periodic_tab("months").replace_present(failing(rows).selectExpr("id", "'2022-01' AS period")),
+    ]
+    for attempt in attempts:
+        with pytest.raises(PySparkException):
+            attempt()
+    assert files_below(tmp_path) == before and workbook.read("broken").count() == 3
     with pytest.raises(IncompleteTabError):
-        workbook.read("broken")
+        workbook.read("added")
+
+
+def test_an_edition_shows_all_at_once_and_keeps_what_it_replaces(spark, tmp_path):
+    workbook = Workbook(spark, str(tmp_path))
+    months = spark.range(2, numPartitions=1).selectExpr("id", "concat('2022-0', id + 1) AS period")
+    for tab in ("patched", "rebuilt"):
+        workbook.write(tab, months, by="period")
+    with workbook.edition() as draft:
+        draft.periodic_tab("patched").replace("2022-02", spark.range(7, 8))
+        draft.write("rebuilt", months.where("id = 1"), by="period")
+        assert workbook.read("rebuilt").count() == 2
+    assert_rows(workbook.read("patched"), [(0, "2022-01"), (7, "2022-02")])
+    assert_rows(workbook.read("rebuilt"), [(1, "2022-02")])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "patched", "rebuilt"]
+    assert len(list(tmp_path.glob("_replaced/*/*/period=*"))) == 3
+
+
+def test_a_stop_while_tabs_change_places_is_made_good_by_the_next_run(spark, tmp_path, monkeypatch):
+    workbook, moves, move = Workbook(spark, str(tmp_path)), [], staging._move
+    workbook.publish({"a": spark.range(1), "b": spark.range(1)})
+
+    def stop_at_the_third(*arguments):
+        moves.append(arguments)
+        if len(moves) == 3:
+            raise OSError("made-up outage for the test")
+        move(*arguments)
+
+    monkeypatch.setattr(staging, "_move", stop_at_the_third)
+    with pytest.raises(OSError, match="outage"):
+        workbook.publish({"a": spark.range(2), "b": spark.range(2)})
+    workbook.publish({})
+    assert [workbook.read(tab).count() for tab in "ab"] == [2, 2]
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "*", "_hidden"])
@@ -68,6 +105,8 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
             write_csv(spark.range(1), str(path))
+        with pytest.raises(FileExistsError):
+            Workbook(spark, str(path.parent)).write(path.name, spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -91,7 +130,7 @@ def test_periods_are_replaced_and_cleared_one_by_one(spark, tmp_path, overwrite_
 
 
 def test_a_stop_while_rewriting_keeps_the_last_version(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table = Snapshots(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
     table.replace(spark.range(3))
     with pytest.raises(PySparkException):
@@ -100,31 +139,6 @@ def test_a_stop_while_rewriting_keeps_the_last_version(spark, tmp_path):
     assert_rows(table.read(), [(10,), (11,), (12,)])
 
 
-def test_upserts_are_repeatable_and_get_folded(spark, tmp_path):
-    schema = "k int, stamp int, v string"
-    table = VersionedTable(spark, str(tmp_path), schema, ["k"], ["stamp"], max_open_versions=2)
-    batches = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "late"), (2, 2, None)], [(3, 1, "c"), (3, 2, "d")], [(3, 2, "e")]]
-    for version in (0, 1, 1, 2, 2, 3):
-        table.upsert(small_table(spark, batches[version], schema), version)
-    assert_rows(table.read(), [(1, 5, "a"), (2, 2, None), (3, 2, "e")])
-    assert_rows(table.read(before=1, matching=small_table(spark, [(2,)], "k int")), [(2, 1, "b")])
-    assert [int(folder.name[-10:]) for folder in sorted(tmp_path.iterdir())] == [0, 1, 0, 3]
-
-
-def test_small_changes_neither_pile_up_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sinks.versions.PUSH_KEYS_FROM_BYTES", 100_000)
-    table = VersionedTable(spark, str(tmp_path), "k bigint, v string", ["k"], live="v IS NOT NULL", max_open_versions=3)
-    table.upsert(spark.range(20_000).selectExpr("id AS k", "md5(string(id)) AS v"), 0)
-    for version in range(1, 8):
-        table.upsert(small_table(spark, [(version, None), (-1, f"v{version}")], "k bigint, v string"), version)
-        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
-    assert [int(folder.name[-10:]) for folder in tmp_path.iterdir()].count(0) == 1
-    assert table.read().count() == 20_000 - 7 + 1
-    wanted = table.read(matching=small_table(spark, [(-1,), (3,)], "k bigint"))
-    assert_rows(wanted, [(-1, "v7")])
-    assert "PushedFilters: [In(k" in wanted._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_layout_orders_rows_across_files_and_heads_only_its_own_tab(spark, tmp_path):
     rows = spark.range(300).selectExpr("id % 3 AS team", "id AS score", "concat('two\\nlines ', id) AS note")
     workbook, layout = Workbook(spark, str(tmp_path), Csv()), TabLayout(("team", "-score"), {"score": "Points"})

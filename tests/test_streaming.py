@@ -14,13 +14,13 @@ from tallyhouse.operators.aggregates import bucket_counts
 from tallyhouse.plans import ingest, regression
 from tallyhouse.reports.people import kpi_roster
 from tallyhouse.reports.posts import NAMED_LABELS, number_posts, official_posts
-from tallyhouse.runtime import shared_folder
-from tallyhouse.sinks.versions import VersionedTable
+from tallyhouse.runtime import shared_folder, small_table
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import goals, grades, ledger, posts
 from tallyhouse.streaming.batches import arriving
+from tallyhouse.streaming.stores import StreamTable, rewrite
 from tests.ledger_rules import random_log, replay
-from tests.support import assert_rows, rows_of, stored_rows, table_of
+from tests.support import assert_rows, files_below, rows_of, stored_rows, table_of
 
 
 class Feed:
@@ -30,9 +30,12 @@ class Feed:
         self.spark, self.root, self.table, self.start = spark, root, table, start
         self.folder = str(root / "job")
 
-    def deliver(self, rows, **shared):
+    def land(self, rows, **shared):
         delivery = table_of(self.spark, self.table, rows, **shared).coalesce(1)
         delivery.write.mode("append").parquet(str(self.root / "inbox"))
+
+    def deliver(self, rows, **shared):
+        self.land(rows, **shared)
         self._catch_up()
 
     def repeat_last_batch(self):
@@ -60,6 +63,7 @@ def test_listings_follow_late_stale_moved_and_withdrawn_posts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "posts", posts.start_post_listings)
     assert posts.stored_post_listings(spark, feed.folder).count() == 0
     feed.deliver([fetch(5, 2, JUNE, views=50), fetch(7, 1, MAY), fetch(8, 1, JUNE), fetch(9, 1, APRIL)], **OFFICIAL)
+    april = files_below(tmp_path / "job/listings/period=2022-04")
     feed.deliver(
         [
             fetch(3, 1, JUNE),
@@ -77,8 +81,7 @@ def test_listings_follow_late_stale_moved_and_withdrawn_posts(spark, tmp_path):
         ("2022-06", 2, 5, 50),
         ("2022-06", 3, 7, None),
     ]
-    rewritten = spark.read.parquet(str(max((tmp_path / "job/listings").iterdir())))
-    assert set(rows_of(rewritten, "period")) == {("2022-05",), ("2022-06",)}
+    assert april and files_below(tmp_path / "job/listings/period=2022-04") == april
 
 
 def test_a_relabelled_post_counts_once(spark, tmp_path):
@@ -136,49 +139,67 @@ def test_holdings_equal_a_replay_of_the_gapless_calls_after_every_batch(spark, t
     assert expected
 
 
-def busy_company(number):
-    """A made-up company's next calls, beside those of one that waits for ever for its deploy."""
-    move = {"proposal_no": number + 1, "token_no": 0, "amount": Decimal(1), "from_address": "0xa", "to_address": "0xb"}
-    names = ("propose", "confirm", "confirm", "reissue", "set_approval", "direct_transfer")
-    calls = [{"seq": 6 * number + at, "call_name": name, **move} for at, name in enumerate(names, start=1)]
-    calls[-1]["sender"] = "0xb"
-    charter = {"board_members": ["0xa"], "system_address": "0xa"}
-    calls += [{"seq": 0, "call_name": "deploy", "charter": charter}, {**calls[0], "company_id": 2}]
-    return [{"company_id": 1, "sender": "0xa", "approved": True, **call} for call in calls]
-
-
-def relabelled_posts(number):
-    return [OFFICIAL | fetch(number + 1, 1, JUNE), OFFICIAL | fetch(number, 2, JUNE, label="Culture")]
-
-
-def posts_of_a_new_organisation(number):
-    return [fetch(number, 1, JUNE, org=f"org{number}", email=f"comms@org{number}.example.com")]
-
-
-@pytest.mark.parametrize(
-    ("table", "start", "delivery"),
-    [
-        ("ledger_calls", ledger.start_holdings, busy_company),
-        ("posts", posts.start_label_counts, relabelled_posts),
-        ("posts", posts.start_post_listings, posts_of_a_new_organisation),
-    ],
-    ids=["holdings", "counts", "listings"],
-)
-def test_a_batch_costs_the_same_however_old_the_stream(spark, tmp_path, monkeypatch, table, start, delivery):
-    touched, costs, read, upsert = [], [], VersionedTable.read, VersionedTable.upsert
-
-    def counted(rows):
-        touched.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(VersionedTable, "read", lambda *given, **options: counted(read(*given, **options)))
-    monkeypatch.setattr(VersionedTable, "upsert", lambda self, rows, version: upsert(self, counted(rows), version))
-    feed, scratch = Feed(spark, tmp_path, table, start), Path(shared_folder(spark, "any").removeprefix("file:")).parent
-    for number in range(5):
-        touched.clear()
-        feed.deliver(delivery(number))
-        costs.append((sum(touched), len(list(scratch.glob("*")))))
-    assert len(set(costs[1:])) == 1 and costs[1][0] > 0
+def spoil(folder, pattern):
+    """Fill the matching data files with made-up rubbish, so that a job which reads one fails."""
+    files = list(folder.glob(f"{pattern}/*.parquet"))
+    for file in files:
+        file.write_bytes(b"rubbish")
+    return files
+
+
+def are_still_spoiled(files):
+    return files and all(file.read_bytes() == b"rubbish" for file in files)
+
+
+def test_twenty_batches_neither_read_nor_rewrite_the_months_that_they_do_not_touch(spark, tmp_path):
+    feed, scratch = Feed(spark, tmp_path, "posts", posts.start_label_counts), shared_folder(spark, "any")
+    scratch = Path(scratch.removeprefix("file:")).parent
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        feed.deliver([fetch(-2, 1, APRIL), fetch(-1, 1, MAY), fetch(0, 1, JUNE)], **OFFICIAL)
+        untouched, tables = spoil(tmp_path, "job/*/period=2022-0[45]"), len(list(scratch.iterdir()))
+        stored = len(list(tmp_path.glob("job/**/*.parquet")))
+        for number in range(20):
+            land = feed.deliver if number == 19 else feed.land
+            land([fetch(number + 1, 1, JUNE), fetch(number, 2, JUNE, label="Culture")], **OFFICIAL)
+    assert_rows(posts.stored_label_counts(spark, feed.folder).where("period = '2022-06'"), [("acme", "2022-06", 1, 20, 0)])
+    assert are_still_spoiled(untouched)
+    assert (len(list(tmp_path.glob("job/**/*.parquet"))), len(list(scratch.iterdir()))) == (stored, tables)
+
+
+def founding_calls(company):
+    """A made-up company's calls up to its first shares, and one that has to wait."""
+    charter = {"board_members": ["0xa"], "system_address": "0xa", "origin_token_count": Decimal(5)}
+    names = {0: "deploy", 1: "propose", 2: "confirm", 3: "issue", 4: "set_approval", 9: "propose"}
+    shared = {"company_id": company, "sender": "0xa", "to_address": "0xb", "approved": True, "charter": charter}
+    return [{"seq": seq, "call_name": name, "proposal_no": 1, "token_no": 0, **shared} for seq, name in names.items()]
+
+
+def test_a_ledger_batch_leaves_other_companies_buckets_alone_and_keeps_their_number(spark, tmp_path):
+    asked_for = iter([1_000, 1])
+
+    def start(stream, folder):
+        return ledger.start_holdings(stream, folder, buckets=next(asked_for))
+
+    feed = Feed(spark, tmp_path, "ledger_calls", start)
+    feed.deliver(founding_calls(1))
+    untouched = spoil(tmp_path, "job/*/bucket=*")
+    feed.deliver(founding_calls(2))
+    assert len(untouched) == len(ledger.TABLES) and are_still_spoiled(untouched)
+    (added,) = set(tmp_path.glob("job/balances/bucket=*-of-1000/*.parquet")) - set(untouched)
+    assert_rows(spark.read.parquet(str(added)), [(2, 0, "0xa", Decimal(5))])
+
+
+def test_a_batch_that_stopped_while_overwriting_is_finished_not_applied_twice(spark, tmp_path):
+    table = StreamTable(spark, f"{tmp_path}/totals", "total int, period string")
+    rewrite([table], ["a", "b"], 0, lambda _: [small_table(spark, [(1, "a"), (1, "b")], table.schema)])
+
+    def add_ten(stored):
+        return [stored.where("period = 'a'").withColumn("total", F.col("total") + 10)]
+
+    rewrite([table], ["a", "b"], 1, add_ten)
+    assert spoil(tmp_path, "totals/period=a")
+    rewrite([table], ["a", "b"], 1, add_ten)
+    assert_rows(table.read(), [(11, "a")])
 
 
 def streamed(spark, data_dir, tmp_path, table, start):
