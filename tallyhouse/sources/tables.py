@@ -72,6 +72,7 @@ SCHEMAS = {
                        founding_date: string, system_address: string, uri: string>,
         logged_at timestamp_ntz
     """,
+    "ledger_cuts": "cut_id bigint, company_id bigint, as_of_seq bigint",
     "landed_files": """
         file_id bigint, feed string, org string, path string, landed_at timestamp_ntz, body string
     """,
