@@ -20,6 +20,8 @@ from tallyhouse.runtime import build_session
 from tallyhouse.sinks.folders import folder_name
 from tallyhouse.sinks.formats import PARQUET, Csv
 from tallyhouse.sinks.workbook import Workbook
+from tallyhouse.sources.landed import store_checked
+from tallyhouse.sources.records import check_csv
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.streaming.batches import arriving
 from tallyhouse.streaming.goals import start_goal_upserts, start_update_record
@@ -95,7 +97,12 @@ def _posts(arguments: argparse.Namespace) -> None:
     spark = build_session("post-refresh")
     inputs = read_tables(spark, arguments.data, *publishing.POST_INPUTS)
     workbook = _workbook(spark, arguments, "posts", **POST_HEADERS)
-    publishing.refresh_post_workbook(inputs, arguments.as_of, workbook, arguments.author, arguments.link_prefix)
+    publish = publishing.republish_post_workbook if arguments.all_months else publishing.refresh_post_workbook
+    publish(inputs, arguments.as_of, workbook, arguments.author, arguments.link_prefix)
+
+
+def _load_csv(arguments: argparse.Namespace) -> None:
+    store_checked(check_csv(build_session("load-csv"), arguments.files, arguments.schema), arguments.output)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -104,13 +111,16 @@ def _stream(arguments: argparse.Namespace) -> None:
         raise SystemExit("update-record needs --data, the folder with the employees table")
     if start is start_grade_scoring and not arguments.model:
         raise SystemExit("grades needs --model, the folder that grade_model_publish wrote")
+    if arguments.buckets and start not in (start_goal_upserts, start_holdings):
+        raise SystemExit("only goal-upserts and holdings have --buckets")
     spark = build_session(arguments.job)
     inputs = [arriving(spark, arguments.inbox, table, arguments.files_per_batch)]
     if start is start_update_record:
         inputs.append(read_table(spark, arguments.data, "employees"))
     if start is start_grade_scoring:
         inputs.append(arguments.model)
-    start(*inputs, arguments.output, interval=arguments.interval).awaitTermination()
+    buckets = {"buckets": arguments.buckets} if arguments.buckets else {}
+    start(*inputs, arguments.output, interval=arguments.interval, **buckets).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -136,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     monthly = command("posts", _posts, "publish the month's official posts and update the summary sheets")
     monthly.add_argument("--author", default=OFFICIAL_AUTHOR)
     monthly.add_argument("--link-prefix", default=LINK_PREFIX)
+    monthly.add_argument("--all-months", action="store_true", help="rebuild all listings and their counts instead")
 
     for refresh in (nightly, monthly):
         refresh.add_argument("--data", required=True, help="folder with the input tables")
@@ -143,6 +154,11 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         refresh.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
 
+    load = command("load-csv", _load_csv, "load headed CSV files of any size, setting unreadable records aside")
+    load.add_argument("--files", required=True, help="a file, or a folder of them")
+    load.add_argument("--schema", required=True, help="the columns to load, such as 'id bigint, note string'")
+    load.add_argument("--output", required=True, help="folder for the typed table")
+
     stream = command("stream", _stream, "keep a report current from arriving Parquet files")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the files arrive")
@@ -150,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder with the employees table, for update-record")
     stream.add_argument("--model", help="folder of the stored model, for grades")
     stream.add_argument("--files-per-batch", type=int, default=1_000)
+    stream.add_argument("--buckets", type=int, help="partitions of a new table, for goal-upserts and holdings")
     stream.add_argument("--interval", help="keep running, with a batch this often; default: stop when caught up")
     return parser
 

@@ -55,17 +55,36 @@ def split_csv(line: ColumnLike) -> Column:
     return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
 
 
-def is_json_object(text: ColumnLike) -> Column:
-    """Whether the whole text is one valid JSON object.
+def is_csv_record(text: ColumnLike) -> Column:
+    """Whether every quote of a record opens a field, closes one or is doubled inside one."""
+    text, field = as_column(text), f'(?>{_QUOTED_FIELD}|[^",]*+)'
+    return ~text.contains('"') | text.rlike(rf"\A{field}(?:,{field})*+\z")
+
+
+def _with_end_marker(text: Column) -> Column:
+    """The text as the first element of a JSON array, whose second is the text's own digest.
 
-    Spark stops reading after the first value and would accept anything behind it. Reading the text as
-    the first element of a two-element array makes the parser go on to the end. The second element is the
-    text's own digest, which no text can contain.
+    Spark stops reading after the first value and would accept anything behind it. In the array the parser has
+    to go on to the end, and no text can contain its own digest.
     """
+    return F.concat(F.lit("["), text, F.lit(',"'), F.sha1(text), F.lit('"]'))
+
+
+def parse_json_document(text: ColumnLike) -> Column:
+    """A VARIANT from a single parse, or null unless the whole text is one valid JSON object."""
+    text = as_column(text)
+
+    def if_whole(pair: Column) -> Column:
+        reached_end = F.try_variant_get(pair, "$[1]", "string") == F.sha1(text)
+        return F.when(reached_end & text.rlike(r"\A\s*\{"), F.variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(_with_end_marker(text))), if_whole)[0]
+
+
+def is_json_object(text: ColumnLike) -> Column:
+    """Whether the whole text is one valid JSON object."""
     text = as_column(text)
-    marker = F.sha1(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
-    reached_end = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1).eqNullSafe(marker)
+    reached_end = F.get(F.from_json(_with_end_marker(text), "array<string>", STRICT_JSON), 1).eqNullSafe(F.sha1(text))
     return text.rlike(r"\A\s*\{") & reached_end
 
 

@@ -1,7 +1,7 @@
 """Comma-separated inputs: census extracts, files with headers, numeric matrices and summary sheets.
 
 The ``parse_`` functions take landed files and keep track of file and line. The ``read_`` functions take
-a path and suit files too large to land whole.
+a path and suit files too large to land whole. For large files with headers, see ``records``.
 """
 
 from __future__ import annotations
@@ -152,13 +152,6 @@ def parse_sheets(files: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV files that share one header, which is checked against the schema. Without one, types are inferred."""
-    return spark.read.csv(
-        path, schema, header=True, escape='"', enforceSchema=False, inferSchema=schema is None
-    )
-
-
 def read_headerless_csv(
     spark: SparkSession, path: str, schema: str, preamble_prefix: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,8 @@
-"""JSON query results. A good file holds its records in the array ``query_result.data.rows``."""
+"""JSON query results. A good file holds its records in the array ``query_result.data.rows``.
+
+A body is parsed once, into a VARIANT. Every value keeps its own JSON type there, so one odd record or value cannot
+spoil the rest of its file, and a string that merely spells out a record is not taken for one.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +17,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import as_column, quoted
 from tallyhouse.functions.dates import parse_time
 from tallyhouse.functions.labels import classify
-from tallyhouse.functions.text import STRICT_JSON, parse_integer, parse_json_object, parse_number
+from tallyhouse.functions.text import parse_integer, parse_json_document, parse_number
 from tallyhouse.sources.landed import verdict
 
-# Records stay text at first, so that one odd record or value cannot spoil the rest of its file.
-ENVELOPE_SCHEMA = "query_result struct<data: struct<rows: array<string>>>, job struct<status: string>"
+# JSON lets a key recur, and its last value counts. Spark refuses such a document unless this is set.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # The job status with which the query service reports a failure.
 FAILED_JOB_STATUS = 4
@@ -44,37 +48,29 @@ GOAL_EXPORT = (
 )
 
 
-def _without_strings(records: Column) -> Column:
-    """The records, with null in place of a JSON string that merely spells out an object.
-
-    Read as text the two look alike. But a string's quotes are escaped in the file, so once those escapes
-    are blanked only a real object still has any.
-    """
-    blanked = F.regexp_replace("body", r'\\(\\|"|u0022)', "_")
-    outlines = F.from_json(blanked, ENVELOPE_SCHEMA, STRICT_JSON)["query_result"]["data"]["rows"]
-    objects = F.zip_with(records, outlines, lambda record, outline: F.when(outline.contains('"'), record))
-    return F.when(F.col("body").rlike(r'[\[,]\s*+" *+[\[{\\]'), objects).otherwise(records)
-
-
 def _opened(files: DataFrame) -> DataFrame:
-    records = F.col("envelope.query_result.data.rows")
+    files.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    records, status = F.col("records"), F.try_variant_get("envelope", "$.job.status", "string")
     outcome = classify(
         [
             (records.isNotNull(), "ok"),
             (F.col("body").isNull() | ~F.col("body").rlike(r"(?U)\S"), "blank"),
             (F.col("envelope").isNull(), "malformed"),
-            (F.col("envelope.job.status").try_cast("double") == FAILED_JOB_STATUS, "query_failed"),
+            (status.try_cast("double") == FAILED_JOB_STATUS, "query_failed"),
         ],
         default="no_result",
     )
-    parsed = files.withColumn("envelope", parse_json_object("body", ENVELOPE_SCHEMA))
     unusable_body = F.when(records.isNull(), F.col("body")).alias("unusable_body")
-    records = _without_strings(records).alias("records")
-    return parsed.select("file_id", "org", outcome.alias("outcome"), records, unusable_body)
+    return (
+        files.withColumn("envelope", parse_json_document("body"))
+        .withColumn("records", F.try_variant_get("envelope", "$.query_result.data.rows", "array<variant>"))
+        .select("file_id", "org", outcome.alias("outcome"), records, unusable_body)
+    )
 
 
 def _text_values(record: Column, fields: Sequence[Field]) -> Column:
-    return F.from_json(record, ", ".join(f"{quoted(field.key)} string" for field in fields), STRICT_JSON)
+    keys = ", ".join(f"{quoted(field.key)}: string" for field in fields)
+    return F.try_variant_get(record, "$", f"struct<{keys}>")
 
 
 def parse_envelopes(files: DataFrame, fields: Sequence[Field] = GOAL_EXPORT) -> DataFrame:

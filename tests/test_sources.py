@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import MissingColumnsError
 from tallyhouse.plans import ingest
-from tallyhouse.sources import delimited, envelopes, images, landed
+from tallyhouse.sources import delimited, envelopes, images, landed, records
 from tallyhouse.sources.saved_queries import SavedQueryError, run_for_periods, run_query
 from tallyhouse.sources.tables import checked_inputs, conform
 from tests.support import assert_rows, rows_of, stored_rows, table_of
@@ -74,6 +74,14 @@ def test_crafted_bodies_fool_neither_load_nor_audit(spark):
     assert_rows(loaded, [(0, 0, None, None), (0, 1, None, None), (0, 2, 7, record["Goal Name"]), (1, 0, None, None)])
 
 
+def test_a_body_is_parsed_once_and_the_last_of_a_repeated_key_counts(spark):
+    body = '{"query_result": {"data": {"rows": [{"Goal ID": 1, "Goal ID": 2, "Goal Name": {"a": [1]}, "Target": 1e999}]}}}'
+    parsed = envelopes.parse_envelopes(files(spark, body).repartition(1))
+    assert rows_of(parsed, "goal_id", "goal_name", "target") == [(2, '{"a":[1]}', None)]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
 def test_a_bad_value_spoils_only_itself(spark, tmp_path):
     good = {"Goal ID": 2**62 + 1, "Goal Name": 'a "b"\né', "Target": "12.5", "Due Date": "2022-01-02", "Other": [1]}
     bad = {"Goal ID": 1.5, "Owner ID": 4, "Target": "n/a", "Current Value": 1e21, "Due Date": "2022-13-01"}
@@ -141,7 +149,7 @@ def test_csv_files_on_disk(spark, tmp_path):
     (tmp_path / "headed.csv").write_text('name,age\n"x ""y""",3\n')
     (tmp_path / "bare.csv").write_text("|1x3 preamble\n39, Clerk\n\n?, Smith\n")
     for schema in (None, "name string, age int"):
-        assert_rows(delimited.read_csv(spark, f"{tmp_path}/headed.csv", schema), [('x "y"', 3)])
+        assert_rows(records.read_csv(spark, f"{tmp_path}/headed.csv", schema), [('x "y"', 3)])
     bare = delimited.read_headerless_csv(spark, f"{tmp_path}/bare.csv", "age int, job string", preamble_prefix="|")
     assert_rows(bare, [(39, " Clerk"), (None, " Smith")])
 
