@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.goals import CAPPED, EXCEED, SIMPLE
-from tallyhouse.plans.defaults import AS_OF, REVIEW_PERIOD
-from tallyhouse.reports import cycles, goals, kpis, people
+from tallyhouse.plans.defaults import AS_OF, REVIEW_PERIOD, output_folder
+from tallyhouse.reports import cycles, goal_history, goals, kpis, people
 from tallyhouse.sources.saved_queries import run_for_periods
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -79,6 +79,21 @@ def goal_status_by_directorate(spark: SparkSession, data_dir: str, *, as_of: dat
     return goals.status_by_directorate(people.roster(employees), goal_rows, as_of)
 
 
+def goal_status_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime = datetime(2022, 1, 1),
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Backfill the history of each goal's nightly status up to yesterday, then extend it by tonight's run."""
+    rows, folder, tonight = read_table(spark, data_dir, "goals"), output_folder(spark, output, "statuses"), as_of.date()
+    for first, last in ((since.date(), tonight - timedelta(1)), (tonight, tonight)):
+        goal_history.extend_status_history(rows, first, last, folder, as_of.time())
+    return goal_history.read_status_history(spark, folder)
+
+
 def goal_policy_comparison(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """How goal statuses differ under the scoring policies of the three workbooks."""
     policies = {"capped": CAPPED, "exceed": EXCEED, "simple": SIMPLE}

@@ -13,16 +13,17 @@ def _band(ratio: str, highest: str = "Exceed Expectation") -> str:
                     WHEN {ratio} <= 0.75 THEN 'Left Behind' WHEN {ratio} <= 1 THEN 'On Track' ELSE '{highest}' END"""
 
 
-SCORED_GOALS = f"""
+def _scored(goals: str, as_of: str) -> str:
+    return f"""
     WITH measured AS (
         SELECT *,
             CASE WHEN calculation_type = 'less_is_better'
                  THEN (1 + {_divide("target - current_value", "abs(target)")}) * 100
                  ELSE {_divide("100 * (current_value - start_value)", "target - start_value")} END AS progress,
             {_divide("current_value - start_value", "target")} AS gain,
-            floor((epoch_us(TIMESTAMP '2022-07-15 22:00:00') - epoch_us(start_date)) / 86400e6) AS elapsed,
+            floor((epoch_us({as_of}) - epoch_us(start_date)) / 86400e6) AS elapsed,
             floor((epoch_us(due_date) - epoch_us(start_date)) / 86400e6) AS total
-        FROM goals),
+        FROM {goals}),
     stepped AS (
         SELECT *, ceil(floor(elapsed / (nullif(total, 0) / 24)) * (total / 24)) / total AS share FROM measured),
     scheduled AS (SELECT *, CASE WHEN share > 1 THEN 1 ELSE share END AS expected FROM stepped),
@@ -33,6 +34,23 @@ SCORED_GOALS = f"""
     SELECT *, {_band("ratio")} AS exceed_status, {_band("ratio", "On Track")} AS capped_status,
               {_band("simple_ratio")} AS simple_status
     FROM paced
+    """
+
+
+SCORED_GOALS = _scored("goals", "TIMESTAMP '2022-07-15 22:00:00'")
+
+_LATEST_ROW_PER_NIGHT = """(
+    FROM goals JOIN generate_series(TIMESTAMP '2022-01-01 22:00:00', TIMESTAMP '2022-07-15 22:00:00', INTERVAL 1 DAY)
+        AS nights(night) ON coalesce(last_updated_at, date_created) <= night
+    QUALIFY row_number() OVER (
+        PARTITION BY goal_id, night ORDER BY coalesce(last_updated_at, date_created) DESC, row_id DESC) = 1)
+"""
+
+STATUS_SPANS = f"""
+    SELECT goal_id, min(night)::DATE AS from_date, max(night)::DATE AS to_date, exceed_status AS status
+    FROM (SELECT *, night::DATE - row_number() OVER (PARTITION BY goal_id, exceed_status ORDER BY night)::INT AS run
+          FROM ({_scored(_LATEST_ROW_PER_NIGHT, "night")}))
+    GROUP BY goal_id, exceed_status, run
 """
 
 _UPDATES = f"""
