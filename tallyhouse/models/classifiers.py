@@ -1,37 +1,35 @@
-"""One way to fit and apply classifiers, be they network recipes or MLlib estimators."""
+"""One way to fit and apply classifiers, be they perceptrons, network recipes or MLlib estimators."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import threshold
-from tallyhouse.functions.arrays import argmax
 from tallyhouse.functions.columns import quoted
 from tallyhouse.models.descent import Recipe, Run
+from tallyhouse.models.estimators import EstimatorModel, laid_out, setting
 from tallyhouse.models.features import numeric_vector
-from tallyhouse.models.network import NetworkModel
-from tallyhouse.models.training import train_networks
+from tallyhouse.models.forest import fit_in_groups
+from tallyhouse.models.perceptron import Perceptron, final_model, fit_perceptrons, fit_with_curve
+from tallyhouse.models.training import Classifier, Trained, train_networks, train_with_validation
 from tallyhouse.operators.sampling import at_most
 from tallyhouse.runtime import cached
 
-Learner = Recipe | Estimator
+Learner = Perceptron | Recipe | Estimator
 
-# MLlib resamples and picks its bins partition by partition, so the layout follows from the row count alone.
 # Every task sends a histogram for every open tree node, which makes short partitions cost more than they save.
-MIN_TASKS = 4
 ROWS_PER_TASK = 50_000
 
-# A fitted tree model is collected and sent to every executor. Unpruned, a tree has about a node per ten rows.
-MAX_TREE_NODES = 50_000_000
+# Fitted trees are collected and sent to every executor. Unpruned, a tree has about a node per ten rows. A forest
+# is fitted in groups of trees with about so many nodes. No model, or single tree of a forest, may pass the limit.
 ROWS_PER_NODE = 10
+NODES_PER_GROUP = 2_000_000
+MAX_TREE_NODES = 50_000_000
 
 SAMPLE_SEED = 7
 
@@ -66,52 +64,44 @@ def binary_examples(samples: DataFrame, id_column: str, features: Sequence[str])
     )
 
 
-@dataclass(frozen=True)
-class EstimatorModel:
-    """A fitted MLlib classifier that takes and returns plain arrays, as a network model does."""
-
-    model: Model
-
-    def transform(self, df: DataFrame, column: str = "features") -> DataFrame:
-        """Add ``probabilities`` by class and the ``prediction``."""
-        model = self.model
-        names = {model.featuresCol: "_vector", model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(df.withColumn("_vector", array_to_vector(column)), names)
-        scored = scored.select(*df.columns, vector_to_array(model.getProbabilityCol()).alias("probabilities"))
-        return scored.withColumn("prediction", argmax("probabilities"))
-
-
-def _check_model_size(estimator: Estimator, rows: int) -> None:
-    """Refuse trees that are expected to outgrow what can be collected. The estimator is never changed."""
+def _trees_at_once(estimator: Estimator, rows: int) -> int | None:
+    """How many trees of a forest to fit together, if not all. A model that would not fit anyway is refused."""
     if not estimator.hasParam("minInstancesPerNode"):
-        return
-    setting = estimator.getOrDefault
-    trees = max((setting(name) for name in ("numTrees", "maxIter") if estimator.hasParam(name)), default=1)
-    nodes = trees * min(rows // ROWS_PER_NODE, 2 * rows // setting("minInstancesPerNode"), 2 << setting("maxDepth"))
-    if nodes > MAX_TREE_NODES:
+        return None
+    leaves = min(rows // setting(estimator, "minInstancesPerNode"), 1 << setting(estimator, "maxDepth"))
+    per_tree = max(min(rows // ROWS_PER_NODE, 2 * leaves), 1)
+    if (nodes := per_tree * setting(estimator, "maxIter", 1)) > MAX_TREE_NODES:
         raise ValueError(
-            f"On {rows:,} rows this model would have about {nodes:,} nodes, and the limit is {MAX_TREE_NODES:,}. "
-            "Set max_train_rows, raise minInstancesPerNode or lower maxDepth."
+            f"On {rows:,} rows this model would have about {nodes:,} nodes in one piece, and the limit is "
+            f"{MAX_TREE_NODES:,}. Set max_train_rows, raise minInstancesPerNode or lower maxDepth."
         )
+    together = max(NODES_PER_GROUP // per_tree, 1)
+    return together if together < setting(estimator, "numTrees", 1) else None
 
 
-def fit_classifier(
-    train: DataFrame, learner: Learner, max_train_rows: int | None = None
-) -> NetworkModel | EstimatorModel:
+def fit_classifier(train: DataFrame, learner: Learner, max_train_rows: int | None = None) -> Classifier:
     """Fit on all the examples or, if ``max_train_rows`` is given, on a sample of at most so many.
 
-    The result depends on their ids, not on how they are stored or on the cluster.
+    The result depends on their ids, not on how they are stored or on the cluster. The learner is never changed.
     """
     train = at_most(train, max_train_rows, "id", SAMPLE_SEED)
+    if isinstance(learner, Perceptron):
+        return final_model(*fit_perceptrons(train, [learner]))
     if isinstance(learner, Recipe):
         return train_networks(train.select("id", "features", "label"), [Run(learner)])[0].model
     count = train.count()
     if not count:
         raise ValueError("There are no examples to fit on.")
-    _check_model_size(learner, count)
-    rows = train.repartition(max(math.ceil(count / ROWS_PER_TASK), MIN_TASKS), "id").sortWithinPartitions("id")
-    with cached(rows.select(array_to_vector("features").alias("features"), "label")) as vectors:
-        return EstimatorModel(learner.fit(vectors))
+    group = _trees_at_once(learner, count)
+    with cached(laid_out(train, count / ROWS_PER_TASK)) as vectors:
+        return fit_in_groups(vectors, learner, group) if group else EstimatorModel(learner.fit(vectors))
+
+
+def fit_with_history(train: DataFrame, validation: DataFrame, network: Perceptron | Recipe) -> Trained:
+    """Fit a network on ``train`` and record its learning curves. Validation rows are only measured."""
+    if isinstance(network, Perceptron):
+        return fit_with_curve(train, validation, network)
+    return train_with_validation(train, validation, [network])[0]
 
 
 def binary_scores(scored: DataFrame, cut: float = 0.5) -> DataFrame:

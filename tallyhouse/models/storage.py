@@ -1,7 +1,8 @@
 """Storing fitted models in any file system that Spark reaches, and loading them in a later run.
 
 A linear model or a network is a Parquet table of one row: a JSON description and its arrays. Nothing is
-pickled, so loading a model runs no code from it. An MLlib model is stored in MLlib's own format.
+pickled, so loading a model runs no code from it. An MLlib model, and each group of a large forest, is stored
+in MLlib's own format.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tallyhouse.models.classifiers import EstimatorModel
+from tallyhouse.models.estimators import EstimatorModel
 from tallyhouse.models.features import Encoder, Scaler
+from tallyhouse.models.forest import GROUP_PREFIX, GroupedForest
 from tallyhouse.models.layers import BatchNorm, Conv, Dense, Dropout, MaxPool
 from tallyhouse.models.linear import Design, LinearModel
 from tallyhouse.models.network import Network, NetworkModel
 from tallyhouse.sinks.folders import contains
 
-Model = LinearModel | NetworkModel | EstimatorModel
+Model = LinearModel | NetworkModel | EstimatorModel | GroupedForest
 
 LAYER_TYPES = {layer.__name__: layer for layer in (Dense, Conv, MaxPool, Dropout, BatchNorm)}
 
@@ -36,7 +38,10 @@ def _description(model: LinearModel | NetworkModel) -> dict:
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Store a model with all that scoring needs. If the path exists, fail and change nothing."""
     if isinstance(model, EstimatorModel):
-        PipelineModel([model.model]).save(path)
+        PipelineModel([model.scaling, model.model] if model.scaling else [model.model]).save(path)
+        return
+    if isinstance(model, GroupedForest):
+        GroupedForest.store(spark, model.groups(), path)
         return
     row = {
         "description": [json.dumps(_description(model))],
@@ -50,7 +55,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> Model:
     """The model that ``save_model`` stored at the path."""
     if contains(spark, path, "stages"):
-        return EstimatorModel(*PipelineModel.load(path).stages)
+        return EstimatorModel(*reversed(PipelineModel.load(path).stages))
+    if contains(spark, path, f"{GROUP_PREFIX}*"):
+        return GroupedForest(spark, path)
     row = spark.read.parquet(path).limit(1).toArrow()
     mean, deviation, weights = (np.array(row[name][0].values) for name in ("mean", "deviation", "weights"))
     about, scaler = json.loads(row["description"][0].as_py()), Scaler(mean, deviation)

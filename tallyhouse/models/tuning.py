@@ -9,15 +9,14 @@ from itertools import product
 from typing import Any
 
 import pyarrow as pa
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.classifiers import EstimatorModel, Learner, fit_classifier
+from tallyhouse.models.classifiers import Learner, fit_classifier
 from tallyhouse.models.descent import Recipe, Run
-from tallyhouse.models.metrics import accuracy, log_loss
-from tallyhouse.models.network import NetworkModel
-from tallyhouse.models.training import Score, train_networks
+from tallyhouse.models.estimators import score_models
+from tallyhouse.models.perceptron import Perceptron, final_model, fit_perceptrons
+from tallyhouse.models.training import Classifier, Score, train_networks
 from tallyhouse.operators.rows import append
 from tallyhouse.runtime import run_together, small_table
 
@@ -28,28 +27,41 @@ FOLD_SCORES_SCHEMA = "model string, fold int, held_out_rows bigint, loss double,
 # Means are compared at this many decimals, so that floating-point noise does not break a tie.
 TIE_DECIMALS = 12
 
+# So many MLlib candidates are fitted at once on each fold.
+PARALLELISM = 2
 
-def _score_estimator(folded: DataFrame, estimator: Estimator, fold: int) -> Score:
-    model = fit_classifier(folded.where(F.col("fold") != fold), estimator)
-    scored = model.transform(folded.where(F.col("fold") == fold))
-    return Score(*scored.agg(F.count("*"), log_loss("label", "probabilities"), accuracy("label", "prediction")).first())
 
+def _scores_on_fold(folded: DataFrame, fold: int, learners: Mapping[str, Learner], parallelism: int) -> dict[str, Score]:
+    """Perceptrons share one layout of the fold and one pass over its rows. Other models are let go once scored."""
+    train, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+    perceptrons = {name: own for name, own in learners.items() if isinstance(own, Perceptron)}
+    others = [name for name in learners if name not in perceptrons]
 
-def cross_validate(folded: DataFrame, learners: Mapping[str, Learner], folds: int) -> DataFrame:
-    """Loss and accuracy of each named learner on each fold, after a fresh fit on the other folds."""
-    scores: dict[tuple[str, int], Score] = {}
-    runs = {}
-    for name, learner in learners.items():
-        keys = [(name, fold) for fold in range(folds)]
-        if isinstance(learner, Recipe):
-            runs.update({key: Run(learner, fold) for fold, key in enumerate(keys)})
-        else:
-            fits = [partial(_score_estimator, folded, learner.copy(), fold) for fold in range(folds)]
-            scores.update(zip(keys, run_together(folded.sparkSession, fits)))
+    def fit_and_score(name: str) -> Score:
+        return score_models([fit_classifier(train, learners[name].copy())], held_out)[0]
+
+    fits = fit_perceptrons(train, list(perceptrons.values()), parallelism)
+    scores = score_models([*map(final_model, fits)], held_out)
+    scores += run_together(folded.sparkSession, [partial(fit_and_score, name) for name in others], parallelism)
+    return dict(zip([*perceptrons, *others], scores))
+
+
+def cross_validate(
+    folded: DataFrame, learners: Mapping[str, Learner], folds: int, parallelism: int = PARALLELISM
+) -> DataFrame:
+    """Loss and accuracy of each named learner on each fold, after a fresh fit on the other folds.
+
+    Every fit is distributed, and all folds are under way together. Recipes share their jobs; of the other
+    learners, ``parallelism`` at a time run on each fold.
+    """
+    spark = folded.sparkSession
+    in_mllib = {name: own for name, own in learners.items() if not isinstance(own, Recipe)}
+    by_fold = run_together(spark, [partial(_scores_on_fold, folded, n, in_mllib, parallelism) for n in range(folds)])
+    scores = [(name, fold, *score) for fold, found in enumerate(by_fold) for name, score in found.items()]
+    runs = {(name, n): Run(own, n) for name, own in learners.items() if name not in in_mllib for n in range(folds)}
     if runs:
-        trained = train_networks(folded, list(runs.values()))
-        scores.update(zip(runs, (fit.history[-1].held_out for fit in trained)))
-    return small_table(folded.sparkSession, [(*key, *score) for key, score in scores.items()], FOLD_SCORES_SCHEMA)
+        scores += [(*key, *fit.history[-1].held_out) for key, fit in zip(runs, train_networks(folded, [*runs.values()]))]
+    return small_table(spark, scores, FOLD_SCORES_SCHEMA)
 
 
 def fold_summary(scores: DataFrame, metric: str = "accuracy", by: Sequence[str] = ("model",)) -> DataFrame:
@@ -78,13 +90,14 @@ class Search:
 
     results: DataFrame
     best: dict[str, Any]
-    model: NetworkModel | EstimatorModel
+    model: Classifier
 
 
 def _search_grid(
-    folded: DataFrame, build: Callable[..., Learner], settings: Sequence[dict[str, Any]], folds: int
+    folded: DataFrame, build: Callable[..., Learner], settings: Sequence[dict[str, Any]], folds: int, parallelism: int
 ) -> tuple[DataFrame, dict[str, Any]]:
-    scores = cross_validate(folded, {str(number): build(**own) for number, own in enumerate(settings)}, folds)
+    learners = {str(number): build(**own) for number, own in enumerate(settings)}
+    scores = cross_validate(folded, learners, folds, parallelism)
     summary = fold_summary(scores.withColumn("candidate", F.col("model").cast("int")), by=["candidate"])
     listed = pa.Table.from_pylist([{"candidate": number, **own} for number, own in enumerate(settings)])
     listed = listed.cast(pa.schema([f.with_type(pa.int32()) if f.type == pa.int64() else f for f in listed.schema]))
@@ -99,6 +112,7 @@ def staged_search(
     grids: Sequence[Grid],
     folds: int,
     start: Mapping[str, Any] | None = None,
+    parallelism: int = PARALLELISM,
 ) -> Search:
     """Search the grids in turn on the same folds, each stage keeping the settings that have won so far.
 
@@ -107,11 +121,13 @@ def staged_search(
     """
     best, stages = dict(start or {}), []
     for stage, grid in enumerate(grids, start=1):
-        results, best = _search_grid(folded, build, [{**best, **own} for own in candidates(grid)], folds)
+        results, best = _search_grid(folded, build, [{**best, **own} for own in candidates(grid)], folds, parallelism)
         stages.append(results.select(F.lit(stage).alias("stage"), "*"))
     return Search(append(stages), best, fit_classifier(folded, build(**best)))
 
 
-def grid_search(folded: DataFrame, build: Callable[..., Learner], grid: Grid, folds: int) -> Search:
+def grid_search(
+    folded: DataFrame, build: Callable[..., Learner], grid: Grid, folds: int, parallelism: int = PARALLELISM
+) -> Search:
     """Cross-validate every combination in one grid, and refit the best."""
-    return staged_search(folded, build, [grid], folds)
+    return staged_search(folded, build, [grid], folds, parallelism=parallelism)

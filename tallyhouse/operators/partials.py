@@ -26,6 +26,11 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def add_up(left: Partial, right: Partial) -> Partial:
+    """Merge two partial results by adding them, member by member."""
+    return tuple(a + b for a, b in zip(left, right))
+
+
 def _packed(key: int, part: int, partial: Partial) -> pa.RecordBatch:
     return pa.record_batch({"key": [key], "part": [part], "payload": [pickle.dumps(tuple(partial))]})
 
@@ -47,11 +52,13 @@ def reduce_parts(
     merge: Callable[[Partial, Partial], Partial],
     parts: int,
     bytes_per_part: int,
+    bytes_per_key: int | None = None,
 ) -> dict[int, Partial]:
     """Merge by key the tuples of arrays that ``summarise`` yields, each with a key and a part below ``parts``.
 
-    Merging is a tree over the part numbers whose fan-in follows from ``bytes_per_part``, so its depth grows
-    with the number of parts while the memory of any one step does not.
+    Merging is a tree over the part numbers whose fan-in follows from the size of one key's result, so its depth
+    grows with the number of parts while the memory of any one step does not. Spark merges until what is left of
+    all keys together is small, or a single part.
     """
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +70,8 @@ def reduce_parts(
         return pa.Table.from_batches([_packed(key, part, _merged(rows, merge)[key])])
 
     partials = df.mapInArrow(summarise_task, _PARTIAL_SCHEMA)
-    fan_in = max(2, MERGE_BYTES // bytes_per_part)
-    while parts > fan_in:
+    fan_in = max(2, MERGE_BYTES // (bytes_per_key or bytes_per_part or 1))
+    while parts > 1 and parts * bytes_per_part > MERGE_BYTES:
         branches = partials.withColumn("branch", F.expr(f"part div {fan_in}")).groupBy("key", "branch")
         partials, parts = branches.applyInArrow(merge_branch, _PARTIAL_SCHEMA), math.ceil(parts / fan_in)
     return _merged(partials.toArrow(), merge)

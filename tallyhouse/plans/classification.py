@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,9 @@ from tallyhouse.models.architectures import dense_network
 from tallyhouse.models.classifiers import Learner
 from tallyhouse.models.descent import Recipe
 from tallyhouse.models.history import read_history, write_history
+from tallyhouse.models.perceptron import Perceptron
 from tallyhouse.models.storage import save_model
 from tallyhouse.models.studies import compare_classifiers
-from tallyhouse.models.training import train_with_validation
 from tallyhouse.operators.sampling import TEST, TRAIN, balanced_folds, random_split
 from tallyhouse.plans.defaults import FOLD_SEED, FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise
@@ -28,7 +29,17 @@ SEARCH_GRIDS = (
 )
 SEARCH_START = {"batch_size": 20, "max_epochs": 500, "hidden_layers": 1, "neurons": 30, "learning_rate": 0.001}
 
+# A perceptron has no batch size or learning rate to tune, only its shape.
+SHAPE_GRID = {"hidden_layers": (1, 2), "neurons": (20, 30, 45, 60)}
+
+# A learning curve has so many points, at least so many epochs apart.
 CURVE_POINTS = 10
+CURVE_EPOCHS = 5
+
+
+def sample_perceptron(hidden_layers: int = 1, neurons: int = 45, max_epochs: int = 1500) -> Perceptron:
+    """The dense network for the samples: 30 units, then ``hidden_layers`` layers of ``neurons`` units."""
+    return Perceptron((len(SAMPLE_FEATURES), 30, *[neurons] * hidden_layers, 2), max_epochs)
 
 
 def sample_network(
@@ -39,7 +50,7 @@ def sample_network(
     max_epochs: int = 1500,
     shards: int = Recipe.shards,
 ) -> Recipe:
-    """The dense network for the samples: 30 units, then ``hidden_layers`` layers of ``neurons`` units."""
+    """The same layers with ReLU units, to be trained in mini-batches."""
     network = dense_network(len(SAMPLE_FEATURES), [30] + [neurons] * hidden_layers, classes=2)
     return Recipe(network, batch_size, max_epochs, learning_rate, shards=shards)
 
@@ -60,9 +71,9 @@ def _held_out_scores(spark: SparkSession, data_dir: str, learner: Learner, max_r
     return classifiers.binary_scores(scored).withColumnRenamed("id", "sample_id")
 
 
-def dense_network_fit(spark: SparkSession, data_dir: str, *, shards: int = Recipe.shards) -> DataFrame:
+def dense_network_fit(spark: SparkSession, data_dir: str, *, network: Learner | None = None) -> DataFrame:
     """Train the dense network and score each held-out sample."""
-    return _held_out_scores(spark, data_dir, sample_network(shards=shards))
+    return _held_out_scores(spark, data_dir, network or sample_perceptron())
 
 
 def decision_tree_fit(spark: SparkSession, data_dir: str, *, max_train_rows: int | None = None) -> DataFrame:
@@ -76,16 +87,11 @@ def random_forest_fit(spark: SparkSession, data_dir: str, *, max_train_rows: int
 
 
 def binary_classifier_comparison(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    shards: int = Recipe.shards,
-    max_train_rows: int | None = None,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, max_train_rows: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Train the network, a tree and a forest on one holdout split and compare their test metrics."""
     learners = {
-        "network": sample_network(shards=shards),
+        "network": replace(sample_perceptron(), epochs_per_round=10),
         "tree": classifiers.decision_tree(),
         "forest": classifiers.random_forest(),
     }
@@ -94,17 +100,32 @@ def binary_classifier_comparison(
 
 
 def network_learning_curves(
-    spark: SparkSession, data_dir: str, *, shards: int = Recipe.shards, output: str | None = None
+    spark: SparkSession, data_dir: str, *, network: Perceptron | Recipe | None = None, output: str | None = None
 ) -> DataFrame:
     """The dense network's loss and accuracy at ten even points of a full training run, as stored in CSV."""
-    recipe = replace(sample_network(shards=shards), min_epochs=CURVE_POINTS)
-    (trained,) = train_with_validation(*_train_and_test(spark, data_dir), [recipe])
-    points = [trained.history[number * trained.epochs // CURVE_POINTS - 1] for number in range(1, CURVE_POINTS + 1)]
+    network = network or replace(sample_perceptron(), epochs_per_round=CURVE_EPOCHS)
+    apart = network.epochs_per_round if isinstance(network, Perceptron) else 1
+    long_enough = replace(network, min_epochs=max(network.min_epochs, CURVE_POINTS * apart))
+    history = classifiers.fit_with_history(*_train_and_test(spark, data_dir), long_enough).history
+    points = [history[number * len(history) // CURVE_POINTS - 1] for number in range(1, CURVE_POINTS + 1)]
     path = output_folder(spark, output, "network_history")
     write_history(spark, points, path)
     return read_history(spark, path)
 
 
+def _search_results(
+    spark: SparkSession, data_dir: str, search: Callable[[DataFrame], tuning.Search], output: str | None
+) -> DataFrame:
+    """Run a search on stratified folds of the training rows, and store its refitted winner."""
+    train, _ = _train_and_test(spark, data_dir)
+    folded = materialise(balanced_folds(train, "id", FOLDS, FOLD_SEED, stratify="label"), "folds")
+    found = search(folded)
+    save_model(spark, found.model, output_folder(spark, output, "best_model"))
+    *settings, accuracies, mean, deviation, is_best = found.results.columns
+    train_rows = F.lit(folded.count()).cast("long").alias("train_rows")
+    return found.results.select(*settings, train_rows, accuracies, mean, deviation, is_best)
+
+
 def network_staged_search(
     spark: SparkSession,
     data_dir: str,
@@ -114,11 +135,19 @@ def network_staged_search(
     start: Mapping[str, object] = SEARCH_START,
     output: str | None = None,
 ) -> DataFrame:
-    """Tune the dense network by two cross-validated grid searches in turn, and store the refitted winner."""
-    train, _ = _train_and_test(spark, data_dir)
-    folded = materialise(balanced_folds(train, "id", FOLDS, FOLD_SEED, stratify="label"), "folds")
-    search = tuning.staged_search(folded, build, grids, FOLDS, start)
-    save_model(spark, search.model, output_folder(spark, output, "best_model"))
-    *settings, accuracies, mean, deviation, is_best = search.results.columns
-    train_rows = F.lit(folded.count()).cast("long").alias("train_rows")
-    return search.results.select(*settings, train_rows, accuracies, mean, deviation, is_best)
+    """Tune the mini-batch network by two cross-validated grid searches in turn, and store the refitted winner."""
+    search = partial(tuning.staged_search, build=build, grids=grids, folds=FOLDS, start=start)
+    return _search_results(spark, data_dir, search, output)
+
+
+def perceptron_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    grid: tuning.Grid = SHAPE_GRID,
+    parallelism: int = tuning.PARALLELISM,
+    output: str | None = None,
+) -> DataFrame:
+    """Choose the perceptron's shape by cross-validation, with all folds at once, and store the refitted winner."""
+    search = partial(tuning.grid_search, build=sample_perceptron, grid=grid, folds=FOLDS, parallelism=parallelism)
+    return _search_results(spark, data_dir, search, output).drop("stage")

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from tallyhouse.models import architectures, classifiers, studies, tuning
 from tallyhouse.models.descent import Recipe
+from tallyhouse.models.estimators import EstimatorModel
 from tallyhouse.models.storage import load_model, save_model
 from tallyhouse.plans import classification, images, ingest_sql
 from tallyhouse.runtime import small_table
@@ -111,6 +112,16 @@ def test_the_second_stage_keeps_the_first_winner(spark, rough_dir, holdout, tmp_
         )
 
 
+def test_the_perceptron_search_stores_the_shape_that_wins(spark, rough_dir, holdout, tmp_path):
+    grid = {"hidden_layers": (1, 2), "neurons": (20,)}
+    results = records(classification.perceptron_grid_search(spark, rough_dir, grid=grid, output=str(tmp_path)))
+    (winner,) = [row for row in results if row["is_best"]]
+    assert winner["mean_accuracy"] == max(row["mean_accuracy"] for row in results) and len(results) == 2
+    assert all(row["train_rows"] == holdout[0] and row["mean_accuracy"] >= 0.85 for row in results)
+    stored = load_model(spark, f"{tmp_path}/best_model").model
+    assert stored.getLayers() == [30, 30, *[20] * winner["hidden_layers"], 2]
+
+
 def test_mllib_estimators_can_be_searched_too(spark):
     bands = spark.range(300).selectExpr(
         "id", "array(double(id % 3)) AS features", "int(id % 3 = 1) AS label", "int(id % 2) AS fold"
@@ -129,12 +140,20 @@ def noise(spark, rows):
     return spark.range(rows).selectExpr("id", "array(sin(id), cos(3 * id)) AS features", "pmod(hash(id), 2) AS label")
 
 
-def test_a_forest_keeps_its_parameters_at_any_row_count_or_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(classifiers, "MAX_TREE_NODES", 60)
-    forest = classifiers.random_forest(numTrees=3)
-    for rows in (20, 200):
-        fitted = classifiers.fit_classifier(noise(spark, rows), forest).model
-        assert (fitted.getMinInstancesPerNode(), fitted.getMaxDepth()) == (1, 30)
+def test_a_forest_beyond_the_node_limit_is_fitted_unpruned_in_groups(spark, monkeypatch, tmp_path):
+    forest = classifiers.random_forest()
+    assert [classifiers._trees_at_once(forest, rows) for rows in (200_000, 6_000_000, 500_000_000)] == [None, 3, 1]
+    monkeypatch.setattr(classifiers, "MAX_TREE_NODES", 9)
+    monkeypatch.setattr(classifiers, "NODES_PER_GROUP", 8)
+    forest, examples = classifiers.random_forest(numTrees=3), noise(spark, 40)
+    save_model(spark, classifiers.fit_classifier(examples, forest), f"{tmp_path}/forest")
+    fitted = load_model(spark, f"{tmp_path}/forest")
+    groups = list(fitted.groups())
+    assert [(own.getNumTrees, own.getMinInstancesPerNode(), own.getMaxDepth()) for own in groups] == [(2, 1, 30), (1, 1, 30)]
+    pair, single = (np.array([row[3] for row in rows_of(EstimatorModel(own).transform(examples))]) for own in groups)
+    expected = [(at, votes.tolist()) for at, votes in enumerate((2 * pair + single) / 3)]
+    assert_rows(fitted.transform(examples).select("id", "probabilities"), expected)
+    assert forest.getNumTrees() == 3 and not np.array_equal(pair, single)
     with pytest.raises(ValueError, match="max_train_rows"):
         classifiers.fit_classifier(noise(spark, 600), forest)
 

@@ -128,6 +128,15 @@ def test_long_shards_are_sliced_and_merged_as_a_tree(spark, monkeypatch):
     assert (point.epoch, point.train.rows, point.held_out.rows) == (1, 12_000, 3_000) and point.held_out.accuracy > 0.9
 
 
+def test_weights_averaged_in_pieces_by_spark_equal_those_averaged_whole(spark, monkeypatch):
+    examples, recipe = quadrants(spark, 300), replace(RECIPE, max_epochs=2)
+    (whole,) = train_networks(examples, [Run(recipe)])
+    monkeypatch.setattr(training, "PIECE_BYTES", 64)
+    monkeypatch.setattr(partials, "MERGE_BYTES", 64 * recipe.shards)
+    (pieced,) = train_networks(examples, [Run(recipe)])
+    assert np.array_equal(pieced.model.weights, whole.model.weights)
+
+
 def test_every_setting_reaches_the_optimiser_in_any_wave(spark, monkeypatch):
     monkeypatch.setattr(training, "WEIGHTS_PER_WAVE", 3 * RECIPE.network.size)
     changes = [{}, {"batch_size": 64}, {"learning_rate": 0.001}, {"max_epochs": 3}, {"momentum": 0.0}, {"shards": 2}]

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger import governance
@@ -161,6 +162,15 @@ def test_a_training_job_reads_only_its_own_slice_without_a_shuffle(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*slice#\w+ = 1", plan) and "Exchange" not in plan
 
 
+def test_a_larger_table_gets_more_shards_not_more_jobs_and_candidates_get_lanes(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    examples = spark.range(900).selectExpr("id", "array(sin(id)) AS features", "0 AS label", "0 AS fold")
+    for rows, count, lanes in ((800, 2, 3), (2_400, 6, 1)):
+        with shards.sharded(examples, training_rows=rows, count=2, shard_rows=50, models=5) as laid_out:
+            assert (laid_out.slice_count, laid_out.count, laid_out.lanes) == (shards.MAX_SLICES, count, lanes)
+            assert laid_out.slice(7).select(F.input_file_name()).distinct().count() == 6
+
+
 def test_a_scratch_block_deletes_only_the_tables_that_it_made_and_did_not_spare(spark, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/input")
     tables = {"input": spark.read.parquet(f"{tmp_path}/input"), "earlier": materialise(spark.range(1), "earlier")}
