@@ -216,14 +216,16 @@ def test_image_folds(spark, rough_dir, image_splits):
         assert own[0][5] == pytest.approx(np.mean([row[4] for row in own])) and own[0][5] >= 0.7
 
 
-def test_the_study_fits_the_full_sized_networks_and_scores_every_test_image(spark, data_dir):
+def test_by_default_the_study_fits_the_full_sized_networks_and_scores_every_test_image(spark, data_dir):
     smallest = str(Path(data_dir).parent / "sf0.001")
     tested = run_sql(f"FROM ({ingest_sql.IMAGE_TENSORS}) WHERE split = 'test'", smallest).num_rows
-    results = records(images.image_architecture_study(spark, smallest, epochs=1, max_train_rows=10))
+    fitted = run_sql(f"FROM ({ingest_sql.IMAGE_TENSORS}) WHERE split = 'fit'", smallest).num_rows
+    results = records(images.image_architecture_study(spark, smallest))
     study = {row["model"]: row for row in results}
     networks = architectures.conv_variants() | {"alexnet": architectures.alexnet(), "vgg16": architectures.vgg16()}
     assert {name: row["weights"] for name, row in study.items()} == {name: own.size for name, own in networks.items()}
-    assert {(row["epochs"], row["train_rows"], row["test_rows"]) for row in results} == {(1, 10, tested)}
+    sizes = {(row["epochs"], row["train_rows"], row["test_rows"]) for row in results}
+    assert sizes == {(images.STUDY_EPOCHS, min(fitted, images.STUDY_TRAIN_ROWS), tested)} and images.STUDY_SHARDS > 1
     assert study["kernel_3"]["feature_maps"] == 128 * tested
 
 
@@ -241,15 +243,6 @@ def test_the_study_scores_every_held_out_row_whatever_it_learns_from(spark, tmp_
     assert rows_of(study, "train_rows", "test_rows") == [(learned_from, 20)]
 
 
-def test_by_default_the_study_learns_from_all_images(spark, data_dir, monkeypatch):
-    def settings_of(examples, recipes, *_, max_train_rows, **options):
-        return small_table(spark, [(name, max_train_rows) for name in recipes], "model string, bound int")
-
-    monkeypatch.setattr(images, "architecture_study", settings_of)
-    fits = records(images.image_architecture_study(spark, data_dir))
-    assert len(fits) == 12 and all(fit["bound"] is None for fit in fits)
-
-
 def test_every_architecture_learns_when_narrowed(spark, rough_dir, image_splits, tmp_path):
     narrow = {"width": 0.125, "epochs": 8, "learning_rate": 0.002, "max_train_rows": None}
     results = images.image_architecture_study(spark, rough_dir, **narrow, output=str(tmp_path))
