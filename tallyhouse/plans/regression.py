@@ -1,4 +1,4 @@
-"""Preparing features for, fitting and scoring the linear models of grades and of income."""
+"""Preparing features for, fitting and scoring the linear models of grades, of income and of review scores."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import round_half_down
+from tallyhouse.functions.arithmetic import is_finite, round_half_down
 from tallyhouse.models import linear, metrics
 from tallyhouse.models.features import fit_encoder, fit_scaler
 from tallyhouse.models.linear import Design, LinearModel, Standardise
 from tallyhouse.models.storage import load_model, save_model
+from tallyhouse.models.wide import fit_wide
 from tallyhouse.operators.aggregates import product_sums
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import Order, number_rows, shuffled
-from tallyhouse.operators.rows import require_columns
+from tallyhouse.operators.rows import keep_first, require_columns
 from tallyhouse.operators.sampling import TRAIN, block_folds, fold_sets, ordered_split
 from tallyhouse.plans.defaults import FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise, run_together, small_table
@@ -33,6 +34,9 @@ GRADE = "g3"
 CENSUS_NUMBERS = [name for name, kind in CENSUS_FIELDS.items() if kind != "string"]
 CENSUS_CATEGORIES = [name for name, kind in CENSUS_FIELDS.items() if kind == "string" and name != "education"]
 
+# The predictors of a goal's review score. Several have a level for nearly every person or goal.
+REVIEW_CATEGORIES = "owner_id reviewer_name goal_name org directorate goal_type".split()
+
 # The prior strengths that are cross-validated, and the one used for scoring.
 ALPHAS = (2.0, 1.0, 0.8, 0.1, 0.5)
 SCORING_ALPHA = 2.0
@@ -212,3 +216,20 @@ def income_linear_classifier(
     scored = linear.classify_by_regression(*_split_census(spark, data_dir), linear.ols(intercept), cut)
     scored = materialise(scored.select("file_id", "line_no", "income", "score", "prediction"), "income")
     return attach(scored, scored.agg(metrics.accuracy("income", "prediction").alias("accuracy")), by=())
+
+
+def estimate_review_scores(goals: DataFrame, weights_path: str, alpha: float = SCORING_ALPHA) -> DataFrame:
+    """Fit on the first exported row of every reviewed goal, store the weights, and estimate all goals from those."""
+    columns = ["goal_id", "row_id", "review_score", *REVIEW_CATEGORIES]
+    first_rows = keep_first(require_columns(goals, columns, "goals").select(*columns), ["goal_id"], ["row_id"])
+    first_rows = materialise(first_rows.withColumn("is_training", is_finite("review_score").eqNullSafe(True)), "goals")
+    model = fit_wide(first_rows.where("is_training"), [], REVIEW_CATEGORIES, "review_score", linear.bayesian(alpha))
+    return model.save(weights_path).transform(first_rows).select("goal_id", "is_training", "known_levels", "estimate")
+
+
+def review_score_wide_model(
+    spark: SparkSession, data_dir: str, *, alpha: float = SCORING_ALPHA, output: str | None = None
+) -> DataFrame:
+    """Estimate every goal's review score from a weight for each owner, reviewing person, goal name and unit."""
+    goals = read_table(spark, data_dir, "goals")
+    return estimate_review_scores(goals, output_folder(spark, output, "review_score_weights"), alpha)
