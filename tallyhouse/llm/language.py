@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ UNDETERMINED = "und"
 # The prototypes, which are collected and broadcast, may have this many numbers in all.
 MAX_PROTOTYPE_CELLS = 8_000_000
 
-# Trigrams are counted over so many characters at a time. A longer text's profile is the sum over its stretches.
+# Trigrams are counted over so many characters at a time. The counts of a longer text are added up before any is weighed.
 STRETCH_CHARACTERS = 1 << 18
 
 _PROFILES_AT_ONCE = 512
@@ -68,6 +69,16 @@ def _count_trigrams(group: Stretches, owners: np.ndarray) -> _Counts:
     return _Counts(encoded.dictionary.to_numpy(), *np.divmod(cells.astype(np.int64), span), counts)
 
 
+def _count_long_text(text: pa.Array) -> _Counts:
+    """The trigrams of one text, counted stretch by stretch."""
+    trigrams = count = np.empty(0, np.int64)
+    for group in _padded_stretches(text, STRETCH_CHARACTERS):
+        more = _count_trigrams(group, group.rows)
+        trigrams, index = np.unique(np.append(trigrams, more.trigrams[more.index]), return_inverse=True)
+        count = np.bincount(index, np.append(count, more.count))
+    return _Counts(trigrams, np.arange(len(trigrams)), np.zeros_like(trigrams), count)
+
+
 class Hyperspace:
     """The vectors of letters and trigrams. They follow from the seed, so none is ever stored or shipped."""
 
@@ -102,9 +113,13 @@ class Hyperspace:
     def profiles(self, texts: pa.Array) -> np.ndarray:
         """The bundle of each text, which is zero if it has no letter."""
         profiles = np.zeros((len(texts), self.dimensions))
-        for group in _padded_stretches(texts, STRETCH_CHARACTERS):
+        is_long = pc.utf8_length(texts).fill_null(0).to_numpy() > STRETCH_CHARACTERS
+        short = np.flatnonzero(~is_long)
+        for group in _padded_stretches(texts.take(short), STRETCH_CHARACTERS):
             counts = _count_trigrams(group, np.arange(len(group.rows)))
-            profiles[group.rows] += self.bundle(counts, len(group.rows), np.float32)
+            profiles[short[group.rows]] = self.bundle(counts, len(group.rows), np.float32)
+        for row in np.flatnonzero(is_long):
+            profiles[row] = self.bundle(_count_long_text(texts[row : row + 1]), 1, np.float64)[0]
         return profiles
 
 
@@ -129,7 +144,8 @@ class LanguageProfiles:
 
         A tie goes to the language first in the alphabet. A text that is null or has no letter gets ``und``
         and 0, as do all texts if no language was learned. Rows are judged one by one and never shuffled;
-        their other columns are carried along, except that these two are replaced.
+        their other columns are carried along, except that these two are replaced. So repeated rows get equal
+        results and an empty table stays empty. A text may be of any length that fits in one task.
         """
         shared = documents.sparkSession.sparkContext.broadcast((self.languages, self.prototypes, self.seed))
 

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language import Hyperspace, fit_language_profiles
+from tallyhouse.llm.language import STRETCH_CHARACTERS, Hyperspace, fit_language_profiles
+from tallyhouse.llm.vectors import unit_length
 from tallyhouse.runtime import small_table
 from tests.llm.support import plan_of, prose, texts_table, with_clashing
 from tests.support import assert_rows, records, rows_of, stored_rows
@@ -21,15 +22,33 @@ def examples(spark, *more):
     return small_table(spark, [*rows, *more], "lang string, text string")
 
 
-def test_a_profile_is_the_bundle_of_bound_and_rotated_letter_vectors():
-    space, texts = Hyperspace(64, seed=1), ["The thé, THE 4 I", None, "12 -", "😀 東京"]
-    for text, profile in zip(texts, space.profiles(pa.array(texts))):
+def bundle_of(space, *texts):
+    counts, bundle = Counter(), np.zeros(space.dimensions)
+    for text in texts:
         letters = [ord(each) if each.isalpha() else 32 for each in f" {text or ''} ".lower()]
-        expected = np.zeros(64)
-        for (first, middle, last), count in Counter(zip(letters, letters[1:], letters[2:])).items():
-            bound = np.roll(space.letter(first), 2) * np.roll(space.letter(middle), 1) * space.letter(last)
-            expected += (middle != 32) * round(4 * count**0.5) * bound
-        assert np.array_equal(profile, expected)
+        counts.update(zip(letters, letters[1:], letters[2:]))
+    for (first, middle, last), count in counts.items():
+        bound = np.roll(space.letter(first), 2) * np.roll(space.letter(middle), 1) * space.letter(last)
+        bundle += (middle != 32) * float(round(4 * count**0.5)) * bound
+    return bundle
+
+
+def test_a_profile_is_the_bundle_of_bound_and_rotated_letter_vectors_at_any_length():
+    million = prose(1, 90_000, LETTERS["north"]) + " " + prose(2, 90_000, LETTERS["west"])
+    around_a_stretch = [million[: STRETCH_CHARACTERS + more] for more in (0, 1)]
+    space, texts = Hyperspace(64, seed=1), ["The thé, THE 4 I", million, None, *around_a_stretch, "12 -", "😀 東京"]
+    assert len(million) > 1_000_000
+    assert np.array_equal(space.profiles(pa.array(texts)), [bundle_of(space, text) for text in texts])
+
+
+def test_prototypes_and_cosines_against_their_definition(spark):
+    model, space = fit_language_profiles(examples(spark), 256, seed=3), Hyperspace(256, seed=3)
+    prototypes = np.array([bundle_of(space, *[prose(seed, 80, own) for seed in range(5)]) for own in LETTERS.values()])
+    assert np.array_equal(model.prototypes, prototypes)
+    texts = [prose(seed, 1 + 9 * seed, "etaoinskuzαβγ"[seed:]) for seed in range(12)]
+    cosines = unit_length(np.array([bundle_of(space, text) for text in texts])) @ unit_length(prototypes).T
+    expected = [(at, [*LETTERS][own.argmax()], max(float(own.max()), 0.0)) for at, own in enumerate(cosines)]
+    assert_rows(model.identify(texts_table(spark, enumerate(texts))).drop("text"), expected)
 
 
 def test_odd_rows(spark):
