@@ -1,15 +1,19 @@
 """Packing tokenised documents into training sequences by Karmarkar-Karp multiway differencing.
 
-Documents are cut into pieces, and the pieces, in the caller's order, into groups of a few hundred
-sequences' worth. Each group is packed by itself, so work and memory per task do not grow with the corpus,
-and an order such as that of a mixture survives from group to group. Padding is slight where documents vary in
-length. Where they do not, have every document halved.
+Documents are cut into full sequences and a rest, and these pieces, in the caller's order, into groups of a few
+hundred sequences' worth. Each group is packed by itself, so work and memory per task do not grow with the corpus,
+and an order such as that of a mixture survives from group to group.
+
+Differencing starts from the least number of windows that could hold a group, and the number rises whenever one
+overflows. Once that has cost all the padding allowed, the longest piece of each overfull window is cut instead.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +24,23 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.llm.batches import list_lengths, list_values, offsets_of, places_in_runs, run_starts
 from tallyhouse.llm.components import spanning_stars
-from tallyhouse.llm.tables import unused_name
+from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.llm.tokens import TextEncoder
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ascending, running_sum
 from tallyhouse.runtime import materialise
 
 ID_BYTES = 4
 
-# Halving stops before a piece would have fewer tokens than this.
+# The share by which the windows may outnumber the least possible before pieces are cut.
+MAX_PADDING = 0.005
+
+# What is cut off is halved, unless a half would have fewer tokens than this.
 SHORTEST_FILLER = 8
 
+# A group that is nearly exactly full may never balance. After so many tries its windows rise in number regardless.
+_TRIES = 12
+
 _PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _DOCUMENTS_PER_BATCH = 1024
 
@@ -37,35 +48,24 @@ _DOCUMENTS_PER_BATCH = 1024
 _LEAST_SHARE = 1 / 128
 
 
-def cut(doc_tokens: np.ndarray, capacity: int, halve_one_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and length of each piece: as many full sequences as there are, and then the rest.
+def cut(doc_tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and length of each piece: as many full sequences as there are, and then the rest."""
+    counts = -(-doc_tokens // capacity)
+    document, start = np.repeat(np.arange(len(doc_tokens)), counts), places_in_runs(counts) * capacity
+    return document, start, np.minimum(doc_tokens[document] - start, capacity)
 
-    Differencing evens out sums only as finely as its smallest pieces allow. So where a document's length is
-    divisible by ``halve_one_in``, its rest is cut into a half, a quarter and so on. Any other rest stays whole.
-    """
-    full, rest = np.divmod(doc_tokens, capacity)
-    halvings = np.log2(np.maximum(rest // SHORTEST_FILLER, 1)).astype(np.int64) * (doc_tokens % halve_one_in == 0)
-    counts = full + (rest > 0) + halvings
-    document, place = np.repeat(np.arange(len(doc_tokens)), counts), places_in_runs(counts)
-    full, rest = full[document], rest[document]
-    start = np.minimum(place, full) * capacity + rest - (rest >> np.maximum(place - full, 0))
-    stop = np.where(place == counts[document] - 1, doc_tokens[document], np.roll(start, -1))
-    return document, start, stop - start
-
-
-def token_pieces(
-    documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048, halve_one_in: int = 6
-) -> DataFrame:
-    """Tokenise each ``text``, append ``end_id`` and cut the ids into pieces.
 
-    ``vocabulary`` is the text of a ``tokenizers`` file. A lower ``halve_one_in`` splits more documents and
-    leaves less padding. A piece has its ``start`` and ``length``, its document's ``doc_tokens``, and its
-    ``ids`` as little-endian unsigned 32-bit numbers. These take the place of ``text`` and of any columns of
-    the same names; other columns are carried along. A null or empty text is the one token ``end_id``, and
-    every row is a document of its own, even if its id is null or repeated.
+def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048) -> DataFrame:
+    """Tokenise each ``text``, append ``end_id`` and cut the ids into pieces of at most ``capacity``.
+
+    ``vocabulary`` is the text of a ``tokenizers`` file. A piece has its ``start`` and ``length``, its document's
+    ``doc_tokens``, and its ``ids`` as little-endian unsigned 32-bit numbers. These take the place of ``text`` and
+    of any columns of the same names; other columns are carried along. A null or empty text is the one token
+    ``end_id``, and every row is a document of its own, even if its id is null or repeated. An empty table has no
+    pieces. A text may be of any length that fits in one task.
     """
-    if min(capacity, halve_one_in) < 1:
-        raise ValueError("The capacity and halve_one_in must be at least 1.")
+    if capacity < 1:
+        raise ValueError("The capacity must be at least 1.")
     added = StructType.fromDDL(_PIECE)
     documents = documents.drop(*added.names).withColumn("text", F.make_valid_utf8("text"))
     schema = StructType([*documents.drop("text").schema, *added])
@@ -74,7 +74,7 @@ def token_pieces(
     def pieces_of(rows: pa.RecordBatch, encoded: pa.ListArray) -> pa.RecordBatch:
         lengths = list_lengths(encoded)
         ids = np.insert(list_values(encoded), np.cumsum(lengths), end_id).astype("<u4", copy=False)
-        document, start, length = cut(lengths + 1, capacity, halve_one_in)
+        document, start, length = cut(lengths + 1, capacity)
         buffers = [None, pa.py_buffer(offsets_of(length * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
         stored = pa.Array.from_buffers(pa.binary(), len(start), buffers)
         carried = [rows[name].take(document) for name in schema.names[: -len(added)]]
@@ -118,37 +118,74 @@ def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
     return items
 
 
-def fill_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Each item's window, named by its first item. The count rises from the least possible until none overflows."""
+class Parts(NamedTuple):
+    """Parts of items, in order: for each its item, how much of the item comes before it, and its length."""
+
+    item: np.ndarray
+    skip: np.ndarray
+    length: np.ndarray
+
+
+def _trimmed(parts: Parts, longest: np.ndarray, excess: np.ndarray) -> Parts:
+    """Cut the excess, or at most a half, off some parts. It is halved, as small parts let differencing work finely."""
+    offcut = np.minimum(excess, parts.length[longest] // 2)
+    ends = offsets_of(parts.length)
+    cuts = ends[longest + 1] - [offcut, np.where(offcut >= 2 * SHORTEST_FILLER, offcut // 2, 0)]
+    bounds = np.union1d(ends, cuts)
+    source = ends.searchsorted(bounds[:-1], side="right") - 1
+    return Parts(parts.item[source], parts.skip[source] + bounds[:-1] - ends[source], np.diff(bounds))
+
+
+def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float = MAX_PADDING) -> tuple[Parts, np.ndarray]:
+    """The items, cut where need be, and the window of each part, which is named by its first part."""
     if lengths.max(initial=0) > capacity:
         raise ValueError(f"A piece of {lengths.max()} tokens does not fit in a sequence of {capacity}.")
-    window = np.arange(len(lengths))
-    partial = np.flatnonzero(lengths < capacity)
-    least = count = max(-(-int(lengths[partial].sum()) // capacity), 1)
+    parts, total = Parts(np.arange(len(lengths)), np.zeros_like(lengths), lengths), lengths[lengths < capacity].sum()
+    least = count = max(-(-int(total) // capacity), 1)
+    allowed, cuttings = int(least * (1 + max_padding)), itertools.count(1)
     while True:
-        found = differencing(lengths[partial], count)
-        excess = int(np.bincount(found, lengths[partial]).max(initial=0)) - capacity
-        if excess <= 0:
+        partial = np.flatnonzero(parts.length < capacity)
+        found = differencing(parts.length[partial], count)
+        loads = np.bincount(found, parts.length[partial]).astype(np.int64)
+        if (excess := int(loads.max(initial=0)) - capacity) <= 0:
+            window = np.arange(len(parts.length))
             window[partial] = partial[found]
-            return window
-        count += max(1, excess * count // (2 * capacity), (count - least) // 8)
+            return parts, window
+        if count < allowed:
+            count = min(count + max(1, excess * count // (2 * capacity), (count - least) // 8), allowed)
+        else:
+            by_length = np.lexsort((-parts.length[partial], found))
+            longest = by_length[run_starts(found[by_length])]
+            longest = longest[loads[found[longest]] > capacity]
+            parts = _trimmed(parts, partial[longest], loads[found[longest]] - total // count)
+            count += next(cuttings) >= _TRIES
 
 
 def pack(
-    pieces: DataFrame, order: Sequence[ColumnLike] = ("doc_id",), capacity: int = 2048, group_sequences: int = 512
+    pieces: DataFrame,
+    order: Sequence[ColumnLike] = ("doc_id",),
+    capacity: int = 2048,
+    group_sequences: int = 512,
+    max_padding: float = MAX_PADDING,
+    ranks: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each piece, which has a ``start`` and ``length``, its ``sequence_id`` and its ``offset`` there.
+    """Place pieces, which have a ``start``, a ``length`` and ``ids``, by a ``sequence_id`` and an ``offset`` there.
+
+    Pieces are cut further, a row for each part, where whole ones would need over ``max_padding`` more sequences
+    than the tokens do; from 1 upwards hardly any is. A sequence is filled from 0 without gaps. Its id is the number
+    of tokens that ``order`` puts before its first piece, so ids follow the order but are not consecutive. Pieces
+    meet only within groups of about ``group_sequences`` sequences.
 
-    A sequence is filled from 0 without gaps. Its id is the number of tokens that ``order`` puts before its
-    first piece, so ids follow the order but are not consecutive. Pieces meet only within groups of about
-    ``group_sequences`` sequences. Other columns are carried along, except that these two are replaced.
-    Documents that tie in the order are packed in the order in which they are stored.
+    ``order`` may also name columns of ``ranks``, a table with one row per ``doc_id``. Documents that tie in it are
+    packed as they are stored. Other columns are carried along, except that the two new ones are replaced. No pieces
+    give no sequences.
     """
-    serial = unused_name(pieces, "piece_no")
+    serial, place = unused_name(pieces, "piece_no"), unused_name(pieces, "place")
     pieces = pieces.drop("sequence_id", "offset").withColumn(serial, F.monotonically_increasing_id())
     pieces = materialise(pieces, "pieces")
     keys = {f"key{i}": as_column(key) for i, key in enumerate([*order, "start"])}
-    sizes = pieces.select(*[key.alias(name) for name, key in keys.items()], F.col(serial).alias("piece"), "length")
+    ranked = pieces if ranks is None else lookup(pieces, never_broadcast(ranks), ["doc_id"])
+    sizes = ranked.select(*[key.alias(name) for name, key in keys.items()], F.col(serial).alias("piece"), "length")
     totals = {"end": "length", "load": F.greatest("length", F.lit(int(capacity * _LEAST_SHARE)))}
     placed = running_sum(sizes, ascending(*keys, "piece"), totals).selectExpr(
         "piece", "length", "end - length AS before", f"load div {capacity * group_sequences} AS group"
@@ -157,14 +194,22 @@ def pack(
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("before")
         piece, lengths, before = (group[name].to_numpy() for name in ("piece", "length", "before"))
-        window = fill_windows(lengths, capacity)
-        by_window = window.argsort(kind="stable")
-        starts, filled = run_starts(window[by_window]), offsets_of(lengths[by_window])[:-1]
-        offset = filled - np.repeat(filled[starts], np.diff(starts, append=len(group)))
-        return pa.table({serial: piece[by_window], "sequence_id": before[window[by_window]], "offset": offset})
-
-    places = placed.groupBy("group").applyInArrow(pack_group, f"{serial} bigint, sequence_id bigint, offset bigint")
-    return pieces.join(places, serial).drop(serial)
+        parts, window = fill_windows(lengths, capacity, max_padding)
+        sequence, by_window = (before[parts.item] + parts.skip)[window], window.argsort(kind="stable")
+        item, skip, length, sequence = (column[by_window] for column in (*parts, sequence))
+        starts, filled = run_starts(sequence), offsets_of(length)[:-1]
+        offset = filled - np.repeat(filled[starts], np.diff(starts, append=len(item)))
+        return pa.table({serial: piece[item], "skip": skip, "length": length, "sequence_id": sequence, "offset": offset})
+
+    schema = f"{serial} bigint, skip bigint, length bigint, sequence_id bigint, offset bigint"
+    places = placed.groupBy("group").applyInArrow(pack_group, schema).select(serial, F.struct("*").alias(place))
+    own = F.col(place)
+    part = {
+        "start": F.col("start") + own["skip"],
+        "ids": F.col("ids").substr((own["skip"] * ID_BYTES + 1).cast("int"), (own["length"] * ID_BYTES).cast("int")),
+        **{name: own[name] for name in ("length", "sequence_id", "offset")},
+    }
+    return pieces.join(places, serial).withColumns(part).drop(serial, place)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -71,7 +71,8 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = token_pieces(_texts(spark, data_dir), read_vocabulary(VOCABULARY_FILE, tokenizer_dir), END_OF_DOCUMENT)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack(pieces).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,30 +34,56 @@ def test_ids_equal_the_tokenizers_own(name, by_word, texts):
 
 
 def test_cutting_worked_by_hand():
-    pieces = np.column_stack(packing.cut(np.array([1, 200, 251, 170]), capacity=100, halve_one_in=10)).tolist()
-    assert pieces[:6] == [[0, 0, 1], [1, 0, 100], [1, 100, 100], [2, 0, 100], [2, 100, 100], [2, 200, 51]]
-    assert pieces[6:] == [[3, 0, 100], [3, 100, 35], [3, 135, 18], [3, 153, 9], [3, 162, 8]]
+    pieces = np.column_stack(packing.cut(np.array([1, 200, 251]), capacity=100)).tolist()
+    assert pieces == [[0, 0, 1], [1, 0, 100], [1, 100, 100], [2, 0, 100], [2, 100, 100], [2, 200, 51]]
 
 
 def test_differencing_worked_by_hand():
     lengths = np.array([8, 7, 6, 5, 4])
     assert packing.differencing(lengths, 2).tolist() == [0, 1, 0, 1, 1]
     assert packing.differencing(lengths, 3).tolist() == [0, 1, 2, 2, 1]
-    # Two windows would hold 14 and 16.
-    assert [len(set(packing.fill_windows(lengths, capacity))) for capacity in (30, 16, 15)] == [1, 2, 3]
+    # Two windows would hold 14 and 16, so their number rises unless there is no padding to spare.
+    assert [len(set(packing.fill_windows(lengths, capacity, 1)[1])) for capacity in (30, 16, 15)] == [1, 2, 3]
+    assert len(set(packing.fill_windows(lengths, 15)[1])) == 2
     with pytest.raises(ValueError, match="does not fit"):
         packing.fill_windows(lengths, 7)
 
 
-@settings(deadline=None)
-@given(st.lists(st.integers(1, 20), min_size=1))
-def test_no_window_overflows(lengths):
-    assert np.bincount(packing.fill_windows(np.array(lengths), 20), lengths).max() <= 20
+def plain_karmarkar_karp(lengths, windows):
+    """The sums of the windows, by merging whole partitions, the widest spreads and then the earliest first."""
+    partitions = [(name, [0] * (windows - 1) + [length]) for name, length in enumerate(lengths)]
+    while len(partitions) > 1:
+        (name, one), (_, other), *partitions = sorted(partitions, key=lambda own: (own[1][0] - own[1][-1], own[0]))
+        partitions.append((name, sorted(a + b for a, b in zip(one, other[::-1]))))
+    return [total for total in partitions[0][1] if total]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 50), min_size=1), st.integers(1, 9))
+def test_differencing_equals_the_plain_method(lengths, windows):
+    sums = np.bincount(packing.differencing(np.array(lengths), windows), lengths)
+    assert sorted(sums[sums > 0]) == plain_karmarkar_karp(lengths, windows)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 40), min_size=1), st.sampled_from([0, 0.1, 1]))
+def test_no_window_overflows_and_the_parts_make_up_their_items(lengths, max_padding):
+    parts, window = packing.fill_windows(np.array(lengths), 40, max_padding)
+    assert np.bincount(window, parts.length).max() <= 40
+    tokens = [(item, skip + at) for item, skip, length in zip(*parts) for at in range(length)]
+    assert tokens == [(item, at) for item, length in enumerate(lengths) for at in range(length)]
 
 
-def test_halving_every_document_packs_equal_lengths_tightly():
-    _, _, lengths = packing.cut(np.full(400, 1_025), capacity=2_048, halve_one_in=1)
-    assert len(set(packing.fill_windows(lengths, 2_048))) <= 202
+@pytest.mark.parametrize("count", [300, 900])
+@pytest.mark.parametrize(("shortest", "longest"), [(700, 700), (1_025, 1_025), (1_100, 1_500), (2_000, 2_040)])
+def test_awkward_lengths_leave_little_padding_and_few_cuts(shortest, longest, count):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, count)
+    parts, window = packing.fill_windows(lengths, 2_048)
+    assert lengths.sum() > 0.985 * 2_048 * len(set(window)) and len(parts.item) < count + 3 * len(set(window))
+
+
+def test_pieces_that_fit_well_are_not_cut():
+    assert len(packing.fill_windows(np.tile([1_500, 548, 2_048], 200), 2_048)[0].item) == 600
 
 
 def gapless(pieces, key, place):
@@ -72,13 +98,13 @@ def gapless(pieces, key, place):
 def test_odd_rows_come_back_from_their_sequences(spark):
     rows = [(i, prose(i, 3 * i)) for i in range(40)] + [(40, None), (None, "no id"), (41, prose(1, 9_000))]
     rows += [(42, "the same row")] * 2
-    documents = with_clashing(texts_table(spark, rows), "start", "ids", "offset", "piece_no", "group")
-    pieces = packing.token_pieces(documents, read_vocabulary(queries.VOCABULARY_FILE), 1, capacity=64, halve_one_in=2)
+    documents = with_clashing(texts_table(spark, rows), "start", "ids", "offset", "piece_no", "group", "place")
+    pieces = packing.token_pieces(documents, read_vocabulary(queries.VOCABULARY_FILE), 1, capacity=64)
     packed = packing.pack(pieces, capacity=64, group_sequences=50)
     found = records(packed)
     assert {piece["piece_no"] for piece in found} == {"the caller's"}
-    twice = [piece["ids"] for piece in found if piece["doc_id"] == 42]
-    assert twice == [np.uint32([*ids_of("the same row"), 1]).tobytes()] * 2
+    twice = [enumerate(np.frombuffer(piece["ids"], "<u4"), piece["start"]) for piece in found if piece["doc_id"] == 42]
+    assert sorted(token for piece in twice for token in piece) == sorted([*enumerate([*ids_of("the same row"), 1])] * 2)
     by_document = gapless([piece for piece in found if piece["doc_id"] != 42], "doc_id", "start")
     for doc_id, text in rows[:-2]:
         assert b"".join(piece["ids"] for piece in by_document[doc_id]) == np.uint32([*ids_of(text), 1]).tobytes()
@@ -104,3 +130,10 @@ def test_the_query_places_every_id_once_with_little_padding(spark, data_dir):
         assert all(piece["ids_crc32"] == zlib.crc32(ids[piece["start"] :][: piece["length"]]) for piece in own)
     sizes = [sum(piece["length"] for piece in own) for own in gapless(pieces, "sequence_id", "offset").values()]
     assert max(sizes) <= 2048 and np.mean(sizes) >= 0.99 * 2048
+
+
+def test_the_query_pads_little_where_no_two_documents_fit_together(spark, tmp_path):
+    text = " ".join(["word"] * 1_024)
+    texts_table(spark, [(doc_id, text) for doc_id in range(200)]).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = records(queries.packed_pieces(spark, str(tmp_path)))
+    assert {piece["doc_tokens"] for piece in pieces} == {1_025} and len(gapless(pieces, "sequence_id", "offset")) == 101
