@@ -2,19 +2,21 @@
 
 Exact copies are folded into one node. NN-descent then refines a neighbour graph, doubling every list
 that is saturated with neighbours above the threshold, and those neighbours are the links. A node whose
-largest list is still saturated is *crowded*, and its list is not relied on: it is compared exactly with the
-nodes of other components, those that it touches are merged, and its links are then counted without being
-listed. A brute-force audit measures the recall, and while that is too low the graph is seeded again, from
-twice as many hyperplane tables, and refined further. Where seeding would take so many tables that tiles
-are cheaper, every node is treated as crowded, which makes the result exact.
+largest list is still saturated is *crowded*, and its list is not relied on: its crowd is compared exactly with the
+nearby nodes of other components, those that it touches are merged, and its links are then counted without being
+listed.
+
+An audit of fixed size measures the recall: by brute force for a sample of nodes and, where too few of those
+have links, on twins planted just inside the threshold of the others. While the recall is too low the graph is
+seeded again, from twice as many hyperplane tables, and refined further.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists
-from tallyhouse.llm.components import connected_components, with_components
-from tallyhouse.llm.hyperplanes import centred_tables_needed
+from tallyhouse.llm.components import connected_components, spanning_stars, with_components
+from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, centred_tables_needed, tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, grouped_afresh, unconnected
 from tallyhouse.llm.vectors import (
     COSINE,
+    RecallError,
     distinct_points,
     draw_probes,
     matrix_of,
@@ -34,29 +37,28 @@ from tallyhouse.llm.vectors import (
     unit_length,
     usable_vectors,
 )
-from tallyhouse.operators.joins import attach, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.rows import append
-from tallyhouse.runtime import materialise, scratch_tables
+from tallyhouse.runtime import materialise, release, scratch_tables, small_table
 
 # Crowded nodes are compared with others in tiles of about this many rows a side.
 TILE_SIZE = 1024
 
-# The first seeding takes as many tables as miss a pair on the very threshold this rarely, and at least so many.
+# The first seeding takes as many tables as miss a pair on the very threshold this rarely, within these limits.
+# Whether more are needed is for the audit to say.
 SEED_MISS = 0.01
-MIN_TABLES = 16
+FIRST_TABLES = (16, 128)
 
-# Up to so many tables are always worth using; more only while they move fewer rows than tiles of all pairs would.
-CHEAP_TABLES = 128
+# A node that links to a crowd shares none of the crowd's cells at most this often.
+CROWD_MISS = 0.001
 
-# The audit draws probes until so many of them truly have links, or until none is left to draw.
-LINKED_PROBES = 100
+# The audit rests on at least so many nodes with links. Planted twins make up for those that its sample lacks.
+LINKED_PROBES = 256
 _AUDITED_CELLS = 1 << 21
 
 # Pruning leaves so many radians to spare, far more than rounding can move an angle.
 _ANGLE_MARGIN = 1e-5
 
-_log = logging.getLogger(__name__)
-
 
 def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
@@ -110,11 +112,10 @@ def _in_tiles(
     def strips(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-    shapes = strips(left, "row").join(strips(right, "column"), list(keys) or None)
+    shapes = strips(left, "row").join(strips(right, "column"), list(keys))
 
     def by_tile(side: DataFrame, own: str, across: str) -> GroupedData:
-        shaped = lookup(side, shapes, keys, "inner") if keys else attach(side, shapes, keys)
-        placed = shaped.withColumn(own, F.pmod(F.xxhash64("node"), own))
+        placed = lookup(side, shapes, keys, "inner").withColumn(own, F.pmod(F.xxhash64("node"), own))
         tiles = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
         return grouped_afresh(tiles, *keys, "row", "column")
 
@@ -127,10 +128,11 @@ def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     return unit_length(matrix_of(left["vector"])) @ unit_length(matrix_of(right["vector"])).T
 
 
-def _within_reach(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _within_reach(nodes: DataFrame, planes: Hyperplanes, threshold: float, tile_size: int) -> DataFrame:
     """Each crowd's ``component_id`` with every ``node`` of another component that may link to it.
 
-    By the triangle inequality, such a node is within the crowd's radius plus the threshold's angle of its centre.
+    Such a node shares a cell with a member, so only the crowds and nodes of the same cells meet. By the triangle
+    inequality it is also within the crowd's radius plus the threshold's angle of its centre.
     """
 
     def reach_tile(crowds: pa.Table, others: pa.Table) -> pa.Table:
@@ -141,12 +143,24 @@ def _within_reach(nodes: DataFrame, threshold: float, tile_size: int) -> DataFra
         wanted = np.where(others["crowded"].to_numpy()[other], own < theirs, own != theirs)
         return pa.table({"component_id": own[wanted], "node": others["node"].to_numpy()[other[wanted]]})
 
+    def in_cells(rows: DataFrame, name: str) -> DataFrame:
+        cells = rows.select(F.col(name).alias("node"), F.posexplode(planes.cells("vector")))
+        return cells.select("node", F.xxhash64("pos", "col").alias("cell"))
+
     members = _with_centres(nodes.where("crowded")).groupBy(F.col("component_id").alias("node"))
-    crowds = materialise(members.agg(F.first("centre").alias("vector"), F.max("angle").alias("radius")), "centres")
-    return _in_tiles(crowds, nodes, [], tile_size, reach_tile, "component_id bigint, node bigint")
+    centres = members.agg(F.first("centre").alias("vector"), F.max("angle").alias("radius"))
+    occupied = materialise(in_cells(nodes.where("crowded"), "component_id").distinct(), "crowded-cells")
+    nearby = lookup(in_cells(nodes, "node"), occupied.select("cell"), ["cell"], "left_semi")
+    # Cells are pooled until their crowds fill the side of a tile.
+    pool = F.pmod("cell", occupied.count() // tile_size + 1).alias("pool")
+    crowds, others = (
+        materialise(lookup(cells.select(pool, "node").distinct(), details, ["node"]), "pooled")
+        for cells, details in ((occupied, centres), (nearby, nodes))
+    )
+    return _in_tiles(crowds, others, ["pool"], tile_size, reach_tile, "component_id bigint, node bigint").distinct()
 
 
-def _with_crowds_joined(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _with_crowds_joined(nodes: DataFrame, planes: Hyperplanes, threshold: float, tile_size: int) -> DataFrame:
     """Merge all components that a link with a crowded end joins, whether or not a list holds that link."""
 
     def bridge_tile(crowd: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -155,7 +169,8 @@ def _with_crowds_joined(nodes: DataFrame, threshold: float, tile_size: int) -> D
         return pa.table({"node": touched, "other": own})
 
     points = nodes.select("node", "vector", "component_id", "crowded")
-    near = materialise(_within_reach(points, threshold, tile_size), "within-reach")
+    with scratch_tables(nodes.sparkSession) as spare:
+        near = spare(materialise(_within_reach(points, planes, threshold, tile_size), "within-reach"))
     if near.isEmpty():
         return nodes
     visitors = lookup(near, points.selectExpr("node", "vector", "component_id AS home"), ["node"], "inner")
@@ -195,26 +210,83 @@ def _crowd_links(nodes: DataFrame, threshold: float, tile_size: int) -> DataFram
     return within_core.unionByName(_tiled_links(crowded, others, threshold, tile_size))
 
 
-def _linked_points(points: DataFrame, graph: DataFrame, most: int, threshold: float, tile_size: int) -> DataFrame:
+def _with_totals(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    totals = links.groupBy("node").agg(F.sum("linked").alias("linked"))
+    return materialise(nodes.join(totals, "node", "left").fillna({"linked": 0}), "link-counts")
+
+
+def _linked_points(
+    points: DataFrame, lists: DataFrame, planes: Hyperplanes, threshold: float, tile_size: int
+) -> DataFrame:
     """The points with their ``component_id`` and with ``linked``, the copies of other points that they link to."""
-    lists = graph.select(
-        "node",
-        F.slice("neighbours", 1, F.col("links").cast("int")).alias("neighbours"),
-        (F.col("links") >= most).alias("crowded"),
-    )
     nodes = materialise(with_components(points.join(lists, "node"), lists), "linked-nodes")
     links = [_listed_links(nodes)]
     if not nodes.where("crowded").isEmpty():
-        nodes = _with_crowds_joined(nodes, threshold, tile_size)
+        nodes = _with_crowds_joined(nodes, planes, threshold, tile_size)
         links.append(_crowd_links(nodes, threshold, tile_size))
-    totals = append(links).groupBy("node").agg(F.sum("linked").alias("linked"))
-    return materialise(nodes.drop("neighbours").join(totals, "node", "left").fillna({"linked": 0}), "link-counts")
-
-
-def _found_shares(linked: DataFrame, drawn: pa.Table, threshold: float) -> list[float]:
-    """For each drawn probe that truly has links, the share of them that was found."""
+    return _with_totals(nodes.drop("neighbours"), append(links))
+
+
+def _linked_exactly(points: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The same from all pairs. A tile gives counts and a forest, never its pairs."""
+
+    def link_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+        ours, theirs = left["node"].to_numpy(), right["node"].to_numpy()
+        linked = (_cosines(left, right) >= threshold) & (ours[:, None] != theirs)
+        counts, (row, column) = linked @ right["copies"].to_numpy(), np.nonzero(linked)
+        leaves, roots = spanning_stars(ours[row], theirs[column])
+        counted = ours[counts > 0], ours[counts > 0], counts[counts > 0]
+        columns = map(np.append, counted, (leaves, roots, np.zeros_like(leaves)))
+        return pa.table([*columns], ["node", "other", "linked"])
+
+    pooled = points.withColumn("pool", F.lit(0))
+    found = _in_tiles(pooled, pooled, ["pool"], tile_size, link_tile, "node bigint, other bigint, linked bigint")
+    found = materialise(found, "tile-links")
+    return _with_totals(with_components(points, found.select("node", F.array("other").alias("neighbours"))), found)
+
+
+@dataclass(frozen=True)
+class _Twins:
+    """Made-up ``points``, numbered from ``first``, each just inside the threshold of one of the real ``hosts``."""
+
+    points: DataFrame
+    first: int
+    hosts: list[int]
+
+    @classmethod
+    def plant(cls, points: DataFrame, lonely: pa.Table, threshold: float) -> _Twins:
+        """A twin for each of the ``lonely`` points, under ids that no point has."""
+        draws, points = np.random.default_rng(0), points.select("node", "vector")
+        first = int(draws.integers(2**62))
+        while not points.where(F.col("node").between(first, first + LINKED_PROBES)).isEmpty():
+            first = int(draws.integers(2**62))
+        hosts, vectors, angle = [], [], math.acos(threshold) - _ANGLE_MARGIN
+        if angle > 0 and len(lonely) and (units := unit_length(matrix_of(lonely["vector"]))).shape[1] > 1:
+            aside = draws.standard_normal(units.shape)
+            aside = unit_length(aside - np.vecdot(aside, units)[:, None] * units)
+            hosts, vectors = lonely["node"].to_pylist(), (math.cos(angle) * units + math.sin(angle) * aside).tolist()
+        return cls(small_table(points.sparkSession, enumerate(vectors, first), points.schema).coalesce(1), first, hosts)
+
+    def is_real(self, node: Column) -> Column:
+        return ~node.between(self.first, self.first + LINKED_PROBES)
+
+    def found(self, lists: DataFrame) -> list[float]:
+        """For each twin, 1 if it is linked to its host or has become part of a crowd, and otherwise 0."""
+        rows = lists.where(~self.is_real(F.col("node"))).collect() if self.hosts else []
+        return [float(row.crowded or self.hosts[row.node - self.first] in row.neighbours) for row in rows]
+
+    def removed_from(self, lists: DataFrame) -> DataFrame:
+        neighbours = F.filter("neighbours", lambda node: self.is_real(node))
+        return lists.where(self.is_real(F.col("node"))).withColumn("neighbours", neighbours)
+
+
+def _true_links(points: DataFrame, drawn: pa.Table, threshold: float) -> np.ndarray:
+    """For each drawn probe, the copies of other points that it links to, from comparing it with them all."""
+    truth = np.zeros(len(drawn), np.int64)
+    if not len(drawn):
+        return truth
     sample = drawn["node"].to_numpy(), unit_length(matrix_of(drawn["vector"]))
-    shared = linked.sparkSession.sparkContext.broadcast(sample)
+    shared = points.sparkSession.sparkContext.broadcast(sample)
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, units = shared.value
@@ -225,21 +297,36 @@ def _found_shares(linked: DataFrame, drawn: pa.Table, threshold: float) -> list[
                 counts += (near & (nodes[:, None] != batch["node"].to_numpy())) @ batch["copies"].to_numpy()
         yield pa.record_batch({"probe": np.flatnonzero(counts), "links": counts[counts > 0]})
 
-    counted = linked.select("node", "vector", "copies").mapInArrow(count_links, "probe bigint, links bigint")
-    found = drawn["linked"].to_numpy()
-    shares = [min(found[probe] / links, 1) for probe, links in counted.groupBy("probe").sum("links").collect()]
+    counted = points.mapInArrow(count_links, "probe bigint, links bigint")
+    for probe, links in counted.groupBy("probe").sum("links").collect():
+        truth[probe] = links
     shared.destroy()
-    return shares
-
-
-def _audited_recall(linked: DataFrame, threshold: float, probes: int, dimensions: int) -> float:
-    """Over the probes that truly have links, the mean share of them that was found; 1 if no node has any."""
-    shares: list[float] = []
-    waiting = candidates = linked.select("node", "vector", "linked", F.xxhash64("node").alias("turn"))
-    while len(shares) < LINKED_PROBES and len(drawn := draw_probes(waiting, "node", probes, dimensions)):
-        shares += _found_shares(linked, drawn, threshold)
-        waiting, probes = candidates.where(F.col("turn") > int(drawn["turn"].to_numpy().max())), 2 * len(drawn)
-    return float(np.mean(shares or [1]))
+    return truth
+
+
+def _descents(
+    points: DataFrame, dimensions: int, threshold: float, probes: int, tile_size: int, options: dict
+) -> Iterator[tuple[DataFrame, float]]:
+    """The linked points and their audited recall, after each of ever more densely seeded descents."""
+    nodes = points.count()
+    tables = int(np.clip(centred_tables_needed(points, nodes, dimensions, threshold, SEED_MISS), *FIRST_TABLES))
+    descent = Descent(COSINE, radius=1 - threshold, **{"neighbours": 16, "max_steps": 3, "tables": tables, **options})
+    # Through the origin, a linked pair's chance of sharing a cell does not depend on where the other points lie.
+    planes = Hyperplanes(COSINE, np.zeros(dimensions), tables_needed(nodes, threshold, CROWD_MISS), cell_bits(nodes), 1)
+    drawn = draw_probes(points, "node", probes, dimensions)
+    truth = _true_links(points, drawn, threshold)
+    twins = _Twins.plant(points, drawn.filter(truth == 0)[: max(LINKED_PROBES - np.count_nonzero(truth), 0)], threshold)
+    graph = unconnected(points.select("node", "vector").union(twins.points))
+    for attempt in count():
+        denser = replace(descent, tables=descent.tables * 2**attempt)
+        graph = descend(graph, nodes, dimensions, denser, 1000 * attempt)
+        crowded = f"links >= {descent.max_neighbours} AS crowded"
+        lists = graph.selectExpr("node", "slice(neighbours, 1, int(links)) AS neighbours", crowded)
+        linked = _linked_points(points, twins.removed_from(lists), planes, threshold, tile_size)
+        found = draw_probes(linked.select("node", "linked"), "node", probes, dimensions)["linked"].to_numpy()
+        shares = [*np.minimum(found[truth > 0] / truth[truth > 0], 1), *twins.found(lists)]
+        yield linked, float(np.mean(shares or [1]))
+        release(linked)
 
 
 def embedding_groups(
@@ -247,40 +334,36 @@ def embedding_groups(
     threshold: float = 0.95,
     min_recall: float = 0.98,
     probes: int = 2048,
-    attempts: int = 4,
+    attempts: int = 6,
     tile_size: int = TILE_SIZE,
+    exact: bool = False,
     **options,
 ) -> DataFrame:
     """Link the rows whose ``embedding`` is found to have a cosine of at least ``threshold``, and never others.
 
     Per row the result has ``vec_id``; ``n_links``, the other vectors linked directly; ``component_id``, the
     smallest id that links lead to; ``kept``, whether that is its own; and the ``audited_recall`` on a sample
-    of ``probes`` vectors, or of more where links are rare. If ``attempts`` descents do not reach ``min_recall``,
-    a warning is logged. ``options`` replace settings of the ``Descent``.
+    of ``probes`` vectors and planted twins. If ``attempts`` descents do not reach ``min_recall``, a ``RecallError``
+    is raised. ``options`` replace settings of the ``Descent``. With ``exact``, all pairs are compared instead,
+    which misses nothing and takes quadratic time.
 
     A row that ``usable_vectors`` refuses links with nothing and is kept. Rows that share an id are one
-    vector and get the same result. Other columns are ignored.
+    vector and get the same result. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1 or attempts < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and there must be an attempt.")
-    descent = Descent(COSINE, radius=1 - threshold, **{"neighbours": 16, "max_steps": 3, **options})
     usable, dimensions = usable_vectors(embeddings, "vec_id")
     with scratch_tables(embeddings.sparkSession) as spare:
         vectors = materialise(one_per_id(usable, "vec_id"), "vectors")
         points = materialise(distinct_points(vectors), "points")
-        graph, nodes = unconnected(points), points.count()
-        tables, crowded_from = descent.tables, descent.max_neighbours
-        if "tables" not in options:
-            tables = max(centred_tables_needed(points, nodes, dimensions, threshold, SEED_MISS), MIN_TABLES)
-            if tables > max(CHEAP_TABLES, 2 * nodes / tile_size):
-                tables, crowded_from = MIN_TABLES, 0
-        for attempt in range(attempts):
-            graph = descend(graph, nodes, dimensions, replace(descent, tables=tables * 2**attempt), 1000 * attempt)
-            linked = _linked_points(points, graph, crowded_from, threshold, tile_size)
-            if (recall := _audited_recall(linked, threshold, probes, dimensions)) >= min_recall:
-                break
+        if exact:
+            linked, recall = _linked_exactly(points, threshold, tile_size), 1.0
         else:
-            _log.warning("The audited recall of links is %.3f after %d descents.", recall, attempts)
+            for linked, recall in islice(_descents(points, dimensions, threshold, probes, tile_size, options), attempts):
+                if recall >= min_recall:
+                    break
+            else:
+                raise RecallError(f"{attempts} descents reach a recall of {recall:.3f}. Allow more, or pass exact=True.")
         members = lookup(vectors, linked, ["vector"])
         members = members.selectExpr("vec_id", "linked + copies - 1 AS n_links", "component_id")
         members = spare(materialise(members, "embedding-groups"))

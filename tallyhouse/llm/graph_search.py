@@ -3,13 +3,13 @@
 The index stays where it is, in blocks. All queries walk it together, one hop per Spark job. A query starts
 at its own node or, if it has none, at nodes that share a hyperplane cell with it. It keeps a *beam* of the
 nearest nodes that it has met. In a hop it asks the blocks for its distances to the neighbours of the beam's
-newcomers, and it stops when a hop brings nothing into the front of the beam.
+newcomers, and it stops when a hop brings nothing into the front of the beam. A block answers with its
+share of a beam and names the *rest*, for which the query comes back if they might still make its beam.
 A brute-force audit then measures the recall, and while that is too low the beam doubles and the walk goes on.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -29,7 +29,15 @@ from tallyhouse.llm.neighbour_graph import (
     scrambled,
     unconnected,
 )
-from tallyhouse.llm.vectors import EUCLIDEAN, distinct_points, draw_probes, matrix_of, one_per_id, usable_vectors
+from tallyhouse.llm.vectors import (
+    EUCLIDEAN,
+    RecallError,
+    distinct_points,
+    draw_probes,
+    matrix_of,
+    one_per_id,
+    usable_vectors,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import cached, materialise, release, scratch_tables, task_count
 
@@ -42,35 +50,41 @@ ENTRY_TABLES = 32
 _REPLY = "query_id bigint, node bigint, distance double, neighbours array<bigint>"
 _AUDITED_AT_ONCE = 4096
 
-_log = logging.getLogger(__name__)
-
 
-def _measure(visits: pa.Table, block: pa.Table, most: int) -> pa.Table:
-    """Answer each visit with the nearest ``most`` of the nodes that it names, as far as they are within its bound.
+def _measure(visits: pa.Table, block: pa.Table, beam: int, share: int) -> pa.Table:
+    """Answer each visit with the nearest ``beam`` of the nodes that it names, as far as they are within its bound.
 
-    A visit that names no nodes enters the graph here, at nodes drawn for its query.
+    The first ``share`` get a row each, with their neighbours. The rest are listed in one row without a ``node``,
+    at the distance of the nearest of them. A visit with an empty list enters the graph here, at nodes drawn for its
+    query, and one with a null list means every node.
     """
     block = block.sort_by("node")
     nodes, queries = block["node"].to_numpy(), visits["query_id"].to_numpy()
-    answers = [(queries[:0], queries[:0], np.empty(0))]
+    answers, rests = [(queries[:0], queries[:0], np.empty(0))], []
     if len(block) and len(visits):
         vectors, wanted = matrix_of(block["vector"]), nodes.searchsorted(list_values(visits["nodes"]))
         named = np.split(wanted, offsets_of(list_lengths(visits["nodes"]))[1:-1])
+        everything = np.arange(len(nodes))
+        named = [everything if is_null else rows for rows, is_null in zip(named, visits["nodes"].is_null().to_numpy())]
         for query, point, bound, rows in zip(queries, matrix_of(visits["vector"]), visits["bound"].to_numpy(), named):
             if not len(rows):
-                rows = np.random.default_rng(abs(int(query))).choice(len(nodes), min(most, len(nodes)), replace=False)
+                rows = np.random.default_rng(abs(int(query))).choice(len(nodes), min(share, len(nodes)), replace=False)
             apart = vectors[rows] - point
             distances = np.sqrt(np.einsum("ij,ij->i", apart, apart))
-            nearest = np.lexsort((rows, distances))[:most]
-            nearest = nearest[distances[nearest] <= bound]
+            nearest = np.lexsort((rows, distances))[:beam]
+            nearest, rest = np.split(nearest[distances[nearest] <= bound], [share])
             answers.append((np.full(len(nearest), query), rows[nearest], distances[nearest]))
+            if len(rest):
+                rests.append({"query_id": query, "distance": distances[rest[0]], "neighbours": nodes[rows[rest]]})
     query, rows, distance = map(np.concatenate, zip(*answers))
     neighbours = block["neighbours"].take(rows)
-    return pa.table({"query_id": query, "node": nodes[rows], "distance": distance, "neighbours": neighbours})
+    replies = pa.table({"query_id": query, "node": nodes[rows], "distance": distance, "neighbours": neighbours})
+    return pa.concat_tables([replies, pa.Table.from_pylist(rests, replies.schema)])
 
 
 def _advance(walk: pa.Table, replies: pa.Table, beam: int, front: int, blocks: int) -> pa.Table:
     """One query's walk with the replies taken into its beam, and with the visits of its next hop."""
+    rests, replies = replies.filter(replies["node"].is_null()), replies.filter(replies["node"].is_valid())
     known = list_values(walk["beam"])
     replies = replies.filter(~np.isin(replies["node"].to_numpy(), known))
     replies = replies.take(np.unique(replies["node"].to_numpy(), return_index=True)[1])
@@ -79,7 +93,9 @@ def _advance(walk: pa.Table, replies: pa.Table, beam: int, front: int, blocks: i
     best = np.lexsort((nodes, distances))[:beam]
     is_new = best >= len(known)
     newcomers = best[is_new & is_new[:front].any()] - len(known)
-    wanted = np.setdiff1d(list_values(replies["neighbours"].take(newcomers)), nodes)
+    rests = rests.filter(rests["distance"].to_numpy() <= (distances[best[-1]] if len(best) == beam else np.inf))
+    wanted = np.append(list_values(replies["neighbours"].take(newcomers)), list_values(rests["neighbours"]))
+    wanted = np.setdiff1d(wanted, nodes)
     home = scrambled(wanted) % blocks
     visited, counts = np.unique(home, return_counts=True)
     visits = pa.StructArray.from_arrays([visited, as_lists(wanted[home.argsort()], counts)], ["block", "nodes"])
@@ -106,6 +122,28 @@ def _first(rows: DataFrame, count: int, by: str, *order: str) -> DataFrame:
     return ranked.where(F.col("rank") <= count)
 
 
+def _visited(nodes: DataFrame, visits: DataFrame) -> DataFrame:
+    """The nodes that the visits need. The join is by block, so the index stays where it is."""
+    named = visits.select("block", F.explode_outer("nodes").alias("named")).groupBy("block")
+    wanted = named.agg(F.collect_set("named").alias("wanted"), F.max(F.isnull("named")).alias("is_entered"))
+    return nodes.join(wanted, "block").where("is_entered OR array_contains(wanted, node)").select(*nodes.columns)
+
+
+def _replies(visits: DataFrame, nodes: DataFrame, queries: int, beam: int, share: int) -> DataFrame:
+    """What the blocks answer to the visits of so many queries."""
+
+    def measure(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return _measure(asked, block, beam, share)
+
+    keys = ["block"]
+    if queries > VISITS_PER_TASK:
+        load = visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("replicas"))
+        visits = lookup(visits, load, keys).withColumn("replica", F.pmod(F.xxhash64("query_id"), "replicas"))
+        nodes = lookup(nodes, load, keys).withColumn("replica", F.expr("explode(sequence(0, replicas - 1))"))
+        keys = ["block", "replica"]
+    return grouped_afresh(visits, *keys).cogroup(grouped_afresh(nodes, *keys)).applyInArrow(measure, _REPLY)
+
+
 @dataclass(frozen=True)
 class GraphIndex:
     """``nodes`` has each distinct vector with its block and neighbours, and ``members`` each ``vec_id``'s node."""
@@ -124,43 +162,62 @@ class GraphIndex:
         max_beam: int = 8192,
         min_recall: float = 0.93,
         probes: int = 256,
+        exact: bool = False,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each ``query_id`` and ``embedding``, or all rows if there are fewer.
 
         The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
         precision; ties go to the smaller id. ``audited_recall`` is measured on a sample of ``probes`` queries,
-        and a warning is logged if even ``max_beam`` leaves it under ``min_recall``. With ``exclude_own_id`` a
-        query never finds the row of its own id. Queries that ``usable_vectors`` refuses have no rows, and
-        those that share an id are one query.
+        and a ``RecallError`` is raised if even ``max_beam`` leaves it under ``min_recall``. With ``exact``, every
+        query is instead compared with every block, which misses nothing.
+
+        With ``exclude_own_id`` a query never finds the row of its own id. Queries that ``usable_vectors`` refuses
+        have no rows, nor has any query of an empty index, and those that share an id are one query.
         """
         if k < 1:
             raise ValueError("At least one neighbour must be asked for.")
         needed = k + exclude_own_id
-        beam = max(beam, needed)
+        queries = one_per_id(usable_vectors(queries, "query_id", self.dimensions)[0], "query_id")
+        if exact:
+            nearest, recall = self._scanned(queries, needed), 1.0
+        else:
+            nearest, recall = self._walked(queries, k, needed, max(beam, needed), max_beam, min_recall, probes)
+        copies = _first(self.members, needed, "node", "vec_id").drop("rank")
+        rows = lookup(nearest.toDF("query_id", "node", "score"), copies, ["node"], "inner")
+        rows = rows.where("vec_id != query_id") if exclude_own_id else rows
+        ranked = _first(rows, k, "query_id", "score", "vec_id")
+        return ranked.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("audited_recall"))
+
+    def _scanned(self, queries: DataFrame, needed: int) -> DataFrame:
+        """Each query's nearest nodes and their distances, from a visit to the whole of every block."""
+        visits = queries.selectExpr(
+            "*",
+            "double('infinity') AS bound",
+            f"explode(sequence(0L, {self.blocks - 1})) AS block",
+            "cast(null AS array<bigint>) AS nodes",
+        )
+        replies = _replies(visits, self.nodes, queries.count(), needed, needed).drop("neighbours")
+        return _first(replies, needed, "query_id", "distance", "node").drop("rank")
+
+    def _walked(
+        self, queries: DataFrame, k: int, needed: int, beam: int, max_beam: int, min_recall: float, probes: int
+    ) -> tuple[DataFrame, float]:
+        """The same from walking the graph, with the audited recall."""
         in_blocks = self.nodes.repartition(task_count(queries.sparkSession), "block")
         with scratch_tables(queries.sparkSession) as spare, cached(in_blocks.sortWithinPartitions("block")) as nodes:
-            resident = replace(self, nodes=nodes)
-            queries = one_per_id(usable_vectors(queries, "query_id", self.dimensions)[0], "query_id")
-            walks = self._starts(queries)
+            resident, walks = replace(self, nodes=nodes), self._starts(queries)
             truth = self._true_nearest(draw_probes(walks, "query_id", probes, self.dimensions), needed)
             while True:
                 walks = resident._walk(walks, beam, front=max(beam // 8, needed))
                 audited = walks.where(F.col("query_id").isin(list(truth)))
                 found = audited.select("query_id", F.slice("beam", 1, needed)).collect()
                 missed = sum(len(truth[query] - set(front)) for query, front in found)
-                recall = max(1 - missed / max(k * len(truth), 1), 0.0)
-                if recall >= min_recall or beam >= max_beam:
-                    break
+                if (recall := max(1 - missed / max(k * len(truth), 1), 0.0)) >= min_recall:
+                    front = F.slice(F.arrays_zip("beam", "distances"), 1, needed)
+                    return spare(walks).select("query_id", F.inline(front)), recall
+                if beam >= max_beam:
+                    raise RecallError(f"A beam of {beam} reaches a recall of {recall:.3f}. Widen it, or pass exact=True.")
                 beam *= 2
-            spare(walks)
-        if recall < min_recall:
-            _log.warning("The audited recall of the search is %.3f with a beam of %d.", recall, beam)
-        nearest = walks.select("query_id", F.inline(F.slice(F.arrays_zip("beam", "distances"), 1, needed)))
-        copies = _first(self.members, needed, "node", "vec_id").drop("rank")
-        rows = lookup(nearest.toDF("query_id", "node", "score"), copies, ["node"], "inner")
-        rows = rows.where("vec_id != query_id") if exclude_own_id else rows
-        ranked = _first(rows, k, "query_id", "score", "vec_id")
-        return ranked.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("audited_recall"))
 
     def _starts(self, queries: DataFrame) -> DataFrame:
         """The queries, stored with the nodes to start from as their ``beam``.
@@ -198,32 +255,25 @@ class GraphIndex:
         while True:
             release(before)
             moving = walks.where(F.size("visits") > 0)
-            crowd = moving.count()
+            named = F.size(F.flatten(F.col("visits")["nodes"]))
+            crowd, wanted = moving.agg(F.count("*"), F.sum(named)).first()
             if not crowd:
                 return walks
-            arrived = walks.where(F.size("visits") == 0)
-            walks, before = materialise(self._hop(moving, crowd, beam, front).unionByName(arrived), "walks"), walks
+            hopped = self._hop(moving, crowd, wanted, beam, front)
+            walks, before = materialise(hopped.unionByName(walks.where(F.size("visits") == 0)), "walks"), walks
 
-    def _hop(self, walks: DataFrame, crowd: int, beam: int, front: int) -> DataFrame:
+    def _hop(self, walks: DataFrame, crowd: int, wanted: int, beam: int, front: int) -> DataFrame:
         blocks = self.blocks
-        # Nodes are dealt to blocks at random, so no block holds much more than its share of a beam.
-        most = min(beam, 2 * beam // blocks + 16)
-
-        def measure(visits: pa.Table, block: pa.Table) -> pa.Table:
-            return _measure(visits, block, most)
 
         def advance(walk: pa.Table, replies: pa.Table) -> pa.Table:
             return _advance(walk, replies, beam, front, blocks)
 
         bound = F.coalesce(F.get("distances", beam - 1), F.lit(float("inf")))
         visits = walks.select("query_id", "vector", bound.alias("bound"), F.inline("visits"))
-        nodes, keys = self.nodes, ["block"]
-        if crowd > VISITS_PER_TASK:
-            load = visits.groupBy("block").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("replicas"))
-            visits = lookup(visits, load, keys).withColumn("replica", F.pmod(F.xxhash64("query_id"), "replicas"))
-            nodes = lookup(nodes, load, keys).withColumn("replica", F.expr("explode(sequence(0, replicas - 1))"))
-            keys = ["block", "replica"]
-        replies = grouped_afresh(visits, *keys).cogroup(grouped_afresh(nodes, *keys)).applyInArrow(measure, _REPLY)
+        # Picking out the visited nodes pays only where they would fill fewer blocks than there are.
+        nodes = _visited(self.nodes, visits) if block_count(wanted, self.dimensions) < blocks else self.nodes
+        # Nodes are dealt to blocks at random, so a block seldom holds much more than its share of a beam.
+        replies = _replies(visits, nodes, crowd, beam, share=min(beam, 2 * beam // blocks + 16))
         return walks.groupBy("query_id").cogroup(replies.groupBy("query_id")).applyInArrow(advance, walks.schema)
 
     def _true_nearest(self, probes: pa.Table, count: int) -> dict[int, set[int]]:

@@ -5,6 +5,10 @@ each neighbourhood with one another, and merges what they find into their lists.
 fixed size, so a step costs the same per node however many there are. They are dealt into blocks, and a
 vector is sent once to each block that needs it, so never more often than it has neighbourhoods. The blocks
 do not affect the result. The first step uses the cells of random hyperplanes as neighbourhoods.
+
+An entry is *new* for one step after it joins a list (Dong, Charikar and Li, 2011). Two old members have met before
+and are not compared again, and a neighbourhood without a new member sends nothing. So a step costs what the last
+one changed.
 """
 
 from __future__ import annotations
@@ -110,17 +114,20 @@ def _compare(members: pa.Table, descent: Descent, seed: int) -> pa.Table:
     """Compare within each neighbourhood of a block, and propose to each member those that beat its ``bound``."""
     nodes, bounds = members["node"].to_numpy(), members["bound"].to_numpy()
     vectors = descent.metric.prepare(matrix_of(members["vector"]))
-    pivots, rows = list_values(members["pivots"]), np.repeat(np.arange(len(nodes)), list_lengths(members["pivots"]))
+    routes = pa.chunked_array([*members["new_in"].chunks, *members["old_in"].chunks])
+    pivots, rows = list_values(routes), np.repeat(np.tile(np.arange(len(nodes)), 2), list_lengths(routes))
     order = np.lexsort((scrambled(nodes[rows] + seed), pivots))
     width = 2 * descent.neighbours + 1
     column = places_in_runs(np.diff(run_starts(pivots[order]), append=len(order))) % width
     grid = np.full((np.count_nonzero(column == 0), width), -1)
-    grid[np.cumsum(column == 0) - 1, column] = rows[order]
+    is_new, spots = np.zeros(grid.shape, bool), (np.cumsum(column == 0) - 1, column)
+    grid[spots], is_new[spots] = rows[order], order < list_lengths(members["new_in"]).sum()
 
     found, parts = [], math.ceil(grid.size * (width + vectors.shape[1]) / _COMPARED_CELLS)
-    for part in np.array_split(grid, min(parts, len(grid))):
+    for part, new in zip(*[np.array_split(table, min(parts, len(grid))) for table in (grid, is_new)]):
         distances = descent.metric.between(*[vectors[part]] * 2)
         real = (part >= 0)[:, :, None] & (part >= 0)[:, None, :] & (part[:, :, None] != part[:, None, :])
+        real &= new[:, :, None] | new[:, None, :]
         group, one, other = np.nonzero(real & (distances <= bounds[part][:, :, None]))
         found.append(_best(nodes[part[group, one]], nodes[part[group, other]], distances[group, one, other], descent))
     return pa.table(_lists(*_best(*map(np.concatenate, zip(*found)), descent)))
@@ -141,7 +148,7 @@ def _merge(current: pa.Table, proposed: pa.Table, descent: Descent) -> pa.Table:
     def per_node(chosen: np.ndarray | slice) -> np.ndarray:
         return np.bincount(row[chosen], minlength=len(nodes))
 
-    is_link = distance <= descent.radius
+    is_link, is_new = distance <= descent.radius, ~np.isin(row << 31 | scrambled(other), before)
     lengths, links = per_node(slice(None)), per_node(is_link)
     farthest = np.full(len(nodes), descent.radius)
     np.maximum.at(farthest, row, distance)
@@ -150,10 +157,11 @@ def _merge(current: pa.Table, proposed: pa.Table, descent: Descent) -> pa.Table:
         "vector": current["vector"],
         "neighbours": as_lists(other, lengths),
         "distances": as_lists(distance, lengths),
+        "is_new": as_lists(is_new, lengths),
         "links": links,
         "bound": np.where(lengths < _list_sizes(links, descent), np.inf, farthest),
         "new_links": links - current["links"].to_numpy(),
-        "renewed": per_node(~is_link & ~np.isin(row << 31 | scrambled(other), before)),
+        "renewed": per_node(~is_link & is_new),
     })
 
 
@@ -164,6 +172,7 @@ def unconnected(points: DataFrame) -> DataFrame:
         "vector",
         "cast(array() AS array<bigint>) AS neighbours",
         "cast(array() AS array<double>) AS distances",
+        "cast(array() AS array<boolean>) AS is_new",
         "0L AS links",
         "double('infinity') AS bound",
         "0L AS new_links",
@@ -175,13 +184,22 @@ def neighbourhoods(graph: DataFrame, size: int, seed: int) -> DataFrame:
     """``pivot`` and ``node``: each pivot with itself, about ``size`` of its list, and ``size`` whose lists hold it.
 
     The draw from those whose lists hold a node is made inside each task first, so a hub is no hot key.
+    A member ``is_new`` if its entry is, or if it comes from a list so long that it may not have been drawn before.
     """
-    edges = graph.select(F.col("node").alias("owner"), F.size("neighbours").alias("listed"), F.explode("neighbours"))
+    entries = graph.selectExpr("node AS owner", "size(neighbours) AS listed", "inline(arrays_zip(neighbours, is_new))")
+    edges = entries.selectExpr("owner", "listed", "neighbours AS col", f"is_new OR listed > {size} AS is_new")
     draw = F.xxhash64("owner", "col", F.lit(seed))
-    forward = edges.where(F.pmod(draw, F.col("listed")) < size).select("owner", "col")
+    forward = edges.where(F.pmod(draw, F.col("listed")) < size).select("owner", "col", "is_new")
     drawn = edges.withColumn("place", F.row_number().over(Window.partitionBy("col").orderBy(draw)))
-    reverse = drawn.where(F.col("place") <= size).select("col", "owner")
-    return forward.union(reverse).union(graph.select("node", F.col("node").alias("itself"))).toDF("pivot", "node")
+    reverse = drawn.where(F.col("place") <= size).select("col", "owner", "is_new")
+    itself = graph.selectExpr("node AS pivot", "node", "false AS is_new")
+    return itself.union(forward).union(reverse)
+
+
+def _unsettled(groups: DataFrame) -> DataFrame:
+    """The neighbourhoods that have a new member."""
+    has_news = F.max("is_new").over(Window.partitionBy("pivot"))
+    return groups.withColumn("has_news", has_news).where("has_news").drop("has_news")
 
 
 def _hyperplane_cells(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, seed: int) -> DataFrame:
@@ -196,7 +214,8 @@ def _hyperplane_cells(graph: DataFrame, nodes: int, dimensions: int, descent: De
     cells = cells.select("node", F.xxhash64("pos", "col").alias("cell"))
     crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * descent.neighbours + 1)).alias("parts"))
     split = lookup(cells, crowded.where("parts > 1"), ["cell"])
-    return split.select(F.xxhash64("cell", dealt(F.col("parts"), F.col("cell"))).alias("pivot"), "node")
+    pivot = F.xxhash64("cell", dealt(F.col("parts"), F.col("cell")))
+    return split.select(pivot.alias("pivot"), "node", F.lit(True).alias("is_new"))
 
 
 def _step(graph: DataFrame, groups: DataFrame, blocks: int, descent: Descent, seed: int) -> DataFrame:
@@ -209,7 +228,11 @@ def _step(graph: DataFrame, groups: DataFrame, blocks: int, descent: Descent, se
     def merge(current: pa.Table, proposed: pa.Table) -> pa.Table:
         return _merge(current, proposed, descent)
 
-    routes = groups.groupBy("node", block_of("pivot")).agg(F.collect_set("pivot").alias("pivots"))
+    routes = groups.groupBy("node", block_of("pivot")).agg(
+        F.expr("collect_set(pivot) FILTER (WHERE is_new) AS new_in"),
+        F.expr("collect_set(pivot) FILTER (WHERE NOT is_new) AS old_in"),
+    )
+    routes = routes.withColumn("old_in", F.array_except("old_in", "new_in"))
     members = lookup(graph.select("node", "vector", "bound"), routes, ["node"], "inner")
     proposals = members.groupBy("block").applyInArrow(compare, graph.select("node", "neighbours", "distances").schema)
     current, proposed = (table.select("*", block_of("node")).groupBy("block") for table in (graph, proposals))
@@ -235,3 +258,6 @@ def descend(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, see
         if step and is_settled and not new_links:
             return graph
         groups = neighbourhoods(graph, descent.neighbours, seed + step)
+        # While there are more changes than nodes, hardly a neighbourhood is settled and looking for them is a waste.
+        if (new_links or 0) + (renewed or 0) < nodes:
+            groups = _unsettled(groups)

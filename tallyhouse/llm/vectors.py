@@ -16,6 +16,10 @@ from tallyhouse.llm.batches import list_values
 MAX_PROBE_CELLS = 8_000_000
 
 
+class RecallError(RuntimeError):
+    """An audit found that an approximate result misses too much."""
+
+
 def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as a matrix of doubles."""
     return list_values(vectors).astype(np.float64).reshape(len(vectors), -1)

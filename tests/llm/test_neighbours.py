@@ -1,18 +1,20 @@
 """NN-descent, embedding dedup and graph search against comparing all pairs."""
 
 import math
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import embedding_dedup, graph_search, queries
-from tallyhouse.llm.embedding_dedup import CHEAP_TABLES, embedding_groups
-from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, centred_tables_needed, tables_needed
+from tallyhouse.llm import embedding_dedup, graph_search, neighbour_graph, queries
+from tallyhouse.llm.embedding_dedup import embedding_groups
+from tallyhouse.llm.hyperplanes import Hyperplanes, cell_bits, tables_needed
 from tallyhouse.llm.neighbour_graph import Descent, descend, unconnected
-from tallyhouse.llm.vectors import COSINE, EUCLIDEAN
+from tallyhouse.llm.vectors import COSINE, EUCLIDEAN, RecallError
 from tallyhouse.runtime import small_table
-from tests.llm.support import smallest_reachable, with_clashing
+from tests.llm.support import plan_of, smallest_reachable, with_clashing
 from tests.support import assert_rows, records, rows_of, stored_rows
 
 UNUSABLE = [None, [], [0.0] * 16, [None] + [1.0] * 15, [math.nan] * 16, [math.inf] + [1.0] * 15, [1.0, 2.0]]
@@ -49,9 +51,11 @@ def test_neither_an_offset_nor_a_huge_outlier_blurs_small_distances():
     assert EUCLIDEAN.between(points, points)[1, 2] == EUCLIDEAN.between(points[None], points[None])[0, 2, 1] == 5
 
 
-def test_descent_alone_turns_a_random_graph_into_a_good_one(spark):
-    points = np.random.default_rng(0).normal(size=(1_500, 6))
-    graph = graph_of(spark, points, Descent(EUCLIDEAN, neighbours=10, tables=0))
+def test_descent_alone_turns_a_random_graph_into_a_good_one_at_a_falling_cost(spark, monkeypatch):
+    points, sent, step = np.random.default_rng(0).normal(size=(1_500, 6)), [], neighbour_graph._step
+    monkeypatch.setattr(neighbour_graph, "_step", lambda *given: sent.append(given[1].count()) or step(*given))
+    graph = graph_of(spark, points, Descent(EUCLIDEAN, neighbours=10, tables=0, max_steps=9, settled=0.005))
+    assert sent[-1] < sent[1] / 2
     found = [len({row[2] for row in true_nearest(points, own["node"])} & set(own["neighbours"])) for own in graph]
     assert np.mean(found) >= 9.5
 
@@ -100,7 +104,9 @@ def test_groups_of_every_shape_and_odd_rows(spark):
     assert_rows(groups, [(*row, 1.0) for row in expected])
 
 
-def test_two_large_crowds_joined_by_a_single_pair_are_one_group(spark):
+def test_two_large_crowds_joined_by_a_single_pair_are_one_group_without_a_cross_join(spark, monkeypatch):
+    plans, store = [], embedding_dedup.materialise
+    monkeypatch.setattr(embedding_dedup, "materialise", lambda df, name: plans.append(plan_of(df)) or store(df, name))
     angles = np.repeat([0.0, 0.1, 0.41, 0.51, 2.0], [1_999, 1, 1, 1_999, 100])
     points = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 14)])
     points += np.random.default_rng(9).normal(size=points.shape) / 2_000
@@ -109,23 +115,26 @@ def test_two_large_crowds_joined_by_a_single_pair_are_one_group(spark):
     groups = embedding_groups(embeddings_table(spark, enumerate(points.tolist())))
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 4_000), (4_000, 100)]
     assert rows_of(groups, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1).tolist()))
+    assert not re.search("NestedLoop|Cartesian", "".join(plans))
 
 
-def test_the_audit_reports_missed_links(spark, caplog):
+CRIPPLED = {"attempts": 1, "tables": 0, "neighbours": 2, "max_steps": 1}
+
+
+def test_the_audit_reports_missed_links(spark):
     noise = np.random.default_rng(3)
     points = np.repeat(noise.normal(size=(400, 32)), 2, axis=0) + noise.normal(size=(800, 32)) / 10
-    crippled = {"attempts": 1, "tables": 0, "neighbours": 2, "max_steps": 1}
-    groups = records(embedding_groups(embeddings_table(spark, enumerate(points.tolist())), **crippled))
+    groups = records(embedding_groups(embeddings_table(spark, enumerate(points.tolist())), min_recall=0, **CRIPPLED))
     assert groups[0]["audited_recall"] == pytest.approx(np.mean([row["n_links"] for row in groups]))
-    assert groups[0]["audited_recall"] < 0.98 and "audited recall" in caplog.text
+    assert groups[0]["audited_recall"] < 0.98
 
 
-def test_the_audit_draws_more_probes_where_links_are_rare(spark):
-    points = np.random.default_rng(10).normal(size=(600, 32))
-    points[[1, 3]] = points[[0, 2]] + 0.01
-    rows = [(node, vector, 1, int(node < 2)) for node, vector in enumerate(points.tolist())]
-    one_pair_missed = small_table(spark, rows, "node bigint, vector array<double>, copies bigint, linked bigint")
-    assert embedding_dedup._audited_recall(one_pair_missed, 0.95, probes=16, dimensions=32) == 0.5
+def test_planted_twins_expose_a_poor_descent_where_no_probe_has_a_link(spark, monkeypatch):
+    points, drawn, draw = np.random.default_rng(10).normal(size=(600, 32)), [], embedding_dedup.draw_probes
+    monkeypatch.setattr(embedding_dedup, "draw_probes", lambda *given: drawn.append(given[2]) or draw(*given))
+    with pytest.raises(RecallError, match="exact=True"):
+        embedding_groups(embeddings_table(spark, enumerate(points.tolist())), probes=16, **CRIPPLED)
+    assert drawn == [16, 16]
 
 
 def test_pairs_on_the_threshold_are_seeded_in_a_cone(spark, monkeypatch):
@@ -140,20 +149,23 @@ def test_pairs_on_the_threshold_are_seeded_in_a_cone(spark, monkeypatch):
         return graph
 
     monkeypatch.setattr(embedding_dedup, "descend", record_seeding)
-    embedding_groups(embeddings_table(spark, enumerate(points.tolist())), attempts=1)
+    # Without the descent there are no links, and nothing stands in for it.
+    with pytest.raises(RecallError, match="recall of 0.000"):
+        embedding_groups(embeddings_table(spark, enumerate(points.tolist())), attempts=1)
     pairs = zip(points[:2_000].tolist(), points[2_000:].tolist())
     table = small_table(spark, pairs, "one array<double>, other array<double>")
     same_cell = F.zip_with(seedings[0].cells("one"), seedings[0].cells("other"), F.equal_null)
     assert table.where(F.array_contains(same_cell, True)).count() > 1_950
 
 
-def test_a_cone_too_narrow_for_hyperplanes_is_compared_exactly(spark):
+def test_a_narrow_cone_by_descent_and_exactly(spark):
     across = np.random.default_rng(12).normal(size=(3_000, 63))
     points = np.column_stack([np.ones(3_000), 0.31 * across / np.linalg.norm(across, axis=1, keepdims=True)])
-    embeddings = embeddings_table(spark, enumerate(points.tolist()))
-    assert centred_tables_needed(embeddings.toDF("node", "vector"), 3_000, 64, 0.95, 0.01) > CHEAP_TABLES
-    groups = embedding_groups(embeddings, attempts=1, tile_size=400, neighbours=2, max_steps=1)
-    assert_rows(groups, [(*row, 1.0) for row in true_groups(points)])
+    points[-2:] = points[0]
+    embeddings, expected = embeddings_table(spark, enumerate(points.tolist())), true_groups(points)
+    assert_rows(embedding_groups(embeddings, tile_size=800, exact=True), [(*row, 1.0) for row in expected])
+    found, true = (np.array([row[1] for row in rows]) for rows in (rows_of(embedding_groups(embeddings)), expected))
+    assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 1_000
 
 
 def test_search_with_ties_copies_and_odd_rows(spark, monkeypatch):
@@ -164,8 +176,22 @@ def test_search_with_ties_copies_and_odd_rows(spark, monkeypatch):
     embeddings = embeddings_table(spark, [*rows, *enumerate(UNUSABLE, start=-20), rows[5], (None, rows[5][1])])
     embeddings = with_clashing(embeddings, "vector", "node", "rank", "score", "block")
     asked = embeddings.withColumnRenamed("vec_id", "query_id").where("query_id % 5 = 0")
-    found = graph_search.build_index(embeddings).search(asked, exclude_own_id=True).drop("audited_recall")
-    assert_rows(found, [row for query in range(0, 180, 5) for row in true_nearest(points, query)])
+    index = graph_search.build_index(embeddings)
+    for exact in (False, True):
+        found = index.search(asked, exclude_own_id=True, exact=exact).drop("audited_recall")
+        assert_rows(found, [row for query in range(0, 180, 5) for row in true_nearest(points, query)])
+
+
+def test_a_query_comes_back_for_what_a_block_had_no_room_to_answer():
+    lists = pa.array([[]] * 20, pa.list_(pa.int64()))
+    block = pa.table({"node": range(20), "vector": [[float(node)] for node in range(20)], "neighbours": lists})
+    walk = pa.table({"query_id": [0], "vector": [[0.0]], "beam": lists[:1], "distances": lists[:1]})
+    wanted = [[*range(20)]]
+    while wanted:
+        visit = pa.table({"query_id": [0], "vector": [[0.0]], "bound": [math.inf], "nodes": wanted})
+        walk = graph_search._advance(walk, graph_search._measure(visit, block, beam=10, share=3), 10, 10, blocks=1)
+        wanted = [own["nodes"] for own in walk["visits"][0].as_py()]
+    assert walk["beam"][0].as_py() == [*range(10)]
 
 
 def test_the_beam_widens_until_new_queries_reach_the_recall(spark):
@@ -178,6 +204,8 @@ def test_the_beam_widens_until_new_queries_reach_the_recall(spark):
     recall = np.mean([row["vec_id"] in nearest[row["query_id"]] for row in found])
     assert index.blocks > 1 and len(found) == 400 and recall >= 0.93
     assert found[0]["audited_recall"] == pytest.approx(recall)
+    with pytest.raises(RecallError, match="exact=True"):
+        index.search(strangers, k=2, beam=2, max_beam=2)
 
 
 def test_new_queries_find_their_cluster_though_no_list_leads_to_it(spark):
@@ -212,3 +240,13 @@ def test_both_queries_on_the_sample_table(spark, data_dir):
     assert rows_of(queries.embedding_near_duplicates(spark, data_dir).drop("audited_recall")) == true_groups(points)
     expected = [row for query in range(0, len(points), 100) for row in true_nearest(points, query)]
     assert_rows(queries.nearest_neighbours(spark, data_dir).drop("audited_recall"), expected, tolerance=1e-12)
+
+
+def test_the_dedup_query_finds_near_copies_added_to_the_sample_table(spark, data_dir, tmp_path):
+    points = np.array([row["embedding"] for row in stored_rows(data_dir, "embeddings")])
+    # Made-up copies, from exact to beyond the threshold.
+    blurs = np.linspace(0, 0.5, 90)[:, None] * np.random.default_rng(13).normal(size=(90, points.shape[1]))
+    points = np.vstack([points, np.tile(points[:30], (3, 1)) + blurs * points.std()])
+    embeddings_table(spark, enumerate(points.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    groups = rows_of(queries.embedding_near_duplicates(spark, str(tmp_path)).drop("audited_recall"))
+    assert groups == true_groups(points) and 40 < sum(not kept for *_, kept in groups) < 90
