@@ -150,7 +150,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     caller drop them. After a turn out of order the machine goes on from that turn's role.
 
     Turns go by number, those without one last, and ties by role and then text. A repeated row is a turn of
-    its own. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
+    its own. A null role or text is empty, and rows without a ``conv_id`` form one conversation. An empty
+    table gives an empty result, and a text may be of any length that fits in one task.
     """
     template = template or ChatTemplate()
     role, text = F.col("role"), F.col("text")

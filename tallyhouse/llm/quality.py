@@ -147,7 +147,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
 
     Texts are read once and never shuffled. A null text scores as an empty one. Repeated rows are each
     scored, and a document counts once for each distinct label that it has. Labels without a document,
-    and all other columns, are ignored. ``options`` go to ``fit_quality_model``.
+    and all other columns, are ignored. ``options`` go to ``fit_quality_model``. An empty table gives an empty
+    result, and a text may be of any length that fits in one task.
     """
     measured = materialise(documents.select("doc_id", text_statistics("text").alias("statistics")), "text-statistics")
     known = labels.select("doc_id", F.col(label).alias("label")).distinct()

@@ -134,7 +134,8 @@ def simhash_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits. Equal ones enter the search once, so
     exact copies cost nothing there. Null and empty texts have the fingerprint 0 and link like any other.
     Repeated rows are repeated in the result. A row without an id takes the component of its fingerprint,
-    or null if no row with an id has that fingerprint. Other columns are ignored.
+    or null if no row with an id has that fingerprint. Other columns are ignored, and an empty table gives an
+    empty result. A text may be of any length that fits in one task.
     """
     if shingle_words < 1 or not 0 <= max_distance <= 7:
         raise ValueError("Shingles need at least one word, and the distance must be from 0 to 7 bits.")

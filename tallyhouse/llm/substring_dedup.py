@@ -193,7 +193,8 @@ def remove_repeated_substrings(
     the remaining bytes as ``kept``. ``text`` becomes those bytes, with U+FFFD for a character cut apart.
 
     Other columns are carried along, except that those named here are replaced. A null text stays null and
-    counts as empty. Each row is an occurrence whatever its id, so repeated rows remove each other.
+    counts as empty. Each row is an occurrence whatever its id, so repeated rows remove each other. An empty
+    table gives an empty result, and a text may be of any length that fits in one task.
     """
     if window < 1:
         raise ValueError("A window needs at least one byte.")

@@ -75,7 +75,7 @@ def test_statistics_of_a_long_text_are_those_of_the_whole(spark):
     assert {name: values[STATISTICS.index(name)] for name in expected} == pytest.approx(expected, rel=1e-12)
 
 
-def test_summed_equations_give_the_ridge_solution(spark):
+def test_summed_equations_give_the_ridge_solution_and_its_calibrated_scores(spark):
     points = np.random.default_rng(2).normal(size=(300, len(STATISTICS)))
     labels = (np.abs(points[:, 0]) < 0.7).astype(int)
     rows = zip(range(300), points.tolist(), labels.tolist())
@@ -85,6 +85,20 @@ def test_summed_equations_give_the_ridge_solution(spark):
     assert model.weights == pytest.approx(np.linalg.solve(features.T @ features + np.eye(40) / 2, features.T @ labels))
     assert (np.diff(model.probabilities) >= 0).all()
 
+    folds, unseen = np.array(rows_of(examples.selectExpr("doc_id", "pmod(xxhash64(doc_id), 3)")))[:, 1], np.empty(300)
+    for fold in range(3):
+        x, y = features[folds != fold], labels[folds != fold]
+        unseen[folds == fold] = features[folds == fold] @ np.linalg.solve(x.T @ x + np.eye(40) / 2, x.T @ y)
+    knots, step = np.unique(unseen.clip(-1, 2).round(3), return_inverse=True)
+    hits, seen = (np.append(0, np.cumsum(np.bincount(step, weights))) for weights in (labels, None))
+    # An isotonic fit is the largest, over all starts before a point, of the least mean up to any end after it.
+    rates = [
+        max(min((hits[at + 1 :] - hits[start]) / (seen[at + 1 :] - seen[start])) for start in range(at + 1))
+        for at in range(len(knots))
+    ]
+    expected = np.interp(features @ model.weights, knots, rates)
+    assert [score for _, score in rows_of(examples.select("doc_id", model.score("statistics")))] == pytest.approx(expected)
+
 
 def test_odd_rows(spark):
     # Made-up prose has even ids and made-up spam odd ones.
