@@ -2,15 +2,19 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but the
 last return the columns of ``documents``. Every stage ignores other columns and rows without a ``doc_id``,
-and gives an empty result for an empty input.
+and gives an empty result for an empty input. A text may be of any length that fits in one task. No stage
+depends on how its input is stored, so they can also be chained directly.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.language import UNDETERMINED, fit_language_profiles
+from tallyhouse.llm.language import fit_language_profiles
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack, token_pieces
@@ -23,11 +27,12 @@ from tallyhouse.runtime import materialise, release, scratch_tables
 
 DOCUMENT = COLUMNS["documents"]
 
-# Over four times the cosine that a text has by chance with a language that it shares nothing with.
-MIN_LANGUAGE_SCORE = 0.1
+Weights = Mapping[str | None, float]
 
-# A shorter text has too few trigrams to be sure of that score even in its own language.
-MIN_JUDGED_CHARACTERS = 64
+# A text's cosine with a language that it shares nothing with is chance, and has the same spread at every length.
+# A text must lie three such deviations above it.
+LANGUAGE_DIMENSIONS = 2048
+MIN_LANGUAGE_SCORE = 3 / math.sqrt(LANGUAGE_DIMENSIONS)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -37,18 +42,21 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are marked with, and drop the texts that are in none of them.
 
-    Texts that are null or have no letter go too, but a text of a few words is never dropped for its score.
-    A missing ``lang`` is filled in with the prediction, if that scores well enough.
+    Texts that are null or have no letter go too, and so may one of a few letters that cannot be told from chance.
+    A missing ``lang`` is filled in with the prediction, a tie going to the language first in the alphabet.
+    Repeated rows all teach, and all stay or all go.
     """
     docs = _documents(docs)
-    identified = fit_language_profiles(docs).identify(docs)
-    is_sure, is_short = F.col("score") >= MIN_LANGUAGE_SCORE, F.length("text") < MIN_JUDGED_CHARACTERS
-    known = identified.where((F.col("lang_pred") != UNDETERMINED) & (is_sure | is_short))
-    return known.withColumn("lang", F.coalesce("lang", F.when(is_sure, F.col("lang_pred")))).select(*DOCUMENT)
+    identified = fit_language_profiles(docs, LANGUAGE_DIMENSIONS).identify(docs)
+    known = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line windows that came before, bring ``n_chars`` up to date, and drop what this leaves blank."""
+    """Remove three-line windows that came before, bring ``n_chars`` up to date, and drop what this leaves blank.
+
+    The smaller id comes first. Rows equal in id and text are one document, so they all keep the same lines.
+    """
     cleaned = remove_repeated_lines(_documents(docs))
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT)
@@ -62,32 +70,38 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_first(kept, ["doc_id"], DOCUMENT[1:])
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the mixture in which no source counts for over a tenth of the corpus, in the order of its slots.
+def _interleaving(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id``'s ``slot`` in the Pfair order that keeps the sources at the shares they have.
+
+    It follows from the ids and sources alone, so it is the same wherever and however the documents are stored.
+    """
+    with scratch_tables(docs.sparkSession) as spare:
+        members = materialise(docs.select("doc_id", "source").distinct(), "members")
+        slots = mix_sources(members, max_share=1).groupBy("doc_id").agg(F.min("slot").alias("slot"))
+        return spare(materialise(slots, "slots"))
+
 
-    Documents without a source are mixed as one source. Repeated rows share the first of their slots.
+def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+    """Keep, interleaved, the longest mixture of the sources at the given ``weights``, which count documents.
+
+    By default no source counts for over a tenth of the corpus. Documents without a source are mixed as one
+    source. Rows that share an id stay or go together, and share the first of their slots.
     """
     docs = _documents(docs)
-    slots = mix_sources(docs, max_share=0.1).where("in_mixture").groupBy("doc_id").agg(F.min("slot").alias("slot"))
-    mixed = docs.join(never_broadcast(materialise(slots, "slots")), "doc_id")
-    return mixed.orderBy("slot", "doc_id").select(*DOCUMENT)
+    slots = _interleaving(mix_sources(docs, weights, max_share=0.1).where("in_mixture"))
+    return docs.join(never_broadcast(slots), "doc_id").orderBy("slot", "doc_id").select(*DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2,048 tokens, following their stored order.
+    """Tokenise the documents and pack them into sequences of 2,048 tokens, in the order of their mixture.
 
     A row is a piece of a document with its token ``ids`` and its place in a sequence, as
-    ``tallyhouse.llm.packing.assemble_sequences`` takes it. A null text is packed as an empty one.
+    ``tallyhouse.llm.packing.assemble_sequences`` takes it. A null text is packed as an empty one. Within a slot
+    the smaller id comes first, and a repeated row is packed as often as it occurs.
     """
-    stored_order = {
-        # Part numbers outgrow their five digits, so a longer name comes later.
-        "name_length": F.length(F.input_file_name()),
-        "file": F.input_file_name(),
-        "file_offset": F.input_file_block_start(),
-        "row": F.monotonically_increasing_id(),
-    }
-    texts = _documents(docs).select("doc_id", "text").withColumns(stored_order)
-    packed = pack(token_pieces(texts, read_vocabulary(VOCABULARY_FILE), END_OF_DOCUMENT), list(stored_order))
+    docs = _documents(docs)
+    pieces = token_pieces(docs.select("doc_id", "text"), read_vocabulary(VOCABULARY_FILE), END_OF_DOCUMENT)
+    packed = pack(pieces, ["slot", "doc_id"], ranks=_interleaving(docs))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -101,12 +115,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, weights: Weights | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet, and replaces the one before it."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        settings = {"weights": weights} if stage is mix_to_target_weights else {}
         with scratch_tables(spark) as spare:
-            result = spare(materialise(stage(spark, docs, sf_dir), name))
+            result = spare(materialise(stage(spark, docs, sf_dir, **settings), name))
         release(docs)
         docs = result
     return docs
