@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -42,7 +40,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     # A quarter of 18 blocks is 5, and the hot source also gets the next slot, the last before another runs out.
     assert Counter(row["source"] for row in records(docs)) == {"hot": 6 * 4, "s0": 5, "s1": 5, "s2": 5}
 
-    pieces, tokens = records(corpus_pipeline.pack_sequences(spark, docs, "")), Counter()
+    clashing = with_clashing(docs, "slot", "start", "ids", "offset", "name")
+    pieces, tokens = records(corpus_pipeline.pack_sequences(spark, clashing, "")), Counter()
     for piece in pieces:
         tokens[piece["doc_id"]] += piece["length"]
     assert tokens == {i: len(ids_of(row["text"])) + 1 for i, row in kept["source_mixing"].items()}
@@ -67,22 +66,26 @@ def test_each_stage_takes_odd_rows_and_none(spark, name, kept):
     assert stage(spark, small_table(spark, [], DOCUMENTS), "").collect() == []
 
 
-def test_a_short_text_is_not_rejected_for_lack_of_evidence(spark):
+def test_one_language_rule_holds_at_every_length(spark):
     marked = [(i, prose(i, 200), "en") for i in range(20)]
-    unknown = "αβγδεζη"
-    judged = [(100, "Tin.", "en"), (101, "αβ", None), (102, prose(0, 40, unknown), None), (103, prose(0, 40), None)]
+    unknown = [(200 + length, prose(0, 40, "αβγδεζη")[:length], None) for length in (2, 63, 64, 200)]
+    judged = [(100, prose(0, 3), "en"), (101, prose(0, 40)[:63], None), (102, prose(0, 40), None), *unknown]
     docs = small_table(spark, [(*row, "web", len(row[1])) for row in marked + judged], DOCUMENTS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 100")
-    assert rows_of(kept, "doc_id", "lang") == [(100, "en"), (101, None), (103, "en")]
-
-
-def test_packing_follows_the_stored_order_past_a_hundred_thousand_files(spark, tmp_path):
-    parts = {"00002": 4, "20000": 3, "99999": 2, "100000": 1}
-    for part, doc_id in parts.items():
-        row = {"doc_id": doc_id, "text": "word", "lang": "en", "source": "web", "n_chars": 4}
-        pq.write_table(pa.Table.from_pylist([row]), tmp_path / f"part-{part}-c000.parquet")
-    pieces = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path)), "")
-    assert [doc_id for *_, doc_id in rows_of(pieces, "sequence_id", "offset", "doc_id")] == list(parts.values())
+    assert rows_of(kept, "doc_id", "lang") == [(100, "en"), (101, "en"), (102, "en")]
+
+
+def test_the_stages_chain_unstored_and_the_weighted_mixture_keeps_its_order_in_packing(spark):
+    rows = [(i, prose(i, 12), "en", f"s{i % 3}", 0) for i in range(60)]
+    docs = small_table(spark, rows[:30], DOCUMENTS).union(small_table(spark, rows[30:], DOCUMENTS))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "", {"s0": 5, "s1": 2})
+    in_order = records(mixed)
+    assert Counter(row["source"] for row in in_order) == {"s0": 20, "s1": 8}
+    # All of it fits in one sequence, in which nothing but the order decides the offsets.
+    pieces = rows_of(corpus_pipeline.pack_sequences(spark, mixed, ""), "sequence_id", "offset", "doc_id")
+    assert [doc_id for *_, doc_id in pieces] == [row["doc_id"] for row in in_order]
 
 
 def test_the_whole_run_keeps_most_documents_and_no_copy(spark, data_dir):
