@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -28,20 +29,21 @@ from tallyhouse.llm.tables import never_broadcast, unused_name
 from tallyhouse.llm.tokens import TextEncoder
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ascending, running_sum
-from tallyhouse.runtime import materialise
+from tallyhouse.runtime import materialise, task_count
 
 ID_BYTES = 4
 
 # The share by which the windows may outnumber the least possible before pieces are cut.
 MAX_PADDING = 0.005
 
-# What is cut off is halved, unless a half would have fewer tokens than this.
-SHORTEST_FILLER = 8
+# What is cut off becomes a half and two quarters, as far as those have at least so many tokens.
+SHORTEST_FILLER = 4
 
-# A group that is nearly exactly full may never balance. After so many tries its windows rise in number regardless.
-_TRIES = 12
+# A group that is nearly exactly full may never balance. After so many tries it starts over with one more window.
+_TRIES = 10
 
 _PIECE = "start bigint, length bigint, doc_tokens bigint, ids binary"
+_PLACE = ("skip", "length", "sequence_id", "offset")
 _DOCUMENTS_PER_BATCH = 1024
 
 # A piece fills its group by at least this share of a sequence, which bounds the number of pieces in a group.
@@ -97,23 +99,23 @@ def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
     spread are merged, the fullest window of one with the emptiest of the other, until one is left. A
     partition lists only its filled windows, by rising sum, each with one item that stands for it.
     """
-    items = np.arange(len(lengths))
-    partitions = [(-length, item, lengths[[item]], items[[item]]) for item, length in enumerate(lengths.tolist())]
+    partitions = [(-length, item, [(length, item)]) for item, length in enumerate(lengths.tolist())]
     heapq.heapify(partitions)
-    left, right = [items[:0]], [items[:0]]
+    together = []
     while len(partitions) > 1:
-        _, name, sums, members = heapq.heappop(partitions)
-        _, _, other_sums, other_members = heapq.heappop(partitions)
+        (_, name, filled), (_, _, added) = heapq.heappop(partitions), heapq.heappop(partitions)
+        if len(filled) < len(added):
+            filled, added = added, filled
         # The fullest windows of either side meet empty ones; only so many of the emptiest meet each other.
-        met = max(len(sums) + len(other_sums) - windows, 0)
-        left.append(members[:met])
-        right.append(other_members[:met][::-1])
-        sums = np.concatenate([sums[:met] + other_sums[:met][::-1], sums[met:], other_sums[met:]])
-        rising = sums.argsort(kind="stable")
-        sums, members = sums[rising], np.concatenate([members, other_members[met:]])[rising]
-        spread = sums[-1] - (sums[0] if len(sums) == windows else 0)
-        heapq.heappush(partitions, (-int(spread), name, sums, members))
-    later, first = spanning_stars(np.concatenate(left), np.concatenate(right))
+        met = max(len(filled) + len(added) - windows, 0)
+        for at, (total, item) in enumerate(reversed(filled[:met])):
+            together.append((item, added[at][1]))
+            added[at] = (total + added[at][0], item)
+        del filled[:met]
+        for window in added:
+            insort(filled, window)
+        heapq.heappush(partitions, ((filled[0][0] if len(filled) == windows else 0) - filled[-1][0], name, filled))
+    items, (later, first) = np.arange(len(lengths)), spanning_stars(*np.array(together, np.int64).reshape(-1, 2).T)
     items[later] = first
     return items
 
@@ -127,10 +129,14 @@ class Parts(NamedTuple):
 
 
 def _trimmed(parts: Parts, longest: np.ndarray, excess: np.ndarray) -> Parts:
-    """Cut the excess, or at most a half, off some parts. It is halved, as small parts let differencing work finely."""
-    offcut = np.minimum(excess, parts.length[longest] // 2)
+    """Cut twice their windows' excess over the mean off some parts, but at most a half, and cut that up too.
+
+    Such a window then lies as far below the mean as it was above, and differencing has small parts to fill it with.
+    """
+    offcut = np.minimum(2 * excess, parts.length[longest] // 2)
     ends = offsets_of(parts.length)
-    cuts = ends[longest + 1] - [offcut, np.where(offcut >= 2 * SHORTEST_FILLER, offcut // 2, 0)]
+    fillers = [offcut // ways * (offcut >= ways * SHORTEST_FILLER) for ways in (2, 4)]
+    cuts = ends[longest + 1] - [offcut, *fillers]
     bounds = np.union1d(ends, cuts)
     source = ends.searchsorted(bounds[:-1], side="right") - 1
     return Parts(parts.item[source], parts.skip[source] + bounds[:-1] - ends[source], np.diff(bounds))
@@ -140,8 +146,9 @@ def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float = MAX_PA
     """The items, cut where need be, and the window of each part, which is named by its first part."""
     if lengths.max(initial=0) > capacity:
         raise ValueError(f"A piece of {lengths.max()} tokens does not fit in a sequence of {capacity}.")
-    parts, total = Parts(np.arange(len(lengths)), np.zeros_like(lengths), lengths), lengths[lengths < capacity].sum()
-    least = count = max(-(-int(total) // capacity), 1)
+    parts = whole = Parts(np.arange(len(lengths)), np.zeros_like(lengths), lengths)
+    total = int(lengths[lengths < capacity].sum())
+    least = count = max(-(-total // capacity), 1)
     allowed, cuttings = int(least * (1 + max_padding)), itertools.count(1)
     while True:
         partial = np.flatnonzero(parts.length < capacity)
@@ -151,14 +158,17 @@ def fill_windows(lengths: np.ndarray, capacity: int, max_padding: float = MAX_PA
             window = np.arange(len(parts.length))
             window[partial] = partial[found]
             return parts, window
-        if count < allowed:
-            count = min(count + max(1, excess * count // (2 * capacity), (count - least) // 8), allowed)
+        wanted = count + max(1, excess * count // (2 * capacity), (count - least) // 8)
+        count = max(count, min(wanted, allowed))
+        if wanted <= allowed:
+            continue
+        if next(cuttings) % _TRIES == 0:
+            parts, count = whole, count + 1
         else:
             by_length = np.lexsort((-parts.length[partial], found))
             longest = by_length[run_starts(found[by_length])]
             longest = longest[loads[found[longest]] > capacity]
             parts = _trimmed(parts, partial[longest], loads[found[longest]] - total // count)
-            count += next(cuttings) >= _TRIES
 
 
 def pack(
@@ -199,10 +209,12 @@ def pack(
         item, skip, length, sequence = (column[by_window] for column in (*parts, sequence))
         starts, filled = run_starts(sequence), offsets_of(length)[:-1]
         offset = filled - np.repeat(filled[starts], np.diff(starts, append=len(item)))
-        return pa.table({serial: piece[item], "skip": skip, "length": length, "sequence_id": sequence, "offset": offset})
+        return pa.table([piece[item], skip, length, sequence, offset], [serial, *_PLACE])
 
-    schema = f"{serial} bigint, skip bigint, length bigint, sequence_id bigint, offset bigint"
-    places = placed.groupBy("group").applyInArrow(pack_group, schema).select(serial, F.struct("*").alias(place))
+    schema = ", ".join(f"{name} bigint" for name in (serial, *_PLACE))
+    # Groups are few bytes but much work, so adaptive execution must not merge their tasks.
+    groups = placed.repartition(task_count(pieces.sparkSession), "group").groupBy("group")
+    places = groups.applyInArrow(pack_group, schema).select(serial, F.struct("*").alias(place))
     own = F.col(place)
     part = {
         "start": F.col("start") + own["skip"],

@@ -79,7 +79,7 @@ def test_no_window_overflows_and_the_parts_make_up_their_items(lengths, max_padd
 def test_awkward_lengths_leave_little_padding_and_few_cuts(shortest, longest, count):
     lengths = np.random.default_rng(0).integers(shortest, longest + 1, count)
     parts, window = packing.fill_windows(lengths, 2_048)
-    assert lengths.sum() > 0.985 * 2_048 * len(set(window)) and len(parts.item) < count + 3 * len(set(window))
+    assert lengths.sum() > 0.985 * 2_048 * len(set(window)) and len(parts.item) < count + 5 * len(set(window))
 
 
 def test_pieces_that_fit_well_are_not_cut():
