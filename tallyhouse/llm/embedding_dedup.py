@@ -359,11 +359,12 @@ def embedding_groups(
         if exact:
             linked, recall = _linked_exactly(points, threshold, tile_size), 1.0
         else:
-            for linked, recall in islice(_descents(points, dimensions, threshold, probes, tile_size, options), attempts):
+            descents = _descents(points, dimensions, threshold, probes, tile_size, options)
+            for linked, recall in islice(descents, attempts):
                 if recall >= min_recall:
                     break
             else:
-                raise RecallError(f"{attempts} descents reach a recall of {recall:.3f}. Allow more, or pass exact=True.")
+                raise RecallError(f"Only a recall of {recall:.3f}. Allow more attempts, or use exact=True.")
         members = lookup(vectors, linked, ["vector"])
         members = members.selectExpr("vec_id", "linked + copies - 1 AS n_links", "component_id")
         members = spare(materialise(members, "embedding-groups"))

@@ -216,7 +216,7 @@ class GraphIndex:
                     front = F.slice(F.arrays_zip("beam", "distances"), 1, needed)
                     return spare(walks).select("query_id", F.inline(front)), recall
                 if beam >= max_beam:
-                    raise RecallError(f"A beam of {beam} reaches a recall of {recall:.3f}. Widen it, or pass exact=True.")
+                    raise RecallError(f"Only a recall of {recall:.3f}. Allow a wider beam, or use exact=True.")
                 beam *= 2
 
     def _starts(self, queries: DataFrame) -> DataFrame:

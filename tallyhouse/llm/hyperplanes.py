@@ -37,8 +37,8 @@ def centred_tables_needed(points: DataFrame, nodes: int, dimensions: int, cosine
     """``tables_needed`` by hyperplanes through the middle of the points' directions, on average over the points.
 
     Seen from a distance r, a pair at that cosine has the cosine 1 - (1 - cosine) / r². Close to the middle,
-    a point's partner may lie in any direction, which in many dimensions is at a right angle. A point with enough partners
-    to fill a cell even in the small sample meets some in any table.
+    a point's partner may lie in any direction, which in many dimensions is at a right angle. A point with enough
+    partners to fill a cell even in the small sample meets some in any table.
     """
     sample = draw_probes(points.select("node", "vector"), "node", CENTRE_SAMPLE, dimensions)
     if not len(sample):

@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 # The prototypes, which are collected and broadcast, may have this many numbers in all.
 MAX_PROTOTYPE_CELLS = 8_000_000
 
-# Trigrams are counted over so many characters at a time. The counts of a longer text are added up before any is weighed.
+# Trigrams are counted over so many characters at a time. A longer text's counts are added up before any is weighed.
 STRETCH_CHARACTERS = 1 << 18
 
 _PROFILES_AT_ONCE = 512

@@ -30,7 +30,8 @@ BEST_DOCUMENTS_PER_ITEM = f"""
     WITH counts AS (
         SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
     totals AS (SELECT count(DISTINCT doc_id) AS filled, sum(tf) AS terms FROM counts),
-    norms AS (SELECT doc_id, 50 + 50 * sum(tf) * filled // terms AS m FROM counts, totals GROUP BY doc_id, filled, terms),
+    norms AS (
+        SELECT doc_id, 50 + 50 * sum(tf) * filled // terms AS m FROM counts, totals GROUP BY doc_id, filled, terms),
     weights AS (
         SELECT term, floor(1000 * ln((2 * filled + 2) / (2 * count(*) + 1)))::BIGINT AS weight
         FROM counts, totals GROUP BY term, filled),

@@ -43,10 +43,10 @@ def in_one_piece(rows):
 
 
 def assert_proofs(verdicts, rows):
-    expected = [
-        (row[0], leaf_of(row), subroot, root, ["".join(a + b) for a, b in steps], [len(a) for a, _ in steps], root, True)
-        for row, subroot, root, steps in in_one_piece(rows)
-    ]
+    expected = []
+    for row, subroot, root, steps in in_one_piece(rows):
+        proof = ["".join(before + after) for before, after in steps], [len(before) for before, _ in steps]
+        expected.append((row[0], leaf_of(row), subroot, root, *proof, root, True))
     assert_rows(verdicts.drop("source", "position"), expected)
 
 

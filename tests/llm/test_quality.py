@@ -97,7 +97,8 @@ def test_summed_equations_give_the_ridge_solution_and_its_calibrated_scores(spar
         for at in range(len(knots))
     ]
     expected = np.interp(features @ model.weights, knots, rates)
-    assert [score for _, score in rows_of(examples.select("doc_id", model.score("statistics")))] == pytest.approx(expected)
+    scored = rows_of(examples.select("doc_id", model.score("statistics")))
+    assert [score for _, score in scored] == pytest.approx(expected)
 
 
 def test_odd_rows(spark):
