@@ -81,7 +81,9 @@ def _interleaving(docs: DataFrame) -> DataFrame:
         return spare(materialise(slots, "slots"))
 
 
-def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+def mix_to_target_weights(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None
+) -> DataFrame:
     """Keep, interleaved, the longest mixture of the sources at the given ``weights``, which count documents.
 
     By default no source counts for over a tenth of the corpus. Documents without a source are mixed as one

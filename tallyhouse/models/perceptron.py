@@ -69,7 +69,9 @@ class Perceptron:
 
 
 @contextmanager
-def _prepared(train: DataFrame, rows: int, width: int, divisor: float | None) -> Iterator[tuple[DataFrame, Transformer]]:
+def _prepared(
+    train: DataFrame, rows: int, width: int, divisor: float | None
+) -> Iterator[tuple[DataFrame, Transformer]]:
     """The examples laid out, cached and scaled, and that scaling."""
     with cached(laid_out(train, rows * width / VALUES_PER_TASK, UNSCALED)) as vectors:
         if divisor:

@@ -31,7 +31,7 @@ TIE_DECIMALS = 12
 PARALLELISM = 2
 
 
-def _scores_on_fold(folded: DataFrame, fold: int, learners: Mapping[str, Learner], parallelism: int) -> dict[str, Score]:
+def _fold_scores(folded: DataFrame, fold: int, learners: Mapping[str, Learner], parallelism: int) -> dict[str, Score]:
     """Perceptrons share one layout of the fold and one pass over its rows. Other models are let go once scored."""
     train, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
     perceptrons = {name: own for name, own in learners.items() if isinstance(own, Perceptron)}
@@ -56,11 +56,12 @@ def cross_validate(
     """
     spark = folded.sparkSession
     in_mllib = {name: own for name, own in learners.items() if not isinstance(own, Recipe)}
-    by_fold = run_together(spark, [partial(_scores_on_fold, folded, n, in_mllib, parallelism) for n in range(folds)])
+    by_fold = run_together(spark, [partial(_fold_scores, folded, n, in_mllib, parallelism) for n in range(folds)])
     scores = [(name, fold, *score) for fold, found in enumerate(by_fold) for name, score in found.items()]
     runs = {(name, n): Run(own, n) for name, own in learners.items() if name not in in_mllib for n in range(folds)}
     if runs:
-        scores += [(*key, *fit.history[-1].held_out) for key, fit in zip(runs, train_networks(folded, [*runs.values()]))]
+        trained = train_networks(folded, list(runs.values()))
+        scores += [(*key, *fit.history[-1].held_out) for key, fit in zip(runs, trained)]
     return small_table(spark, scores, FOLD_SCORES_SCHEMA)
 
 

@@ -230,7 +230,8 @@ def fit_wide(
     spark = train.sparkSession
     with scratch_tables(spark) as spare:
         encoder = WideEncoder.fit(train, numeric, categorical, regressor.bias)
-        encoded = encoder.transform(train.select(*{*numeric, *categorical}, F.col(label).cast("double").alias("_label")))
+        needed = train.select(*dict.fromkeys([*numeric, *categorical]), F.col(label).cast("double").alias("_label"))
+        encoded = encoder.transform(needed)
         encoded = encoded.selectExpr("monotonically_increasing_id() AS row", "indices", "values", "_label AS label")
         rows = materialise(encoded, "sparse-rows")
         if encoder.size <= MAX_BROADCAST_FEATURES:

@@ -41,7 +41,8 @@ def _versions(goals: DataFrame, first_run: datetime, nights: int, policy: GoalPo
         whole_days("due_date", "start_date").alias("total"),
     )
     latest = keep_first(rows, ["goal_id", "first"], [F.desc("changed_at"), F.desc("row_id")])
-    return latest.withColumn("last", F.lead("first", 1, nights).over(Window.partitionBy("goal_id").orderBy("first")) - 1)
+    replaced = F.lead("first", 1, nights).over(Window.partitionBy("goal_id").orderBy("first"))
+    return latest.withColumn("last", replaced - 1)
 
 
 def status_changes(

@@ -163,10 +163,10 @@ def check_csv(spark: SparkSession, path: str, schema: StructType | str, optional
 
 def _inferred_schema(rows: DataFrame, names: list[str]) -> StructType:
     cell = F.col("col")
-    fits = [F.every(cell.rlike(rf"\A *({form}) *\z") & cell.try_cast(kind).isNotNull()) for kind, form in _INFERRED.items()]
-    found = dict(rows.select(F.posexplode("cells")).dropna().groupBy("pos").agg(F.array(*fits)).collect())
-    kinds = [next((kind for kind, fit in zip(_INFERRED, found.get(at, ())) if fit), "string") for at in range(len(names))]
-    return as_schema(", ".join(f"{quoted(name)} {kind}" for name, kind in zip(names, kinds)))
+    fits = {kind: cell.rlike(rf"\A *({form}) *\z") for kind, form in _INFERRED.items()}
+    narrowest = classify([(F.every(fit & cell.try_cast(kind).isNotNull()), kind) for kind, fit in fits.items()])
+    kinds = dict(rows.select(F.posexplode("cells")).dropna().groupBy("pos").agg(narrowest).collect())
+    return as_schema(", ".join(f"{quoted(name)} {kinds.get(at) or 'string'}" for at, name in enumerate(names)))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -149,7 +149,8 @@ def test_a_forest_beyond_the_node_limit_is_fitted_unpruned_in_groups(spark, monk
     save_model(spark, classifiers.fit_classifier(examples, forest), f"{tmp_path}/forest")
     fitted = load_model(spark, f"{tmp_path}/forest")
     groups = list(fitted.groups())
-    assert [(own.getNumTrees, own.getMinInstancesPerNode(), own.getMaxDepth()) for own in groups] == [(2, 1, 30), (1, 1, 30)]
+    settings = [(own.getNumTrees, own.getMinInstancesPerNode(), own.getMaxDepth()) for own in groups]
+    assert settings == [(2, 1, 30), (1, 1, 30)]
     pair, single = (np.array([row[3] for row in rows_of(EstimatorModel(own).transform(examples))]) for own in groups)
     expected = [(at, votes.tolist()) for at, votes in enumerate((2 * pair + single) / 3)]
     assert_rows(fitted.transform(examples).select("id", "probabilities"), expected)

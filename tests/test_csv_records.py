@@ -27,7 +27,9 @@ def write_file(path, header, rows, line_end):
     with path.open(newline="\n", encoding="utf-8-sig") as file:
         reader, placed, start = csv.reader(file), [], 1
         for record in reader:
-            placed, start = placed + [(len(placed), start, dict(zip(header, record)))] * bool(record), reader.line_num + 1
+            if record:
+                placed.append((len(placed), start, dict(zip(header, record))))
+            start = reader.line_num + 1
     return placed[1:]
 
 
@@ -51,7 +53,7 @@ def test_line_breaks_in_cells_survive_across_splits_and_batches(spark, tmp_path,
 
 def test_bad_records_and_files_are_set_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_text('ID,unused,note\n1,x,fine\n2,short\n3,x,5" by 7"\nn/a,x,""\n5,x,"never\nclosed\n')
+    (tmp_path / "in/a.csv").write_text('ID,x,note\n1,x,fine\n2,short\n3,x,5" by 7"\nn/a,x,""\n5,x,"never\nclosed\n')
     (tmp_path / "in/b.csv").write_text("note\nno id\n")
     (tmp_path / "in/c.csv").write_text("")
     main(["load-csv", "--files", f"{tmp_path}/in", "--schema", "id int, note string", "--output", f"{tmp_path}/out"])

@@ -40,8 +40,8 @@ def widest_stages(spark, action):
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return [max((stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage), default=0) for job in jobs]
+    jobs = [map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+    return [max((stage.numTasks for stage in stages if stage), default=0) for stages in jobs]
 
 
 def test_more_rows_take_more_tasks_but_no_more_jobs(spark, monkeypatch):
@@ -59,7 +59,7 @@ def test_the_model_ignores_storage_cores_and_validation_rows_and_can_be_stored(s
             fits.append(fit_with_history(halves(spark, 600).repartition(cores), halves(spark, cores), SHORT))
     assert np.allclose(*[fit.model.model.weights.toArray() for fit in fits], rtol=1e-6, atol=1e-6)
     first, second = fits[1].history
-    assert [(point.epoch, point.train.rows, point.held_out.rows) for point in (first, second)] == [(3, 600, 16), (6, 600, 16)]
+    assert (first.epoch, second.epoch, second.train.rows, second.held_out.rows) == (3, 6, 600, 16)
     assert second.train.loss < first.train.loss and second.train.accuracy > 0.9
     save_model(spark, fits[1].model, f"{tmp_path}/model")
     examples = halves(spark, 20)

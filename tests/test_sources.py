@@ -75,7 +75,7 @@ def test_crafted_bodies_fool_neither_load_nor_audit(spark):
 
 
 def test_a_body_is_parsed_once_and_the_last_of_a_repeated_key_counts(spark):
-    body = '{"query_result": {"data": {"rows": [{"Goal ID": 1, "Goal ID": 2, "Goal Name": {"a": [1]}, "Target": 1e999}]}}}'
+    body = envelope(0).replace("0", '{"Goal ID": 1, "Goal ID": 2, "Goal Name": {"a": [1]}, "Target": 1e999}')
     parsed = envelopes.parse_envelopes(files(spark, body).repartition(1))
     assert rows_of(parsed, "goal_id", "goal_name", "target") == [(2, '{"a":[1]}', None)]
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()

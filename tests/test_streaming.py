@@ -20,7 +20,7 @@ from tallyhouse.streaming import goals, grades, ledger, posts
 from tallyhouse.streaming.batches import arriving
 from tallyhouse.streaming.stores import StreamTable, rewrite
 from tests.ledger_rules import random_log, replay
-from tests.support import assert_rows, files_below, rows_of, stored_rows, table_of
+from tests.support import assert_rows, files_below, rows_of, settings, stored_rows, table_of
 
 
 class Feed:
@@ -157,13 +157,14 @@ def test_twenty_batches_neither_read_nor_rewrite_the_months_that_they_do_not_tou
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         feed.deliver([fetch(-2, 1, APRIL), fetch(-1, 1, MAY), fetch(0, 1, JUNE)], **OFFICIAL)
         untouched, tables = spoil(tmp_path, "job/*/period=2022-0[45]"), len(list(scratch.iterdir()))
-        stored = len(list(tmp_path.glob("job/**/*.parquet")))
+        stored = len(list(tmp_path.glob("job/**/period=*/*.parquet")))
         for number in range(20):
             land = feed.deliver if number == 19 else feed.land
             land([fetch(number + 1, 1, JUNE), fetch(number, 2, JUNE, label="Culture")], **OFFICIAL)
-    assert_rows(posts.stored_label_counts(spark, feed.folder).where("period = '2022-06'"), [("acme", "2022-06", 1, 20, 0)])
+    june = posts.stored_label_counts(spark, feed.folder).where("period = '2022-06'")
+    assert_rows(june, [("acme", "2022-06", 1, 20, 0)])
     assert are_still_spoiled(untouched)
-    assert (len(list(tmp_path.glob("job/**/*.parquet"))), len(list(scratch.iterdir()))) == (stored, tables)
+    assert (len(list(tmp_path.glob("job/**/period=*/*.parquet"))), len(list(scratch.iterdir()))) == (stored, tables)
 
 
 def founding_calls(company):

@@ -39,7 +39,8 @@ def test_a_narrow_design_gets_the_weights_of_the_dense_fit(spark, monkeypatch, r
     dense = linear.fit_linear(rows, Design.fit(rows, ["x"], categorical, "y"), regressor, Standardise.NOTHING)
     model = wide.fit_wide(rows, ["x"], categorical, "y", regressor)
     assert named_weights(model) == pytest.approx(dict(dense.terms), abs=1e-6)
-    assert all(math.isclose(*pair, abs_tol=1e-6) for pair in model.transform(rows).select("estimate", dense.prediction()).collect())
+    estimates = rows_of(model.transform(rows).select("estimate", dense.prediction()))
+    assert all(math.isclose(*pair, abs_tol=1e-6) for pair in estimates)
 
 
 def test_fifty_thousand_levels_solve_their_normal_equations(spark):
@@ -50,7 +51,7 @@ def test_fifty_thousand_levels_solve_their_normal_equations(spark):
     rows = zip(*[own.tolist() for own in (*columns.values(), y)])
     train = small_table(spark, rows, "owner int, team int, topic int, y double")
     weights = named_weights(wide.fit_wide(train, [], list(columns), "y", linear.bayesian(2.0)))
-    by_level = {name: np.array([weights[f"{name}_{at}"] for at in range(own.max() + 1)]) for name, own in columns.items()}
+    by_level = {name: np.array([weights[f"{name}_{at}"] for at in np.unique(own)]) for name, own in columns.items()}
     error = y - weights["bias"] - sum(by_level[name][own] for name, own in columns.items())
     assert len(weights) == 1 + 50_000 + 2_500 + 3_000 and error.sum() == pytest.approx(2 * weights["bias"], abs=1e-5)
     for name, own in columns.items():
