@@ -36,6 +36,9 @@ MIN_BLOCK_NODES = 512
 _RANDOM_TABLES = 2
 _COMPARED_CELLS = 1 << 21
 
+# A listed distance only ranks neighbours, so it travels without so many of its 52 fraction bits.
+_DROPPED_BITS = 40
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -110,6 +113,12 @@ def _lists(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> dict[st
     return {"node": node[starts], "neighbours": as_lists(other, lengths), "distances": as_lists(distance, lengths)}
 
 
+def _coarse(distance: np.ndarray, radius: float) -> np.ndarray:
+    """Distances to one part in 4,096, which compress far better. Links are rounded down and others up, to stay so."""
+    leading = (np.abs(distance).view(np.int64) >> _DROPPED_BITS) + ((distance > radius) & np.isfinite(distance))
+    return (leading << _DROPPED_BITS).view(np.float64)
+
+
 def _compare(members: pa.Table, descent: Descent, seed: int) -> pa.Table:
     """Compare within each neighbourhood of a block, and propose to each member those that beat its ``bound``."""
     nodes, bounds = members["node"].to_numpy(), members["bound"].to_numpy()
@@ -130,7 +139,8 @@ def _compare(members: pa.Table, descent: Descent, seed: int) -> pa.Table:
         real &= new[:, :, None] | new[:, None, :]
         group, one, other = np.nonzero(real & (distances <= bounds[part][:, :, None]))
         found.append(_best(nodes[part[group, one]], nodes[part[group, other]], distances[group, one, other], descent))
-    return pa.table(_lists(*_best(*map(np.concatenate, zip(*found)), descent)))
+    node, other, distance = _best(*map(np.concatenate, zip(*found)), descent)
+    return pa.table(_lists(node, other, _coarse(distance, descent.radius)))
 
 
 def _merge(current: pa.Table, proposed: pa.Table, descent: Descent) -> pa.Table:
@@ -242,7 +252,7 @@ def _step(graph: DataFrame, groups: DataFrame, blocks: int, descent: Descent, se
 def descend(graph: DataFrame, nodes: int, dimensions: int, descent: Descent, seed: int = 0) -> DataFrame:
     """Seed and refine a graph of so many nodes, which is ``unconnected`` or comes from a call with another seed.
 
-    Each row has a ``node``, its ``vector``, and its ``neighbours`` with their ``distances``; the first
+    Each row has a ``node``, its ``vector``, and its ``neighbours`` with their rough ``distances``; the first
     ``links`` of them are within the radius. Every step is stored in the shared folder and then replaces
     the one before it, the given graph included.
     """
