@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, whole_days
@@ -53,17 +53,20 @@ def status_changes(
     All dates are scored in one pass over the goals. Those that change nothing are dropped in the task that
     scores them, so what is shuffled does not grow with the number of dates.
     """
-
-    def status(expected: str) -> Column:
-        return goal_status(pace_ratio("progress", F.col(expected) * policy.full_progress, policy.pace_when_ahead))
-
     versions = _versions(goals, datetime.combine(first, at), (last - first).days + 1, policy)
-    elapsed = F.col("elapsed") + F.col("night")
-    expected = {"expected": expected_completion(elapsed, "total"), "before": expected_completion(elapsed - 1, "total")}
-    nights = versions.withColumn("night", F.explode(F.sequence("first", "last"))).withColumns(expected)
-    has_moved = (F.col("expected") != F.col("before")) & (status("expected") != status("before"))
-    return nights.where((F.col("night") == F.col("first")) | has_moved).select(
-        "goal_id", F.date_add(F.lit(first), "night").alias("from_date"), status("expected").alias("status")
+    elapsed, is_first = F.col("elapsed") + F.col("night"), F.col("night") == F.col("first")
+    expected = {"tonight": expected_completion(elapsed, "total"), "before": expected_completion(elapsed - 1, "total")}
+    paces = {day: pace_ratio("progress", F.col(day) * policy.full_progress, policy.pace_when_ahead) for day in expected}
+    # A filter on the statuses would be pushed down as one huge expression. It cannot pass a generator.
+    statuses = F.inline(F.array(F.struct(goal_status("tonight").alias("status"), goal_status("before").alias("was"))))
+    return (
+        versions.withColumn("night", F.explode(F.sequence("first", "last")))
+        .withColumns(expected)
+        .where(is_first | (F.col("tonight") != F.col("before")))
+        .withColumns(paces)
+        .select("goal_id", "night", "first", statuses)
+        .where(is_first | (F.col("status") != F.col("was")))
+        .select("goal_id", F.date_add(F.lit(first), "night").alias("from_date"), "status")
     )
 
 
