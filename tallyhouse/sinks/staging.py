@@ -21,6 +21,9 @@ from tallyhouse.sinks.folders import check_replaceable, contains, located, names
 
 _SWAPPING = threading.Lock()
 
+# The last draft that this process gave up in each folder. A task that outlived its failed job may have made it anew.
+_ABANDONED: dict[str, str] = {}
+
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
     (old, file_system), (new, _) = located(spark, source), located(spark, target)
@@ -67,5 +70,10 @@ def staged(spark: SparkSession, folder: str) -> Iterator[str]:
                 _move(spark, draft, ready)
                 _swap_in_ready_drafts(spark, folder)
                 discard(ready)
+        if abandoned := _ABANDONED.pop(folder, None):
+            discard(abandoned)
+    except BaseException:
+        _ABANDONED[folder] = draft
+        raise
     finally:
         discard(draft)
