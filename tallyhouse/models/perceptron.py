@@ -3,7 +3,7 @@
 Every epoch is one L-BFGS step along the gradient of all the training rows. Each task works out the gradient of
 its own rows, and Spark adds those up in a tree. So a larger table means more tasks, but no more jobs per epoch.
 
-Training goes in *rounds*, each of which starts from the weights that the last one reached. Between them it is
+Training goes in *legs*, each of which starts from the weights that the last one reached. Between them it is
 decided whether to go on, and their models are the points of a learning curve.
 """
 
@@ -37,8 +37,8 @@ MAX_WEIGHTS = 5_000_000
 # Progress is judged over so many epochs.
 PROGRESS_EPOCHS = 10
 
-# The models of a fit by the number of epochs behind them, one per round.
-Rounds = dict[int, EstimatorModel]
+# The models of a fit by the number of epochs behind them, one per leg.
+Legs = dict[int, EstimatorModel]
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Perceptron:
 
     Inputs are divided by ``input_divisor``, or without one z-scored by the training rows.
 
-    Training ends before ``max_epochs``, though not before ``min_epochs``, once a round's last ten epochs have
+    Training ends before ``max_epochs``, though not before ``min_epochs``, once a leg's last ten epochs have
     gained less than ``tolerance`` plus 2 / sqrt(rows). That is about twice the sampling error of the loss, so
     going on would mostly learn the noise of these particular rows.
     """
@@ -55,7 +55,7 @@ class Perceptron:
     layers: tuple[int, ...]
     max_epochs: int = 1500
     input_divisor: float | None = None
-    epochs_per_round: int = 30
+    epochs_per_leg: int = 30
     min_epochs: int = 1
     tolerance: float = 0.002
     seed: int = 2022
@@ -64,8 +64,8 @@ class Perceptron:
         weights = sum((inputs + 1) * units for inputs, units in zip(self.layers, self.layers[1:]))
         if not 0 < weights <= MAX_WEIGHTS:
             raise ValueError(f"A perceptron has at least one and at most {MAX_WEIGHTS:,} weights, not {weights:,}.")
-        if min(self.max_epochs, self.epochs_per_round) < 1:
-            raise ValueError("Training takes at least one epoch, and so does a round.")
+        if min(self.max_epochs, self.epochs_per_leg) < 1:
+            raise ValueError("Training takes at least one epoch, and so does a leg.")
 
 
 @contextmanager
@@ -82,36 +82,36 @@ def _prepared(
         yield scaling.transform(vectors), scaling
 
 
-def _train(vectors: DataFrame, scaling: Transformer, rows: int, perceptron: Perceptron) -> Rounds:
+def _train(vectors: DataFrame, scaling: Transformer, rows: int, perceptron: Perceptron) -> Legs:
     estimator = MultilayerPerceptronClassifier(featuresCol=SCALED, layers=list(perceptron.layers), seed=perceptron.seed)
-    rounds, losses, epochs = {}, [], 0
-    while asked := min(perceptron.epochs_per_round, perceptron.max_epochs - epochs):
+    legs, losses, epochs = {}, [], 0
+    while asked := min(perceptron.epochs_per_leg, perceptron.max_epochs - epochs):
         model = estimator.setMaxIter(asked).fit(vectors)
         history = model.summary().objectiveHistory
-        # Even a round that takes no step has passed over the rows once.
+        # Even a leg that takes no step has passed over the rows once.
         losses, epochs = losses[:-1] + history, epochs + min(max(len(history) - 1, 1), asked)
         model.clear(model.initialWeights)
-        rounds[epochs] = EstimatorModel(model, scaling)
+        legs[epochs] = EstimatorModel(model, scaling)
         gain = losses[-1 - PROGRESS_EPOCHS] - losses[-1] if len(losses) > PROGRESS_EPOCHS else math.inf
         has_converged = len(history) <= asked or gain < perceptron.tolerance + 2 / math.sqrt(rows)
         if has_converged and epochs >= perceptron.min_epochs:
             break
         estimator.setInitialWeights(model.weights)
-    return rounds
+    return legs
 
 
 def _train_by_rising_limit(
     vectors: DataFrame, scaling: Transformer, rows: int, alike: Sequence[Perceptron]
-) -> dict[Perceptron, Rounds]:
+) -> dict[Perceptron, Legs]:
     """Perceptrons that differ only in ``max_epochs``. A fit that stopped short of its limit serves all higher ones."""
     fits, stopped_early = {}, None
     for perceptron in sorted(alike, key=lambda own: own.max_epochs):
-        fits[perceptron] = rounds = stopped_early or _train(vectors, scaling, rows, perceptron)
-        stopped_early = rounds if max(rounds) < perceptron.max_epochs else None
+        fits[perceptron] = legs = stopped_early or _train(vectors, scaling, rows, perceptron)
+        stopped_early = legs if max(legs) < perceptron.max_epochs else None
     return fits
 
 
-def fit_perceptrons(train: DataFrame, perceptrons: Sequence[Perceptron], parallelism: int = 1) -> list[Rounds]:
+def fit_perceptrons(train: DataFrame, perceptrons: Sequence[Perceptron], parallelism: int = 1) -> list[Legs]:
     """Fit each perceptron afresh on all the examples, ``parallelism`` of them at a time on one cached layout.
 
     The models follow from the examples and the settings. Storage and the cluster affect only the rounding of sums.
@@ -133,14 +133,14 @@ def fit_perceptrons(train: DataFrame, perceptrons: Sequence[Perceptron], paralle
     return [fits[perceptron] for perceptron in perceptrons]
 
 
-def final_model(rounds: Rounds) -> EstimatorModel:
+def final_model(legs: Legs) -> EstimatorModel:
     """The model that a fit ended with."""
-    return rounds[max(rounds)]
+    return legs[max(legs)]
 
 
 def fit_with_curve(train: DataFrame, validation: DataFrame, perceptron: Perceptron) -> Trained:
-    """Fit on ``train``, and measure the model of every round on both sets. Validation rows are only measured."""
-    (rounds,) = fit_perceptrons(train, [perceptron])
-    measuring = [partial(score_models, list(rounds.values()), rows) for rows in (train, validation)]
-    history = [Measurement(*point) for point in zip(rounds, *run_together(train.sparkSession, measuring))]
-    return Trained(final_model(rounds), max(rounds), history)
+    """Fit on ``train``, and measure the model of every leg on both sets. Validation rows are only measured."""
+    (legs,) = fit_perceptrons(train, [perceptron])
+    measuring = [partial(score_models, list(legs.values()), rows) for rows in (train, validation)]
+    history = [Measurement(*point) for point in zip(legs, *run_together(train.sparkSession, measuring))]
+    return Trained(final_model(legs), max(legs), history)

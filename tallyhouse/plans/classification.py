@@ -91,7 +91,7 @@ def binary_classifier_comparison(
 ) -> DataFrame:
     """Train the network, a tree and a forest on one holdout split and compare their test metrics."""
     learners = {
-        "network": replace(sample_perceptron(), epochs_per_round=10),
+        "network": replace(sample_perceptron(), epochs_per_leg=10),
         "tree": classifiers.decision_tree(),
         "forest": classifiers.random_forest(),
     }
@@ -103,8 +103,8 @@ def network_learning_curves(
     spark: SparkSession, data_dir: str, *, network: Perceptron | Recipe | None = None, output: str | None = None
 ) -> DataFrame:
     """The dense network's loss and accuracy at ten even points of a full training run, as stored in CSV."""
-    network = network or replace(sample_perceptron(), epochs_per_round=CURVE_EPOCHS)
-    apart = network.epochs_per_round if isinstance(network, Perceptron) else 1
+    network = network or replace(sample_perceptron(), epochs_per_leg=CURVE_EPOCHS)
+    apart = network.epochs_per_leg if isinstance(network, Perceptron) else 1
     long_enough = replace(network, min_epochs=max(network.min_epochs, CURVE_POINTS * apart))
     history = classifiers.fit_with_history(*_train_and_test(spark, data_dir), long_enough).history
     points = [history[number * len(history) // CURVE_POINTS - 1] for number in range(1, CURVE_POINTS + 1)]

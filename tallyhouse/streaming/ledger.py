@@ -36,8 +36,8 @@ from tallyhouse.streaming.stores import StreamTable, bucket_of, rewrite, touched
 COMPANY = ["company_id"]
 PROGRESS = ("next_seq", "proposals")
 
-# A batch holds only a short stretch of each book, which is not worth a second round of bounds.
-BOUND_ROUNDS = 1
+# A batch holds only a short stretch of each book, which is not worth a second pass of bounds.
+BOUND_PASSES = 1
 
 TABLES = {
     "companies": f"{SCHEMAS['ledger_calls']}, next_seq bigint, proposals bigint",
@@ -117,7 +117,7 @@ def _changed_balances(state: _State, ballots: DataFrame, valid: DataFrame, segme
     brought_forward = _named_by(state.balances, postings(moves).select(*ACCOUNT)).selectExpr(
         *BOOK, "0L AS seq", "string(null) AS debit", "holder AS credit", "balance AS quantity"
     )
-    settled = settle(moves.unionByName(materialise(brought_forward, "balances")), segment_size, BOUND_ROUNDS)
+    settled = settle(moves.unionByName(materialise(brought_forward, "balances")), segment_size, BOUND_PASSES)
     return materialise(closing_balances(settled.where("funded")), "changed-balances")
 
 

@@ -19,7 +19,7 @@ from tallyhouse.models.perceptron import Perceptron
 from tallyhouse.models.storage import load_model, save_model
 from tests.support import assert_rows, rows_of, settings
 
-SHORT = Perceptron((2, 4, 2), max_epochs=6, epochs_per_round=3)
+SHORT = Perceptron((2, 4, 2), max_epochs=6, epochs_per_leg=3)
 
 
 def halves(spark, rows):
@@ -67,9 +67,9 @@ def test_the_model_ignores_storage_cores_and_validation_rows_and_can_be_stored(s
 
 
 def test_an_early_stop_serves_all_higher_epoch_limits(spark):
-    impatient = replace(SHORT, epochs_per_round=10, tolerance=10.0)
+    impatient = replace(SHORT, epochs_per_leg=10, tolerance=10.0)
     fits = perceptron.fit_perceptrons(halves(spark, 200), [replace(impatient, max_epochs=n) for n in (900, 2, 500)])
-    assert [max(rounds) for rounds in fits] == [10, 2, 10] and fits[0] is fits[2]
+    assert [max(legs) for legs in fits] == [10, 2, 10] and fits[0] is fits[2]
 
 
 def test_without_examples_all_classes_are_equally_likely_and_a_huge_network_is_refused(spark):
