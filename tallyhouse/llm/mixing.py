@@ -3,6 +3,7 @@
 A source's documents are shuffled and cut into blocks. Each block gets a release and a deadline from the
 source's weight, and ``pfair.schedule`` gives every slot to the released block with the earliest deadline.
 After any number of slots every source is less than one block from its share. Weights are never rounded.
+All blocks have one size, in documents or in a measure such as tokens, and that is what the weights share out.
 
 With whole-number quotas as weights the order repeats after ``sum(quotas)`` slots. At most that one period
 is worked out; a block's slot then follows from its number by a join and a multiplication.
@@ -12,14 +13,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnLike, as_column
 from tallyhouse.llm.pfair import SEGMENT_SLOTS, schedule
 from tallyhouse.llm.tables import never_broadcast
-from tallyhouse.operators.ordering import number_rows, shuffled
+from tallyhouse.operators.ordering import running_sum, shuffled
 from tallyhouse.runtime import materialise, small_table
 
 # A row per source is all that is collected or broadcast here.
@@ -40,11 +43,14 @@ def whole_quotas(weights: Mapping[str, float]) -> dict[str, int]:
     return {source: weight * period // total for source, weight in exact.items()}
 
 
-def _blocks_by_source(members: DataFrame, block_documents: int) -> dict[str, int]:
-    sizes = members.groupBy("name").count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
+def _blocks_by_source(members: DataFrame, block_documents: int) -> tuple[int, dict[str, int]]:
+    """The size of a block of so many average documents, and the number of such blocks in each source."""
+    totals = members.groupBy("name").agg(F.count("*"), F.sum("size")).limit(MAX_SOURCES + 1).collect()
+    if len(totals) > MAX_SOURCES:
         raise ValueError(f"There are more than {MAX_SOURCES} sources; group them first.")
-    return {name: -(-count // block_documents) for name, count in sizes}
+    average = sum(size for *_, size in totals) // sum(count for _, count, _ in totals) if totals else 1
+    block_size = block_documents * average
+    return block_size, {name: -(-size // block_size) for name, _, size in totals}
 
 
 def mix_sources(
@@ -54,6 +60,7 @@ def mix_sources(
     max_share: float = 0.1,
     seed: int = 0,
     segment_slots: int = SEGMENT_SLOTS,
+    size: ColumnLike | None = None,
 ) -> DataFrame:
     """Give every document its slot in a mixture of the sources.
 
@@ -65,14 +72,21 @@ def mix_sources(
     slot whose source has run out. Later documents keep their slots, with gaps between them. A source of
     no weight gets no slots, and a period longer than the whole corpus is followed only for the corpus's length.
 
+    Weights count documents, unless ``size`` gives each a whole number such as its tokens. A source's documents are
+    then laid end to end and cut into blocks as large as ``block_documents`` average ones. A document belongs to the
+    block in which it starts, so a long one leaves the slots of its further blocks empty, and a source can be ahead
+    of its share by the rest of one document. A size that is null or below 1 counts as 1.
+
     A null source is mixed as the source with the empty name. Repeated rows and rows without an id count
     like any other. Texts and other columns are not read, and an empty table gives an empty result.
     """
     if block_documents < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("A block needs at least one document, and weights must be finite and not negative.")
     spark = documents.sparkSession
-    members = documents.select("doc_id", "source", F.coalesce(F.make_valid_utf8("source"), F.lit("")).alias("name"))
-    blocks = _blocks_by_source(members, block_documents)
+    named = F.coalesce(F.make_valid_utf8("source"), F.lit(""))
+    measured = F.lit(1) if size is None else F.greatest(as_column(size).cast("long"), F.lit(1))
+    members = documents.select("doc_id", "source", named.alias("name"), measured.alias("size"))
+    block_size, blocks = _blocks_by_source(members, block_documents)
     wanted = capped_weights(blocks, max_share) if weights is None else {k or "": v for k, v in weights.items()}
     quotas = whole_quotas({name: weight for name, weight in wanted.items() if name in blocks})
     period = sum(quotas.values())
@@ -85,10 +99,11 @@ def mix_sources(
     gaps = turns.join(shares, "name").where("turn = blocks % per_lap")
     end = gaps.selectExpr(f"min(blocks div per_lap * {lap} + slot)").first()[0] or 0
     times = [f"block div per_lap * {lap} + {time} AS {time}" for time in ("release", "deadline", "slot")]
+    order = shuffled("doc_id", seed=seed)
     return (
-        number_rows(members, shuffled("doc_id", seed=seed), by=["name"])
+        running_sum(members, replace(order, keys=(*order.keys, "size")), {"reached": "size"}, by=["name"])
         .join(shares, "name", "left")
-        .withColumn("block", F.expr(f"row_no div {block_documents}"))
+        .withColumn("block", F.expr(f"(reached - size) div {block_size}"))
         .withColumn("turn", F.coalesce(F.col("block") % F.col("per_lap"), "block"))
         .join(F.broadcast(turns) if lap <= segment_slots else never_broadcast(turns), ["name", "turn"], "left")
         .selectExpr("doc_id", "source", "coalesce(weight, 0) AS weight", "block", *times)

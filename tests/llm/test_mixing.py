@@ -1,6 +1,8 @@
 """Pfair mixing against its guarantee, and against choosing slot by slot."""
 
+import hashlib
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -92,6 +94,27 @@ def test_the_mixture_ends_when_a_source_runs_out(spark):
     assert rows_of(again, "doc_id", "slot") == sorted((row["doc_id"], row["slot"]) for row in mixed)
 
 
+def test_weights_can_share_out_tokens_instead_of_documents(spark):
+    noise, weights = random.Random(3), {"books": 1, "chat": 2}
+    rows = [(i, "chat", noise.randint(1, 60)) if i % 5 else (i, "books", noise.randint(200, 900)) for i in range(600)]
+    rows += [(600, "chat", None), (601, "chat", -4), (602, "books", 9_000), (7, "chat", 55)]
+    documents = with_clashing(small_table(spark, rows, "doc_id bigint, source string, tokens int"), "size", "reached")
+    mixed = mixing.mix_sources(documents.repartition(5), weights, size="tokens")
+
+    sized = [(hashlib.md5(f"0:{i}".encode()).hexdigest(), i, max(size or 0, 1), source) for i, source, size in rows]
+    block_size = 4 * (sum(size for _, _, size, _ in sized) // len(sized))
+    slots = {block: slot for slot, block in enumerate(slot_by_slot(weights, 1_000))}
+    placed, laid = [], Counter()
+    for _, doc_id, size, source in sorted(sized):
+        placed.append((slots[source, laid[source] // block_size], doc_id, source, size))
+        laid[source] += size
+    end = slots["chat", math.ceil(laid["chat"] / block_size)]
+    assert rows_of(mixed, "slot", "doc_id", "in_mixture") == sorted((slot, i, slot < end) for slot, i, *_ in placed)
+    for source, weight in weights.items():
+        served = [size for slot, _, own, size in placed if own == source and slot < end]
+        assert -block_size < sum(served) - end * block_size * weight / 3 < block_size + max(served)
+
+
 def test_only_a_dominant_source_is_cut_by_default(spark):
     sizes = {"hot": 400, None: 1, **{f"small {number}": 40 for number in range(15)}}
     documents = sources_table(spark, sizes).union(small_table(spark, [(None, ""), (400, None)], "a long, b string"))
@@ -103,6 +126,7 @@ def test_only_a_dominant_source_is_cut_by_default(spark):
 
 def test_an_empty_table_and_bad_weights(spark):
     assert mixing.mix_sources(sources_table(spark, {})).collect() == []
+    assert mixing.mix_sources(sources_table(spark, {}), size="doc_id").collect() == []
     with pytest.raises(ValueError, match="not negative"):
         mixing.mix_sources(sources_table(spark, {}), {"a": -1})
 
