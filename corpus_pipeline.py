@@ -81,16 +81,25 @@ def _interleaving(docs: DataFrame) -> DataFrame:
         return spare(materialise(slots, "slots"))
 
 
+def _token_counts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``doc_tokens``, as packing will count them."""
+    pieces = token_pieces(docs.select("doc_id", "source", "text"), read_vocabulary(VOCABULARY_FILE), END_OF_DOCUMENT)
+    return materialise(pieces.where("start = 0").select("doc_id", "source", "doc_tokens"), "token-counts")
+
+
 def mix_to_target_weights(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights | None = None, by_tokens: bool = False
 ) -> DataFrame:
-    """Keep, interleaved, the longest mixture of the sources at the given ``weights``, which count documents.
+    """Keep, interleaved, the longest mixture of the sources at the given ``weights``.
 
-    By default no source counts for over a tenth of the corpus. Documents without a source are mixed as one
+    They count documents, or with ``by_tokens`` the tokens that will be packed, which takes one more pass over the
+    texts. By default no source counts for over a tenth of the corpus. Documents without a source are mixed as one
     source. Rows that share an id stay or go together, and share the first of their slots.
     """
     docs = _documents(docs)
-    slots = _interleaving(mix_sources(docs, weights, max_share=0.1).where("in_mixture"))
+    with scratch_tables(spark) as spare:
+        members, size = (_token_counts(docs), "doc_tokens") if by_tokens else (docs, None)
+        slots = spare(_interleaving(mix_sources(members, weights, max_share=0.1, size=size).where("in_mixture")))
     return docs.join(never_broadcast(slots), "doc_id").orderBy("slot", "doc_id").select(*DOCUMENT)
 
 
@@ -117,11 +126,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, weights: Weights | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, weights: Weights | None = None, by_tokens: bool = False) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet, and replaces the one before it."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        settings = {"weights": weights} if stage is mix_to_target_weights else {}
+        settings = {"weights": weights, "by_tokens": by_tokens} if stage is mix_to_target_weights else {}
         with scratch_tables(spark) as spare:
             result = spare(materialise(stage(spark, docs, sf_dir, **settings), name))
         release(docs)
