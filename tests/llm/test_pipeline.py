@@ -88,6 +88,16 @@ def test_the_stages_chain_unstored_and_the_weighted_mixture_keeps_its_order_in_p
     assert [doc_id for *_, doc_id in pieces] == [row["doc_id"] for row in in_order]
 
 
+def test_token_weights_hold_where_one_source_has_much_longer_texts(spark):
+    rows = [(i, prose(i, 10 if i % 4 else 80), "en", "short" if i % 4 else "long", 0) for i in range(400)]
+    docs, tokens = small_table(spark, [*rows, *ODD], DOCUMENTS), Counter()
+    for row in records(corpus_pipeline.mix_to_target_weights(spark, docs, "", {"short": 1, "long": 1}, by_tokens=True)):
+        tokens[row["source"]] += len(ids_of(row["text"])) + 1
+    assert tokens.keys() == {"short", "long"}
+    assert tokens["short"] == sum(len(ids_of(text)) + 1 for _, text, _, source, _ in rows if source == "short")
+    assert tokens["long"] == pytest.approx(tokens["short"], rel=0.1)
+
+
 def test_the_whole_run_keeps_most_documents_and_no_copy(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(data_dir, "documents")}
     packed = {piece["doc_id"] for piece in records(corpus_pipeline.run(spark, data_dir))}
