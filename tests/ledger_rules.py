@@ -18,6 +18,8 @@ class Outcome:
     minted: Counter = field(default_factory=Counter)
     redeemed: Counter = field(default_factory=Counter)
     history: dict = field(default_factory=dict)
+    overdrafts: list = field(default_factory=list)
+    missed_credits: Counter = field(default_factory=Counter)
 
     @property
     def holdings(self):
@@ -74,7 +76,13 @@ class _Company:
 
     def _take(self, call):
         holder, token, amount = _lower(call["from_address"]), call["token_no"], call["amount"]
-        if not _usable(holder, token, amount) or self.outcome.balances[self.id, token, holder] < amount:
+        if not _usable(holder, token, amount):
+            return False
+        if (held := self.outcome.balances[self.id, token, holder]) < amount:
+            missed = self.outcome.missed_credits
+            figures = (amount, Decimal(held), Decimal(int(amount) - held), missed[self.id, token, holder])
+            self.outcome.overdrafts.append((self.id, token, call["seq"], holder, *figures))
+            missed[self.id, token, _lower(call["to_address"])] += call["call_name"] != "redeem"
             return False
         self.outcome.balances[self.id, token, holder] -= int(amount)
         return True
