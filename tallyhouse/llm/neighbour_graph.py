@@ -36,6 +36,9 @@ MIN_BLOCK_NODES = 512
 _RANDOM_TABLES = 2
 _COMPARED_CELLS = 1 << 21
 
+# One task sends a node to so many blocks. Copies that leave it together compress well, and a hub is still split.
+_ROUTED_TOGETHER = 16
+
 # A listed distance only ranks neighbours, so it travels without so many of its 52 fraction bits.
 _DROPPED_BITS = 40
 
@@ -238,11 +241,13 @@ def _step(graph: DataFrame, groups: DataFrame, blocks: int, descent: Descent, se
     def merge(current: pa.Table, proposed: pa.Table) -> pa.Table:
         return _merge(current, proposed, descent)
 
-    routes = groups.groupBy("node", block_of("pivot")).agg(
+    # A route holds no more pivots than a block has. Gathered ahead of the shuffle, they would only take more room.
+    dealt = groups.select("*", block_of("pivot")).withColumn("salt", F.expr(f"block div {_ROUTED_TOGETHER}"))
+    routes = dealt.repartition("node", "salt").groupBy("node", "salt", "block").agg(
         F.expr("collect_set(pivot) FILTER (WHERE is_new) AS new_in"),
         F.expr("collect_set(pivot) FILTER (WHERE NOT is_new) AS old_in"),
     )
-    routes = routes.withColumn("old_in", F.array_except("old_in", "new_in"))
+    routes = routes.withColumn("old_in", F.array_except("old_in", "new_in")).drop("salt")
     members = lookup(graph.select("node", "vector", "bound"), routes, ["node"], "inner")
     proposals = members.groupBy("block").applyInArrow(compare, graph.select("node", "neighbours", "distances").schema)
     current, proposed = (table.select("*", block_of("node")).groupBy("block") for table in (graph, proposals))
