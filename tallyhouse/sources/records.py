@@ -1,12 +1,13 @@
 """Headed CSV files of any size whose quoted cells may hold line breaks.
 
 Spark's own reader either ends a record at every line break or gives a whole file to one task. Here a file is read
-as lines, in as many splits as its size asks for. A line lies inside a quoted cell exactly if the file has an odd
-number of quotes before it. Each task counts quotes and record starts within its split, both for the case that the
-split opens inside a cell and for the case that it does not. Totals per split then tell which case holds. Only the
-lines of records that span several are shuffled.
+as lines, in as many splits as its size asks for. Each task follows the quotes and counts record starts within its
+split, both for the case that the split opens inside a cell and for the case that it does not. Totals per split then
+tell which case holds. Only the lines of records that span several are shuffled.
 
-This relies on standard quoting (RFC 4180): a cell with a quote in it is itself quoted, and its quotes are doubled.
+A line, and so a whole split, keeps that state, *flips* it, or *settles* it by ending alike in both cases. The state
+anywhere is therefore the last settled one and the parity of the flips since. Only a quote at the start of a cell opens
+it, so a stray one, such as an inch mark, spoils no record but its own.
 """
 
 from __future__ import annotations
@@ -32,12 +33,18 @@ MAX_RECORD_BYTES = 256 << 20
 
 _SPLIT = ["file", "split"]
 
-# Counted from the start of the split, up to and including the line.
+# Counted from the start of the split, up to and including the line, for either state that the split may open in.
 _COUNTED_LINES = """
-    file string, split bigint, text string, bytes int, has_odd_quotes boolean,
-    lines bigint, odd_lines bigint, starts_if_outside bigint, starts_if_inside bigint
+    file string, split bigint, text string, bytes int, lines bigint, starts_if_outside bigint, starts_if_inside bigint,
+    open_if_outside boolean, open_if_inside boolean, part_if_outside boolean, part_if_inside boolean
 """
 
+# The lines that end inside a quoted cell: of those that begin outside one, and of those that begin inside.
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_PLAIN_TEXT = '(?:[^",][^,]*)?'
+_LEFT_OPEN = f'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
+_ENDS_OPEN = (f"^{_LEFT_OPEN}$", f'^{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_LEFT_OPEN})?$')
+
 # The types that a column can be inferred to have, the narrowest first, with what its text must look like.
 _INFERRED = {
     "int": r"[+-]?\d+",
@@ -49,21 +56,30 @@ _INFERRED = {
 }
 
 
+def _ends_open(texts: pa.Array, was_open: np.ndarray) -> np.ndarray:
+    """Whether each of some consecutive lines ends inside a cell, a row for each state in the column ``was_open``."""
+    raw = texts.cast(pa.large_binary())
+    if_outside, if_inside = (pc.match_substring_regex(raw, form).to_numpy(zero_copy_only=False) for form in _ENDS_OPEN)
+    is_flipped = np.cumsum(if_outside & ~if_inside) % 2 == 1
+    settled_at = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(texts)), -1))
+    return np.where(settled_at < 0, was_open, (if_outside ^ is_flipped)[settled_at]) ^ is_flipped
+
+
 def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split, carried = None, 0
+    split = carried = was_open = None
     for batch in batches:
         is_new = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in _SPLIT]
         cuts = [0, *(np.flatnonzero(np.logical_or(*is_new)) + 1), len(batch)]
         for lines in (batch[start:stop] for start, stop in zip(cuts, cuts[1:])):
             if split != (own := [lines[key][0] for key in _SPLIT]):
-                split, carried = own, np.zeros((4, 1), np.int64)
-            is_odd = pc.count_substring(lines["text"], '"').to_numpy() % 2 == 1
+                split, carried, was_open = own, np.zeros((3, 1), np.int64), np.array([[False], [True]])
+            ends_open = _ends_open(lines["text"], was_open)
+            begins_open = np.hstack([was_open, ends_open[:, :-1]])
             is_filled = ~pc.is_in(lines["text"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-            is_flipped = (carried[1] + np.cumsum(is_odd) - is_odd) % 2 == 1
-            counted = [np.ones_like(is_odd), is_odd, is_filled & ~is_flipped, is_filled & is_flipped]
-            counts = carried + np.cumsum(counted, axis=1)
-            carried = counts[:, -1:]
-            columns = [*lines.columns, pc.binary_length(lines["text"]).cast(pa.int32()), is_odd, *counts]
+            counts = carried + np.cumsum([np.ones_like(is_filled), *(is_filled & ~begins_open)], axis=1)
+            carried, was_open = counts[:, -1:], ends_open[:, -1:]
+            sizes = pc.binary_length(lines["text"]).cast(pa.int32())
+            columns = [*lines.columns, sizes, *counts, *ends_open, *(begins_open | ends_open)]
             yield pa.record_batch(columns, [field.split()[0] for field in _COUNTED_LINES.split(",")])
 
 
@@ -74,9 +90,13 @@ def _split_openings(lines: DataFrame) -> DataFrame:
     def before(count: str) -> Column:
         return F.coalesce(F.sum(F.expr(count)).over(earlier), F.lit(0))
 
-    counts = ("lines", "odd_lines", "starts_if_outside", "starts_if_inside")
-    totals = lines.groupBy(_SPLIT).agg(*[F.max(name).alias(name) for name in counts])
-    return totals.withColumn("opens_inside", before("odd_lines") % 2 == 1).select(
+    counts = [F.max(name).alias(name) for name in ("lines", "starts_if_outside", "starts_if_inside")]
+    endings = [F.max_by(name, "lines").alias(name) for name in ("open_if_outside", "open_if_inside")]
+    totals = lines.groupBy(_SPLIT).agg(*counts, *endings)
+    totals = totals.withColumn("is_flipped", before("int(open_if_outside AND NOT open_if_inside)") % 2 == 1)
+    settled = F.expr("if(open_if_outside = open_if_inside, open_if_outside != is_flipped, null)")
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False))
+    return totals.withColumn("opens_inside", last_settled != F.col("is_flipped")).select(
         *_SPLIT,
         "opens_inside",
         before("lines").alias("lines_before"),
@@ -101,7 +121,7 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_REC
         "lines_before + lines AS line_no",
         "text",
         "bytes",
-        "has_odd_quotes OR opens_inside != (odd_lines % 2 = 1) AS is_part",
+        "if(opens_inside, part_if_inside, part_if_outside) AS is_part",
     )
     spanning = placed.where("is_part").groupBy("file", "record_no")
     first_line = F.min("line_no").alias("line_no")

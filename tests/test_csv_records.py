@@ -4,7 +4,11 @@ import csv
 import random
 from datetime import date, datetime
 
+import hypothesis
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tallyhouse.cli import main
@@ -51,6 +55,28 @@ def test_line_breaks_in_cells_survive_across_splits_and_batches(spark, tmp_path,
     assert min(count for _, count in rows_of(splits[0].groupBy("opens_inside").count())) >= 3
 
 
+@hypothesis.settings(deadline=None, max_examples=500)
+@hypothesis.given(st.lists(st.text('",a é', max_size=6), min_size=1, max_size=8))
+def test_cells_open_and_close_where_a_sequential_reader_has_them(lines):
+    found = records._ends_open(pa.array(lines), np.array([[False], [True]]))
+    for opening, ends_open in zip(["a", '"'], found.tolist()):
+        reader = csv.reader(f"{line}\n" for line in [opening, *lines, "a"])
+        record_ends = {reader.line_num for _ in reader}
+        assert ends_open == [number not in record_ends for number in range(2, len(lines) + 2)]
+
+
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
+    notes = ['a 5" nail' if number % 7 == 3 else "tall\n" * (number % 40) + "note" for number in range(200)]
+    lines = [f"{number},{note}" if '"' in note else f'{number},"{note}"' for number, note in enumerate(notes)]
+    (tmp_path / "a.csv").write_text("\n".join(["id,note", *lines]))
+    tiny = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "11"}
+    with settings(spark, tiny | {"spark.sql.files.openCostInBytes": "0"}):
+        checked = records.check_csv(spark, str(tmp_path), "id int, note string")
+    sound = [(number + 1, number, note) for number, note in enumerate(notes) if '"' not in note]
+    assert rows_of(accepted(checked), "record_no", "id", "note") == sound
+    assert rows_of(rejected(checked), "record_no", "problem") == [(at, "stray quote") for at in range(4, 201, 7)]
+
+
 def test_bad_records_and_files_are_set_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text('ID,x,note\n1,x,fine\n2,short\n3,x,5" by 7"\nn/a,x,""\n5,x,"never\nclosed\n')
