@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -68,8 +69,21 @@ class Perceptron:
             raise ValueError("Training takes at least one epoch, and so does a leg.")
 
 
+class Leg(NamedTuple):
+    """Where a fit stands after so many ``epochs``: all that the next leg needs."""
+
+    epochs: int
+    recent_losses: list[float]
+    has_converged: bool
+    model: EstimatorModel | None
+
+    def epochs_to_go(self, perceptron: Perceptron) -> int:
+        """The length of the next leg, or 0 if this is the last."""
+        return 0 if self.has_converged else min(perceptron.epochs_per_leg, perceptron.max_epochs - self.epochs)
+
+
 @contextmanager
-def _prepared(
+def prepared_examples(
     train: DataFrame, rows: int, width: int, divisor: float | None
 ) -> Iterator[tuple[DataFrame, Transformer]]:
     """The examples laid out, cached and scaled, and that scaling."""
@@ -82,22 +96,29 @@ def _prepared(
         yield scaling.transform(vectors), scaling
 
 
-def _train(vectors: DataFrame, scaling: Transformer, rows: int, perceptron: Perceptron) -> Legs:
+def legs_after(
+    leg: Leg | None, vectors: DataFrame, scaling: Transformer, rows: int, perceptron: Perceptron
+) -> Iterator[Leg]:
+    """Train on prepared examples from a leg onwards, or from the start, and yield each leg as it ends."""
     estimator = MultilayerPerceptronClassifier(featuresCol=SCALED, layers=list(perceptron.layers), seed=perceptron.seed)
-    legs, losses, epochs = {}, [], 0
-    while asked := min(perceptron.epochs_per_leg, perceptron.max_epochs - epochs):
+    leg = leg or Leg(0, [], False, None)
+    while asked := leg.epochs_to_go(perceptron):
+        if leg.model:
+            estimator.setInitialWeights(leg.model.model.weights)
         model = estimator.setMaxIter(asked).fit(vectors)
         history = model.summary().objectiveHistory
         # Even a leg that takes no step has passed over the rows once.
-        losses, epochs = losses[:-1] + history, epochs + min(max(len(history) - 1, 1), asked)
+        losses, epochs = leg.recent_losses[:-1] + history, leg.epochs + min(max(len(history) - 1, 1), asked)
         model.clear(model.initialWeights)
-        legs[epochs] = EstimatorModel(model, scaling)
         gain = losses[-1 - PROGRESS_EPOCHS] - losses[-1] if len(losses) > PROGRESS_EPOCHS else math.inf
-        has_converged = len(history) <= asked or gain < perceptron.tolerance + 2 / math.sqrt(rows)
-        if has_converged and epochs >= perceptron.min_epochs:
-            break
-        estimator.setInitialWeights(model.weights)
-    return legs
+        has_stalled = len(history) <= asked or gain < perceptron.tolerance + 2 / math.sqrt(rows)
+        has_converged = has_stalled and epochs >= perceptron.min_epochs
+        leg = Leg(epochs, losses[-1 - PROGRESS_EPOCHS :], has_converged, EstimatorModel(model, scaling))
+        yield leg
+
+
+def _train(vectors: DataFrame, scaling: Transformer, rows: int, perceptron: Perceptron) -> Legs:
+    return {leg.epochs: leg.model for leg in legs_after(None, vectors, scaling, rows, perceptron)}
 
 
 def _train_by_rising_limit(
@@ -126,7 +147,7 @@ def fit_perceptrons(train: DataFrame, perceptrons: Sequence[Perceptron], paralle
             log.warning("There are no examples to learn from, so all classes are taken to be equally likely.")
             blanks = [(label, [0.0] * width, label) for label in range(classes)]
             train = small_table(spark, blanks, "id bigint, features array<double>, label int")
-        with _prepared(train, rows, width, divisor) as prepared:
+        with prepared_examples(train, rows, width, divisor) as prepared:
             jobs = [partial(_train_by_rising_limit, *prepared, rows or classes, alike) for alike in families.values()]
             for found in run_together(spark, jobs, parallelism):
                 fits.update(found)

@@ -15,6 +15,7 @@ from tallyhouse.models.classifiers import Learner
 from tallyhouse.models.descent import Recipe
 from tallyhouse.models.history import read_history, write_history
 from tallyhouse.models.perceptron import Perceptron
+from tallyhouse.models.resumable import fit_resumably
 from tallyhouse.models.storage import save_model
 from tallyhouse.models.studies import compare_classifiers
 from tallyhouse.operators.sampling import TEST, TRAIN, balanced_folds, random_split
@@ -76,6 +77,15 @@ def dense_network_fit(spark: SparkSession, data_dir: str, *, network: Learner |
     return _held_out_scores(spark, data_dir, network or sample_perceptron())
 
 
+def dense_network_checkpoints(
+    spark: SparkSession, data_dir: str, *, max_epochs: int = 1500, epochs_per_leg: int = 15, output: str | None = None
+) -> DataFrame:
+    """Train the dense network so that a stopped run can go on, and score every stored leg on the held-out samples."""
+    train, test = _train_and_test(spark, data_dir)
+    network = replace(sample_perceptron(max_epochs=max_epochs), epochs_per_leg=epochs_per_leg)
+    return fit_resumably(train, network, output_folder(spark, output, "network_checkpoints")).scores(test)
+
+
 def decision_tree_fit(spark: SparkSession, data_dir: str, *, max_train_rows: int | None = None) -> DataFrame:
     """Train an unpruned Gini decision tree and score each held-out sample."""
     return _held_out_scores(spark, data_dir, classifiers.decision_tree(), max_train_rows)
