@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.sinks.folders import names_in
 from tallyhouse.sinks.text_files import LOSSLESS_CSV, read_written_csv
 
 # The headers that readers of the reports know and that are not just the column's name in title case.
@@ -111,3 +112,20 @@ class Csv:
 
 TabFormat = Parquet | Csv
 PARQUET = Parquet()
+
+
+def read_patched(
+    spark: SparkSession,
+    tab_format: TabFormat,
+    path: str,
+    patches: Sequence[str],
+    schema: StructType,
+    partition: str | None = None,
+) -> DataFrame:
+    """The table at the path, with the partitions found in each folder of ``patches`` in place of their namesakes."""
+    rows = tab_format.read(spark, path, schema, partition)
+    for patch in patches:
+        for column, _, value in (name.partition("=") for name in names_in(spark, patch, "*=*")):
+            rows = rows.where(~F.col(column).eqNullSafe(value))
+        rows = rows.unionByName(tab_format.read(spark, patch, schema, partition))
+    return rows

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import as_schema
-from tallyhouse.sinks.folders import folder_name, replacing
-from tallyhouse.sinks.formats import PARQUET, TabFormat
-from tallyhouse.sinks.staging import staged
+from tallyhouse.sinks.folders import contains, folder_name, replacing
+from tallyhouse.sinks.formats import PARQUET, TabFormat, read_patched
+from tallyhouse.sinks.staging import staged, unswapped
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,11 @@ class PeriodStore:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All periods. A schema is needed for CSV, and while the store may hold no file."""
+        path, patches = unswapped(self.spark, self.path)
+        if patches and not contains(self.spark, path, "*=*"):
+            path, *patches = patches
         if not schema:
             # Left to itself, Spark would take a period such as "2022" for a number.
-            *stored, _ = self.tab_format.stored_schema(self.spark, self.path)
+            *stored, _ = self.tab_format.stored_schema(self.spark, path)
             schema = StructType(stored).add(self.column, "string")
-        return self.tab_format.read(self.spark, self.path, as_schema(schema), self.column)
+        return read_patched(self.spark, self.tab_format, path, patches, as_schema(schema), self.column)

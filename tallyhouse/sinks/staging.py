@@ -2,7 +2,8 @@
 
 New tables are written to a hidden draft folder beside the old ones. One rename marks the whole draft as ready,
 and each table then changes places with its namesake. A failure before that rename leaves no trace. A stop after
-it is made good by the next publication to the folder. One process at a time may publish to a folder.
+it is made good by the next publication to the folder, and until then readers find the rest through ``unswapped``.
+One process at a time may publish to a folder.
 
 What an earlier run published is never deleted. It is kept below ``_replaced``, for its owner to restore or expire.
 """
@@ -40,6 +41,19 @@ def _tables_in(spark: SparkSession, draft: str) -> Iterator[str]:
             yield from (f"{name}/{partition}" for partition in names_in(spark, f"{draft}/{name}", "*=*"))
 
 
+def unswapped(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """Where a table's latest whole copy lies, and the folders whose partitions supersede some of that copy's.
+
+    Unless a publication stopped while its tables were changing places, that is the path itself and no folder.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    beside = [f"{folder}/{ready}/{name}" for ready in names_in(spark, folder, "_ready-*")] if folder else []
+    if whole := [own for own in beside if contains(spark, own, "_SUCCESS")]:
+        return whole[-1], []
+    inside = [f"{path}/{ready}" for ready in names_in(spark, path, "_ready-*")]
+    return path, [own for own in (*inside, *beside) if contains(spark, own, "*=*")]
+
+
 def _swap_in_ready_drafts(spark: SparkSession, folder: str) -> None:
     for ready in names_in(spark, folder, "_ready-*"):
         for name in _tables_in(spark, f"{folder}/{ready}"):

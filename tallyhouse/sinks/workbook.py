@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import as_schema, run_together
 from tallyhouse.sinks.folders import contains, folder_name, replacing
-from tallyhouse.sinks.formats import AS_COMPUTED, PARQUET, TabFormat, TabLayout
+from tallyhouse.sinks.formats import AS_COMPUTED, PARQUET, TabFormat, TabLayout, read_patched
 from tallyhouse.sinks.periods import PeriodStore
-from tallyhouse.sinks.staging import staged
+from tallyhouse.sinks.staging import staged, unswapped
 
 log = logging.getLogger(__name__)
 
@@ -67,12 +67,15 @@ class Workbook:
             run_together(self.spark, writes)
 
     def read(self, tab: str, schema: StructType | str | None = None) -> DataFrame:
-        """A completely written tab. A CSV tab that another run wrote needs its schema."""
-        path = self.path(tab)
+        """A completely written tab. A CSV tab that another run wrote needs its schema.
+
+        If a publication stopped while its tabs were changing places, all of them are read as it meant to leave them.
+        """
+        path, patches = unswapped(self.spark, self.path(tab))
         if not contains(self.spark, path, "_SUCCESS"):
             raise IncompleteTabError(f"The tab {tab!r} in {self.folder} is missing or half written.")
-        schema = schema or self._schemas.get(tab) or self.tab_format.stored_schema(self.spark, path)
-        return self.tab_format.read(self.spark, path, as_schema(schema))
+        schema = schema or self._schemas.get(tab) or self.tab_format.stored_schema(self.spark, [path, *patches][-1])
+        return read_patched(self.spark, self.tab_format, path, patches, as_schema(schema))
 
     def periodic_tab(self, tab: str, column: str = "period", layout: TabLayout = AS_COMPUTED) -> PeriodStore:
         """A tab whose periods are replaced one at a time."""

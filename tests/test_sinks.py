@@ -92,6 +92,45 @@ def test_a_stop_while_tabs_change_places_is_made_good_by_the_next_run(spark, tmp
     assert [workbook.read(tab).count() for tab in "ab"] == [2, 2]
 
 
+def stop_at_move(monkeypatch, number):
+    moves, move = [], staging._move
+
+    def move_or_stop(*arguments):
+        moves.append(arguments)
+        if len(moves) == number:
+            raise OSError("made-up outage for the test")
+        move(*arguments)
+
+    monkeypatch.setattr(staging, "_move", move_or_stop)
+
+
+@pytest.mark.parametrize("stop", range(1, 7))
+def test_readers_see_one_edition_wherever_the_renames_stop(spark, tmp_path, monkeypatch, stop):
+    workbook, old, new = Workbook(spark, str(tmp_path)), spark.range(0, 2, 1, 1), spark.range(7, 8, 1, 1)
+    workbook.write("whole", old)
+    workbook.write("months", old.selectExpr("id", "concat('2022-Q', id + 1) AS period"), by="period")
+    stop_at_move(monkeypatch, 2 + stop)
+    with pytest.raises(OSError, match="outage"), workbook.edition() as draft:
+        draft.periodic_tab("months").replace("2022-Q2", new)
+        draft.publish({"whole": new, "year": new})
+    reader, before, is_ready = Workbook(spark, str(tmp_path)), files_below(tmp_path), stop > 1
+    assert_rows(reader.read("whole"), [(7,)] if is_ready else [(0,), (1,)])
+    for months in (reader.read("months"), reader.periodic_tab("months").read()):
+        assert_rows(months, [(0, "2022-Q1"), (7 if is_ready else 1, "2022-Q2")])
+    assert (not is_ready or reader.read("year").count() == 1) and files_below(tmp_path) == before
+
+
+@pytest.mark.parametrize(("tab_format", "periods"), [(PARQUET, ["2022-Q2"]), (Csv(), ["2022-Q1", "2022-Q2"])])
+def test_a_period_is_read_even_if_a_stop_left_its_place_empty(spark, tmp_path, monkeypatch, tab_format, periods):
+    store = PeriodStore(spark, f"{tmp_path}/months", tab_format=tab_format)
+    for period in periods:
+        store.replace(period, spark.range(0, 1, 1, 1))
+    stop_at_move(monkeypatch, 3)
+    with pytest.raises(OSError, match="outage"):
+        store.replace("2022-Q2", spark.range(7, 8, 1, 1))
+    assert_rows(store.read("id bigint, period string"), [(7 * (period == "2022-Q2"), period) for period in periods])
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "*", "_hidden"])
 def test_names_cannot_leave_their_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="cannot name"):
