@@ -102,7 +102,8 @@ def _posts(arguments: argparse.Namespace) -> None:
 
 
 def _load_csv(arguments: argparse.Namespace) -> None:
-    store_checked(check_csv(build_session("load-csv"), arguments.files, arguments.schema), arguments.output)
+    checked = check_csv(build_session("load-csv"), arguments.files, arguments.schema, delimiter=arguments.delimiter)
+    store_checked(checked, arguments.output)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -157,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-csv", _load_csv, "load headed CSV files of any size, setting unreadable records aside")
     load.add_argument("--files", required=True, help="a file, or a folder of them")
     load.add_argument("--schema", required=True, help="the columns to load, such as 'id bigint, note string'")
+    load.add_argument("--delimiter", default=",", help="the character between cells, such as ';' or a tab")
     load.add_argument("--output", required=True, help="folder for the typed table")
 
     stream = command("stream", _stream, "keep a report current from arriving Parquet files")

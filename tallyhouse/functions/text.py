@@ -43,22 +43,31 @@ def split_lines(body: ColumnLike) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def split_csv(line: ColumnLike) -> Column:
+def delimiter_pattern(delimiter: str) -> str:
+    """A CSV delimiter as it is written in a regular expression, inside or outside brackets."""
+    if len(delimiter) != 1 or not delimiter.isascii() or delimiter.isalnum() or delimiter in '"\r\n':
+        raise ValueError(f"{delimiter!r} is not one ASCII character other than a letter, digit, quote or line end.")
+    return f"\\x{ord(delimiter):02x}"
+
+
+def split_csv(line: ColumnLike, delimiter: str = ",") -> Column:
     """The fields of one CSV line of any width. A field may be quoted, with ``""`` for a quote."""
-    line = as_column(line)
+    line, mark = as_column(line), delimiter_pattern(delimiter)
 
     def unquote(field: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
 
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ","))
+    raw = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({_QUOTED_FIELD}|[^{mark}]*+){mark}"))
+    # Java splits at one escaped character without compiling a pattern.
+    return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, f"\\{delimiter}"))
 
 
-def is_csv_record(text: ColumnLike) -> Column:
+def is_csv_record(text: ColumnLike, delimiter: str = ",") -> Column:
     """Whether every quote of a record opens a field, closes one or is doubled inside one."""
-    text, field = as_column(text), f'(?>{_QUOTED_FIELD}|[^",]*+)'
-    return ~text.contains('"') | text.rlike(rf"\A{field}(?:,{field})*+\z")
+    text, mark = as_column(text), delimiter_pattern(delimiter)
+    field = f'(?>{_QUOTED_FIELD}|[^"{mark}]*+)'
+    return ~text.contains('"') | text.rlike(rf"\A{field}(?:{mark}{field})*+\z")
 
 
 def _with_end_marker(text: Column) -> Column:

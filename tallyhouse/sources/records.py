@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import array_literal, quoted
 from tallyhouse.functions.labels import classify
-from tallyhouse.functions.text import is_csv_record, parse_number, split_csv
+from tallyhouse.functions.text import delimiter_pattern, is_csv_record, parse_number, split_csv
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import as_schema, materialise
 from tallyhouse.sources.landed import verdict
@@ -39,11 +39,7 @@ _COUNTED_LINES = """
     open_if_outside boolean, open_if_inside boolean, part_if_outside boolean, part_if_inside boolean
 """
 
-# The lines that end inside a quoted cell: of those that begin outside one, and of those that begin inside.
 _QUOTED_TEXT = '(?:[^"]|"")*'
-_PLAIN_TEXT = '(?:[^",][^,]*)?'
-_LEFT_OPEN = f'(?:(?:"{_QUOTED_TEXT}")?{_PLAIN_TEXT},)*"{_QUOTED_TEXT}'
-_ENDS_OPEN = (f"^{_LEFT_OPEN}$", f'^{_QUOTED_TEXT}(?:"{_PLAIN_TEXT},{_LEFT_OPEN})?$')
 
 # The types that a column can be inferred to have, the narrowest first, with what its text must look like.
 _INFERRED = {
@@ -56,16 +52,24 @@ _INFERRED = {
 }
 
 
-def _ends_open(texts: pa.Array, was_open: np.ndarray) -> np.ndarray:
+def _open_endings(delimiter: str) -> tuple[str, str]:
+    """Patterns for the lines that end inside a quoted cell: if they begin outside one, and if they begin inside."""
+    mark = delimiter_pattern(delimiter)
+    plain = f'(?:[^"{mark}][^{mark}]*)?'
+    left_open = f'(?:(?:"{_QUOTED_TEXT}")?{plain}{mark})*"{_QUOTED_TEXT}'
+    return f"^{left_open}$", f'^{_QUOTED_TEXT}(?:"{plain}{mark}{left_open})?$'
+
+
+def _ends_open(texts: pa.Array, was_open: np.ndarray, delimiter: str = ",") -> np.ndarray:
     """Whether each of some consecutive lines ends inside a cell, a row for each state in the column ``was_open``."""
-    raw = texts.cast(pa.large_binary())
-    if_outside, if_inside = (pc.match_substring_regex(raw, form).to_numpy(zero_copy_only=False) for form in _ENDS_OPEN)
+    raw, forms = texts.cast(pa.large_binary()), _open_endings(delimiter)
+    if_outside, if_inside = (pc.match_substring_regex(raw, form).to_numpy(zero_copy_only=False) for form in forms)
     is_flipped = np.cumsum(if_outside & ~if_inside) % 2 == 1
     settled_at = np.maximum.accumulate(np.where(if_outside == if_inside, np.arange(len(texts)), -1))
     return np.where(settled_at < 0, was_open, (if_outside ^ is_flipped)[settled_at]) ^ is_flipped
 
 
-def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_within_splits(batches: Iterator[pa.RecordBatch], delimiter: str) -> Iterator[pa.RecordBatch]:
     split = carried = was_open = None
     for batch in batches:
         is_new = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in _SPLIT]
@@ -73,7 +77,7 @@ def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for lines in (batch[start:stop] for start, stop in zip(cuts, cuts[1:])):
             if split != (own := [lines[key][0] for key in _SPLIT]):
                 split, carried, was_open = own, np.zeros((3, 1), np.int64), np.array([[False], [True]])
-            ends_open = _ends_open(lines["text"], was_open)
+            ends_open = _ends_open(lines["text"], was_open, delimiter)
             begins_open = np.hstack([was_open, ends_open[:, :-1]])
             is_filled = ~pc.is_in(lines["text"], pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
             counts = carried + np.cumsum([np.ones_like(is_filled), *(is_filled & ~begins_open)], axis=1)
@@ -104,17 +108,24 @@ def _split_openings(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, delimiter: str = ","
+) -> DataFrame:
     """The ``text`` of every record in the UTF-8 files at or below a path, without its closing LF or CRLF.
 
     A record has its ``file``, its ``record_no`` there, which is 0 for the header, and the ``line_no``, from 1, on
     which it starts. Only LF ends a line. Blank lines between records count as lines but are no records.
     """
+    delimiter_pattern(delimiter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_within_splits(batches, delimiter)
+
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text"
     )
     # Storing the lines fixes their splits, which a second scan on a changed cluster might draw differently.
-    lines = materialise(lines.mapInArrow(_count_within_splits, _COUNTED_LINES), "csv-lines")
+    lines = materialise(lines.mapInArrow(count, _COUNTED_LINES), "csv-lines")
     placed = lookup(lines, materialise(_split_openings(lines), "csv-splits"), _SPLIT, "inner").selectExpr(
         "file",
         "records_before + if(opens_inside, starts_if_inside, starts_if_outside) - 1 AS record_no",
@@ -133,11 +144,13 @@ def read_records(spark: SparkSession, path: str, max_record_bytes: int = MAX_REC
     return records.withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
 
 
-def _cells(records: DataFrame, headers: DataFrame, names: list[str], optional: Collection[str]) -> DataFrame:
+def _cells(
+    records: DataFrame, headers: DataFrame, names: list[str], optional: Collection[str], delimiter: str
+) -> DataFrame:
     """Each data record's ``cells`` for the names, and its ``problem``. A file that lacks a name shows its header."""
     wanted, required = (array_literal(own, "string") for own in (names, [n for n in names if n not in optional]))
     header = F.col("header")
-    layouts = headers.withColumn("header", split_csv(F.lower("text"))).select(
+    layouts = headers.withColumn("header", split_csv(F.lower("text"), delimiter)).select(
         "file",
         F.size(header).alias("width"),
         F.transform(wanted, lambda name: F.array_position(header, F.lower(name)).cast("int") - 1).alias("places"),
@@ -146,14 +159,14 @@ def _cells(records: DataFrame, headers: DataFrame, names: list[str], optional: C
     problem = classify(
         [
             (F.size("lacking") > 0, F.concat(F.lit("header lacks "), F.array_join("lacking", ", "))),
-            (~is_csv_record("text"), "stray quote"),
+            (~is_csv_record("text", delimiter), "stray quote"),
             (F.size("fields") != F.col("width"), "wrong number of fields"),
         ]
     )
     return (
         lookup(records, layouts, ["file"], "inner")
         .where("(record_no = 0) = (size(lacking) > 0)")
-        .withColumn("fields", split_csv("text"))
+        .withColumn("fields", split_csv("text", delimiter))
         .withColumns({"cells": F.expr("transform(places, at -> nullif(get(fields, at), ''))"), "problem": problem})
     )
 
@@ -169,15 +182,17 @@ def _headers(records: DataFrame) -> DataFrame:
     return materialise(records.where("record_no = 0").select("file", "text"), "csv-headers")
 
 
-def check_csv(spark: SparkSession, path: str, schema: StructType | str, optional: Collection[str] = ()) -> DataFrame:
+def check_csv(
+    spark: SparkSession, path: str, schema: StructType | str, optional: Collection[str] = (), delimiter: str = ","
+) -> DataFrame:
     """Checked rows of the files: each record's ``file``, ``record_no`` from 1 and ``line_no``, and its typed cells.
 
     Columns are found by each file's own header, ignoring case; others are dropped. A cell that is empty or not of
     its type is null, and text is otherwise kept exactly. A record of the wrong width or with a stray quote has a
     problem. A file that lacks a column which is not ``optional`` is refused whole, as a problem of its header.
     """
-    schema, records = as_schema(schema), read_records(spark, path)
-    rows = _cells(records, _headers(records), schema.names, optional)
+    schema, records = as_schema(schema), read_records(spark, path, delimiter=delimiter)
+    rows = _cells(records, _headers(records), schema.names, optional, delimiter)
     return rows.select("file", "record_no", "line_no", *_typed(rows.cells, schema), *verdict(rows.problem, "text"))
 
 
@@ -189,20 +204,20 @@ def _inferred_schema(rows: DataFrame, names: list[str]) -> StructType:
     return as_schema(", ".join(f"{quoted(name)} {kinds.get(at) or 'string'}" for at, name in enumerate(names)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ",") -> DataFrame:
     """Just the typed columns of ``check_csv``. A record with a problem fails the job that reads it.
 
     Without a schema, the columns are those of the first file, each with the narrowest type that all its cells have.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, delimiter=delimiter)
     headers = _headers(records)
     if schema:
         names = as_schema(schema).names
-    elif first := headers.orderBy("file").select(split_csv("text")).first():
+    elif first := headers.orderBy("file").select(split_csv("text", delimiter)).first():
         names = first[0]
     else:
         raise ValueError(f"There is no header in {path} to infer columns from.")
     complaint = F.raise_error(F.format_string("%s on line %d of %s", "problem", "line_no", "file"))
     cells = F.when(F.col("problem").isNull(), F.col("cells")).otherwise(complaint).alias("cells")
-    rows = _cells(records, headers, names, optional=()).select(cells)
+    rows = _cells(records, headers, names, (), delimiter).select(cells)
     return rows.select(*_typed(rows.cells, as_schema(schema or _inferred_schema(rows, names))))

@@ -102,3 +102,29 @@ def test_types_are_inferred_from_the_librarys_own_free_text_export(spark, tmp_pa
     loaded = records.read_csv(spark, str(tmp_path))
     assert loaded.dtypes == written.dtypes
     assert_rows(loaded, rows, tolerance=0)
+
+
+@hypothesis.settings(deadline=None, max_examples=300)
+@hypothesis.given(st.sampled_from(";\t|^]\\"), st.lists(st.text('",a?', max_size=6), min_size=1, max_size=8))
+def test_only_the_chosen_delimiter_lets_a_quote_open_a_cell(delimiter, shapes):
+    lines = [shape.replace("?", delimiter) for shape in shapes]
+    (ends_open,) = records._ends_open(pa.array(lines), np.array([[False]]), delimiter).tolist()
+    reader = csv.reader((f"{line}\n" for line in [*lines, "a"]), delimiter=delimiter)
+    record_ends = {reader.line_num for _ in reader}
+    assert ends_open == [number not in record_ends for number in range(1, len(lines) + 1)]
+
+
+@pytest.mark.parametrize("delimiter", ["\t", "|"], ids=["tab", "bar"])
+def test_other_delimiters_across_splits(spark, tmp_path, delimiter):
+    noise = random.Random(1)
+    rows = [(n, "1,5", "".join(noise.choices([*SCRAPS, delimiter, f'{delimiter}"'], k=1 + n % 5))) for n in range(150)]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, delimiter=delimiter).writerows([("id", "amount", "note"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(records.read_csv(spark, str(tmp_path), delimiter=delimiter), rows)
+
+
+@pytest.mark.parametrize("delimiter", ["", ";;", '"', "\n", "a", "§"])
+def test_a_delimiter_that_cannot_part_cells_is_refused(spark, tmp_path, delimiter):
+    with pytest.raises(ValueError, match="one ASCII character"):
+        records.read_csv(spark, str(tmp_path), delimiter=delimiter)
