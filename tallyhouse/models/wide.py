@@ -3,7 +3,8 @@
 The levels are a table that rows are joined to, and a row becomes a sparse vector with one entry per column. X'X is
 never formed. Conjugate gradients (Hestenes and Stiefel, 1952) need only its product with a vector, which is one
 pass over the rows. While that vector is small enough it is broadcast; beyond that it is a table as well, and the
-product is a join. The weights are the same either way.
+product is a join. The weights are the same either way. Cross-validation solves for all folds and penalties in the
+same passes, as many at once as that broadcast has room for.
 
 Nothing is standardised, since z-scores would give the rarest levels the weakest penalty.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.features import numeric_vector
 from tallyhouse.models.linear import Regressor
+from tallyhouse.models.metrics import rmse
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.operators.partials import add_up, as_matrix, reduce_partitions
+from tallyhouse.operators.rows import append
+from tallyhouse.operators.sampling import NO_FOLD
 from tallyhouse.runtime import cached, materialise, release, scratch_tables, small_table, task_count
 from tallyhouse.sinks.folders import replacing
 
 # The name under which the column of ones is listed.
 BIAS = "(bias)"
 
-# A vector of up to so many weights, 32 MB, is broadcast.
+# Up to so many weights, 32 MB, are broadcast in one pass.
 MAX_BROADCAST_FEATURES = 4_000_000
 
 # The commonest features overlap the most. X'X is inverted for so many, which about halves the number of passes.
@@ -43,6 +48,8 @@ WEIGHTS_SCHEMA = "value string, row_count bigint, weight double, column_name str
 # Without a penalty there is no bound on the error, and solving ends at this share of the first residual.
 _RELATIVE_RESIDUAL = 1e-12
 
+_SOLVED = ["system", "feature", "weight"]
+
 
 def _looked_up(df: DataFrame, table: DataFrame, columns: Sequence[str], wanted: str) -> DataFrame:
     """Add ``_found``: for each column, what a table by ``column_name`` and ``value`` has for the row's value."""
@@ -93,10 +100,14 @@ class WideEncoder:
         return _looked_up(df, self.terms, self.categorical, "feature").withColumns(vector).drop("_found")
 
 
+def _require_finite(total: float) -> None:
+    if not math.isfinite(total):
+        raise ValueError("The rows hold null, NaN or infinite values; drop those first.")
+
+
 def _goal(first_residual: float, penalty: float, tolerance: float) -> float:
     """The residual at which solving ends. The weights are off by at most the residual over the penalty."""
-    if not math.isfinite(first_residual):
-        raise ValueError("The rows hold null, NaN or infinite values; drop those first.")
+    _require_finite(first_residual)
     return tolerance * penalty or _RELATIVE_RESIDUAL * first_residual
 
 
@@ -111,7 +122,7 @@ def _summed(rows: DataFrame, shapes: Sequence, add_batch: Callable[..., None]) -
     def summarise(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, tuple]]:
         sums = tuple(map(np.zeros, shapes))
         for batch in batches:
-            add_batch(as_matrix(batch["indices"]), as_matrix(batch["values"]), batch["label"], *sums)
+            add_batch(as_matrix(batch["indices"]), as_matrix(batch["values"]), batch, *sums)
         return [(0, sums)]
 
     zeros = tuple(map(np.zeros, shapes))
@@ -119,44 +130,104 @@ def _summed(rows: DataFrame, shapes: Sequence, add_batch: Callable[..., None]) -
     return reduce_partitions(rows, summarise, add_up, tasks, size).get(0, zeros)
 
 
-def _solve_by_broadcast(rows: DataFrame, size: int, penalty: float, tolerance: float) -> DataFrame:
-    spark, dense = rows.sparkSession, min(size, DENSE_FEATURES)
+class _System(NamedTuple):
+    """The normal equations with a ``penalty``, over all rows but those of the ``fold``, if one is given."""
 
-    def add_moments(indices: np.ndarray, values: np.ndarray, labels: pa.Array, *sums: np.ndarray) -> None:
-        np.add.at(sums[0], indices, values * labels.to_numpy(zero_copy_only=False)[:, None])
-        np.add.at(sums[1], indices, values * values)
-        common = np.minimum(indices, dense)
-        for index, value in zip(common.T, values.T):
-            np.add.at(sums[2], (index[:, None], common), value[:, None] * values)
+    fold: int | None
+    penalty: float
 
-    def multiplied(vector: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast(vector)
 
-        def add_product(indices: np.ndarray, values: np.ndarray, _: pa.Array, product: np.ndarray) -> None:
-            np.add.at(product, indices.ravel(), (values * np.vecdot(values, shared.value[indices])[:, None]).ravel())
+def _outside(rows: DataFrame, fold: int | None) -> DataFrame:
+    return rows if fold is None else rows.where(F.col("fold") != fold)
 
-        (product,) = _summed(rows, [size], add_product)
-        shared.destroy()
-        return product + penalty * vector
 
-    def preconditioned(vector: np.ndarray) -> np.ndarray:
-        # Only plain conjugate gradients stay clear of the null space, and so end at the weights of least norm.
-        return np.append(inverse @ vector[:dense], (vector / (squares + penalty))[dense:]) if penalty else vector
+class _Moments(NamedTuple):
+    """X'y, the diagonal of X'X, and the eigenvalues and eigenvectors of its corner for the commonest features."""
+
+    targets: np.ndarray
+    squares: np.ndarray
+    spectrum: np.ndarray
+    basis: np.ndarray
 
-    residual, squares, corner = _summed(rows, [size, size, (dense + 1, dense + 1)], add_moments)
-    goal = _goal(float(np.linalg.norm(residual)), penalty, tolerance)
-    inverse = np.linalg.inv(corner[:dense, :dense] + penalty * np.eye(dense)) if penalty else None
-    weights, direction, before = np.zeros(size), np.zeros(size), math.inf
+    @classmethod
+    def of(cls, rows: DataFrame, size: int) -> _Moments:
+        dense = min(size, DENSE_FEATURES)
+
+        def add_moments(indices: np.ndarray, values: np.ndarray, batch: pa.RecordBatch, *sums: np.ndarray) -> None:
+            np.add.at(sums[0], indices, values * batch["label"].to_numpy(zero_copy_only=False)[:, None])
+            np.add.at(sums[1], indices, values * values)
+            common = np.minimum(indices, dense)
+            for index, value in zip(common.T, values.T):
+                np.add.at(sums[2], (index[:, None], common), value[:, None] * values)
+
+        targets, squares, corner = _summed(rows, [size, size, (dense + 1, dense + 1)], add_moments)
+        _require_finite(targets.sum() + squares.sum())
+        spectrum, basis = np.linalg.eigh(corner[:dense, :dense])
+        return cls(targets, squares, np.maximum(spectrum, 0), basis)
+
+    def preconditioned(self, vector: np.ndarray, penalty: float) -> np.ndarray:
+        # Only plain conjugate gradients stay clear of the null space, and so end at the weights of least norm.
+        if not penalty:
+            return vector
+        dense = len(self.spectrum)
+        common = self.basis @ (vector[:dense] @ self.basis / (self.spectrum + penalty))
+        return np.append(common, (vector / (self.squares + penalty))[dense:])
+
+
+class _ConjugateGradients:
+    """One system on its way to its ``weights``. The caller applies X'X, so that many can share a pass."""
+
+    def __init__(self, moments: _Moments, penalty: float, tolerance: float):
+        self.moments, self.penalty, self.residual = moments, penalty, moments.targets
+        self.goal = _goal(float(np.linalg.norm(self.residual)), penalty, tolerance)
+        self.weights, self.direction, self.energy = np.zeros_like(self.residual), np.zeros_like(self.residual), math.inf
+
+    @property
+    def is_settled(self) -> bool:
+        return np.linalg.norm(self.residual) <= self.goal
+
+    def next_direction(self) -> np.ndarray:
+        steered = self.moments.preconditioned(self.residual, self.penalty)
+        energy = self.residual @ steered
+        self.direction, self.energy = steered + energy / self.energy * self.direction, energy
+        return self.direction
+
+    def move(self, product: np.ndarray) -> None:
+        """Take the step along the direction, given X'X times it."""
+        product = product + self.penalty * self.direction
+        step = self.energy / (self.direction @ product)
+        self.weights, self.residual = self.weights + step * self.direction, self.residual - step * product
+
+
+def _products(rows: DataFrame, folds: Sequence[int | None], vectors: np.ndarray) -> np.ndarray:
+    """X'X times each vector, over the rows outside that vector's fold, all from one pass."""
+    shared = rows.sparkSession.sparkContext.broadcast(vectors)
+
+    def add_products(indices: np.ndarray, values: np.ndarray, batch: pa.RecordBatch, products: np.ndarray) -> None:
+        for fold, vector, product in zip(folds, shared.value, products):
+            along = np.vecdot(values, vector[indices])
+            if fold is not None:
+                along[batch["fold"].to_numpy() == fold] = 0
+            np.add.at(product, indices.ravel(), (values * along[:, None]).ravel())
+
+    (products,) = _summed(rows, [vectors.shape], add_products)
+    shared.destroy()
+    return products
+
+
+def _solve_by_broadcast(rows: DataFrame, size: int, systems: Sequence[_System], tolerance: float) -> np.ndarray:
+    """A row of weights for each system. One that has settled takes no part in further passes."""
+    moments = {fold: _Moments.of(_outside(rows, fold), size) for fold in {system.fold for system in systems}}
+    solvers = [(fold, _ConjugateGradients(moments[fold], penalty, tolerance)) for fold, penalty in systems]
     for _ in _passes():
-        if np.linalg.norm(residual) <= goal:
+        unsettled = [(fold, solver) for fold, solver in solvers if not solver.is_settled]
+        if not unsettled:
             break
-        steered = preconditioned(residual)
-        energy = residual @ steered
-        direction, before = steered + energy / before * direction, energy
-        product = multiplied(direction)
-        step = energy / (direction @ product)
-        weights, residual = weights + step * direction, residual - step * product
-    return spark.createDataFrame(pa.table({"feature": np.arange(size), "weight": weights}))
+        folds, moving = zip(*unsettled)
+        directions = np.array([solver.next_direction() for solver in moving])
+        for solver, product in zip(moving, _products(rows, folds, directions)):
+            solver.move(product)
+    return np.array([solver.weights for _, solver in solvers])
 
 
 def _solve_by_joins(rows: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -186,6 +257,28 @@ def _solve_by_joins(rows: DataFrame, penalty: float, tolerance: float) -> DataFr
     return state.select("feature", "weight")
 
 
+def _sparse_rows(df: DataFrame, encoder: WideEncoder, label: str, fold: Column) -> DataFrame:
+    own = F.col(label).cast("double").alias("_label"), F.coalesce(fold.cast("int"), F.lit(NO_FOLD)).alias("_fold")
+    encoded = encoder.transform(df.select(*dict.fromkeys([*encoder.numeric, *encoder.categorical]), *own))
+    columns = "monotonically_increasing_id() AS row", "indices", "values", "_label AS label", "_fold AS fold"
+    return materialise(encoded.selectExpr(*columns), "sparse-rows")
+
+
+def _solve(rows: DataFrame, size: int, systems: Sequence[_System], tolerance: float) -> Iterator[DataFrame]:
+    """Tables that between them hold the ``weight`` of each ``feature`` for each ``system``, by its place in the list."""
+    spark = rows.sparkSession
+    if size > MAX_BROADCAST_FEATURES:
+        for number, (fold, penalty) in enumerate(systems):
+            yield _solve_by_joins(_outside(rows, fold), penalty, tolerance).withColumn("system", F.lit(number))
+        return
+    at_once = MAX_BROADCAST_FEATURES // max(size, 1)
+    with cached(rows.drop("row").coalesce(task_count(spark))) as resident:
+        for first in range(0, len(systems), at_once):
+            weights = _solve_by_broadcast(resident, size, systems[first : first + at_once], tolerance)
+            system, feature = (numbers.ravel() for numbers in np.indices(weights.shape))
+            yield spark.createDataFrame(pa.table([first + system, feature, weights.ravel()], _SOLVED))
+
+
 @dataclass(frozen=True)
 class WideModel:
     """``weights`` has the ``weight`` of each ``column_name`` and ``value``. The bias and numbers have no value."""
@@ -227,17 +320,45 @@ def fit_wide(
     With a penalty, the weights lie within ``tolerance`` of the exact ones. Without one they are the least-squares
     weights of smallest norm, which takes many more passes. Without rows every weight is 0.
     """
-    spark = train.sparkSession
-    with scratch_tables(spark) as spare:
+    with scratch_tables(train.sparkSession) as spare:
         encoder = WideEncoder.fit(train, numeric, categorical, regressor.bias)
-        needed = train.select(*dict.fromkeys([*numeric, *categorical]), F.col(label).cast("double").alias("_label"))
-        encoded = encoder.transform(needed)
-        encoded = encoded.selectExpr("monotonically_increasing_id() AS row", "indices", "values", "_label AS label")
-        rows = materialise(encoded, "sparse-rows")
-        if encoder.size <= MAX_BROADCAST_FEATURES:
-            with cached(rows.drop("row").coalesce(task_count(spark))) as resident:
-                solved = _solve_by_broadcast(resident, encoder.size, regressor.penalty, tolerance)
-        else:
-            solved = _solve_by_joins(rows, regressor.penalty, tolerance)
-        weights = encoder.terms.join(solved, "feature", "left").fillna({"weight": 0.0}).drop("feature")
+        rows = _sparse_rows(train, encoder, label, F.lit(NO_FOLD))
+        (solved,) = _solve(rows, encoder.size, [_System(None, regressor.penalty)], tolerance)
+        weights = encoder.terms.join(solved, "feature", "left").fillna({"weight": 0.0}).drop("feature", "system")
         return WideModel(spare(materialise(weights, "weights", ["column_name"])))
+
+
+def cross_validate_wide(
+    folded: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    label: str,
+    alphas: Sequence[float],
+    folds: int,
+    tolerance: float = 1e-4,
+) -> DataFrame:
+    """The Bayesian model's error per prior strength over the folds in ``fold``, and which strength ``is_best``.
+
+    The rows are encoded once. That leaks nothing: a level that only a held-out fold has gets a weight of 0 there,
+    like an unseen one. Rows whose fold is null or -1 always train. Of strengths that tie, the first is the best.
+    The result is empty if a fold is.
+    """
+    if folds < 2 or min(alphas, default=0) <= 0:
+        raise ValueError("Cross-validation needs at least two folds, and prior strengths above 0.")
+    spark, systems = folded.sparkSession, [_System(fold, alpha) for fold in range(folds) for alpha in alphas]
+    with scratch_tables(spark):
+        encoder = WideEncoder.fit(folded, numeric, categorical)
+        rows = _sparse_rows(folded, encoder, label, F.col("fold"))
+        weights = append([materialise(part, "weights") for part in _solve(rows, encoder.size, systems, tolerance)])
+        weights = weights.withColumn("fold", F.expr(f"int(system div {len(alphas)})"))
+        entries = rows.selectExpr("row", "fold", "label", "inline(arrays_zip(indices, values)) AS (feature, x)")
+        estimates = lookup(entries, weights, ["fold", "feature"], "inner").groupBy("system", "row", "label")
+        estimates = estimates.agg(F.expr("sum(x * weight) AS estimate"))
+        errors = dict(estimates.groupBy("system").agg(rmse("label", "estimate")).collect())
+    results = []
+    if len(errors) == len(systems):
+        by_alpha = np.reshape([errors[number] for number in range(len(systems))], (folds, -1)).T
+        means = by_alpha.mean(axis=1)
+        is_best = np.arange(len(alphas)) == means.argmin()
+        results = zip(map(float, alphas), by_alpha.tolist(), means.tolist(), is_best.tolist())
+    return small_table(spark, results, "alpha double, fold_rmse array<double>, mean_rmse double, is_best boolean")

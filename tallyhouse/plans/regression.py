@@ -12,13 +12,13 @@ from tallyhouse.models import linear, metrics
 from tallyhouse.models.features import fit_encoder, fit_scaler
 from tallyhouse.models.linear import Design, LinearModel, Standardise
 from tallyhouse.models.storage import load_model, save_model
-from tallyhouse.models.wide import fit_wide
+from tallyhouse.models.wide import cross_validate_wide, fit_wide
 from tallyhouse.operators.aggregates import product_sums
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import Order, number_rows, shuffled
 from tallyhouse.operators.rows import keep_first, require_columns
-from tallyhouse.operators.sampling import TRAIN, block_folds, fold_sets, ordered_split
-from tallyhouse.plans.defaults import FOLDS, SPLIT_SEED, output_folder
+from tallyhouse.operators.sampling import TRAIN, balanced_folds, block_folds, fold_sets, ordered_split
+from tallyhouse.plans.defaults import FOLD_SEED, FOLDS, SPLIT_SEED, output_folder
 from tallyhouse.runtime import materialise, run_together, small_table
 from tallyhouse.sinks.text_files import export_csv, write_predictions
 from tallyhouse.sources.delimited import CENSUS_FIELDS, parse_census
@@ -218,11 +218,16 @@ def income_linear_classifier(
     return attach(scored, scored.agg(metrics.accuracy("income", "prediction").alias("accuracy")), by=())
 
 
-def estimate_review_scores(goals: DataFrame, weights_path: str, alpha: float = SCORING_ALPHA) -> DataFrame:
-    """Fit on the first exported row of every reviewed goal, store the weights, and estimate all goals from those."""
+def _first_goal_rows(goals: DataFrame) -> DataFrame:
+    """The first exported row of every goal. One with a finite review score ``is_training``."""
     columns = ["goal_id", "row_id", "review_score", *REVIEW_CATEGORIES]
     first_rows = keep_first(require_columns(goals, columns, "goals").select(*columns), ["goal_id"], ["row_id"])
-    first_rows = materialise(first_rows.withColumn("is_training", is_finite("review_score").eqNullSafe(True)), "goals")
+    return first_rows.withColumn("is_training", is_finite("review_score").eqNullSafe(True))
+
+
+def estimate_review_scores(goals: DataFrame, weights_path: str, alpha: float = SCORING_ALPHA) -> DataFrame:
+    """Fit on the first exported row of every reviewed goal, store the weights, and estimate all goals from those."""
+    first_rows = materialise(_first_goal_rows(goals), "goals")
     model = fit_wide(first_rows.where("is_training"), [], REVIEW_CATEGORIES, "review_score", linear.bayesian(alpha))
     return model.save(weights_path).transform(first_rows).select("goal_id", "is_training", "known_levels", "estimate")
 
@@ -233,3 +238,10 @@ def review_score_wide_model(
     """Estimate every goal's review score from a weight for each owner, reviewing person, goal name and unit."""
     goals = read_table(spark, data_dir, "goals")
     return estimate_review_scores(goals, output_folder(spark, output, "review_score_weights"), alpha)
+
+
+def review_score_alpha_search(spark: SparkSession, data_dir: str, *, alphas: Sequence[float] = ALPHAS) -> DataFrame:
+    """Choose the prior strength of the wide review-score model by five-fold cross-validation."""
+    reviewed = materialise(_first_goal_rows(read_table(spark, data_dir, "goals")).where("is_training"), "goals")
+    folded = materialise(balanced_folds(reviewed, "goal_id", FOLDS, FOLD_SEED), "folds")
+    return cross_validate_wide(folded, [], REVIEW_CATEGORIES, "review_score", alphas, FOLDS)

@@ -1,5 +1,6 @@
 """Wide linear models against solving the whole design matrix, and against the narrow fit."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -77,3 +78,55 @@ def test_review_estimates_equal_a_direct_solve(spark, rough_dir, tmp_path):
 def test_without_training_rows_every_estimate_is_zero(spark, tmp_path):
     goals = table_of(spark, "goals", [{"row_id": 1, "goal_id": 7, "org": "acme", "review_score": math.nan}])
     assert_rows(regression.estimate_review_scores(goals, str(tmp_path)), [(7, False, 0, 0.0)])
+
+
+def fold_by_fold(rows, numeric, categorical, label, alphas, folds):
+    """Cross-validation with a vocabulary and a direct solve of its own for every fold."""
+    y, errors = np.array([row[label] for row in rows]), np.empty((len(alphas), folds))
+    for fold in range(folds):
+        trains = np.array([row["fold"] != fold for row in rows])
+        seen = {(name, row[name]) for row in rows if row["fold"] != fold for name in categorical}
+        columns = [[row[name] == value for row in rows] for name, value in seen if value is not None]
+        x = np.array([[1] * len(rows), *[[row[name] for row in rows] for name in numeric], *columns], float).T
+        for at, alpha in enumerate(alphas):
+            weights = x[trains].T @ np.linalg.solve(x[trains] @ x[trains].T + alpha * np.eye(trains.sum()), y[trains])
+            errors[at, fold] = np.sqrt(np.mean(np.square(x @ weights - y)[~trains]))
+    best = errors.mean(axis=1).argmin()
+    return [(alpha, errors[at].tolist(), float(errors[at].mean()), bool(at == best)) for at, alpha in enumerate(alphas)]
+
+
+def folded_rows(spark):
+    """Three folds, some rows outside them, and levels that only one fold has."""
+    fold = "if(y > 2.9, null, int(pmod(hash(x), 4)) - 1) AS fold"
+    return narrow_rows(spark).selectExpr("*", fold, "if(x > 0.9, string(x), 'common') AS rare")
+
+
+@pytest.mark.parametrize("room", [wide.MAX_BROADCAST_FEATURES, 70], ids=["all at once", "in turns"])
+def test_folds_and_strengths_share_their_passes(spark, monkeypatch, room):
+    shapes, products = [], wide._products
+    monkeypatch.setattr(wide, "MAX_BROADCAST_FEATURES", room)
+    monkeypatch.setattr(wide, "DENSE_FEATURES", 6)
+    monkeypatch.setattr(wide, "_products", lambda *given: shapes.append(given[-1].shape) or products(*given))
+    rows, design = folded_rows(spark), (["x"], ["kind", "rare"], "y", [2.0, 0.1], 3)
+    expected = fold_by_fold(rows.collect(), *design)
+    assert_rows(wide.cross_validate_wide(rows, *design, tolerance=1e-7), expected, tolerance=1e-6)
+    systems, size = max(shapes)
+    assert systems == min(6, room // size) and len(shapes) <= math.ceil(6 / systems) * size
+
+
+def test_cross_validation_by_joins_and_with_an_empty_fold(spark, monkeypatch):
+    rows, design = folded_rows(spark), (["x"], [], "y", [2.0], 2)
+    assert wide.cross_validate_wide(rows.where("fold = 0"), *design).collect() == []
+    monkeypatch.setattr(wide, "MAX_BROADCAST_FEATURES", 0)
+    assert_rows(wide.cross_validate_wide(rows, *design), fold_by_fold(rows.collect(), *design), tolerance=1e-4)
+    with pytest.raises(ValueError, match="above 0"):
+        wide.cross_validate_wide(rows, ["x"], [], "y", [0.0], 2)
+
+
+def test_the_review_search_equals_a_direct_solve_per_fold(spark, rough_dir):
+    first = {row["goal_id"]: row for row in sorted(stored_rows(rough_dir, "goals"), key=lambda row: -row["row_id"])}
+    reviewed = [row for row in first.values() if row["review_score"] is not None and math.isfinite(row["review_score"])]
+    reviewed.sort(key=lambda row: hashlib.md5(f"1:{row['goal_id']}".encode()).hexdigest())
+    rows = [row | {"fold": at % 5} for at, row in enumerate(reviewed)]
+    expected = fold_by_fold(rows, [], regression.REVIEW_CATEGORIES, "review_score", regression.ALPHAS, 5)
+    assert_rows(regression.review_score_alpha_search(spark, rough_dir), expected, tolerance=1e-4)
