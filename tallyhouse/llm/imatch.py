@@ -13,13 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike
 from tallyhouse.llm.tables import unused_name
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialise, scratch_tables
+from tallyhouse.runtime import materialise, scratch_tables, small_table
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
@@ -104,6 +104,24 @@ class Lexicon:
         with_known = self._looked_up if self.size <= MAX_BROADCAST_TERMS else self._joined
         return with_known(documents, terms, known).withColumn(name, _let(F.sort_array(chosen), _signatures)).drop(known)
 
+    def save(self, path: str) -> None:
+        """Store the lexicon as Parquet tables. If one is there already, fail and change nothing.
+
+        Fingerprints can be compared only under one lexicon, so texts that come later need the stored one.
+        """
+        head = small_table(self.terms.sparkSession, [(self.size, self.seed)], "size bigint, seed bigint")
+        for name, table in (("terms", self.terms), ("head", head)):
+            table.write.parquet(f"{path}/{name}", mode="errorifexists")
+
+
+def load_lexicon(spark: SparkSession, path: str) -> Lexicon:
+    """The lexicon that was saved at the path. One that has lost or gained terms since is refused."""
+    head, terms = (spark.read.parquet(f"{path}/{name}") for name in ("head", "terms"))
+    lexicon = Lexicon(terms, *head.first())
+    if (found := terms.count()) != lexicon.size:
+        raise ValueError(f"The lexicon at {path} has {found:,} terms, but {lexicon.size:,} were saved.")
+    return lexicon
+
 
 def fit_lexicon(documents: DataFrame, min_idf: float = 2.0, max_idf: float = 8.0, seed: int = 0) -> Lexicon:
     """The terms of ``text`` for which ln(rows / rows that hold the term) lies in the band, ends included.

@@ -94,6 +94,20 @@ def test_an_empty_table_gives_an_empty_lexicon_that_still_tells_texts_apart(spar
     assert all(re.fullmatch("[0-9a-f]+(:[0-9a-f]*){50}", text) for text in shown)
 
 
+def test_a_stored_lexicon_gives_later_texts_the_fingerprints_of_their_originals(spark, tmp_path):
+    texts = [" ".join(words(seed, 150)) for seed in range(60)]
+    corpus = texts_table(spark, enumerate(texts))
+    lexicon = imatch.fit_lexicon(corpus, seed=5)
+    lexicon.save(str(tmp_path))
+    later = texts_table(spark, [(doc_id, f"{text.upper()} xyz") for doc_id, text in enumerate(texts)])
+    printed = imatch.load_lexicon(spark, str(tmp_path)).fingerprint(later)
+    assert_rows(printed.drop("text"), rows_of(lexicon.fingerprint(corpus).drop("text")))
+    # Made-up damage: a term is stored twice.
+    lexicon.terms.limit(1).write.parquet(f"{tmp_path}/terms", mode="append")
+    with pytest.raises(ValueError, match="were saved"):
+        imatch.load_lexicon(spark, str(tmp_path))
+
+
 def test_the_query_on_the_sample_table(spark, data_dir):
     stored = stored_rows(data_dir, "documents")
     expected = zip([row["doc_id"] for row in stored], term_by_term([row["text"] for row in stored]))
