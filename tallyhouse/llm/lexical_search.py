@@ -14,19 +14,19 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, list_lengths, list_values, run_starts
 from tallyhouse.llm.nra import ImpactLists
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime import materialise, scratch_tables
+from tallyhouse.runtime import materialise, scratch_tables, small_table
 
 # A shard ends at so many documents, or with the text that takes it past so many bytes.
 SHARD_DOCUMENTS = 1 << 14
@@ -47,6 +47,7 @@ _FOLD = bytes.maketrans(
 )
 
 _LISTS = "term string, df int, documents array<smallint>, impacts array<int>"
+_SCORING = "k1_tenths int, b_percent int, filled bigint, terms bigint"
 _HITS = "query_id bigint, doc_id bigint, score bigint"
 
 
@@ -168,6 +169,15 @@ class LexicalIndex:
             others = self._hits(lookup(asked, floors, ["query_id"]).fillna({"floor": 1}), blocks, k, pilots=False)
             return spare(materialise(_ranked(others.union(leading.drop("rank")), k), "hits"))
 
+    def save(self, path: str) -> None:
+        """Store the index, so that later runs search without the texts. If one is there, fail and change nothing.
+
+        The scoring is written last, so an index whose saving was stopped cannot be loaded.
+        """
+        scoring = small_table(self.lists.sparkSession, [astuple(self.scoring)], _SCORING)
+        for name, table in (("lists", self.lists), ("rosters", self.rosters), ("scoring", scoring)):
+            table.write.parquet(f"{path}/{name}", mode="errorifexists", compression="zstd")
+
     def _hits(self, asked: DataFrame, blocks: int, k: int, pilots: bool) -> DataFrame:
         def search_shard(lists: pa.Table, roster: pa.Table) -> pa.Table:
             return _search_shard(lists, roster, k)
@@ -182,6 +192,12 @@ class LexicalIndex:
         return lists.groupBy(keys).cogroup(rosters.groupBy(keys)).applyInArrow(search_shard, _HITS)
 
 
+def load_lexical_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that was saved at the path. Its shards are as they were built, whatever the cluster."""
+    scoring, *tables = (spark.read.parquet(f"{path}/{name}") for name in ("scoring", "lists", "rosters"))
+    return LexicalIndex(*tables, Scoring(*scoring.first()))
+
+
 def build_lexical_index(documents: DataFrame, k1_tenths: int = 20, b_percent: int = 50) -> LexicalIndex:
     """Index every term of every whole ``text``. The documents are read twice, first for their totals.
 

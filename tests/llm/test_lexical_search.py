@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tallyhouse.llm import lexical_search, queries, queries_sql
 from tallyhouse.llm.nra import ImpactLists
@@ -85,5 +86,17 @@ def test_nothing_to_search_or_to_search_for(spark, rows, asked):
     assert index.search(small_table(spark, asked, "query_id bigint, text string")).collect() == []
 
 
+def test_a_stored_index_answers_without_the_texts_and_is_never_overwritten(spark, tmp_path):
+    rows, asked = [(seed, prose(seed, 30, "abc")) for seed in range(60)], [(1, prose(3, 9, "abc")), (2, "ab ca")]
+    built = lexical_search.build_lexical_index(texts_table(spark, rows), k1_tenths=12, b_percent=75)
+    built.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        built.save(str(tmp_path))
+    index = lexical_search.load_lexical_index(spark, str(tmp_path))
+    assert index.scoring == built.scoring and all(tmp_path.name in file for file in index.lists.inputFiles())
+    found = index.search(small_table(spark, asked, "query_id bigint, text string"), k=5)
+    assert_rows(found, score_all(rows, asked, 5, k1=12, b=75))
+
+
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_matches_sql(queries.benchmark_matches(spark, data_dir), queries_sql.BEST_DOCUMENTS_PER_ITEM, data_dir)
