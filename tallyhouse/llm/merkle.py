@@ -158,6 +158,30 @@ class Manifest:
         """The ``doc_id`` of each row of a copy that the manifest does not commit to, be it added or changed."""
         return lookup(_leaves(copy), never_broadcast(self.leaves), ["node"], "left_anti").select("doc_id")
 
+    def changes(self, later: Manifest) -> DataFrame:
+        """Each ``doc_id`` on which a later manifest differs, and the ``change``: added, removed or changed.
+
+        No text is read, and the leaves of a source whose subroots are equal are not compared. A document that went
+        to another source has changed. Repeated rows count: ``rows_removed`` and ``rows_added`` say how many an id
+        lost and gained, and null is an id too. Equal roots give no rows, and the heights need not agree.
+        """
+
+        def signed(table: Callable[[Manifest], DataFrame]) -> DataFrame:
+            before, after = (table(own).withColumn("sign", F.lit(sign)) for own, sign in ((self, -1), (later, 1)))
+            # Inside a struct, a null source joins like any other.
+            return before.unionByName(after).withColumn("source", F.struct("source"))
+
+        def unmatched(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.groupBy(*keys).agg(F.sum("sign").alias("net")).where("net != 0")
+
+        subroots = unmatched(signed(lambda own: own.outer_nodes.where("position = 0")), "source", "subroot")
+        leaves = lookup(signed(lambda own: own.leaves), subroots.select("source"), ["source"], "left_semi")
+        counts = unmatched(leaves.where(F.lit(self.root != later.root)), "doc_id", "node").groupBy("doc_id").agg(
+            F.expr("sum(greatest(-net, 0)) AS rows_removed"), F.expr("sum(greatest(net, 0)) AS rows_added")
+        )
+        change = "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed' ELSE 'changed' END"
+        return counts.selectExpr("doc_id", f"{change} AS change", "rows_removed", "rows_added")
+
     def save(self, path: str) -> None:
         """Store the manifest as Parquet tables. If one is there already, fail and change nothing."""
         head = small_table(self.leaves.sparkSession, [(self.root, self.height)], "root string, height int")

@@ -77,6 +77,22 @@ def test_a_stored_manifest_finds_what_was_changed_removed_and_added(spark, tmp_p
     assert rows_of(manifest.unlisted(small_table(spark, copy, DOCUMENTS))) == [(0,), (1,), (40,)]
 
 
+def test_the_changes_between_two_manifests_are_those_between_their_rows(spark):
+    rows = [(i, ["kept", "edited", None][i % 3], "en", 1, f"Text {i}") for i in range(90)]
+    rows += [(None, None, None, None, None), (95, "gone", "en", 0, ""), *[rows[10]] * 3]
+    # Made-up edits: a new text, a move to a new source, a dropped row, two copies fewer and a new row.
+    edited = {1: (*rows[1][:4], "Other"), 2: (2, "new", *rows[2][2:])}
+    later = [edited.get(row[0], row) for row in rows[:90] if row[0] != 5] + [rows[10], (99, None, "en", 1, "x")]
+    before, after, empty = (
+        merkle.build_manifest(small_table(spark, own, DOCUMENTS).coalesce(2), height)
+        for own, height in ((rows, 1), (later, 3), ([], 3))
+    )
+    expected = [(1, "changed", 1, 1), (2, "changed", 1, 1), (10, "removed", 2, 0), (99, "added", 0, 1)]
+    assert_rows(before.changes(after), expected + [(doc_id, "removed", 1, 0) for doc_id in (None, 5, 95)])
+    assert empty.changes(after).groupBy("change").sum("rows_added").collect() == [("added", len(later))]
+    assert after.changes(after).collect() == [] and "parquet" not in plan_of(after.changes(after))
+
+
 def test_a_lone_document_is_its_own_root_and_an_empty_table_has_none(spark):
     lone, empty = (small_table(spark, rows, DOCUMENTS) for rows in ([(1, "a", "en", 1, "x")], []))
     leaf = digest("1:1", "1:a", "2:en", "1:1", "1:x")
