@@ -265,7 +265,7 @@ def _sparse_rows(df: DataFrame, encoder: WideEncoder, label: str, fold: Column)
 
 
 def _solve(rows: DataFrame, size: int, systems: Sequence[_System], tolerance: float) -> Iterator[DataFrame]:
-    """Tables that between them hold the ``weight`` of each ``feature`` for each ``system``, by its place in the list."""
+    """Tables that between them hold the ``weight`` of each ``feature`` for each ``system``, numbered from 0."""
     spark = rows.sparkSession
     if size > MAX_BROADCAST_FEATURES:
         for number, (fold, penalty) in enumerate(systems):

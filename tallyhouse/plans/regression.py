@@ -41,6 +41,9 @@ REVIEW_CATEGORIES = "owner_id reviewer_name goal_name org directorate goal_type"
 ALPHAS = (2.0, 1.0, 0.8, 0.1, 0.5)
 SCORING_ALPHA = 2.0
 
+# Levels that only a few rows have need far more shrinking than standardised columns do.
+REVIEW_ALPHAS = (0.5, 2.0, 8.0, 32.0, 128.0)
+
 
 def _student_order() -> Order:
     return shuffled("student_id", seed=SPLIT_SEED)
@@ -240,7 +243,9 @@ def review_score_wide_model(
     return estimate_review_scores(goals, output_folder(spark, output, "review_score_weights"), alpha)
 
 
-def review_score_alpha_search(spark: SparkSession, data_dir: str, *, alphas: Sequence[float] = ALPHAS) -> DataFrame:
+def review_score_alpha_search(
+    spark: SparkSession, data_dir: str, *, alphas: Sequence[float] = REVIEW_ALPHAS
+) -> DataFrame:
     """Choose the prior strength of the wide review-score model by five-fold cross-validation."""
     reviewed = materialise(_first_goal_rows(read_table(spark, data_dir, "goals")).where("is_training"), "goals")
     folded = materialise(balanced_folds(reviewed, "goal_id", FOLDS, FOLD_SEED), "folds")

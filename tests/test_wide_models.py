@@ -128,5 +128,5 @@ def test_the_review_search_equals_a_direct_solve_per_fold(spark, rough_dir):
     reviewed = [row for row in first.values() if row["review_score"] is not None and math.isfinite(row["review_score"])]
     reviewed.sort(key=lambda row: hashlib.md5(f"1:{row['goal_id']}".encode()).hexdigest())
     rows = [row | {"fold": at % 5} for at, row in enumerate(reviewed)]
-    expected = fold_by_fold(rows, [], regression.REVIEW_CATEGORIES, "review_score", regression.ALPHAS, 5)
+    expected = fold_by_fold(rows, [], regression.REVIEW_CATEGORIES, "review_score", regression.REVIEW_ALPHAS, 5)
     assert_rows(regression.review_score_alpha_search(spark, rough_dir), expected, tolerance=1e-4)
