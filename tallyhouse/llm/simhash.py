@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnLike, array_literal, as_column
 from tallyhouse.llm.batches import one_by_one
 from tallyhouse.llm.components import with_components
+from tallyhouse.llm.tables import never_broadcast
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, scratch_tables
 
@@ -122,7 +123,8 @@ def close_fingerprints(points: DataFrame, max_distance: int, block_size: int = B
         return (resident["node"] < F.col("node")) & (differing <= max_distance)
 
     visitors = at_anchors(points, COVERING_RADIUS + max_distance // 2)
-    met = lookup(visitors, blocks, ["anchor"], "inner").where(F.exists("residents", is_close))
+    # The planner sizes the replicas like the stored fingerprints, though there are dozens of them for each.
+    met = lookup(visitors, never_broadcast(blocks), ["anchor"], "inner").where(F.exists("residents", is_close))
     return met.select("node", F.filter("residents", is_close)["node"].alias("neighbours"))
 
 
