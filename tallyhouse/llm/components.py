@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import list_lengths, list_values, run_starts, whole_groups
+from tallyhouse.llm.tables import never_broadcast
 from tallyhouse.operators.joins import lookup
 from tallyhouse.runtime import materialise, release, scratch_tables
 
@@ -65,7 +66,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         forest = materialise(links.select("node", "neighbours").mapInArrow(_contract_lists, _FOREST), "forest")
         while not forest.where(~F.col("settled")).isEmpty():
             lowest = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-            by_child = lookup(forest.drop("settled"), lowest, ["parent"]).repartition("node")
+            by_child = lookup(forest.drop("settled"), never_broadcast(lowest), ["parent"]).repartition("node")
             hooked = materialise(by_child.sortWithinPartitions("node").mapInArrow(_hook, _FOREST), "forest")
             release(forest)
             forest = hooked
@@ -74,5 +75,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to rows with a ``node`` its ``component_id``, which is the node itself if nothing smaller is reached."""
-    labelled = lookup(nodes, connected_components(links), ["node"])
+    labelled = lookup(nodes, never_broadcast(connected_components(links)), ["node"])
     return labelled.withColumn("component_id", F.coalesce("component_id", "node"))

@@ -148,4 +148,4 @@ def simhash_groups(
         points = materialise(points, "distinct-fingerprints")
         groups = with_components(points, close_fingerprints(points, max_distance, block_size)).drop("node")
         groups = spare(materialise(groups, "fingerprint-groups"))
-    return lookup(hashed, groups, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return lookup(hashed, never_broadcast(groups), ["fingerprint"]).select("doc_id", "fingerprint", "component_id")

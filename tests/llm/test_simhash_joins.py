@@ -1,7 +1,8 @@
 """Tables that grow with the corpus are never broadcast, however small their files are."""
 
-from tallyhouse.llm import simhash
+from tallyhouse.llm import components, simhash
 from tallyhouse.runtime import materialise
+from tests.llm.support import texts_table
 from tests.test_scale import plan_of
 
 
@@ -9,3 +10,9 @@ def test_replicated_fingerprints_meet_their_anchors_by_a_shuffle(spark):
     points = materialise(spark.range(500).selectExpr("id AS node", "xxhash64(id) AS fingerprint"), "points")
     (meeting,) = [line for line in plan_of(simhash.close_fingerprints(points, 3)).splitlines() if "Inner" in line]
     assert "SortMergeJoin" in meeting
+
+
+def test_components_and_groups_are_joined_back_by_a_shuffle(spark):
+    links = spark.range(1, 5).selectExpr("id AS node", "array(0L) AS neighbours")
+    assert "Broadcast" not in plan_of(components.with_components(spark.range(9).toDF("node"), links))
+    assert "Broadcast" not in plan_of(simhash.simhash_groups(texts_table(spark, [(1, "a b c"), (2, "a b c")])))
