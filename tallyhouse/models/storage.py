@@ -2,7 +2,7 @@
 
 A linear model or a network is a Parquet table of one row: a JSON description and its arrays. Nothing is
 pickled, so loading a model runs no code from it. An MLlib model, and each group of a large forest, is stored
-in MLlib's own format.
+in MLlib's own format. A forest grown by subtrees is a Parquet table with a row per tree.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ from tallyhouse.models.forest import GROUP_PREFIX, GroupedForest
 from tallyhouse.models.layers import BatchNorm, Conv, Dense, Dropout, MaxPool
 from tallyhouse.models.linear import Design, LinearModel
 from tallyhouse.models.network import Network, NetworkModel
+from tallyhouse.models.subtrees import EDGES_FOLDER, TableForest
 from tallyhouse.sinks.folders import contains
 
-Model = LinearModel | NetworkModel | EstimatorModel | GroupedForest
+Model = LinearModel | NetworkModel | EstimatorModel | GroupedForest | TableForest
 
 LAYER_TYPES = {layer.__name__: layer for layer in (Dense, Conv, MaxPool, Dropout, BatchNorm)}
 
@@ -43,6 +44,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     if isinstance(model, GroupedForest):
         GroupedForest.store(spark, model.groups(), path)
         return
+    if isinstance(model, TableForest):
+        model.save(path)
+        return
     row = {
         "description": [json.dumps(_description(model))],
         "mean": [model.scaler.mean],
@@ -58,6 +62,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
         return EstimatorModel(*reversed(PipelineModel.load(path).stages))
     if contains(spark, path, f"{GROUP_PREFIX}*"):
         return GroupedForest(spark, path)
+    if contains(spark, path, EDGES_FOLDER):
+        return TableForest.load(spark, path)
     row = spark.read.parquet(path).limit(1).toArrow()
     mean, deviation, weights = (np.array(row[name][0].values) for name in ("mean", "deviation", "weights"))
     about, scaler = json.loads(row["description"][0].as_py()), Scaler(mean, deviation)
