@@ -67,26 +67,38 @@ def _named_by(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
 
-def _with_first_gap(calls: DataFrame) -> DataFrame:
-    """Add ``gap``: the lowest ``seq`` that a company's calls, which begin with the one it awaits, lack."""
-    marks = calls.selectExpr("company_id", "stack(2, seq, true, seq + 1, false) AS (gap, present)")
-    missing = marks.groupBy("company_id", "gap").agg(F.max("present").alias("present")).where("NOT present")
-    return lookup(calls, missing.groupBy("company_id").agg(F.min("gap").alias("gap")), COMPANY)
-
-
-def _pool(state: _State, batch: DataFrame) -> DataFrame:
-    """The new calls, and the waiting ones of the companies that can go on. Only those have a ``gap``."""
+def _first_gaps(calls: DataFrame) -> DataFrame:
+    """Per company its ``gap``: the lowest ``seq`` from its ``next_seq`` on that its calls lack.
+
+    Calls are gathered into bitmaps of 64. Each also marks its successor, so that a wholly missing bitmap shows.
+    """
+    by = [*COMPANY, "next_seq"]
+    words = calls.groupBy(*by, F.expr("(seq - next_seq) div 64 AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int((seq - next_seq) % 64))) AS present"))
+    marks = words.selectExpr(*by, "stack(2, word, present, word + 1, 0L) AS (word, present)")
+    lacking = marks.groupBy(*by, "word").agg(F.expr("~bit_or(present) AS absent")).where("absent != 0")
+    # Only the sign bit by itself overflows when 1 is taken from it.
+    lowest_bit = "coalesce(bit_count(try_subtract(absent, 1L) & ~absent), 63)"
+    gap = f"min(try_add(try_multiply(word, 64), next_seq + {lowest_bit})) AS gap"
+    return lacking.groupBy(*COMPANY).agg(F.expr(gap))
+
+
+def _pool(state: _State, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new and the waiting calls, copies included, and the companies that can go on. Only those have a ``gap``.
+
+    Gaps are found from the calls' numbers alone, so the calls themselves are neither shuffled nor stored for it.
+    """
     cursors = state.companies.select(*COMPANY, "next_seq")
     fresh = lookup(batch, cursors, COMPANY).fillna({"next_seq": 0}).where("seq >= next_seq")
-    going_on, fresh = fresh.where("seq = next_seq").select(*COMPANY), fresh.drop("next_seq")
-    calls = lookup(fresh.unionByName(state.waiting), going_on, COMPANY, "left_semi").distinct()
-    blocked = lookup(fresh, going_on, COMPANY, "left_anti")
-    return _with_first_gap(materialise(calls, "unblocked")).unionByName(blocked, allowMissingColumns=True)
+    going_on = fresh.where("seq = next_seq").select(*COMPANY, "next_seq").distinct()
+    calls = fresh.drop("next_seq").unionByName(state.waiting)
+    gaps = materialise(_first_gaps(lookup(calls.select(*COMPANY, "seq"), going_on, COMPANY, "inner")), "gaps")
+    return lookup(calls, gaps, COMPANY), gaps
 
 
-def _advanced_companies(companies: DataFrame, ready: DataFrame, valid: DataFrame) -> DataFrame:
-    first_calls = companies.unionByName(ready.where("seq = 0").drop("gap"), allowMissingColumns=True)
-    cursors = ready.where("seq = gap - 1").selectExpr(*COMPANY, "gap AS next_seq")
+def _advanced_companies(companies: DataFrame, gaps: DataFrame, ready: DataFrame, valid: DataFrame) -> DataFrame:
+    first_calls = companies.unionByName(ready.where("seq = 0").drop("gap").distinct(), allowMissingColumns=True)
+    cursors = gaps.withColumnRenamed("gap", "next_seq")
     made = valid.where(is_call("propose")).groupBy(*COMPANY).agg(F.count("*").alias("made"))
     advanced = first_calls.drop("next_seq").join(cursors, COMPANY).join(made, COMPANY, "left")
     return advanced.withColumn("proposals", F.expr("coalesce(proposals, 0) + coalesce(made, 0)"))
@@ -123,15 +135,15 @@ def _changed_balances(state: _State, ballots: DataFrame, valid: DataFrame, segme
 
 def _applied(state: _State, batch: DataFrame, segment_size: int) -> _State:
     """The state once the calls that have become ready are applied, and the others are held back."""
-    pool = materialise(_pool(state, batch), "pool")
+    pool, gaps = _pool(state, batch)
     ready, held_back = pool.where("seq < gap"), pool.where("(seq < gap) IS NOT TRUE").drop("gap")
     log = ready.drop("gap").unionByName(state.companies.drop(*PROGRESS))
     valid = materialise(check_calls(log).where("reason IS NULL"), "calls")
     ballots = materialise(_ballot_events(state, valid), "ballots")
     approvals = state.operators.union(valid.where(is_call("set_approval")).select(*state.operators.columns))
     return _State(
-        upserted(state.companies, _advanced_companies(state.companies, ready, valid), COMPANY),
-        state.waiting.join(pool, [*COMPANY, "seq"], "left_anti").unionByName(held_back),
+        upserted(state.companies, _advanced_companies(state.companies, gaps, ready, valid), COMPANY),
+        held_back.distinct(),
         ballots,
         keep_first(approvals, [*COMPANY, "sender", "operator"], [F.desc("seq")]).where("approved"),
         upserted(state.balances, _changed_balances(state, ballots, valid, segment_size), ACCOUNT).where("balance > 0"),
@@ -150,7 +162,7 @@ def start_holdings(
     bucket = bucket_of("company_id", buckets, *tables)
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
-        batch = materialise(arrivals.distinct(), "arrivals", session=calls.sparkSession)
+        batch = materialise(arrivals, "arrivals", session=calls.sparkSession)
 
         def update(*stored: DataFrame) -> list[DataFrame]:
             state = _applied(_State(*[rows.drop("bucket") for rows in stored]), batch, segment_size)
