@@ -2,9 +2,9 @@
 
 The levels are a table that rows are joined to, and a row becomes a sparse vector with one entry per column. X'X is
 never formed. Conjugate gradients (Hestenes and Stiefel, 1952) need only its product with a vector, which is one
-pass over the rows. While that vector is small enough it is broadcast; beyond that it is a table as well, and the
-product is a join. The weights are the same either way. Cross-validation solves for all folds and penalties in the
-same passes, as many at once as that broadcast has room for.
+pass over the rows. Cross-validation solves for all folds and penalties in the same passes. While their vectors are
+small they are broadcast. Beyond that they are a table of blocks, which Spark shuffles to the blocks of rows that need
+them, and only a few sums per pass reach the caller. The weights are the same either way.
 
 Nothing is standardised, since z-scores would give the rarest levels the weakest penalty.
 """
@@ -24,6 +24,17 @@ from pyspark.sql import functions as F
 from tallyhouse.models.features import numeric_vector
 from tallyhouse.models.linear import Regressor
 from tallyhouse.models.metrics import rmse
+from tallyhouse.operators.blocks import (
+    BLOCK_SCHEMA,
+    Block,
+    Parts,
+    fetch_blocks,
+    map_blocks,
+    packed,
+    per_key,
+    store_blocks,
+    unpacked,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import ascending, number_rows
 from tallyhouse.operators.partials import add_up, as_matrix, reduce_partitions
@@ -38,6 +49,12 @@ BIAS = "(bias)"
 # Up to so many weights, 32 MB, are broadcast in one pass.
 MAX_BROADCAST_FEATURES = 4_000_000
 
+# Broadcast weights come back after each of hundreds of passes. If all systems together have more, they are blocks.
+MAX_COLLECTED_WEIGHTS = 250_000
+
+# A block holds at most about so many weights of all systems, or so many rows.
+BLOCK_WEIGHTS, BLOCK_ROWS = 1_000_000, 250_000
+
 # The commonest features overlap the most. X'X is inverted for so many, which about halves the number of passes.
 DENSE_FEATURES = 1024
 
@@ -127,7 +144,7 @@ def _summed(rows: DataFrame, shapes: Sequence, add_batch: Callable[..., None]) -
 
     zeros = tuple(map(np.zeros, shapes))
     tasks, size = task_count(rows.sparkSession), sum(own.nbytes for own in zeros)
-    return reduce_partitions(rows, summarise, add_up, tasks, size).get(0, zeros)
+    return reduce_partitions(rows, summarise, add_up, tasks, size, repeated=True).get(0, zeros)
 
 
 class _System(NamedTuple):
@@ -230,31 +247,184 @@ def _solve_by_broadcast(rows: DataFrame, size: int, systems: Sequence[_System],
     return np.array([solver.weights for _, solver in solvers])
 
 
-def _solve_by_joins(rows: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """The same steps on a table with a row per feature, preconditioned by the diagonal alone."""
-    x, residual, direction = F.col("x"), F.col("residual"), F.col("direction")
-    entries = rows.selectExpr("row", "label", "inline(arrays_zip(indices, values)) AS (feature, x)")
-    entries = entries.fillna(math.nan, ["label", "x"]).where("x != 0")
-    diagonal = F.sum(x * x) + penalty if penalty else F.lit(1.0)
-    state = entries.groupBy("feature").agg(F.sum(x * F.col("label")).alias("residual"), diagonal.alias("diagonal"))
-    state = stored = materialise(state.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)}), "solver")
-    steered, goal, before = residual / F.col("diagonal"), None, math.inf
+class _Stripes(NamedTuple):
+    """Features dealt to ``count`` blocks in stripes of ``width``. The commonest begin block 0."""
+
+    count: int
+    width: int
+    size: int
+
+    def features(self, block: int) -> np.ndarray:
+        starts = np.arange(block * self.width, self.size, self.count * self.width)
+        own = np.add.outer(starts, np.arange(self.width)).ravel()
+        return own[own < self.size]
+
+    def locate(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each feature's block and its place there."""
+        stripe, offset = np.divmod(features, self.width)
+        return stripe % self.count, stripe // self.count * self.width + offset
+
+
+class _RowBlock(NamedTuple):
+    """Rows whose ``indices`` count only the features that they use. ``spans`` tells which of those each block has."""
+
+    indices: np.ndarray
+    values: np.ndarray
+    folds: np.ndarray
+    spans: dict[int, slice]
+
+    def scatter(self, by_entry: np.ndarray) -> np.ndarray:
+        return np.bincount(self.indices.ravel(), by_entry.ravel())
+
+
+class _FeatureBlock(NamedTuple):
+    """Some features: their places that each block of rows uses, and the diagonal of X'X by fold.
+
+    ``vectors`` has each system's weights, residual, direction and the penalised X'X times that direction.
+    """
+
+    routes: dict[int, np.ndarray]
+    squares: dict[int | None, np.ndarray]
+    vectors: dict[int, Sequence[np.ndarray]]
+
+
+# The parts under which the blocked solver keeps things. Messages between blocks have the sender's number instead.
+_ROWS, _FEATURES, _SUMS = range(-3, 0)
+
+
+class _BlockedSolver:
+    """Conjugate gradients for many systems, whose vectors never leave the cluster.
+
+    A pass is one action. Blocks of features move on and send their directions to the blocks of rows, which send back
+    products. The sums that it gathers give the step and, ahead of time, the energy after it (Meurant, 1987).
+    """
+
+    def __init__(self, rows: DataFrame, size: int, systems: Sequence[_System]):
+        spark, width = rows.sparkSession, min(size, DENSE_FEATURES)
+        self.systems, self.folds = systems, list({system.fold for system in systems})
+        cores, weights = spark.sparkContext.defaultParallelism, size * len(systems)
+        least = min(cores, math.ceil(2 * weights / BLOCK_WEIGHTS))
+        count = min(max(least, math.ceil(weights / BLOCK_WEIGHTS)), math.ceil(size / width))
+        self.stripes, self.row_blocks = _Stripes(count, width, size), max(least, math.ceil(rows.count() / BLOCK_ROWS))
+        self.tasks = min(max(count, self.row_blocks), cores)
+        common = {
+            "indices": F.expr(f"transform(indices, i -> if(i < {width}, i, 0))"),
+            "values": F.expr(f"zip_with(indices, values, (i, x) -> if(i < {width}, x, 0))"),
+        }
+        corners = {fold: _Moments.of(_outside(rows.withColumns(common), fold), width)[2:] for fold in self.folds}
+        self.corners = spark.sparkContext.broadcast(corners)
+
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """The blocks of rows, and the blocks of features with X'y as their residuals."""
+
+        def pack(key: tuple[pa.Scalar], own: pa.Table) -> pa.Table:
+            indices, values = (as_matrix(own[name].combine_chunks()).T.copy() for name in ("indices", "values"))
+            block, place = self.stripes.locate(indices)
+            used, local = np.unique(block * self.stripes.size + place, return_inverse=True)
+            block, place = np.divmod(used, self.stripes.size)
+            spans = {at: slice(*np.searchsorted(block, [at, at + 1])) for at in np.unique(block).tolist()}
+            sparse, number = _RowBlock(local.astype(np.int32), values, own["fold"].to_numpy(), spans), key[0].as_py()
+            inside, labels = [values * (sparse.folds != fold) for fold in self.folds], own["label"].to_numpy()
+            moments = np.array([[sparse.scatter(x * labels), sparse.scatter(x * x)] for x in inside])
+            sent = [(at, number, (place[span].astype(np.int32), moments[..., span])) for at, span in spans.items()]
+            return pa.Table.from_batches(packed([(number, _ROWS, sparse), *sent]))
+
+        def gather(key: int, parts: Parts) -> Iterator[Block]:
+            routes, moments = {}, np.zeros((len(self.folds), 2, len(self.stripes.features(key))))
+            for part, content in parts:
+                if part == _ROWS:
+                    yield key, part, content
+                else:
+                    routes[part] = content[0]
+                    moments[..., content[0]] += content[1]
+            if routes:
+                targets, squares = (dict(zip(self.folds, moments[:, at])) for at in range(2))
+                first = [np.outer([0, 1, 0, 0], targets[fold]) for fold, _ in self.systems]
+                yield key, _FEATURES, _FeatureBlock(routes, squares, dict(enumerate(first)))
+
+        # Rows that share their rarest feature meet, so that its weight travels to one block. A common one is spread.
+        home = F.expr(f"if(array_max(indices) < {self.stripes.width}, row, array_max(indices))")
+        numbered = rows.withColumn("number", F.pmod(F.xxhash64(home), F.lit(self.row_blocks)))
+        return per_key(numbered.groupBy("number").applyInArrow(pack, BLOCK_SCHEMA), gather, self.tasks)
+
+    def _steered(self, block: int, squares: dict, system: int, vector: np.ndarray) -> np.ndarray:
+        fold, penalty = self.systems[system]
+        corner = (np.zeros(0), np.zeros((0, 0))) if block else self.corners.value[fold]
+        return _Moments(vector, squares[fold], *corner).preconditioned(vector, penalty)
+
+    def one_pass(self, layout: DataFrame, state: DataFrame, moves: dict[int, tuple[float, float]]) -> DataFrame:
+        """Move each named system by its step, turn it with its share of the old direction, and apply X'X to that."""
+
+        def advanced(key: int, block: _FeatureBlock) -> Iterator[list[np.ndarray]]:
+            for system, (step, kept) in moves.items():
+                weights, residual, direction, product = block.vectors[system]
+                residual = residual - step * product
+                steered = self._steered(key, block.squares, system, residual)
+                yield [weights + step * direction, residual, steered + kept * direction, steered]
+
+        def send(key: int, _: int, content: tuple) -> Iterator[Block]:
+            block = _FeatureBlock(*content)
+            directions = np.array([direction for _, _, direction, _ in advanced(key, block)])
+            yield from ((number, key, directions.take(places, axis=1)) for number, places in block.routes.items())
+
+        def multiply(key: int, parts: Parts) -> Iterator[Block]:
+            rows = _RowBlock(*next(parts)[1])
+            rows, vectors = rows._replace(indices=rows.indices.astype(np.intp)), np.hstack([own for _, own in parts])
+            for system, vector in zip(moves, vectors):
+                along = np.einsum("ij,ij->j", rows.values, vector[rows.indices])
+                vector[:] = rows.scatter(rows.values * (along * (rows.folds != self.systems[system].fold)))
+            yield from ((block, key, vectors[:, span]) for block, span in rows.spans.items())
+
+        def receive(key: int, parts: Parts) -> Iterator[Block]:
+            block, products = _FeatureBlock(*next(parts)[1]), np.zeros((len(moves), len(self.stripes.features(key))))
+            for number, shares in parts:
+                for product, share in zip(products, shares):
+                    np.add.at(product, block.routes[number], share)
+            vectors, sums = {}, []
+            for system, product, (weights, residual, direction, steered) in zip(moves, products, advanced(key, block)):
+                product += self.systems[system].penalty * direction
+                change = product @ self._steered(key, block.squares, system, product)
+                sums.append([residual @ residual, residual @ steered, direction @ product, product @ steered, change])
+                vectors[system] = weights, residual, direction, product
+            yield key, _FEATURES, block._replace(vectors=vectors)
+            yield key, _SUMS, np.array(sums)
+
+        features = state.where(F.col("part") == _FEATURES)
+        sent = map_blocks(features, send).union(layout.where(F.col("part") == _ROWS))
+        return per_key(per_key(sent, multiply, self.tasks).union(features), receive, self.tasks)
+
+    def weights(self, state: DataFrame, systems: Sequence[int]) -> DataFrame:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key, _, content in unpacked(batches):
+                block, features = _FeatureBlock(*content), self.stripes.features(key)
+                for system in systems:
+                    yield pa.record_batch([np.full_like(features, system), features, block.vectors[system][0]], _SOLVED)
+
+        features = state.where(F.col("part") == _FEATURES)
+        return features.mapInArrow(listed, "system bigint, feature bigint, weight double")
+
+
+def _solve_in_blocks(rows: DataFrame, size: int, systems: Sequence[_System], tolerance: float) -> Iterator[DataFrame]:
+    """The weights of the systems as they settle. One that has settled takes no part in further passes."""
+    solver = _BlockedSolver(rows, size, systems)
+    state = layout = store_blocks(solver.lay_out(rows), "solver")
+    moves, goals = dict.fromkeys(range(len(systems)), (0.0, 0.0)), {}
     for _ in _passes():
-        squares, energy = state.agg(F.sum(residual * residual), F.sum(residual * steered)).first()
-        goal = goal or _goal(math.sqrt(squares or 0), penalty, tolerance)
-        if math.sqrt(squares or 0) <= goal:
+        before, state = state, store_blocks(solver.one_pass(layout, state, moves), "solver")
+        if before is not layout:
+            release(before)
+        by_block = [sums for _, _, sums in fetch_blocks(state.where(F.col("part") == _SUMS))]
+        totals, moves = dict(zip(moves, sum(by_block, np.zeros((len(moves), 5))))), {}
+        for system, (squares, energy, curvature, overlap, change) in totals.items():
+            goal = _goal(math.sqrt(squares), systems[system].penalty, tolerance)
+            if math.sqrt(squares) > goals.setdefault(system, goal):
+                step = energy / curvature
+                moves[system] = step, max(1 + step * (step * change - 2 * overlap) / energy, 0)
+        if settled := [system for system in totals if system not in moves]:
+            yield materialise(solver.weights(state, settled), "weights")
+        if not moves:
             break
-        state, before = state.withColumn("direction", steered + energy / before * direction), energy
-        along = lookup(entries, state.select("feature", "direction"), ["feature"]).groupBy("row")
-        along = along.agg(F.sum(x * direction).alias("along"), F.collect_list(F.struct("feature", "x")).alias("own"))
-        products = along.select("along", F.inline("own")).groupBy("feature").agg(F.expr("sum(x * along) AS product"))
-        state = state.join(products, "feature").withColumn("product", F.col("product") + penalty * direction)
-        state = materialise(state, "solver")
-        release(stored)
-        stored, step = state, energy / state.agg(F.sum(direction * F.col("product"))).first()[0]
-        moved = {"weight": F.col("weight") + step * direction, "residual": residual - step * F.col("product")}
-        state = state.withColumns(moved).drop("product")
-    return state.select("feature", "weight")
+    solver.corners.unpersist()
 
 
 def _sparse_rows(df: DataFrame, encoder: WideEncoder, label: str, fold: Column) -> DataFrame:
@@ -267,9 +437,8 @@ def _sparse_rows(df: DataFrame, encoder: WideEncoder, label: str, fold: Column)
 def _solve(rows: DataFrame, size: int, systems: Sequence[_System], tolerance: float) -> Iterator[DataFrame]:
     """Tables that between them hold the ``weight`` of each ``feature`` for each ``system``, numbered from 0."""
     spark = rows.sparkSession
-    if size > MAX_BROADCAST_FEATURES:
-        for number, (fold, penalty) in enumerate(systems):
-            yield _solve_by_joins(_outside(rows, fold), penalty, tolerance).withColumn("system", F.lit(number))
+    if size > MAX_BROADCAST_FEATURES or size * len(systems) > MAX_COLLECTED_WEIGHTS:
+        yield from _solve_in_blocks(rows, size, systems, tolerance)
         return
     at_once = MAX_BROADCAST_FEATURES // max(size, 1)
     with cached(rows.drop("row").coalesce(task_count(spark))) as resident:
@@ -352,8 +521,8 @@ def cross_validate_wide(
         weights = append([materialise(part, "weights") for part in _solve(rows, encoder.size, systems, tolerance)])
         weights = weights.withColumn("fold", F.expr(f"int(system div {len(alphas)})"))
         entries = rows.selectExpr("row", "fold", "label", "inline(arrays_zip(indices, values)) AS (feature, x)")
-        estimates = lookup(entries, weights, ["fold", "feature"], "inner").groupBy("system", "row", "label")
-        estimates = estimates.agg(F.expr("sum(x * weight) AS estimate"))
+        estimates = lookup(entries, weights.hint("merge"), ["fold", "feature"], "inner")
+        estimates = estimates.groupBy("system", "row", "label").agg(F.expr("sum(x * weight) AS estimate"))
         errors = dict(estimates.groupBy("system").agg(rmse("label", "estimate")).collect())
     results = []
     if len(errors) == len(systems):
