@@ -33,3 +33,13 @@ def test_all_folds_and_candidates_share_one_copy_of_the_rows_and_score_as_in_mll
     monkeypatch.setattr(full_batch, "_one_pass", lambda *given: passes.append(given) or one_pass(*given))
     assert_rows(tuning.cross_validate(examples, learners, 2), expected, tolerance=1e-4)
     assert len({id(rows) for rows, _, _ in passes}) == 1 and len(passes[0][2]) == 4
+
+
+def test_a_single_fit_on_many_rows_reaches_mllibs_weights(spark, monkeypatch):
+    weigh_rows_equally(monkeypatch)
+    examples, network = halves(spark, 500), replace(SHORT, layers=(2, 4, 3, 2))
+    expected = fit_classifier(examples, network).model.weights.toArray()
+    monkeypatch.setattr(perceptron, "MLLIB_ROWS", 499)
+    monkeypatch.setattr(perceptron, "_train", None)
+    monkeypatch.setattr(full_batch, "BLOCK_ROWS", 200)
+    assert np.allclose(fit_classifier(examples, network).model.weights.toArray(), expected, atol=1e-3)
