@@ -3,10 +3,13 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from tallyhouse.models import full_batch, perceptron, tuning
 from tallyhouse.models.classifiers import fit_classifier
+from tallyhouse.models.estimators import EstimatorModel, score_models
+from tallyhouse.models.features import Scaler
 from tallyhouse.models.perceptron import Perceptron
 from tests.support import assert_rows, rows_of
 from tests.test_perceptron import SHORT, halves
@@ -43,3 +46,43 @@ def test_a_single_fit_on_many_rows_reaches_mllibs_weights(spark, monkeypatch):
     monkeypatch.setattr(perceptron, "_train", None)
     monkeypatch.setattr(full_batch, "BLOCK_ROWS", 200)
     assert np.allclose(fit_classifier(examples, network).model.weights.toArray(), expected, atol=1e-3)
+
+
+def test_large_folds_are_scored_in_batches_as_mllib_scores_them_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(perceptron, "MLLIB_ROWS", 0)
+    examples, network = halves(spark, 5_000), replace(SHORT, layers=(2, 4, 3, 2), max_epochs=2)
+    learners = {"scaled": network, "divided": replace(network, layers=(2, 2), input_divisor=1e6)}
+    expected = [
+        (name, fold, *score)
+        for fold, models in perceptron.fit_large_folds(examples, list(learners.values()), 2).items()
+        for name, score in zip(learners, score_models(models, examples.where(f"fold = {fold}")))
+    ]
+    monkeypatch.setattr(EstimatorModel, "transform", None)
+    assert_rows(tuning.cross_validate(examples, learners, 2), expected, tolerance=1e-9)
+
+
+def test_no_pass_is_spent_on_weights_that_the_last_leg_has_measured():
+    optimiser = perceptron._optimiser(np.ones(20), 100, replace(SHORT, max_epochs=9))
+    curvature, asked = np.arange(1.0, 21), [next(optimiser)]
+    with pytest.raises(StopIteration) as end:
+        while True:
+            asked.append(optimiser.send((curvature @ asked[-1] ** 2 / 2, curvature * asked[-1])))
+    assert list(end.value.value) == [3, 6, 9] and len({own.tobytes() for own in asked}) == len(asked)
+
+
+def test_fits_that_share_a_workspace_get_the_slopes_of_their_own_losses():
+    noise, space = np.random.default_rng(1), full_batch._Workspace()
+    for layers in [(3, 9, 7, 4), (8, 2), (7, 15, 2)]:
+        features, labels = noise.normal(size=(50, layers[0])), noise.integers(layers[-1], size=50)
+        weights = noise.normal(size=sum((inputs + 1) * units for inputs, units in zip(layers, layers[1:])))
+
+        def loss(at):
+            return -np.log(full_batch.probabilities(layers, at, features)[np.arange(50), labels]).sum()
+
+        gradient = full_batch._Gradient(layers, weights)
+        for step in (slice(0, 13), slice(13, 49), slice(49, 50)):
+            x = full_batch._scaled(features[step].T, Scaler.dividing_by(1), space)
+            gradient.add(x, np.eye(layers[-1], dtype=np.float32)[:, labels[step]], space)
+        rows, summed, slopes = gradient.totals()
+        expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
+        assert (rows, summed) == pytest.approx((50, loss(weights))) and np.allclose(slopes, expected, atol=1e-4)
